@@ -1,7 +1,8 @@
 """Helpers for work on arrays inside one row."""
 
 import json
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,16 @@ def literal_array(values: Sequence, element_type: str = "string") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def only_listed(values: Column | str, listed: Iterable[str]) -> Column:
+    """The elements of a string array that are listed, found by set lookup."""
+    return F.call_function("filter", values, F.expr(f"value -> {_is_listed(listed)}"))
+
+
+def without_listed(values: Column | str, listed: Iterable[str]) -> Column:
+    """The elements of a string array that are not listed, repeats included."""
+    return F.call_function("filter", values, F.expr(f"value -> NOT {_is_listed(listed)}"))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``. Spark shares no subexpressions inside lambdas."""
     return F.get(F.transform(F.array(value), body), 0)
@@ -38,19 +49,34 @@ def softmax(scores: Column) -> Column:
 
 
 def occurrences(values: Column) -> Column:
-    """``array<struct<value, n>>``: each distinct element with its count. Sorting keeps long texts cheap."""
-
-    def run_lengths(ordered: Column) -> Column:
-        def runs(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    F.get(ordered, end).alias("value"),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("n"),
-                ),
-            )
-
-        run_ends = F.transform(ordered, lambda value, at: F.when(~F.equal_null(value, F.get(ordered, at + 1)), at))
-        return bind(F.array_compact(run_ends), runs)
-
-    return bind(F.sort_array(values), run_lengths)
+    """``array<struct<value, n>>``: each distinct element with its count.
+
+    Most short texts repeat nothing. The others are sorted and their runs measured, which keeps long texts cheap.
+    """
+
+    def counted(items: Column) -> Column:
+        all_once = F.transform(items, lambda item: _occurrence(item, F.lit(1)))
+        has_repeats = F.size(F.array_distinct(items)) < F.size(items)
+        return F.when(has_repeats, bind(F.sort_array(items), _run_lengths)).otherwise(all_once)
+
+    return bind(values, counted)
+
+
+def _run_lengths(ordered: Column) -> Column:
+    def runs(ends: Column) -> Column:
+        return F.transform(
+            ends, lambda end, run: _occurrence(F.get(ordered, end), end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
+        )
+
+    places = F.sequence(F.lit(0), F.size(ordered) - 1)
+    return bind(F.filter(places, lambda at: ~F.equal_null(F.get(ordered, at), F.get(ordered, at + 1))), runs)
+
+
+def _occurrence(value: Column, count: Column) -> Column:
+    return F.struct(value.alias("value"), count.alias("n"))
+
+
+def _is_listed(listed: Iterable[str]) -> str:
+    """The test as SQL text. ``Column.isin`` would call into the JVM several times for each entry."""
+    literals = ["'" + re.sub(r"[\\'{]", r"\\\g<0>", entry) + "'" for entry in sorted(listed)]
+    return f"value IN ({', '.join(literals)})" if literals else "false"

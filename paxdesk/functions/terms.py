@@ -19,7 +19,8 @@ def words_and_pairs(lowered: Column) -> Column:
 
     def with_pairs(singles: Column) -> Column:
         seconds = F.slice(singles, 2, F.size(singles))
-        return F.concat(singles, F.transform(seconds, lambda second, at: F.concat_ws(" ", F.get(singles, at), second)))
+        pairs = F.transform(seconds, lambda second, at: F.concat(F.get(singles, at), F.lit(" "), second))
+        return F.concat(singles, pairs)
 
     return bind(term_words(lowered), with_pairs)
 

@@ -9,6 +9,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paxdesk.functions.arrays import only_listed
+
 # Unicode letters, numbers and the underscore.
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 
@@ -25,7 +27,7 @@ def listed_words(lowered: Column, listed: Sequence[str]) -> Column:
     hyphenated words, which span pieces, are searched for one by one.
     """
     simple = {word for word in listed if re.fullmatch(r"\w+", word)}
-    found = F.array_distinct(F.filter(words(lowered), lambda word: word.isin(sorted(simple))))
+    found = F.array_distinct(only_listed(words(lowered), simple))
     spanning = [F.when(_holds_word(lowered, word), word) for word in sorted(set(listed) - simple)]
     return F.concat(found, F.array_compact(F.array(*spanning))) if spanning else found
 
@@ -35,7 +37,7 @@ def count_listed(found: Column, listed: Sequence[str]) -> Column:
     weights = Counter(listed)
 
     def listed_more_than(times: int) -> Column:
-        return F.size(F.filter(found, lambda word: word.isin([w for w in weights if weights[w] > times])))
+        return F.size(only_listed(found, [word for word in weights if weights[word] > times]))
 
     return reduce(add, map(listed_more_than, range(max(weights.values(), default=1))))
 

@@ -79,7 +79,8 @@ def train_department_router(spark: SparkSession, tickets: Source, model: str, re
         F.col("department").alias("stored"),
         F.when(known, random_split("ticket_id")).otherwise(UNLABELLED).alias("split"),
     )
-    routed = triage.route_departments(examples, "issue_description").withColumn("anchor_department", F.col("department"))
+    routed = triage.route_departments(examples, "issue_description")
+    routed = routed.withColumn("anchor_department", F.col("department"))
     router = CategoryClassifier.fit(on_side(examples, TRAIN), "issue_description", "stored")
     if router:
         save_pipeline(spark, router.pipeline, model)

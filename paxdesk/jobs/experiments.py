@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paxdesk.functions.arrays import without_listed
 from paxdesk.functions.terms import term_words
 from paxdesk.jobs.classifiers import EXAMPLE_COLUMNS
 from paxdesk.jobs.results import Results, Stopwatch
@@ -89,7 +90,7 @@ def sweep_baseline_model(spark: SparkSession, cleaned: Source, stop_words: Sourc
     stop_list = stop_word_list(load(spark, stop_words, schemas.STOP_WORDS))
 
     def train(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        vocabulary = Vocabulary.fit(rows, lambda text: F.filter(term_words(text), lambda word: ~word.isin(stop_list)))
+        vocabulary = Vocabulary.fit(rows, lambda text: without_listed(term_words(text), stop_list))
         return baseline.fit_logistic(rows, vocabulary, BASELINE_SWEEP_ITERATIONS).predict
 
     return _sweep(load(spark, cleaned), sampling.stratified_split, train, Results(spark, results))
@@ -139,7 +140,8 @@ def _sweep(cleaned: DataFrame, split: Callable[[DataFrame], DataFrame], train: T
                 scores = evaluation.headline(predict(on_side(examples, TEST)))
             tested = scores["n"]
             quality = [round(scores[name], 4) if 0 < tested < size else None for name in ("accuracy", "weighted_f1")]
-            records.append((pct, size, size - tested, tested, clock["training_seconds"], clock["total_seconds"], *quality))
+            times = clock["training_seconds"], clock["total_seconds"]
+            records.append((pct, size, size - tested, tested, *times, *quality))
 
     table = local_table(out.spark, records, _SWEEP_SCHEMA)
     frame = pd.DataFrame(records, columns=table.columns)

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from paxdesk.jobs.results import Results
 from paxdesk.operators import cleaning, tenancy
 from paxdesk.operators import uploads as upload_rules
+from paxdesk.operators.skew import gather
 from paxdesk.sources import csv_folder, files, schemas
 from paxdesk.sources.tables import Source, load, local_table
 from paxdesk.sources.tenant_folders import tenant_folder
 from paxdesk.sources.versioned import VersionedTable
 from paxdesk.sources.workspace import cached
 
+# A cleaned table also says which upload each row came from, so that later corrections can be merged into it.
 _SOURCE_COLUMNS = {"file_id": "source_file_id", "uploaded_at": "source_uploaded_at"}
+_TABLE_COLUMNS = (*cleaning.CLEANED_COLUMNS, *_SOURCE_COLUMNS.values())
 
 
 def parse_uploads(spark: SparkSession, uploads: Source) -> DataFrame:
@@ -58,12 +61,11 @@ def load_reviews(spark: SparkSession, uploads: Source, cleaned: str, results: st
     """Turn uploaded CSV files into the table ``cleaned``, and account for every record that does not get there."""
     parsed, out = parse_uploads(spark, uploads), Results(spark, results)
     lost = out.quarantine(upload_rules.lost_records(parsed), "records")
-    table = VersionedTable(spark, cleaned).replace(upload_rules.cleaned_uploads(parsed).select(*cleaning.CLEANED_COLUMNS))
+    table = VersionedTable(spark, cleaned).replace(_with_source(parsed).select(*_TABLE_COLUMNS))
 
     kept = table.count()
-    unread, dropped = lost.where("record_no > 0").selectExpr(
-        "count_if(stage = 'reading')", "count_if(stage = 'cleaning')"
-    ).first()
+    losses = dict(lost.where("record_no > 0").groupBy("stage").count().collect())
+    unread, dropped = losses.get("reading", 0), losses.get("cleaning", 0)
     out.report(
         {
             "rejected_on_reading": unread,
@@ -91,7 +93,7 @@ def quarantine_rejected_reviews(spark: SparkSession, raw: Source, results: str)
 
 
 def merge_uploads(spark: SparkSession, uploads: Source, cleaned: str, results: str) -> DataFrame:
-    """Merge new reviews and corrections into a table of ``clean_review_table``; an id's latest upload wins.
+    """Merge new reviews and corrections into the table ``cleaned``; an id's latest upload wins.
 
     Each row remembers its upload, so files may be merged in any order, in any grouping, or again.
     """
@@ -102,16 +104,20 @@ def merge_uploads(spark: SparkSession, uploads: Source, cleaned: str, results: s
     out.quarantine(upload_rules.lost_records(identified), "records")
 
     with (
-        cached(upload_rules.cleaned_uploads(identified).withColumnsRenamed(_SOURCE_COLUMNS)) as incoming,
+        cached(_with_source(identified)) as incoming,
         cached(upload_rules.winning_uploads(stored, incoming)) as winners,
     ):
         counts = winners.selectExpr("count_if(is_new) AS ids_added", "count_if(NOT is_new) AS ids_replaced").first()
-        table.merge(upload_rules.rows_of_winners(incoming, winners).select(*stored.columns), ["tweet_id"])
+        table.merge(upload_rules.rows_of_winners(incoming, winners).select(*_TABLE_COLUMNS), ["tweet_id"])
     out.report(counts.asDict())
     return table.read()
 
 
 def publish_by_tenant(spark: SparkSession, cleaned: Source, published: str) -> DataFrame:
     """Write cleaned reviews to one folder per tenant, to be read with ``read_tenant_reviews``."""
-    rows = tenancy.with_tenant(load(spark, cleaned))
+    rows = gather(tenancy.with_tenant(load(spark, cleaned)), ["tenant"])
     return VersionedTable(spark, published).replace(rows, tenant_folder("tenant"))
+
+
+def _with_source(parsed: DataFrame) -> DataFrame:
+    return upload_rules.cleaned_uploads(parsed).withColumnsRenamed(_SOURCE_COLUMNS)

@@ -32,7 +32,7 @@ def create_store(spark: SparkSession, store: str, tickets: str | None = None) ->
 
 
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
-    """Fold all additions and changes into the store's per-airline folders, which makes reading cheapest."""
+    """Fold all additions and changes into the store's layout by airline, which makes reading cheapest."""
     desk = TicketStore(spark, store)
     return desk.rewrite(desk.read())
 
@@ -73,8 +73,9 @@ def update_tickets(spark: SparkSession, commands: Source, store: str, results: s
 def delete_tickets(spark: SparkSession, commands: Source, store: str, results: str) -> DataFrame:
     """Remove the tickets that a delete command names; return those that remain."""
     desk, out = TicketStore(spark, store), Results(spark, results)
-    named = load(spark, commands, schemas.TICKET_COMMANDS).where(command_rules.is_delete()).select("ticket_id").distinct()
-    with cached(named.join(desk.read().select("ticket_id", F.lit(True).alias("found")), "ticket_id", "left")) as ids:
+    deletes = load(spark, commands, schemas.TICKET_COMMANDS).where(command_rules.is_delete())
+    stored = desk.read().select("ticket_id", F.lit(True).alias("found"))
+    with cached(deletes.select("ticket_id").distinct().join(stored, "ticket_id", "left")) as ids:
         counts = ids.selectExpr("count(found) AS removed", "count_if(found IS NULL) AS not_found").first()
         out.publish("not_found", ids.where(F.isnull("found")).select("ticket_id"))
         desk.delete(ids.where("found"))

@@ -8,7 +8,7 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxdesk.functions.arrays import literal_array, occurrences
+from paxdesk.functions.arrays import literal_array, occurrences, without_listed
 
 BUCKETS = 5_000
 
@@ -28,7 +28,7 @@ def tokenize(cleaned: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Add the ``tokens`` of ``clean_text`` that are no stop words, with ``n_tokens`` and ``n_removed``."""
     return (
         cleaned.withColumn("pieces", F.split("clean_text", " "))
-        .withColumn("tokens", F.filter("pieces", lambda piece: ~piece.isin(list(stop_words))))
+        .withColumn("tokens", without_listed("pieces", stop_words))
         .withColumns({"n_tokens": F.size("tokens"), "n_removed": F.size("pieces") - F.size("tokens")})
         .drop("pieces")
     )

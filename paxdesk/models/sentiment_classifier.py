@@ -20,7 +20,7 @@ MAX_ITERATIONS = 30
 def fit(
     cleaned: DataFrame, stop_words: Sequence[str], l2: float = L2_STRENGTH, max_iterations: int = MAX_ITERATIONS
 ) -> PipelineModel:
-    """Fit features and regression on ``clean_text`` and ``label``. Without rows, all classes come out equally likely."""
+    """Fit features and regression on ``clean_text`` and ``label``. Without rows, all classes are equally likely."""
     return fit_each(cleaned, stop_words, [l2], max_iterations)[0]
 
 
@@ -31,8 +31,8 @@ def fit_each(
     counting = PipelineModel(counting_stages(stop_words))
     with held_for_fitting(counting.transform(cleaned).select("label", "term_counts")) as (examples, count):
         if count == 0:
-            blanks = local_table(cleaned.sparkSession, [(label, "") for label in LABELS], "label int, clean_text string")
-            examples = counting.transform(blanks)
+            blanks = [(label, "") for label in LABELS]
+            examples = counting.transform(local_table(cleaned.sparkSession, blanks, "label int, clean_text string"))
         return [
             PipelineModel([*counting.stages, *fit_tfidf_regression(examples, len(LABELS), l2, max_iterations)])
             for l2 in strengths

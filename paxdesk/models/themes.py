@@ -20,8 +20,6 @@ TERMS_PER_THEME = 10
 TOLERANCE = 1e-3
 MAX_ITERATIONS = 100
 
-_TEXTS_PER_TASK = 20_000
-
 
 @dataclass(frozen=True)
 class Themes:
@@ -59,7 +57,7 @@ def _assign(cleaned: DataFrame, vocabulary: Vocabulary, themes: int, seed: int)
     texts = (
         cleaned.groupBy("clean_text")
         .agg(F.count("*").alias("copies"))
-        .repartition(math.ceil(count / _TEXTS_PER_TASK), "clean_text")
+        .repartition(_task_count(count), "clean_text")
         .sortWithinPartitions("clean_text")
     )
     points = vocabulary.with_features(texts).select("copies", vocabulary.unit_vector().alias("features"))
@@ -67,6 +65,11 @@ def _assign(cleaned: DataFrame, vocabulary: Vocabulary, themes: int, seed: int)
     return search.fit(points).transform(featured).select(*kept, F.col("prediction").alias("cluster_id"))
 
 
+def _task_count(reviews: int) -> int:
+    """Both the number and the size of tasks grow with the data: 15 for a million reviews, 14,000 for 10^12."""
+    return math.ceil(math.sqrt(reviews / 5_000))
+
+
 def _heaviest_terms(centre: np.ndarray, vocabulary: Vocabulary) -> list[str]:
     heaviest = np.argsort(-centre, kind="stable")[:TERMS_PER_THEME]
     return [vocabulary.terms[term] for term in heaviest if centre[term] > 0]

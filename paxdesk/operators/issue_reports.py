@@ -1,9 +1,10 @@
 """Reports on triaged issues. Unless said otherwise, they take the rows of ``triage.triage_issues``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxdesk.domain import HIGH, MEDIUM, NEGATIVE, POSITIVE, URGENT
+from paxdesk.functions.arrays import without_listed
 from paxdesk.functions.priority import priority_rank
 from paxdesk.functions.rates import net_sentiment
 from paxdesk.functions.words import words
@@ -59,7 +60,7 @@ def hidden_complaints(requests: DataFrame, lexicon: Lexicon = AIRLINE_LEXICON) -
         .where(F.col("sentiment") != NEGATIVE)
         .select("request_id", "airline", "text", F.col("sentiment").alias("overall_sentiment"))
     )
-    by_severity = F.struct(priority_rank(F.col("priority")), "clause_idx", "priority", "department", "issue_description")
+    severity = F.struct(priority_rank(F.col("priority")), "clause_idx", "priority", "department", "issue_description")
     return (
         triage.find_issues(unsuspected, lexicon)
         .where(F.col("sentiment").isin(NEGATIVE, POSITIVE))
@@ -67,7 +68,7 @@ def hidden_complaints(requests: DataFrame, lexicon: Lexicon = AIRLINE_LEXICON) -
         .agg(
             F.count_if("is_actionable").cast("int").alias("n_negative"),
             F.count_if(~F.col("is_actionable")).cast("int").alias("n_positive"),
-            F.min(by_severity).alias("worst"),
+            F.min(severity).alias("worst"),
         )
         .where("n_negative > 0")
         .select("*", "worst.priority", "worst.department", "worst.issue_description")
@@ -133,11 +134,8 @@ def unrouted_terms(
     issues: DataFrame, stop_words: DataFrame, lexicon: Lexicon = AIRLINE_LEXICON, limit: int = 100, min_length: int = 3
 ) -> DataFrame:
     """The commonest words of complaints that no anchor word routes: candidates for new anchors."""
-
-    def is_candidate(word: Column) -> Column:
-        return (F.length(word) >= min_length) & ~word.isin(lexicon.sentiment_words)
-
-    candidates = F.array_distinct(F.filter(words(F.lower("issue_description"), r"\p{L}"), is_candidate))
+    letter_runs = F.filter(words(F.lower("issue_description"), r"\p{L}"), lambda word: F.length(word) >= min_length)
+    candidates = F.array_distinct(without_listed(letter_runs, lexicon.sentiment_words))
     counts = (
         issues.where(F.col("is_actionable") & (F.array_max("department_scores") == 0))
         .select("airline", F.explode(candidates).alias("word"))

@@ -27,7 +27,8 @@ def word_audit(cleaned: DataFrame, lexicon: Lexicon = AIRLINE_LEXICON) -> DataFr
         .agg(F.count("*").alias("n_reviews"), *per_label)
     )
     agreeing = F.when(F.col("polarity") == POSITIVE, F.col("n_positive")).otherwise(F.col("n_negative"))
-    return polarities.join(counts, "word", "left").fillna(0).withColumn("agreement", F.try_divide(agreeing, "n_reviews"))
+    every_word = polarities.join(counts, "word", "left").fillna(0)
+    return every_word.withColumn("agreement", F.try_divide(agreeing, "n_reviews"))
 
 
 def sentiment_confusion(cleaned: DataFrame, lexicon: Lexicon = AIRLINE_LEXICON) -> DataFrame:

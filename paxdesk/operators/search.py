@@ -31,9 +31,10 @@ def search_ledger(
     """
     matched = F.array_compact(F.array(*[F.when(_matches(keyword), keyword) for keyword in keywords]))
     matches = with_tenant(cleaned.select(F.explode(matched).alias("keyword"), *LEDGER_COLUMNS), "scope")
-    candidates = with_total_scope(shortlist(matches, ["scope", "keyword"], LEDGER_COLUMNS, limit), "scope", ALL_AIRLINES)
-    pages = first_per_group(candidates, ["scope", "keyword"], LEDGER_COLUMNS, limit, "match_no")
-    return pages.select("scope", "keyword", "match_no", *LEDGER_COLUMNS)
+    page = ["scope", "keyword"]
+    candidates = with_total_scope(shortlist(matches, page, LEDGER_COLUMNS, limit), "scope", ALL_AIRLINES)
+    numbered = first_per_group(candidates, page, LEDGER_COLUMNS, limit, "match_no")
+    return numbered.select(*page, "match_no", *LEDGER_COLUMNS)
 
 
 def _matches(keyword: str) -> Column:

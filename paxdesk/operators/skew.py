@@ -1,10 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and writes that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxdesk.domain import SEED
@@ -51,14 +51,18 @@ def join_skewed(
     """
     if hot is None:
         return rows.join(other, list(on), how)
-    slices = F.coalesce("_slices", F.lit(1))
-    salted = rows.join(F.broadcast(hot.keys), list(on), "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*spread_by), slices)
-    )
-    replicated = other.join(F.broadcast(hot.keys), list(on), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    return salted.drop("_slices").join(replicated.drop("_slices"), [*on, "_salt"], how).drop("_salt")
+    salted = _with_salt(rows, on, hot, lambda slices: F.pmod(F.xxhash64(*spread_by), slices))
+    replicated = _with_salt(other, on, hot, lambda slices: F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
+
+
+def gather(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together for writing: those of a small key into one task, those of a hot key into many."""
+    hot = find_hot_keys(rows, key)
+    if hot is None:
+        return rows.hint("rebalance", *key)
+    salted = _with_salt(rows, key, hot, lambda slices: F.spark_partition_id() % slices)
+    return salted.hint("rebalance", *key, "_salt").select(*rows.columns)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
@@ -68,7 +72,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
     return join_skewed(rows, lookup, on, how, spread_by, find_hot_keys(rows, on))
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``wanted``. If those keys measure small, ``rows`` is scanned but not moved."""
+    keys = wanted.select(*key).distinct()
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi")
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every executor."""
     count, size = lookup.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
     return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+
+
+def _with_salt(rows: DataFrame, key: Sequence[str], hot: HotKeys, salt: Callable[[Column], Column]) -> DataFrame:
+    sliced = rows.join(F.broadcast(hot.keys), list(key), "left")
+    return sliced.withColumn("_salt", salt(F.coalesce("_slices", F.lit(1)))).drop("_slices")

@@ -88,8 +88,9 @@ def daily_backlog(tickets: DataFrame, commands: DataFrame) -> DataFrame:
 def resolution_times(tickets: DataFrame, commands: DataFrame) -> DataFrame:
     """Mean, exact median and exact 90th percentile of the hours to first resolution, per department and priority."""
     resolves, group = F.col("status").isin(*RESOLVED_STATUSES), ["department", "priority"]
-    first_updates = commands.where(is_valid_update() & resolves).groupBy("ticket_id").agg(F.min("issued_at").alias("at"))
-    taken = micros_between(F.col("created_at"), F.least(F.when(resolves, F.col("updated_at")), "at"))
+    resolving = commands.where(is_valid_update() & resolves)
+    first_updates = resolving.groupBy("ticket_id").agg(F.min("issued_at").alias("first_update"))
+    taken = micros_between(F.col("created_at"), F.least(F.when(resolves, F.col("updated_at")), "first_update"))
     counts = materialize(
         tickets.fillna({"priority": NO_VALUE})
         .join(first_updates, "ticket_id", "left")

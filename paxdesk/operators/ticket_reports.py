@@ -108,10 +108,11 @@ def duplicates(tickets: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     Contents are compared by SHA-256, so the long texts stay out of the shuffle.
     """
     content = F.to_json(F.struct("airline", "department", "issue_description", "original_review"))
-    keyed = tickets.select(F.unhex(F.sha2(content, 256)).alias("content"), "created_at", "ticket_id", "airline", "status")
-    key, order, created = ["content"], ["created_at", "ticket_id"], F.col("created_at")
+    key, order, created = ["digest"], ["created_at", "ticket_id"], F.col("created_at")
+    keyed = tickets.select(F.unhex(F.sha2(content, 256)).alias("digest"), *order, "airline", "status")
+    segmented = with_segments(keyed, key, order, find_hot_keys(keyed, key))
 
-    ordered = in_order(with_segments(keyed, key, order, find_hot_keys(keyed, key)), key, order, before=previous(created))
+    ordered = in_order(segmented, key, order, before=previous(created))
     repeats = F.coalesce(micros_between(F.col("before"), created) <= max_gap_seconds * SECOND, F.lit(False))
     chained = in_order(ordered, key, order, original=max_before(F.when(~repeats, F.struct(*order))))
     return chained.where(repeats).select(

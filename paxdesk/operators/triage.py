@@ -160,7 +160,8 @@ def _with_sentiment(matched: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def _with_department(matched: DataFrame, lexicon: Lexicon) -> DataFrame:
     scores = F.col("department_scores")
-    return matched.withColumn("department_scores", routing.department_scores(F.col("found_words"), lexicon)).withColumns(
+    scored = matched.withColumn("department_scores", routing.department_scores(F.col("found_words"), lexicon))
+    return scored.withColumns(
         {
             "department": routing.best_department(scores, lexicon),
             "department_confidence": routing.department_confidence(scores),

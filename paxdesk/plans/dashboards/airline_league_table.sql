@@ -7,5 +7,6 @@ WITH rates AS (
     FROM ${scoped_reviews}
     GROUP BY is_total, airline
 )
-SELECT *, nss > 10 AS meets_target, if(is_total, NULL, rank() OVER (PARTITION BY is_total ORDER BY nss DESC))::INT AS nss_rank
+SELECT *, nss > 10 AS meets_target,
+    if(is_total, NULL, rank() OVER (PARTITION BY is_total ORDER BY nss DESC))::INT AS nss_rank
 FROM rates

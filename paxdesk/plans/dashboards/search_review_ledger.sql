@@ -1,6 +1,7 @@
 SELECT scope, keyword,
     row_number() OVER (
-        PARTITION BY scope, keyword ORDER BY tweet_id, airline_clean, clean_text, airline_sentiment, negativereason_clean
+        PARTITION BY scope, keyword
+        ORDER BY tweet_id, airline_clean, clean_text, airline_sentiment, negativereason_clean
     )::INT AS match_no,
     tweet_id, airline_clean, clean_text, airline_sentiment, negativereason_clean
 FROM ${scoped_reviews}

@@ -18,7 +18,7 @@ def ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table that the batch load makes from the uploaded CSV files."""
     work, uploads = scratch_folder(spark), read_for_text_work(spark, data_dir, "review_files")
-    return jobs.load_reviews(spark, uploads, f"{work}/cleaned", work)
+    return jobs.load_reviews(spark, uploads, f"{work}/cleaned", work).select(*cleaning.CLEANED_COLUMNS)
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that cleaning drops, with the reason, as quarantined."""
-    rejected = jobs.quarantine_rejected_reviews(spark, read_table(spark, data_dir, "raw_reviews"), scratch_folder(spark))
+    raw = read_table(spark, data_dir, "raw_reviews")
+    rejected = jobs.quarantine_rejected_reviews(spark, raw, scratch_folder(spark))
     return rejected.select("tweet_id", "airline", "airline_sentiment", "text", "reason")
 
 

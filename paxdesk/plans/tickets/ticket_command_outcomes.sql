@@ -8,4 +8,6 @@ SELECT command_id, ticket_id, command_type,
         ELSE command_type || 'd'
     END AS outcome
 FROM (SELECT DISTINCT * FROM ticket_commands)
-WINDOW earlier AS (PARTITION BY ticket_id ORDER BY issued_at, command_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (
+    PARTITION BY ticket_id ORDER BY issued_at, command_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)

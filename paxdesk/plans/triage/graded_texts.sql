@@ -11,8 +11,8 @@ SELECT *, sentiment = 'negative' AS is_actionable,
                 'lost luggage|lost bag|damaged bag|broken suitcase|refund|double charge|charged twice|rude|harassed'
             )
         ) THEN 'HIGH'
-        WHEN department = 'Customer Experience' AND regexp_matches(lower(judged), 'rude|harassed|unprofessional|screamed')
-            THEN 'HIGH'
+        WHEN department = 'Customer Experience'
+            AND regexp_matches(lower(judged), 'rude|harassed|unprofessional|screamed') THEN 'HIGH'
         ELSE 'MEDIUM'
     END AS priority
 FROM assessed

@@ -5,5 +5,6 @@ SELECT request_id, airline, whole.sentiment AS overall_sentiment,
 FROM ${request_issues} AS issue JOIN ${score_sentiment} AS whole USING (request_id)
 WHERE whole.sentiment <> 'negative'
 WINDOW request AS (PARTITION BY request_id)
-QUALIFY is_actionable
-    AND row_number() OVER (request ORDER BY list_position(['URGENT', 'HIGH', 'MEDIUM', 'LOW'], priority), clause_idx) = 1
+QUALIFY is_actionable AND 1 = row_number() OVER (
+    request ORDER BY list_position(['URGENT', 'HIGH', 'MEDIUM', 'LOW'], priority), clause_idx
+)

@@ -15,7 +15,9 @@ summed AS (
     FROM worded LEFT JOIN weighted USING (judged)
     GROUP BY judged
 ),
-scored AS (SELECT *, [coalesce(intercepts[c], 0) + coalesce(products[c] / norm, 0) FOR c IN [1, 2, 3]] AS s FROM summed),
+scored AS (
+    SELECT *, [coalesce(intercepts[c], 0) + coalesce(products[c] / norm, 0) FOR c IN [1, 2, 3]] AS s FROM summed
+),
 raised AS (SELECT *, [exp(score - list_max(s)) FOR score IN s] AS odds FROM scored)
 SELECT judged, known_terms, ['negative', 'neutral', 'positive'][list_position(s, list_max(s))] AS sentiment,
     round(1 / list_sum(odds), 4) AS sentiment_confidence, round(odds[1] / list_sum(odds), 4) AS p_negative,

@@ -29,7 +29,7 @@ def whole_files(reader: DataFrameReader | DataStreamReader, path: str, max_bytes
 
 
 def lines_of_large_files(spark: SparkSession, path: str, min_bytes: int) -> DataFrame:
-    """One row per ``line`` of the files above ``min_bytes``. A file's lines are ordered by ``block`` and ``line_no``."""
+    """One row per ``line`` of the files above ``min_bytes``. They are ordered by ``block``, then ``line_no``."""
     return (
         spark.read.text(path, lineSep="\n", pathGlobFilter=CSV_PATTERN)
         .where(F.col("_metadata.file_size") > min_bytes)

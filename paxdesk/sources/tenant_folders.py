@@ -16,12 +16,7 @@ def tenant_folder(name: Column | str) -> Column:
     ignore case or limit length.
     """
     label = F.left(F.regexp_replace(F.lower(name), r"\W+", "-"), F.lit(_LABEL_LENGTH))
-    return F.concat_ws("-", label, F.coalesce(F.sha1(name), F.lit("none")))
-
-
-def folder_name(spark: SparkSession, name: Column) -> str:
-    """The folder of the tenant that a constant expression names."""
-    return spark.sql("VALUES 0").select(tenant_folder(name)).first()[0]
+    return F.concat_ws("-", label, F.sha1(name))
 
 
 def read_tenant_reviews(spark: SparkSession, path: str, tenant: str = ALL_AIRLINES) -> DataFrame:
@@ -30,4 +25,4 @@ def read_tenant_reviews(spark: SparkSession, path: str, tenant: str = ALL_AIRLIN
     if tenant == ALL_AIRLINES:
         return table.read()
     name = F.lower(F.lit(tenant))
-    return table.read(folder_name(spark, name)).where(F.col("tenant") == name)
+    return table.read(tenant_folder(name)).where(F.col("tenant") == name)

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from paxdesk.domain import ALL
 from paxdesk.sources.schemas import STORE_COLUMNS, TICKET_STORE
 from paxdesk.sources.tables import local_table
-from paxdesk.sources.tenant_folders import folder_name, tenant_folder
 from paxdesk.sources.versioned import DELETED, VersionedTable
 
 # The origin of the tickets that a store was started with.
 STORED = "stored"
 
+# Airlines share this many folders, which every task can fill without a shuffle. Within a folder, Parquet's statistics
+# skip the other airlines. Existing stores must be compacted if the number changes.
+AIRLINE_FOLDERS = 8
+
 
 class TicketStore:
     """Every change takes effect in one step. Only ``rewrite`` writes more than the changed tickets."""
@@ -36,7 +39,7 @@ class TicketStore:
         if airline in (None, "", ALL):
             rows = self.table.read()
         else:
-            rows = self.table.read(folder_name(self.table.spark, F.lit(airline))).where(F.col("airline") == airline)
+            rows = self.table.read(_folder(F.lit(airline))).where(F.col("airline") == airline)
         return rows.fillna({"origin": STORED})
 
     def unknown_among(self, tickets: DataFrame, among: Column | None = None) -> DataFrame:
@@ -58,5 +61,9 @@ class TicketStore:
         self.table.merge(ids.select("ticket_id", F.lit(True).alias(DELETED)), ["ticket_id"])
 
     def rewrite(self, tickets: DataFrame) -> DataFrame:
-        """Make ``tickets`` the whole store, with one folder per airline."""
-        return self.table.replace(tickets.select(*STORE_COLUMNS), tenant_folder("airline"))
+        """Make ``tickets`` the whole store, laid out so that an airline's tickets lie together."""
+        return self.table.replace(tickets.select(*STORE_COLUMNS), _folder(F.col("airline")), ["airline", "created_at"])
+
+
+def _folder(airline: Column) -> Column:
+    return F.pmod(F.xxhash64(airline), F.lit(AIRLINE_FOLDERS))

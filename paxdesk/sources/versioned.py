@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from paxdesk.sources import files
 
 DELETED = "_deleted"
+_PARTITION = "partition"
 
 # This many small writes of one generation are rewritten as one, which keeps the manifest of a stream short.
 PARTS_PER_FOLD = 16
@@ -25,7 +26,11 @@ PARTS_PER_FOLD = 16
 
 @dataclass(frozen=True)
 class Part:
-    """One written folder. With a ``key``, its rows stand in for all earlier rows with the same key."""
+    """One written folder.
+
+    Merged rows, which are those whose ``DELETED`` is not null, displace all rows with their ``key`` in earlier parts.
+    ``generation`` counts how often appended and merged rows have been folded; a full write has none.
+    """
 
     location: str
     key: Sequence[str] = ()
@@ -105,15 +110,18 @@ class VersionedTable(VersionedFolder):
         part = Part(files.qualified(self.spark, files.require(self.spark, location)), external=True)
         self._commit(parts=[part], schema=StructType.fromDDL(schema).jsonValue())
 
-    def read(self, partition: str | None = None) -> DataFrame:
-        """The rows in force. With ``partition``, the folders of all other partitions are left unread."""
+    def read(self, partition: Column | None = None) -> DataFrame:
+        """The rows in force. Given a constant ``partition``, the folders of all other partitions are left unread."""
         self._require_published()
-        return self._live(self._latest(self.version.parts, partition))
-
-    def replace(self, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, in one folder per value of ``partition`` if that is given."""
-        part = Part(self._new_name(), partitioned=partition is not None)
-        self._write(rows, part, partition)
+        name = None if partition is None else str(self.spark.sql("VALUES 0").select(partition).first()[0])
+        return self._live(self._latest(self.version.parts, name))
+
+    def replace(self, rows: DataFrame, partition: Column | None = None, order: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table; with ``partition``, in a folder per value, each file in ``order``."""
+        part, laid_out = Part(self._new_name(), partitioned=partition is not None), rows
+        if part.partitioned:
+            laid_out = rows.withColumn(_PARTITION, partition).sortWithinPartitions(_PARTITION, *order)
+        self._write(laid_out, part)
         self._commit(parts=[part], schema=json.loads(rows.schema.json()))
         return self.read()
 
@@ -128,7 +136,8 @@ class VersionedTable(VersionedFolder):
         """
         if any(part.key and list(part.key) != list(key) for part in self.version.parts):
             raise ValueError(f"{self.path} has been merged by a key other than {list(key)}")
-        return self._add(rows, key, notes)
+        removes = F.expr(f"{DELETED} IS TRUE") if DELETED in rows.columns else F.lit(False)
+        return self._add(rows.withColumn(DELETED, removes), key, notes)
 
     def _add(self, rows: DataFrame, key: Sequence[str], notes: dict | None) -> DataFrame:
         part = Part(self._new_name(), key, generation=0)
@@ -162,7 +171,7 @@ class VersionedTable(VersionedFolder):
             run_rows = self._scan(run_parts, partition).withColumn("_merges", F.lit(merges))
             rows = run_rows if rows is None else rows.union(run_rows)
             if merges:
-                keys = self._scan(run_parts[:1]).select(*key, F.lit(merges).alias("_merges"))
+                keys = self._scan(run_parts[:1]).dropna(subset=DELETED).select(*key, F.lit(merges).alias("_merges"))
                 displacing = keys if displacing is None else displacing.union(keys)
         same_key = [F.col(f"row.{name}") == F.col(f"merged.{name}") for name in key]
         displaced = [*same_key, F.col("row._merges") < F.col("merged._merges")]
@@ -173,7 +182,7 @@ class VersionedTable(VersionedFolder):
         for part in parts:
             if partition is None or not part.partitioned:
                 folders.append(self._folder(part))
-            elif files.exists(self.spark, folder := f"{self._folder(part)}/partition={partition}"):
+            elif files.exists(self.spark, folder := f"{self._folder(part)}/{_PARTITION}={partition}"):
                 folders.append(folder)
         schema = StructType.fromJson(self.version.schema).add(DELETED, "boolean")
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
@@ -181,13 +190,9 @@ class VersionedTable(VersionedFolder):
     def _live(self, rows: DataFrame) -> DataFrame:
         return (rows.where(f"{DELETED} IS NOT TRUE") if _merge_key(self.version.parts) else rows).drop(DELETED)
 
-    def _write(self, rows: DataFrame, part: Part, partition: Column | None = None) -> None:
-        writer = rows.write
-        if partition is not None:
-            # Rebalancing gathers small partitions into single files and splits large ones over many tasks.
-            writer = rows.withColumn("partition", partition).hint("rebalance", "partition").write
-            writer = writer.partitionBy("partition")
-        writer.parquet(self._folder(part), compression="snappy")
+    def _write(self, rows: DataFrame, part: Part) -> None:
+        folders = _PARTITION if part.partitioned else None
+        rows.write.parquet(self._folder(part), partitionBy=folders, compression="snappy")
 
 
 def _merge_key(parts: Sequence[Part]) -> Sequence[str]:

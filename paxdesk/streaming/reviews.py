@@ -13,7 +13,9 @@ from paxdesk.sources.versioned import DELETED
 from paxdesk.streaming.runner import Batch, Pace, read_stream, start
 
 
-def stream_uploads(spark: SparkSession, uploads: Source, cleaned: str, state: str, pace: Pace = Pace()) -> StreamingQuery:
+def stream_uploads(
+    spark: SparkSession, uploads: Source, cleaned: str, state: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Clean the files that arrive as rows of ``uploads`` and append their reviews to the table ``cleaned``."""
 
     def write(batch: Batch) -> None:
@@ -24,7 +26,9 @@ def stream_uploads(spark: SparkSession, uploads: Source, cleaned: str, state: st
     return start(read_stream(spark, uploads, schemas.REVIEW_FILES, pace), write, state, pace)
 
 
-def stream_csv_folder(spark: SparkSession, folder: str, cleaned: str, state: str, pace: Pace = Pace()) -> StreamingQuery:
+def stream_csv_folder(
+    spark: SparkSession, folder: str, cleaned: str, state: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Watch a folder for new CSV files and append their cleaned reviews to the table ``cleaned``."""
     uploads = csv_folder.whole_files(pace.reader(spark), files.require(spark, folder))
     return stream_uploads(spark, uploads, cleaned, state, pace)

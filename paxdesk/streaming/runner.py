@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from paxdesk.operators.skew import rows_with_keys
 from paxdesk.sources import files
 from paxdesk.sources.tables import Source
 from paxdesk.sources.versioned import VersionedTable
@@ -70,7 +71,7 @@ class Batch:
         if not table.exists:
             return table.merge(combine(summaries), key, self.receipt)
         with cached(summaries):
-            stored = table.read().join(summaries, list(key), "left_semi")
+            stored = rows_with_keys(table.read(), summaries, key)
             if not self.is_new_to(table):
                 return stored
             return table.merge(combine(stored.unionByName(summaries)), key, self.receipt)
@@ -89,15 +90,14 @@ def read_stream(spark: SparkSession, source: Source, schema: str, pace: Pace) ->
 def start(
     rows: DataFrame, write: Callable[[Batch], None], state: str, pace: Pace, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``write`` for each non-empty micro-batch. Progress is kept under ``state``, from where a restart resumes."""
+    """Call ``write`` for each micro-batch. Progress is kept under ``state``, from where a restart resumes."""
     adaptive = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
         session = batch_rows.sparkSession
         # Spark turns adaptive execution off for stateful streams, but the writes are ordinary batch queries.
-        with _settings(session, adaptive), cached(batch_rows):
-            if batch_rows.count():
-                write(Batch(batch_rows, session.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        with _settings(session, adaptive):
+            write(Batch(batch_rows, session.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)

@@ -8,30 +8,36 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paxdesk.functions.times import epoch_micros, from_epoch_micros
 from paxdesk.operators import commands as command_rules
 from paxdesk.operators import monitoring
+from paxdesk.operators.skew import rows_with_keys
 from paxdesk.sources import schemas
 from paxdesk.sources.tables import Source, load
 from paxdesk.sources.ticket_store import TicketStore
 from paxdesk.sources.versioned import DELETED
+from paxdesk.sources.workspace import cached, materialize
 from paxdesk.streaming.runner import Batch, Pace, read_stream, start
 
+_KEY = ["ticket_id"]
 
-def stream_commands(spark: SparkSession, commands: Source, store: str, state: str, pace: Pace = Pace()) -> StreamingQuery:
+
+def stream_commands(
+    spark: SparkSession, commands: Source, store: str, state: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Apply arriving updates and deletes to the ticket store in the order in which they were issued."""
 
     def write(batch: Batch) -> None:
         desk, earlier = TicketStore(batch.rows.sparkSession, store), batch.table(f"{state}/changes")
-        known = desk.read().select("ticket_id")
-        if earlier.exists:
-            known = known.union(earlier.read().where("deleted").select("ticket_id"))
-        batch.table(f"{state}/quarantine/commands").merge(
-            command_rules.unusable_commands(batch.rows, known), ["command_id"]
-        )
-        arrived = command_rules.net_changes(batch.rows).join(known, "ticket_id", "left_semi")
-        changes = batch.fold_into(earlier.path, arrived, ["ticket_id"], command_rules.combine_changes)
-        desk.update(command_rules.apply_changes(desk.read(), changes, "inner"), deleted=F.col("deleted"))
+        with cached(rows_with_keys(desk.read(), batch.rows, _KEY)) as named:
+            known = named.select(_KEY)
+            if earlier.exists:
+                known = known.union(rows_with_keys(earlier.read().where("deleted"), batch.rows, _KEY).select(_KEY))
+            refused = command_rules.unusable_commands(batch.rows, known)
+            batch.table(f"{state}/quarantine/commands").merge(refused, ["command_id"])
+
+            arrived = command_rules.net_changes(batch.rows).join(known, _KEY, "left_semi")
+            changes = batch.fold_into(earlier.path, arrived, _KEY, command_rules.combine_changes)
+            desk.update(command_rules.apply_changes(named, changes, "inner"), deleted=F.col("deleted"))
 
     return start(read_stream(spark, commands, schemas.TICKET_COMMANDS, pace), write, state, pace)
 
@@ -41,25 +47,26 @@ def stream_stalls(
 ) -> StreamingQuery:
     """Keep in ``stalled`` the updates that took a ticket into work and were followed by nothing for three days.
 
-    Time is that of the latest command seen. A ticket is judged again when it gets a command or a deadline of its passes.
+    The clock is the latest command seen. A ticket is judged again when it gets a command or the clock passes one of its
+    deadlines.
     """
 
     def write(batch: Batch) -> None:
-        flags, summaries = batch.table(stalled), f"{state}/slots"
-        slots = batch.fold_into(
-            summaries, monitoring.action_slots(batch.rows), ["ticket_id"], monitoring.combine_action_slots
-        )
-        now = batch.rows.select(F.max(epoch_micros(F.col("issued_at")))).first()[0]
+        flags, slot_table = batch.table(stalled), f"{state}/slots"
+        slots = batch.fold_into(slot_table, monitoring.action_slots(batch.rows), _KEY, monitoring.combine_action_slots)
+        before = F.lit(flags.version.notes.get("clock")).cast("timestamp_ntz")
+        clock = batch.rows.select(F.greatest(F.max("issued_at"), before).cast("string")).first()[0]
+        now = F.lit(clock).cast("timestamp_ntz")
         if flags.exists:
-            before, history = flags.version.notes["clock"], batch.table(summaries).read()
-            now = max(now, before)
-            due = history.where(monitoring.work_deadline().between(from_epoch_micros(before), from_epoch_micros(now)))
-            slots = history.join(slots.select("ticket_id").union(due.select("ticket_id")), "ticket_id", "left_semi")
+            history = batch.table(slot_table).read()
+            due = history.where(monitoring.work_deadline().between(before, now))
+            slots = materialize(rows_with_keys(history, slots.unionByName(due), _KEY))
+
         stored = load(batch.rows.sparkSession, tickets, schemas.SUPPORT_TICKETS)
-        changes = monitoring.stalled_updates(slots, stored, from_epoch_micros(now))
+        changes = monitoring.stalled_updates(slots, rows_with_keys(stored, slots, _KEY), now)
         if flags.exists:
-            withdrawn = flags.read().join(slots, "ticket_id", "left_semi").withColumn(DELETED, F.lit(True))
+            withdrawn = rows_with_keys(flags.read(), slots, _KEY).withColumn(DELETED, F.lit(True))
             changes = changes.unionByName(withdrawn, allowMissingColumns=True)
-        flags.merge(changes, ["ticket_id"], {"clock": now})
+        flags.merge(changes, _KEY, {"clock": clock})
 
     return start(read_stream(spark, commands, schemas.TICKET_COMMANDS, pace), write, state, pace)

@@ -4,15 +4,21 @@ Each stream remembers the request ids that it has seen, so a request lies in exa
 late it is delivered. What the batches yield can therefore simply be added up.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paxdesk.jobs.triage import load_scorers
 from paxdesk.operators import monitoring, new_tickets, triage
+from paxdesk.operators.skew import rows_with_keys
 from paxdesk.sources import schemas
 from paxdesk.sources.tables import Source
 from paxdesk.sources.ticket_store import TicketStore
+from paxdesk.sources.workspace import cached
 from paxdesk.streaming.runner import Batch, Pace, read_stream, start
 
 
@@ -33,7 +39,7 @@ def stream_issues(
         found = triage.find_issues(triage.valid_deliveries(batch.rows), scorers=scorers)
         batch.append_to(issues, found.select("request_id", "airline", *triage.ISSUE_FIELDS, "received_at"))
 
-    return start(_first_deliveries(spark, requests, pace), write, state, pace)
+    return _on_first_deliveries(spark, requests, write, state, pace)
 
 
 def stream_dispatch(
@@ -50,34 +56,62 @@ def stream_dispatch(
 
     def write(batch: Batch) -> None:
         batch.append_to(f"{state}/quarantine/requests", triage.invalid_requests(batch.rows))
-        # A ticket made again has the same creation time, so only that stretch of the store is searched for it.
-        received = batch.rows.selectExpr("string(min(received_at))", "string(max(received_at))").first()
-        same_stretch = F.col("created_at").between(*[F.lit(time).cast("timestamp_ntz") for time in received])
         tickets = new_tickets.tickets_from_reviews(batch.rows, scorers=scorers)
-        TicketStore(batch.rows.sparkSession, store).add(tickets, among=same_stretch)
+        TicketStore(batch.rows.sparkSession, store).add(tickets, among=_during("created_at", batch.rows))
 
-    return start(_first_deliveries(spark, requests, pace), write, state, pace)
+    return _on_first_deliveries(spark, requests, write, state, pace)
 
 
-def stream_velocity(spark: SparkSession, requests: Source, counts: str, state: str, pace: Pace = Pace()) -> StreamingQuery:
+def stream_velocity(
+    spark: SparkSession, requests: Source, counts: str, state: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep the complaints per airline and hour up to date in the table ``counts``."""
 
     def write(batch: Batch) -> None:
         hours = monitoring.hourly_complaints(triage.find_issues(triage.valid_deliveries(batch.rows)))
         batch.fold_into(counts, hours, monitoring.VELOCITY_KEY, monitoring.combine_hourly_complaints)
 
-    return start(_first_deliveries(spark, requests, pace), write, state, pace)
+    return _on_first_deliveries(spark, requests, write, state, pace)
 
 
-def stream_bursts(spark: SparkSession, requests: Source, bursts: str, state: str, pace: Pace = Pace()) -> StreamingQuery:
+def stream_bursts(
+    spark: SparkSession, requests: Source, bursts: str, state: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep each airline's bursts of urgent reviews up to date in the table ``bursts``; a late one may join two."""
 
     def write(batch: Batch) -> None:
         spans = monitoring.urgent_spans(triage.find_issues(triage.valid_deliveries(batch.rows)))
         batch.fold_into(bursts, spans, ["airline"], monitoring.combine_into_bursts)
 
-    return start(_first_deliveries(spark, requests, pace), write, state, pace)
+    return _on_first_deliveries(spark, requests, write, state, pace)
 
 
-def _first_deliveries(spark: SparkSession, requests: Source, pace: Pace) -> DataFrame:
-    return triage.once_per_request(read_stream(spark, requests, schemas.TRIAGE_REQUESTS, pace))
+def _on_first_deliveries(
+    spark: SparkSession, requests: Source, write: Callable[[Batch], None], state: str, pace: Pace
+) -> StreamingQuery:
+    """Hand ``write`` each batch without the requests that it has had before.
+
+    Their ids are kept in a table, not in the state store: that state could never expire, and Spark's streaming
+    deduplication sends all copies of a request to one task. The ids are noted last, so a batch that is offered again
+    after a stop comes out the same.
+    """
+
+    def write_unseen(batch: Batch) -> None:
+        seen = batch.table(f"{state}/seen")
+        if not batch.is_new_to(seen):
+            return
+        with ExitStack() as held:
+            unseen = held.enter_context(cached(triage.once_per_request(batch.rows)))
+            if seen.exists:
+                repeated = rows_with_keys(seen.read().where(_during("received_at", unseen)), unseen, ["request_id"])
+                unseen = held.enter_context(cached(unseen.join(repeated, "request_id", "left_anti")))
+            write(replace(batch, rows=unseen))
+            seen.append(unseen.select("request_id", "received_at"), batch.receipt)
+
+    return start(read_stream(spark, requests, schemas.TRIAGE_REQUESTS, pace), write_unseen, state, pace)
+
+
+def _during(time: str, requests: DataFrame) -> Column:
+    """A filter for scans. Copies share their time of receipt, so earlier ones lie in the span of ``requests``."""
+    ends = requests.selectExpr("string(min(received_at))", "string(max(received_at))").first()
+    return F.col(time).between(*[F.lit(end).cast("timestamp_ntz") for end in ends])

@@ -1,11 +1,15 @@
 """Comparing query results as bags of rows."""
 
+import json
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from paxdesk.plans.catalog import named_queries
 from paxdesk.plans.statements import statement
 from paxdesk.sources.schemas import BY_TABLE
 
@@ -15,7 +19,23 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
-def stated_result(name: str, data_dir: Path) -> list[dict]:
+def run_together(work: Callable, cases: Iterable) -> dict[object, Future]:
+    """Run ``work`` on all cases in threads. On little data, Spark mostly waits for its own planning."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
+def run_queries(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future]:
+    """The rows of the named queries."""
+    return run_together(lambda name: records(named_queries()[name](spark, data_dir)), names)
+
+
+def read_report(folder: Path, name: str = "report") -> dict | list:
+    """A JSON document that a job has written."""
+    return json.loads(Path(folder, f"{name}.json").read_text(encoding="utf-8"))
+
+
+def stated_result(name: str, data_dir: str) -> list[dict]:
     """What the plain SQL statement of that name returns for a data folder."""
     with duckdb.connect() as database:
         for table in BY_TABLE:
