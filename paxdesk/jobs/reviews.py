@@ -37,7 +37,7 @@ def parse_uploads(spark: SparkSession, uploads: Source) -> DataFrame:
 def available_reviews(spark: SparkSession, cleaned: str, raw: str) -> DataFrame:
     """The cleaned table if it exists; else the raw reviews, CSV or Parquet, cleaned on the fly; else no reviews."""
     if files.exists(spark, cleaned):
-        return load(spark, cleaned)
+        return load(spark, cleaned).drop(*_SOURCE_COLUMNS.values())
     if not files.exists(spark, raw):
         return cleaning.clean_reviews(local_table(spark, [], schemas.RAW_REVIEWS))
     if csv_folder.holds_csv(spark, raw):

@@ -4,14 +4,14 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxdesk.domain import SEED
 from paxdesk.functions.arrays import literal_array, sum_of
 from paxdesk.models.vocabulary import Vocabulary, dot_with, matrix_literal
-from paxdesk.sources.workspace import materialize
+from paxdesk.sources.workspace import cached, materialize
 
 THEMES = 12
 TERMS_PER_THEME = 10
@@ -20,6 +20,10 @@ TERMS_PER_THEME = 10
 TOLERANCE = 1e-3
 MAX_ITERATIONS = 100
 
+# A grouping with more than this share of the distinct texts in one theme is worth another start.
+LOPSIDED_SHARE = 2 / 3
+MAX_STARTS = 5
+
 
 @dataclass(frozen=True)
 class Themes:
@@ -60,9 +64,25 @@ def _assign(cleaned: DataFrame, vocabulary: Vocabulary, themes: int, seed: int)
         .repartition(_task_count(count), "clean_text")
         .sortWithinPartitions("clean_text")
     )
-    points = vocabulary.with_features(texts).select("copies", vocabulary.unit_vector().alias("features"))
-    search = KMeans(k=themes, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, weightCol="copies")
-    return search.fit(points).transform(featured).select(*kept, F.col("prediction").alias("cluster_id"))
+    with cached(vocabulary.with_features(texts).select("copies", vocabulary.unit_vector().alias("features"))) as points:
+        model = _search(points, themes, seed)
+    return model.transform(featured).select(*kept, F.col("prediction").alias("cluster_id"))
+
+
+def _search(points: DataFrame, themes: int, seed: int) -> KMeansModel:
+    """Run k-means, and again from another start while one theme swallows most of the texts.
+
+    Short texts share few terms, so a start that picks odd ones leaves nearly everything with the blandest centre.
+    """
+    attempts = []
+    for start in range(MAX_STARTS):
+        search = KMeans(k=themes, seed=seed + start, tol=TOLERANCE, maxIter=MAX_ITERATIONS, weightCol="copies")
+        model = search.fit(points)
+        sizes = model.summary.clusterSizes
+        attempts.append((max(sizes), start, model))
+        if max(sizes) <= math.ceil(LOPSIDED_SHARE * sum(sizes)):
+            break
+    return min(attempts)[-1]
 
 
 def _task_count(reviews: int) -> int:

@@ -146,7 +146,7 @@ def _request(rng: Random, request_id: int) -> tuple:
 
 
 def _form(rng: Random, request_id: int) -> tuple:
-    optional = rng.choice(["urgent", " High", "soon", "", None]), rng.choice(["NEUTRAL", "", None]), rng.choice(AIRLINES)
+    optional = map(rng.choice, (["urgent", " High", "soon", "", None], ["NEUTRAL", "", None], AIRLINES))
     return request_id, _text(rng), _text(rng), rng.choice([*DEPARTMENTS, "", None]), *optional, _time(rng)
 
 
