@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paxdesk.domain import NEGATIVE, NEUTRAL, POSITIVE, SENTIMENTS
+from paxdesk.domain import LABELS, NEGATIVE, NEUTRAL, POSITIVE, PROBABILITY_COLUMNS, SENTIMENTS
+from paxdesk.functions.cleaning import sentiment_name
+
+VERDICT_FIELDS = ("sentiment", "sentiment_confidence", *PROBABILITY_COLUMNS)
 
 # Confidence in a text whose words all lean one way, and the probabilities of the two other classes.
 BASE_CONFIDENCE = 0.75
@@ -40,3 +43,9 @@ def class_probabilities(sentiment: Column, confidence: Column) -> dict[str, Colu
         .otherwise(LOSING_PROBABILITIES[name])
         for name in SENTIMENTS
     }
+
+
+def model_verdict(probabilities: Column, label: Column) -> Column:
+    """A model's choice ``label`` as a struct of ``VERDICT_FIELDS``, with probabilities to four decimals."""
+    values = [F.round(F.get(probabilities, at), 4) for at in (label, *LABELS)]
+    return F.struct(*[value.alias(name) for name, value in zip(VERDICT_FIELDS, (sentiment_name(label), *values))])

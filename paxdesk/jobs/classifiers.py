@@ -61,8 +61,9 @@ def release_sentiment_model(
 def score_requests(spark: SparkSession, requests: Source, model: str, scores: str) -> DataFrame:
     """Score every valid request with a saved main classifier, into the table ``scores``."""
     texts = triage.valid_requests(load(spark, requests, schemas.TRIAGE_REQUESTS)).select("request_id", "text")
-    scored = sentiment_classifier.score_raw_texts(load_pipeline(spark, model), texts)
-    return VersionedTable(spark, scores).replace(scored.drop("text"))
+    scored = sentiment_classifier.score(load_pipeline(spark, model), texts, F.col("text"))
+    flat = scored.select("request_id", "clean_text", "verdict.*")
+    return VersionedTable(spark, scores).replace(flat.withColumnRenamed("sentiment_confidence", "confidence"))
 
 
 def save_vocabulary(spark: SparkSession, cleaned: Source, vocabulary: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Jobs that fill and change the ticket store.
 
 Each changes the store in a single step, after its other tables are written, and changes nothing when it is run again.
+A request is recognised by the tickets that it has in the store, so handing it in again after these were deleted makes
+them anew.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,14 +52,15 @@ def dispatch_tickets(
     desk, rows = TicketStore(spark, store), load(spark, requests, schemas.TRIAGE_REQUESTS)
     Results(spark, results).quarantine(triage.invalid_requests(rows), "requests")
     scorers = load_scorers(spark, sentiment_model, routing_model)
-    return desk.add(new_tickets.tickets_from_reviews(rows, actionable_only=not all_clauses, scorers=scorers))
+    tickets = new_tickets.tickets_from_reviews(rows, actionable_only=not all_clauses, scorers=scorers)
+    return desk.add(tickets, new_tickets.could_stem_from(rows))
 
 
 def take_in_manual_tickets(spark: SparkSession, forms: Source, store: str, results: str) -> DataFrame:
     """Add a ticket for each complete hand-typed request that has none; return those added."""
     desk, rows = TicketStore(spark, store), load(spark, forms, schemas.MANUAL_TICKET_REQUESTS)
     Results(spark, results).quarantine(new_tickets.incomplete_forms(rows), "forms")
-    return desk.add(new_tickets.tickets_from_forms(rows))
+    return desk.add(new_tickets.tickets_from_forms(rows), new_tickets.could_stem_from(rows))
 
 
 def update_tickets(spark: SparkSession, commands: Source, store: str, results: str) -> DataFrame:
@@ -110,7 +113,8 @@ def run_desk(
     out.quarantine(triage.invalid_requests(reviews), "requests")
     out.quarantine(new_tickets.incomplete_forms(typed), "forms")
     candidates = new_tickets.tickets_from_reviews(reviews).union(new_tickets.tickets_from_forms(typed))
-    tickets = desk.read().unionByName(out.publish("new_tickets", desk.unknown_among(candidates)))
+    their_ids = new_tickets.could_stem_from(reviews.select("received_at").union(typed.select("received_at")))
+    tickets = desk.read().unionByName(out.publish("new_tickets", desk.missing(candidates, their_ids)))
     return ticket_reports.workload(_synchronise(desk, tickets, F.col("origin") == STORED, commands, purges, out))
 
 

@@ -1,34 +1,44 @@
 """Jobs that analyse live reviews without making tickets."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paxdesk.jobs.results import Results
+from paxdesk.models import sentiment_classifier
 from paxdesk.models.category_classifier import CategoryClassifier
 from paxdesk.models.entailment import EntailmentRouter
 from paxdesk.models.term_model import TermModel
-from paxdesk.models.training import load_pipeline
+from paxdesk.models.training import holds_pipeline, load_pipeline
 from paxdesk.operators import issue_reports, triage
 from paxdesk.sources import schemas
 from paxdesk.sources.tables import Source, load
-from paxdesk.sources.versioned import VersionedFolder, VersionedTable
+from paxdesk.sources.versioned import VersionedTable
+
+logger = logging.getLogger(__name__)
 
 
-def sentiment_scorer(spark: SparkSession, model: Source | None) -> triage.Scorer | None:
-    """The scorer of a stored term model; None, so that the word lists decide alone, if there is no such model."""
-    loaded = TermModel.load(spark, model)
-    return loaded and loaded.settle_undecided
+def sentiment_scorer(spark: SparkSession, model: str | None) -> triage.Scorer | None:
+    """The scorer of a saved classifier or a term table; None, so that the word lists decide, if there is neither."""
+    if holds_pipeline(spark, model):
+        return triage.second_opinion(partial(sentiment_classifier.score, load_pipeline(spark, model)))
+    if terms := TermModel.load(spark, model):
+        return triage.second_opinion(terms.score)
+    return _without(model)
 
 
 def department_scorer(spark: SparkSession, model: str | None) -> triage.Scorer | None:
-    """The scorer of a learned router or an entailment model; None, so that anchor words route, if there is none."""
-    if model and VersionedFolder(spark, model).exists:
+    """The scorer of a learned router or an entailment model; None, so that anchor words route, if there is neither."""
+    if holds_pipeline(spark, model):
         return CategoryClassifier(load_pipeline(spark, model)).reroute
-    loaded = EntailmentRouter.load(spark, model)
-    return loaded and loaded.reroute
+    if router := EntailmentRouter.load(spark, model):
+        return router.reroute
+    return _without(model)
 
 
 def load_scorers(
-    spark: SparkSession, sentiment_model: Source | None = None, routing_model: str | None = None
+    spark: SparkSession, sentiment_model: str | None = None, routing_model: str | None = None
 ) -> list[triage.Scorer]:
     """The scorers of those of the two models that exist."""
     scorers = sentiment_scorer(spark, sentiment_model), department_scorer(spark, routing_model)
@@ -60,3 +70,8 @@ def log_compliments(spark: SparkSession, requests: Source, log: str) -> DataFram
     praise = issue_reports.compliments(triage.triage_issues(load(spark, requests, schemas.TRIAGE_REQUESTS)))
     table.append(praise.join(table.read(), "request_id", "left_anti") if table.exists else praise)
     return table.read()
+
+
+def _without(model: str | None) -> None:
+    if model:
+        logger.warning("There is no model at %s; the word lists take its place", model)

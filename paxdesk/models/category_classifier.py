@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paxdesk.functions.arrays import literal_array
 from paxdesk.models.training import fit_tfidf_regression, held_for_fitting
+from paxdesk.operators.shaping import override
 
 MODEL_ENGINE = "model"
 
@@ -58,8 +59,4 @@ class CategoryClassifier:
             "department_confidence": F.col("confidence"),
             "routing_engine": F.lit(MODEL_ENGINE),
         }
-        return (
-            self.predict(routed, text)
-            .withColumns({name: F.when(readable, value).otherwise(F.col(name)) for name, value in revised.items()})
-            .drop("category", "confidence")
-        )
+        return override(self.predict(routed, text), readable, revised).drop("category", "confidence")

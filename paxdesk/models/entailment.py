@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paxdesk.functions.routing import best_department
 from paxdesk.lexicon import AIRLINE_LEXICON, Lexicon
-from paxdesk.operators.shaping import compute_once
+from paxdesk.operators.shaping import compute_once, override
 from paxdesk.sources import files
 
 ENTAILMENT_ENGINE = "entailment"
@@ -48,7 +48,6 @@ class EntailmentRouter:
     def load(cls, spark: SparkSession, folder: str | None, lexicon: Lexicon = AIRLINE_LEXICON):
         """A router for the model in ``folder``, or None if there is no such folder."""
         if not folder or not files.exists(spark, folder):
-            logger.info("No entailment model at %s; routing by anchor words", folder)
             return None
         location = files.qualified(spark, folder)
         spark.sparkContext.addFile(location, recursive=True)
@@ -69,11 +68,8 @@ class EntailmentRouter:
             "department_scores": chances,
             "routing_engine": F.lit(ENTAILMENT_ENGINE),
         }
-        return (
-            compute_once(routed, "_chances", department_chances(text))
-            .withColumns({column: F.nvl2(chances, value, F.col(column)) for column, value in revised.items()})
-            .drop("_chances")
-        )
+        scored = compute_once(routed, "_chances", department_chances(text))
+        return override(scored, F.isnotnull(chances), revised).drop("_chances")
 
 
 def score_texts(folder: str, texts: Sequence[str], hypotheses: Sequence[str]) -> dict[str, list[float]]:

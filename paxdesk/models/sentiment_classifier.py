@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxdesk.domain import LABELS, PROBABILITY_COLUMNS
-from paxdesk.functions.cleaning import clean_text, sentiment_name
+from paxdesk.domain import LABELS
+from paxdesk.functions.arrays import index_of_max
+from paxdesk.functions.cleaning import clean_text
+from paxdesk.functions.sentiment import model_verdict
 from paxdesk.models.hashed_features import counting_stages
 from paxdesk.models.training import fit_tfidf_regression, held_for_fitting, with_prediction
 from paxdesk.sources.tables import local_table
@@ -45,11 +47,8 @@ def predict(model: PipelineModel, cleaned: DataFrame) -> DataFrame:
     return with_prediction(scored, vector_to_array("probability")).drop("probability")
 
 
-def score_raw_texts(model: PipelineModel, rows: DataFrame, text: str = "text") -> DataFrame:
-    """Clean a text column and add ``sentiment``, ``confidence`` and the class probabilities to four decimals."""
-    scored = predict(model, rows.withColumn("clean_text", clean_text(text)))
-    return (
-        scored.withColumns({name: F.round(name, 4) for name in PROBABILITY_COLUMNS})
-        .withColumns({"sentiment": sentiment_name(F.col("prediction")), "confidence": F.greatest(*PROBABILITY_COLUMNS)})
-        .drop("prediction")
-    )
+def score(model: PipelineModel, rows: DataFrame, text: Column) -> DataFrame:
+    """Add a raw text's ``clean_text``, and the struct ``verdict`` with sentiment, confidence and probabilities."""
+    cleaned = rows.withColumn("clean_text", clean_text(text))
+    chances = model.transform(cleaned).select(*cleaned.columns, vector_to_array("probability").alias("_chances"))
+    return chances.withColumn("verdict", model_verdict(F.col("_chances"), index_of_max("_chances"))).drop("_chances")

@@ -5,18 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxdesk.domain import NEUTRAL, PROBABILITY_COLUMNS, SENTIMENTS
+from paxdesk.domain import SENTIMENTS
 from paxdesk.functions.arrays import index_of_max, occurrences, softmax
-from paxdesk.functions.cleaning import or_default, sentiment_name
+from paxdesk.functions.sentiment import model_verdict
 from paxdesk.functions.terms import sublinear_weight, words_and_pairs
 from paxdesk.operators.skew import join_lookup
 from paxdesk.sources import files, schemas
-from paxdesk.sources.tables import Source, load
+from paxdesk.sources.tables import load
 
 # The term whose coefficients are the intercepts.
 INTERCEPT_TERM = ""
 
-_VERDICT = ("sentiment", "sentiment_confidence", *PROBABILITY_COLUMNS)
 _ROW_KEY = ("request_id", "clause_idx")
 
 
@@ -27,11 +26,11 @@ class TermModel:
     terms: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, source: Source | None) -> "TermModel | None":
+    def load(cls, spark: SparkSession, path: str | None) -> "TermModel | None":
         """The stored model, or None if there is none or it has no terms."""
-        if source is None or (isinstance(source, str) and not files.exists(spark, source)):
+        if not path or not files.exists(spark, path):
             return None
-        terms = load(spark, source, schemas.MODEL_TERMS)
+        terms = load(spark, path, schemas.MODEL_TERMS)
         return None if terms.isEmpty() else cls(terms)
 
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
@@ -44,13 +43,13 @@ class TermModel:
         key = [name for name in _ROW_KEY if name in rows.columns]
         carried = [name for name in rows.columns if name not in key]
         is_intercept = F.col("term") == INTERCEPT_TERM
-        terms = F.array_append(words_and_pairs(F.lower(or_default(text, ""))), INTERCEPT_TERM)
+        terms = F.array_append(words_and_pairs(F.lower(text)), INTERCEPT_TERM)
         per_term = (
             rows.withColumn("_terms", occurrences(terms))
             .select("*", F.inline_outer("_terms").alias("term", "_n"))
             .select(*key, "term", "_n", *[F.when(is_intercept, F.col(name)).alias(name) for name in carried])
         )
-        weight = F.when(~is_intercept, sublinear_weight(F.col("_n"), F.col("idf")))
+        weight = F.col("_weight")
         length = F.sqrt(F.sum(weight * weight))
         scores = [
             F.zeroifnull(F.sum(F.when(is_intercept, F.col(f"coef_{name}"))))
@@ -60,28 +59,14 @@ class TermModel:
         summed = (
             join_lookup(per_term, self.terms, ["term"], "left", key)
             .where(is_intercept | F.isnotnull("idf"))
+            .withColumn("_weight", F.when(~is_intercept, sublinear_weight(F.col("_n"), F.col("idf"))))
             .groupBy(*key)
             .agg(
-                F.count(weight).cast("int").alias("known_terms"),
+                F.count(weight).cast("int").alias("_known"),
                 F.array(*scores).alias("_scores"),
                 *[F.first(name, ignorenulls=True).alias(name) for name in carried],
             )
-            .withColumn("_chances", F.transform(softmax(F.col("_scores")), lambda chance: F.round(chance, 4)))
+            .withColumn("_chances", softmax(F.col("_scores")))
         )
-        values = [
-            sentiment_name(index_of_max("_scores")),
-            F.array_max("_chances"),
-            *[F.get("_chances", label) for label in range(len(SENTIMENTS))],
-        ]
-        verdict = F.struct("known_terms", *[value.alias(name) for name, value in zip(_VERDICT, values)])
+        verdict = model_verdict(F.col("_chances"), index_of_max("_scores")).withField("known_terms", F.col("_known"))
         return summed.select(*rows.columns, verdict.alias("verdict"))
-
-    def settle_undecided(self, judged: DataFrame, text: str) -> DataFrame:
-        """A triage scorer: the model decides the texts that the word lists left neutral, as ``decided_by`` says."""
-        undecided = F.col("sentiment") == NEUTRAL
-        revised = {name: F.when(undecided, F.col(f"verdict.{name}")).otherwise(F.col(name)) for name in _VERDICT}
-        return (
-            self.score(judged, F.when(undecided, F.col(text)))
-            .withColumns({**revised, "decided_by": F.when(undecided, "model").otherwise(F.col("decided_by"))})
-            .drop("verdict")
-        )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paxdesk.domain import PROBABILITY_COLUMNS
 from paxdesk.functions.arrays import index_of_max
+from paxdesk.sources import files
 from paxdesk.sources.versioned import VersionedFolder
 from paxdesk.sources.workspace import cached
 
@@ -62,6 +63,12 @@ def save_pipeline(spark: SparkSession, pipeline: PipelineModel, path: str) -> No
     VersionedFolder(spark, path).publish(pipeline.save)
 
 
+def holds_pipeline(spark: SparkSession, path: str | None) -> bool:
+    """Whether a pipeline has been saved at ``path``."""
+    saved = VersionedFolder(spark, path) if path else None
+    return bool(saved and saved.exists and files.exists(spark, f"{saved.current_folder()}/stages"))
+
+
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
     """The model that was last saved at ``path``."""
     return PipelineModel.load(VersionedFolder(spark, path).current_folder())

@@ -17,6 +17,8 @@ ORIGIN_DIGITS = {REVIEW: "A", MANUAL: "B"}
 
 REQUIRED_FORM_FIELDS = ("original_review", "issue_description", "department")
 
+_REQUEST_DIGITS = 16
+
 
 def ticket_id(origin: str, created_at: Column, request_id: Column, clause_idx: Column) -> Column:
     """``TKT-yyyyMMdd-`` and then origin, request and clause in hexadecimal.
@@ -24,9 +26,15 @@ def ticket_id(origin: str, created_at: Column, request_id: Column, clause_idx: C
     The id spells out what the ticket was made from. Unlike a hash it cannot collide at any volume, and making the
     same ticket again gives the same id.
     """
-    day = F.replace(created_at.cast("date").cast("string"), F.lit("-"))
-    serial = F.concat_ws("", F.lit(ORIGIN_DIGITS[origin]), F.lpad(F.hex(request_id), 16, "0"), F.hex(clause_idx))
-    return F.concat_ws("-", F.lit("TKT"), day, serial)
+    request = F.lpad(F.hex(request_id), _REQUEST_DIGITS, "0")
+    return F.concat_ws("", _id_prefix(created_at), F.lit(ORIGIN_DIGITS[origin]), request, F.hex(clause_idx))
+
+
+def could_stem_from(requests: DataFrame) -> Column:
+    """A scan filter on ``ticket_id`` that passes every id that ``requests`` can give: one of their days and length."""
+    bounds = requests.select(_id_prefix(F.min("received_at")), _id_prefix(F.max("received_at"))).first()
+    first, last = (bound or "" for bound in bounds)
+    return F.col("ticket_id").between(first, last + "G") & (F.length("ticket_id") > len(first) + _REQUEST_DIGITS)
 
 
 def tickets_from_reviews(
@@ -61,6 +69,10 @@ def incomplete_forms(forms: DataFrame) -> DataFrame:
     return incomplete.withColumn("reason", F.concat(F.lit("missing_field: "), missing))
 
 
+def _id_prefix(created_at: Column) -> Column:
+    return F.concat(F.lit("TKT-"), F.replace(created_at.cast("date").cast("string"), F.lit("-")), F.lit("-"))
+
+
 def _opened(rows: DataFrame, origin: str) -> DataFrame:
     received = F.col("received_at")
     return rows.withColumns(

@@ -60,7 +60,7 @@ def stratified_split(
     Every row, and every copy of a row, draws its own number, and the lowest draws are the test rows. A histogram of
     the draws shows in which range a stratum's cut lies, so no stratum is sorted as a whole.
     """
-    identity = [*rows.columns, "_copy"]
+    identity = [*sorted(rows.columns), "_copy"]
     drawn = _numbered_copies(rows).withColumn("_draw", F.xxhash64(F.lit(seed), *identity))
     drawn = drawn.withColumn("_range", F.shiftright("_draw", 64 - DRAW_RANGE_BITS))
     position = F.struct("_draw", *identity)

@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paxdesk.functions.arrays import literal_array
 from paxdesk.operators.skew import MAX_SLICES, HotKeys, join_lookup
 from paxdesk.sources.workspace import materialize
 
@@ -64,31 +63,28 @@ def max_overall(value: Column) -> Measure:
 def with_segments(rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys | None) -> DataFrame:
     """Number the segments of the ``hot`` keys in the column ``SEGMENT``, which is null for all other keys.
 
-    The cuts are rows picked by their hash, so segments are balanced even if most rows share one time.
+    The cuts are rows picked by their hash, so segments are balanced even if most rows share one time. No cut can part
+    copies, so a hot key keeps one row of each. Its rows are set apart, and summarising them rereads no others.
     """
     if hot is None:
         return rows
+    hot_keys = F.broadcast(hot.keys)
+    heavy = materialize(rows.join(hot_keys, list(key), "left_semi").distinct())
     position, draw = F.struct(*order), F.xxhash64(*key, *order)
     cuts = (
-        rows.where(F.pmod(draw, F.lit(hot.rows_per_slice)) == 0)
-        .join(F.broadcast(hot.keys), list(key), "left_semi")
+        heavy.where(F.pmod(draw, F.lit(hot.rows_per_slice)) == 0)
         .orderBy(draw)
         .limit(_MAX_CUTS)
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     )
-    strides = literal_array([1 << bit for bit in reversed(range(_MAX_CUTS.bit_length()))], "int")
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda low, stride: F.when(F.get("_cuts", low + stride - 1) <= position, low + stride).otherwise(low),
-    )
-    with_cuts = rows.join(F.broadcast(materialize(cuts)), list(key), "left")
-    return with_cuts.withColumn(SEGMENT, F.when(F.isnotnull("_cuts"), cuts_passed)).drop("_cuts")
+    with_cuts = heavy.withColumn("_position", position).join(F.broadcast(cuts), list(key), "left")
+    segmented = materialize(_bisect(with_cuts, F.col("_position")).drop("_cuts", "_position"))
+    return rows.join(hot_keys, list(key), "left_anti").unionByName(segmented, allowMissingColumns=True)
 
 
 def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add a column per measure, computed along each key's rows. ``order`` must be unique within a key."""
+    """Add a column per measure, computed along each key's rows. Only copies may tie in ``order``."""
     segment = [*key, SEGMENT] if SEGMENT in rows.columns else list(key)
     within = Window.partitionBy(*segment).orderBy(*order)
     measured = rows.withColumns({name: measure.over(measure.value, within) for name, measure in measures.items()})
@@ -109,6 +105,18 @@ def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measur
     ).drop(*carried)
 
 
+def _bisect(rows: DataFrame, position: Column) -> DataFrame:
+    """Set ``SEGMENT`` to the number of ``_cuts`` up to each row's position, by binary search.
+
+    The steps are projections, not a lambda, so that they run inside the join and the cuts are never copied into a row.
+    """
+    rows, passed = rows.withColumn(SEGMENT, F.lit(0)), F.col(SEGMENT)
+    for bit in reversed(range(_MAX_CUTS.bit_length())):
+        further = passed + (1 << bit)
+        rows = rows.withColumn(SEGMENT, F.when(F.get("_cuts", further - 1) <= position, further).otherwise(passed))
+    return rows
+
+
 def _total(value: Column, last_row: int) -> Measure:
     return Measure(
         value,

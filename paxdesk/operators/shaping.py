@@ -1,6 +1,6 @@
 """General reshaping steps that the reports share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def override(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
+    """Give existing columns new values in the rows where ``condition`` holds."""
+    return rows.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
+
+
 def with_total_scope(rows: DataFrame, scope: str, total_name: str, even_if_empty: bool = False) -> DataFrame:
     """Each row twice: under its own ``scope``, and with ``is_total`` under the scope that spans all.
 

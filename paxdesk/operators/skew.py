@@ -47,11 +47,12 @@ def join_skewed(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the ``hot`` keys of ``rows`` are spread over many tasks.
 
-    Their rows are salted by the columns ``spread_by``, and only their partners in ``other`` are replicated.
+    Their rows are salted by the columns ``spread_by`` and by the task that holds them, which parts even exact copies.
+    Only the partners of hot keys are replicated.
     """
     if hot is None:
         return rows.join(other, list(on), how)
-    salted = _with_salt(rows, on, hot, lambda slices: F.pmod(F.xxhash64(*spread_by), slices))
+    salted = _with_salt(rows, on, hot, lambda slices: F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), slices))
     replicated = _with_salt(other, on, hot, lambda slices: F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 

@@ -100,8 +100,8 @@ def unauthorised_commands(commands: DataFrame, tickets: DataFrame, users: DataFr
         .when(F.isnull("user_airline"), "unknown_user")
         .when(~F.equal_null("ticket_airline", "user_airline"), "other_tenant")
     )
-    return (
-        join_skewed(once_per_command(doubtful), owners, ["ticket_id"], "inner", ["command_id"], hot)
+    return once_per_command(
+        join_skewed(doubtful, owners, ["ticket_id"], "inner", ["command_id"], hot)
         .select("command_id", "ticket_id", "command_type", "username", "issued_at", "ticket_airline", "user_airline")
         .withColumn("finding", finding)
         .where(F.isnotnull("finding"))

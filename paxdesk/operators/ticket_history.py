@@ -117,7 +117,7 @@ def _entries(tickets: DataFrame, commands: DataFrame, detail: Column) -> DataFra
     """Every status that a stored ticket was given, with ``previous_status``, ``is_change`` and the ticket's ``detail``.
 
     The never-null detail reaches the updates through the window that orders them, which saves a join with the store
-    and shows which updates name no stored ticket.
+    and shows which updates name no stored ticket. A repeated update follows itself, so it changes nothing.
     """
 
     def entry(time: str, kind: int, status: Column) -> Column:
@@ -128,7 +128,7 @@ def _entries(tickets: DataFrame, commands: DataFrame, detail: Column) -> DataFra
     updates = commands.where(is_valid_update()).select(
         "ticket_id", F.col("issued_at").alias("valid_from"), F.lit(_UPDATED).alias("kind"), "status", "command_id"
     )
-    entries = stored.unionByName(updates.distinct(), allowMissingColumns=True)
+    entries = stored.unionByName(updates, allowMissingColumns=True)
     ordered = in_order(
         with_segments(entries, _KEY, _ORDER, find_hot_keys(commands, _KEY)),
         _KEY,

@@ -6,7 +6,7 @@ only shuffle: it leaves the rows partitioned by request, so regrouping clauses b
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxdesk.domain import NEGATIVE, NEUTRAL, PROBABILITY_COLUMNS, UNKNOWN_AIRLINE
@@ -16,7 +16,7 @@ from paxdesk.functions.cleaning import unless_blank
 from paxdesk.functions.priority import priority
 from paxdesk.functions.words import count_listed, listed_words
 from paxdesk.lexicon import AIRLINE_LEXICON, Lexicon
-from paxdesk.operators.shaping import compute_once
+from paxdesk.operators.shaping import compute_once, override
 
 MIN_REQUEST_LENGTH = 3
 
@@ -89,6 +89,21 @@ def score_priority(rows: DataFrame, text: str, lexicon: Lexicon = AIRLINE_LEXICO
     return rows.withColumns({"priority": graded, "is_actionable": verdict == NEGATIVE})
 
 
+def second_opinion(model: Callable[[DataFrame, Column], DataFrame]) -> Scorer:
+    """A scorer in which a model decides the texts that the word lists left neutral, as ``decided_by`` then says.
+
+    ``model`` adds its ``verdict`` on a text column, in which the texts that are already decided are left empty.
+    """
+
+    def scorer(judged: DataFrame, text: str) -> DataFrame:
+        undecided = F.col("sentiment") == NEUTRAL
+        verdict = {name: F.col(f"verdict.{name}") for name in sentiment.VERDICT_FIELDS}
+        asked = model(judged, F.when(undecided, F.col(text)).otherwise(""))
+        return override(asked, undecided, {**verdict, "decided_by": F.lit("model")}).drop("verdict")
+
+    return scorer
+
+
 def assess_texts(
     rows: DataFrame, text: str, lexicon: Lexicon = AIRLINE_LEXICON, scorers: Sequence[Scorer] = ()
 ) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxdesk.functions import csv_text
-from paxdesk.functions.arrays import literal_array
+from paxdesk.functions.arrays import bind, literal_array
 from paxdesk.operators.cleaning import clean_reviews, rejection_reason
 from paxdesk.operators.sequences import SEGMENT, in_order, sum_before, sum_overall
 from paxdesk.operators.shaping import compute_once
-from paxdesk.operators.skew import find_hot_keys, join_lookup, join_skewed
+from paxdesk.operators.skew import find_hot_keys, fits_broadcast, join_lookup, join_skewed
 from paxdesk.sources.workspace import materialize
 
 FILE_COLUMNS = ("file_id", "file_name", "uploaded_at")
@@ -71,15 +71,17 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Headers are left out, except that a rejected file keeps its header so that it is reported even without records.
     """
+
+    def wanted_fields(fields: Column) -> Column:
+        values = F.transform("positions", lambda position: csv_text.field_value(F.get(fields, position)))
+        return F.struct((F.size(fields) - F.col("width")).alias("surplus"), values.alias("values"))
+
     body = records.where("record_no > 0 OR file_fault IS NOT NULL")
-    surplus = F.size("fields") - F.col("width")
+    surplus = F.col("fields.surplus")
     reason = F.coalesce("file_fault", F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields"))
-    values = [
-        csv_text.field_value(F.get("fields", F.get("positions", at))).alias(name)
-        for at, name in enumerate(REVIEW_COLUMNS)
-    ]
+    values = [F.get("fields.values", at).alias(name) for at, name in enumerate(REVIEW_COLUMNS)]
     return (
-        compute_once(body, "fields", csv_text.fields("record"))
+        compute_once(body, "fields", bind(csv_text.fields("record"), wanted_fields))
         .select(*FILE_COLUMNS, F.col("record_no").cast("bigint"), "record", reason.alias("reason"), *values)
         .withColumns({name: convert(F.col(name)) for name, convert in _CONVERSIONS.items()})
     )
@@ -113,6 +115,9 @@ def winning_uploads(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     Both sides name their file in ``source_uploaded_at`` and ``source_file_id``; a null source is the oldest.
     ``is_new`` says that the id is not stored yet.
     """
+    incoming_ids = incoming.select("tweet_id").distinct()
+    if fits_broadcast(incoming_ids):
+        stored = stored.join(F.broadcast(incoming_ids), "tweet_id", "left_semi")
     source = F.struct("source_uploaded_at", "source_file_id")
     sources = incoming.select("tweet_id", source.alias("offered")).unionByName(
         stored.select("tweet_id", source.alias("held")), allowMissingColumns=True

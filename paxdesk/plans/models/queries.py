@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxdesk.domain import NEGATIVE_LABEL, PROBABILITY_COLUMNS
+from paxdesk.domain import NEGATIVE_LABEL
 from paxdesk.jobs import classifiers, experiments
 from paxdesk.models import hashed_features
 from paxdesk.models.vocabulary import Vocabulary
@@ -78,8 +78,7 @@ def reload_and_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid request scored by the main classifier after that has been saved and loaded again."""
     model, scores = _model_and_results(spark)
     classifiers.release_sentiment_model(spark, clean_reviews(spark, data_dir), _stop_words(spark, data_dir), model)
-    scored = classifiers.score_requests(spark, read_table(spark, data_dir, "triage_requests"), model, scores)
-    return scored.select("request_id", "clean_text", "sentiment", "confidence", *PROBABILITY_COLUMNS)
+    return classifiers.score_requests(spark, read_table(spark, data_dir, "triage_requests"), model, scores)
 
 
 def tune_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,14 +42,14 @@ class TicketStore:
             rows = self.table.read(_folder(F.lit(airline))).where(F.col("airline") == airline)
         return rows.fillna({"origin": STORED})
 
-    def unknown_among(self, tickets: DataFrame, among: Column | None = None) -> DataFrame:
-        """The ``tickets`` whose id is not stored. ``among`` narrows down which stored tickets could have their ids."""
-        stored = self.read() if among is None else self.read().where(among)
-        return tickets.join(stored.select("ticket_id"), "ticket_id", "left_anti").select(*STORE_COLUMNS)
-
-    def add(self, tickets: DataFrame, among: Column | None = None) -> DataFrame:
-        """Add the ``tickets`` that are not stored yet, and return them."""
-        return self.table.append(self.unknown_among(tickets, among))
+    def missing(self, tickets: DataFrame, among: Column) -> DataFrame:
+        """The ``tickets`` whose id is not stored. Only stored tickets that pass ``among`` could have their ids."""
+        stored = self.read().where(among).select("ticket_id")
+        return tickets.join(stored, "ticket_id", "left_anti").select(*STORE_COLUMNS)
+
+    def add(self, tickets: DataFrame, among: Column) -> DataFrame:
+        """Add the ``missing`` tickets, and return them."""
+        return self.table.append(self.missing(tickets, among))
 
     def update(self, tickets: DataFrame, deleted: Column | None = None) -> DataFrame:
         """Put ``tickets`` in the place of those with their ids, or remove these where ``deleted`` holds."""

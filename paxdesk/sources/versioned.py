@@ -2,11 +2,14 @@
 
 Every write goes to a new folder. It takes effect when a numbered manifest that lists the folder appears under
 ``_versions``. A job that stops halfway leaves the previous version in force, and a job may read the table it writes.
-An object stays on the version that it opened or last wrote; if someone else has written since, its next write fails.
+
+An object stays on the version that it opened or last wrote. If someone else has written since, its next write fails,
+except that one job may append to a table while another merges into it.
 """
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from itertools import accumulate, groupby
 from uuid import uuid4
@@ -41,12 +44,16 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """The state of an output after one write. ``notes`` are values that writers record along with it."""
+    """The state of an output after one write.
+
+    ``notes`` are values that writers record along with it; ``last_writes`` has the last number of each kind of write.
+    """
 
     number: int = 0
     parts: Sequence[Part] = ()
     schema: dict | None = None
     notes: dict = field(default_factory=dict)
+    last_writes: dict[str, int] = field(default_factory=dict)
 
 
 class VersionedFolder:
@@ -55,10 +62,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.version = Version()
-        for name in files.matching_names(spark, f"{path}/_versions", "*.json", last=1):
-            manifest = files.read_json(spark, f"{path}/_versions/{name}")
-            self.version = Version(**manifest | {"parts": [Part(**part) for part in manifest["parts"]]})
+        self.version = self._newest()
 
     @property
     def exists(self) -> bool:
@@ -69,7 +73,7 @@ class VersionedFolder:
         """Have ``write`` fill a new folder, put that folder in force and return it."""
         part = Part(self._new_name())
         write(self._folder(part))
-        self._commit(parts=[part])
+        self._commit("replace", parts=[part])
         return self._folder(part)
 
     def current_folder(self) -> str:
@@ -83,9 +87,16 @@ class VersionedFolder:
         names = files.matching_names(self.spark, self.path, "data-*")
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
-    def _commit(self, **changes) -> None:
-        version = replace(self.version, number=self.version.number + 1, **changes)
-        files.create_json(self.spark, f"{self.path}/_versions/{version.number:010d}.json", asdict(version))
+    def _newest(self) -> Version:
+        for name in files.matching_names(self.spark, f"{self.path}/_versions", "*.json", last=1):
+            manifest = files.read_json(self.spark, f"{self.path}/_versions/{name}")
+            return Version(**manifest | {"parts": [Part(**part) for part in manifest["parts"]]})
+        return Version()
+
+    def _commit(self, kind: str, **changes) -> None:
+        number = self.version.number + 1
+        version = replace(self.version, number=number, last_writes=self.version.last_writes | {kind: number}, **changes)
+        files.create_json(self.spark, f"{self.path}/_versions/{number:010d}.json", asdict(version))
         self.version = version
 
     def _require_published(self) -> None:
@@ -108,7 +119,7 @@ class VersionedTable(VersionedFolder):
     def adopt(self, location: str, schema: str) -> None:
         """Start the table from Parquet files that lie elsewhere, without copying or ever changing them."""
         part = Part(files.qualified(self.spark, files.require(self.spark, location)), external=True)
-        self._commit(parts=[part], schema=StructType.fromDDL(schema).jsonValue())
+        self._commit("replace", parts=[part], schema=StructType.fromDDL(schema).jsonValue())
 
     def read(self, partition: Column | None = None) -> DataFrame:
         """The rows in force. Given a constant ``partition``, the folders of all other partitions are left unread."""
@@ -122,12 +133,12 @@ class VersionedTable(VersionedFolder):
         if part.partitioned:
             laid_out = rows.withColumn(_PARTITION, partition).sortWithinPartitions(_PARTITION, *order)
         self._write(laid_out, part)
-        self._commit(parts=[part], schema=json.loads(rows.schema.json()))
+        self._commit("replace", parts=[part], schema=json.loads(rows.schema.json()))
         return self.read()
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Add ``rows``."""
-        return self._add(rows, (), notes)
+        return self._add(rows, (), notes or {})
 
     def merge(self, rows: DataFrame, key: Sequence[str], notes: dict | None = None) -> DataFrame:
         """Let ``rows`` take the place of all stored rows with their keys, which may not be null.
@@ -137,17 +148,23 @@ class VersionedTable(VersionedFolder):
         if any(part.key and list(part.key) != list(key) for part in self.version.parts):
             raise ValueError(f"{self.path} has been merged by a key other than {list(key)}")
         removes = F.expr(f"{DELETED} IS TRUE") if DELETED in rows.columns else F.lit(False)
-        return self._add(rows.withColumn(DELETED, removes), key, notes)
+        return self._add(rows.withColumn(DELETED, removes), key, notes or {})
 
-    def _add(self, rows: DataFrame, key: Sequence[str], notes: dict | None) -> DataFrame:
+    def _add(self, rows: DataFrame, key: Sequence[str], notes: dict) -> DataFrame:
         part = Part(self._new_name(), key, generation=0)
         self._write(rows, part)
-        self._commit(
-            parts=[*self.version.parts, part],
-            schema=self.version.schema or json.loads(rows.drop(DELETED).schema.json()),
-            notes=self.version.notes | (notes or {}),
-        )
-        self._fold_small_parts()
+        kind, schema = "merge" if key else "append", json.loads(rows.drop(DELETED).schema.json())
+        while part not in self.version.parts:
+            known = self.version
+            try:
+                self._commit(kind, parts=[*known.parts, part], schema=known.schema or schema, notes=known.notes | notes)
+            except FileExistsError:
+                newest = self._newest()
+                if any(newest.last_writes.get(rival, 0) > known.number for rival in (kind, "replace")):
+                    raise
+                self.version = newest
+        with suppress(FileExistsError):
+            self._fold_small_parts()
         return self._live(self._scan([part]))
 
     def _fold_small_parts(self) -> None:
@@ -157,7 +174,7 @@ class VersionedTable(VersionedFolder):
                 return
             folded = Part(self._new_name(), _merge_key(newest), newest[0].generation + 1)
             self._write(self._latest(newest).hint("rebalance"), folded)
-            self._commit(parts=[*older, folded])
+            self._commit("fold", parts=[*older, folded])
 
     def _latest(self, parts: Sequence[Part], partition: str | None = None) -> DataFrame:
         """The rows of ``parts`` that no later merge has displaced, deletion marks included."""
@@ -175,7 +192,9 @@ class VersionedTable(VersionedFolder):
                 displacing = keys if displacing is None else displacing.union(keys)
         same_key = [F.col(f"row.{name}") == F.col(f"merged.{name}") for name in key]
         displaced = [*same_key, F.col("row._merges") < F.col("merged._merges")]
-        return rows.alias("row").join(displacing.distinct().alias("merged"), displaced, "left_anti").drop("_merges")
+        # Adaptive execution splits a hot key of this join only if both sides come straight from a shuffle.
+        merged = displacing.distinct().hint("rebalance").alias("merged")
+        return rows.alias("row").join(merged, displaced, "left_anti").drop("_merges")
 
     def _scan(self, parts: Sequence[Part], partition: str | None = None) -> DataFrame:
         folders = []

@@ -57,7 +57,7 @@ def stream_dispatch(
     def write(batch: Batch) -> None:
         batch.append_to(f"{state}/quarantine/requests", triage.invalid_requests(batch.rows))
         tickets = new_tickets.tickets_from_reviews(batch.rows, scorers=scorers)
-        TicketStore(batch.rows.sparkSession, store).add(tickets, among=_during("created_at", batch.rows))
+        TicketStore(batch.rows.sparkSession, store).add(tickets, new_tickets.could_stem_from(batch.rows))
 
     return _on_first_deliveries(spark, requests, write, state, pace)
 
@@ -103,7 +103,7 @@ def _on_first_deliveries(
         with ExitStack() as held:
             unseen = held.enter_context(cached(triage.once_per_request(batch.rows)))
             if seen.exists:
-                repeated = rows_with_keys(seen.read().where(_during("received_at", unseen)), unseen, ["request_id"])
+                repeated = rows_with_keys(seen.read().where(_received_during(unseen)), unseen, ["request_id"])
                 unseen = held.enter_context(cached(unseen.join(repeated, "request_id", "left_anti")))
             write(replace(batch, rows=unseen))
             seen.append(unseen.select("request_id", "received_at"), batch.receipt)
@@ -111,7 +111,7 @@ def _on_first_deliveries(
     return start(read_stream(spark, requests, schemas.TRIAGE_REQUESTS, pace), write_unseen, state, pace)
 
 
-def _during(time: str, requests: DataFrame) -> Column:
+def _received_during(requests: DataFrame) -> Column:
     """A filter for scans. Copies share their time of receipt, so earlier ones lie in the span of ``requests``."""
     ends = requests.selectExpr("string(min(received_at))", "string(max(received_at))").first()
-    return F.col(time).between(*[F.lit(end).cast("timestamp_ntz") for end in ends])
+    return F.col("received_at").between(*[F.lit(end).cast("timestamp_ntz") for end in ends])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paxdesk.domain import NO_REASON, PROBABILITY_COLUMNS
 from paxdesk.jobs import classifiers, experiments
+from paxdesk.jobs.triage import load_scorers
 from paxdesk.lexicon import AIRLINE_LEXICON
 from paxdesk.models import baseline, hashed_features, sentiment_classifier
 from paxdesk.models.category_classifier import CategoryClassifier
@@ -21,10 +22,11 @@ from paxdesk.models.term_model import TermModel
 from paxdesk.models.themes import find_themes
 from paxdesk.models.training import load_pipeline
 from paxdesk.models.vocabulary import Vocabulary
+from paxdesk.operators.triage import triage_issues
 from paxdesk.plans.models import queries
 from paxdesk.plans.reviews.queries import clean_reviews
 from paxdesk.plans.triage.queries import triage_with_learned_router
-from paxdesk.sources.tables import local_table, table_path
+from paxdesk.sources.tables import local_table, read_table, table_path
 from tests.comparing import assert_same_rows, read_report, records, run_together, stated_result
 
 
@@ -125,6 +127,18 @@ def test_the_main_classifier_learns_reports_and_reloads(spark, finished):
     assert_same_rows(sentiment_classifier.predict(reloaded, table.drop("prediction", *PROBABILITY_COLUMNS)), rows)
 
 
+def test_the_main_classifier_can_decide_what_the_word_lists_leave_open(spark, finished, awkward_data):
+    scorers = load_scorers(spark, sentiment_model=f"{finished('main')[1]}/model")
+    issues = records(triage_issues(read_table(spark, awkward_data, "triage_requests"), scorers=scorers).drop("text"))
+    ruled = {(row["request_id"], row["clause_idx"]): row for row in stated_result("triage_issues", awkward_data)}
+    assert len(issues) == len(ruled)
+    for issue in issues:
+        before = ruled[issue["request_id"], issue["clause_idx"]]
+        assert issue["decided_by"] == ("model" if before["sentiment"] == "neutral" else "lexicon")
+        assert issue["sentiment_confidence"] == max(issue[name] for name in PROBABILITY_COLUMNS)
+        assert issue["decided_by"] == "model" or issue["priority"] == before["priority"]
+
+
 @pytest.mark.parametrize("job", ["logistic", "awkward logistic"])
 def test_the_baseline_reaches_the_minimum_of_its_loss(finished, job):
     features, truth, train, chances = as_arrays(finished(job)[0])

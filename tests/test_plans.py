@@ -31,9 +31,9 @@ def plan(spark, small_data, capsys):
         ("hidden_complaints", 1),
         ("triage_with_stored_model", 1),
         ("duplicate_tickets", 1),
+        ("ticket_status_history", 1),
         ("dispatch_matrix", 2),
         ("backfill_department_scorecard", 2),
-        ("ticket_status_history", 2),
     ],
 )
 def test_shuffles_are_few_and_nothing_runs_in_python_or_nested_loops(plan, name, shuffles):

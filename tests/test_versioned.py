@@ -63,6 +63,31 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert content(load(spark, str(tmp_path))) == [(1, 1)]
 
 
+def test_an_append_and_a_merge_may_overlap_but_not_a_merge_and_a_replacement(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(pairs(spark, (1, 1)))
+    appender, merger, replacer = (VersionedTable(spark, str(tmp_path)) for _ in range(3))
+    appender.append(pairs(spark, (2, 2)))
+    merger.merge(pairs(spark, (1, 3)), ["key"])
+    with pytest.raises(FileExistsError):
+        replacer.replace(replacer.read())
+    assert content(load(spark, str(tmp_path))) == [(1, 3), (2, 2)]
+
+
+def test_a_hot_key_is_split_when_merges_are_read(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    table = VersionedTable(session, str(tmp_path))
+    table.replace(session.range(50_000, numPartitions=4).selectExpr("int(if(id < 99, id, 0)) key", "int(id) value"))
+    table.merge(pairs(session, (1, 1)), ["key"])
+
+    rows = table.read()
+    assert len(rows.collect()) == 50_000
+    rows.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_table_has_one_merge_key(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.merge(pairs(spark, (1, 1)), ["key"])
