@@ -49,31 +49,30 @@ def softmax(scores: Column) -> Column:
 
 
 def occurrences(values: Column) -> Column:
-    """``array<struct<value, n>>``: each distinct element with its count.
+    """A struct of the ``distinct`` elements, the repeated ones first, and the ``counts`` of those repeated ones.
 
-    Most short texts repeat nothing. The others are sorted and their runs measured, which keeps long texts cheap.
+    Sorting keeps long texts cheap, and only the few repeats are counted element by element.
     """
 
-    def counted(items: Column) -> Column:
-        all_once = F.transform(items, lambda item: _occurrence(item, F.lit(1)))
-        has_repeats = F.size(F.array_distinct(items)) < F.size(items)
-        return F.when(has_repeats, bind(F.sort_array(items), _run_lengths)).otherwise(all_once)
+    def counted(ordered: Column) -> Column:
+        repeats = F.filter(ordered, lambda value, at: value == F.get(ordered, at + 1))
+        return bind(
+            repeats,
+            lambda again: F.struct(
+                F.array_union(again, ordered).alias("distinct"),
+                F.transform(_run_lengths(again), lambda length: length + 1).alias("counts"),
+            ),
+        )
 
-    return bind(values, counted)
+    return bind(F.sort_array(values), counted)
 
 
 def _run_lengths(ordered: Column) -> Column:
-    def runs(ends: Column) -> Column:
-        return F.transform(
-            ends, lambda end, run: _occurrence(F.get(ordered, end), end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
-        )
-
-    places = F.sequence(F.lit(0), F.size(ordered) - 1)
-    return bind(F.filter(places, lambda at: ~F.equal_null(F.get(ordered, at), F.get(ordered, at + 1))), runs)
-
+    def gaps(ends: Column) -> Column:
+        return F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
 
-def _occurrence(value: Column, count: Column) -> Column:
-    return F.struct(value.alias("value"), count.alias("n"))
+    run_ends = F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at))
+    return bind(F.array_compact(run_ends), gaps)
 
 
 def _is_listed(listed: Iterable[str]) -> str:

@@ -17,21 +17,28 @@ SENTENCE_END = r"\. |\n+"
 
 MIN_CLAUSE_LENGTH = 6
 
-# A connective is tried only where one can begin, and once per run of white space, which keeps the search linear.
-_BOUNDARY = rf"(?iU)(?=[;,.\s])(?:(?:\G|(?<!\s))(?:{CONNECTIVE})|{SENTENCE_END})"
-_LEAD_IN_OR_MENTION = rf"(?U)\A[@\s,.-]+|@[{WORD_CHARACTERS}]+"
+# Two guards that change no match: the first passes quickly over letters and the spaces before ordinary words, and the
+# second tries a run of white space only once, which keeps the search linear.
+_NOT_IN_RUNNING_TEXT = r"(?!\w)(?! (?!(?iu:but|however|although|while|and))\w)"
+_FIRST_OF_ITS_RUN = r"(?:\G|(?<!\s))"
+_BOUNDARY = f"{_NOT_IN_RUNNING_TEXT}(?iU)(?:{_FIRST_OF_ITS_RUN}(?:{CONNECTIVE})|{SENTENCE_END})"
+
+_MENTION = f"@[{WORD_CHARACTERS}]+"
+_WITHOUT_LEAD_IN = r"(?sU)[^@\s,.-](?:.*\S)?"
 _WITHOUT_OUTER_SPACE = r"(?sU)\S(?:.*\S)?"
 
 
 def clauses(text: Column) -> Column:
     """The clauses of a text, in order and without mentions. A text that has none is its own only clause."""
-    pieces = F.transform(
-        F.split(text, _BOUNDARY), lambda piece: _strip(F.regexp_replace(piece, _LEAD_IN_OR_MENTION, ""))
-    )
-    long_enough = F.filter(pieces, lambda piece: F.length(piece) >= MIN_CLAUSE_LENGTH)
+    pieces = F.transform(F.split(text, _BOUNDARY), lambda piece: F.regexp_extract(piece, _WITHOUT_LEAD_IN, 0))
+    long_enough = F.filter(F.transform(pieces, _without_mentions), lambda piece: F.length(piece) >= MIN_CLAUSE_LENGTH)
     return bind(long_enough, lambda kept: F.when(F.size(kept) > 0, kept).otherwise(F.array(_strip(text))))
 
 
+def _without_mentions(piece: Column) -> Column:
+    return F.when(F.contains(piece, F.lit("@")), _strip(F.regexp_replace(piece, _MENTION, ""))).otherwise(piece)
+
+
 def _strip(text: Column) -> Column:
     """Remove outer Unicode white space; ``trim`` knows only the plain space."""
     return F.regexp_extract(text, _WITHOUT_OUTER_SPACE, 0)

@@ -20,11 +20,13 @@ MIN_CLEAN_LENGTH = 3
 
 def clean_text(text: Column | str) -> Column:
     """Lower-case ASCII text with single spaces and without entities, links, mentions or symbols."""
+    may_hold_link = F.contains(text, F.lit("://")) | F.contains(text, F.lit("www."))
     for entity, replacement in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(replacement))
-    # Symbols and white space both end up as one space, so the last pattern takes whole runs of the two together.
-    for pattern in (URL, MENTION, f"[^{KEPT_CHARACTERS}]+"):
-        text = F.regexp_replace(text, pattern, " ")
+    text = F.when(may_hold_link, F.regexp_replace(text, URL, " ")).otherwise(text)
+    text = F.regexp_replace(text, MENTION, " ")
+    # Symbols and white space both end up as one space, so one pattern takes whole runs of the two together.
+    text = F.regexp_replace(text, f"[^{KEPT_CHARACTERS}]+", " ")
     return F.lower(F.trim(text))
 
 

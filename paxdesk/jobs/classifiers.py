@@ -141,8 +141,9 @@ def _train_on_vocabulary(
     clock = Stopwatch()
     with clock.phase("load"):
         examples = stratified_split(load(spark, cleaned).select(*EXAMPLE_COLUMNS))
-    with clock.phase("vocabulary"):
+    with clock.phase("features"):
         vocabulary = Vocabulary.fit(on_side(examples, TRAIN))
+        examples = vocabulary.vectorize(examples)
     with clock.phase("training"):
         fitted = fit(on_side(examples, TRAIN), vocabulary)
     VersionedTable(spark, model).replace(fitted.as_term_table(spark))

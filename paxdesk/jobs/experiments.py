@@ -2,10 +2,10 @@
 
 import json
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdesk.functions.arrays import without_listed
@@ -39,8 +39,8 @@ _TUNING_SCHEMA = """
     accuracy double, weighted_f1 double, mean_f1 double, is_best boolean
 """
 
-# Fits on training rows and returns the function that adds predictions to other rows.
-Trainer = Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
+# Fits on the training side of split rows, and returns the predictions for the test side without computing them yet.
+Trainer = Callable[[DataFrame], DataFrame]
 
 
 def compare_runs(spark: SparkSession, predictions: Source, results: str) -> DataFrame:
@@ -53,22 +53,20 @@ def compare_classifiers(spark: SparkSession, cleaned: Source, stop_words: Source
     """Fit all three classifiers on the same rows, and set their test metrics and fitting times side by side."""
     stop_list, clock = stop_word_list(load(spark, stop_words, schemas.STOP_WORDS)), Stopwatch()
     examples = load(spark, cleaned).select(*EXAMPLE_COLUMNS).withColumn("split", sampling.random_split("tweet_id"))
+    runs = {}
     with cached(examples):
-        train, test = on_side(examples, TRAIN), on_side(examples, TEST)
-        with clock.phase("vocabulary"):
-            vocabulary = Vocabulary.fit(train)
-        contenders = {
-            "hashed_logistic": lambda: sentiment_classifier.predict(sentiment_classifier.fit(train, stop_list), test),
-            "vocabulary_logistic": lambda: baseline.fit_logistic(train, vocabulary).predict(test),
-            "naive_bayes": lambda: baseline.fit_naive_bayes(train, vocabulary).predict(test),
-        }
-        runs = []
-        for name, fit_and_predict in contenders.items():
+        with clock.phase("hashed_logistic"):
+            runs["hashed_logistic"] = _fit_main_classifier(examples, stop_list)
+        with clock.phase("vocabulary_features"):
+            vocabulary = Vocabulary.fit(on_side(examples, TRAIN))
+            vectorized = vocabulary.vectorize(examples)
+        for name, fit in (("vocabulary_logistic", baseline.fit_logistic), ("naive_bayes", baseline.fit_naive_bayes)):
             with clock.phase(name):
-                runs.append(fit_and_predict().withColumn("run_name", F.lit(name)))
+                runs[name] = fit(on_side(vectorized, TRAIN), vocabulary).predict(on_side(vectorized, TEST))
         out = Results(spark, results)
         out.report(clock, "timings")
-        return _publish_comparison(reduce(DataFrame.unionByName, runs), out)
+        named = [predictions.withColumn("run_name", F.lit(name)) for name, predictions in runs.items()]
+        return _publish_comparison(reduce(DataFrame.unionByName, named), out)
 
 
 def sweep_sentiment_model(spark: SparkSession, cleaned: Source, stop_words: Source, results: str) -> DataFrame:
@@ -78,10 +76,7 @@ def sweep_sentiment_model(spark: SparkSession, cleaned: Source, stop_words: Sour
     def split(rows: DataFrame) -> DataFrame:
         return rows.withColumn("split", sampling.random_split("slice_draw"))
 
-    def train(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        fitted = sentiment_classifier.fit(rows, stop_list, max_iterations=SWEEP_ITERATIONS)
-        return lambda test: sentiment_classifier.predict(fitted, test)
-
+    train = partial(_fit_main_classifier, stop_list=stop_list, max_iterations=SWEEP_ITERATIONS)
     return _sweep(load(spark, cleaned), split, train, Results(spark, results))
 
 
@@ -89,9 +84,14 @@ def sweep_baseline_model(spark: SparkSession, cleaned: Source, stop_words: Sourc
     """The same sweep for logistic regression on a vocabulary of single words without stop words."""
     stop_list = stop_word_list(load(spark, stop_words, schemas.STOP_WORDS))
 
-    def train(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        vocabulary = Vocabulary.fit(rows, lambda text: without_listed(term_words(text), stop_list))
-        return baseline.fit_logistic(rows, vocabulary, BASELINE_SWEEP_ITERATIONS).predict
+    def content_words(text: Column) -> Column:
+        return without_listed(term_words(text), stop_list)
+
+    def train(examples: DataFrame) -> DataFrame:
+        vocabulary = Vocabulary.fit(on_side(examples, TRAIN), content_words)
+        vectorized = vocabulary.vectorize(examples)
+        fitted = baseline.fit_logistic(on_side(vectorized, TRAIN), vocabulary, BASELINE_SWEEP_ITERATIONS)
+        return fitted.predict(on_side(vectorized, TEST))
 
     return _sweep(load(spark, cleaned), sampling.stratified_split, train, Results(spark, results))
 
@@ -126,6 +126,13 @@ def tune_sentiment_model(
     return Results(spark, results).publish("cross_validation", local_table(spark, records, _TUNING_SCHEMA))
 
 
+def _fit_main_classifier(
+    examples: DataFrame, stop_list: list[str], max_iterations: int = sentiment_classifier.MAX_ITERATIONS
+) -> DataFrame:
+    fitted = sentiment_classifier.fit(on_side(examples, TRAIN), stop_list, max_iterations=max_iterations)
+    return sentiment_classifier.predict(fitted, on_side(examples, TEST))
+
+
 def _sweep(cleaned: DataFrame, split: Callable[[DataFrame], DataFrame], train: Trainer, out: Results) -> DataFrame:
     """Slices run one after the other, so that each has the cluster to itself while it is timed."""
     records = []
@@ -136,8 +143,8 @@ def _sweep(cleaned: DataFrame, split: Callable[[DataFrame], DataFrame], train: T
             with clock.phase("total"):
                 examples = split(drawn.where(F.col("slice_draw") < pct))
                 with clock.phase("training"):
-                    predict = train(on_side(examples, TRAIN))
-                scores = evaluation.headline(predict(on_side(examples, TEST)))
+                    test_predictions = train(examples)
+                scores = evaluation.headline(test_predictions)
             tested = scores["n"]
             quality = [round(scores[name], 4) if 0 < tested < size else None for name in ("accuracy", "weighted_f1")]
             times = clock["training_seconds"], clock["total_seconds"]

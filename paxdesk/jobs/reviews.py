@@ -11,7 +11,7 @@ from paxdesk.operators import cleaning, tenancy
 from paxdesk.operators import uploads as upload_rules
 from paxdesk.operators.skew import gather
 from paxdesk.sources import csv_folder, files, schemas
-from paxdesk.sources.tables import Source, load, local_table
+from paxdesk.sources.tables import Source, load, load_if_present, local_table
 from paxdesk.sources.tenant_folders import tenant_folder
 from paxdesk.sources.versioned import VersionedTable
 from paxdesk.sources.workspace import cached
@@ -36,8 +36,8 @@ def parse_uploads(spark: SparkSession, uploads: Source) -> DataFrame:
 
 def available_reviews(spark: SparkSession, cleaned: str, raw: str) -> DataFrame:
     """The cleaned table if it exists; else the raw reviews, CSV or Parquet, cleaned on the fly; else no reviews."""
-    if files.exists(spark, cleaned):
-        return load(spark, cleaned).drop(*_SOURCE_COLUMNS.values())
+    if (table := load_if_present(spark, cleaned)) is not None:
+        return table.drop(*_SOURCE_COLUMNS.values())
     if not files.exists(spark, raw):
         return cleaning.clean_reviews(local_table(spark, [], schemas.RAW_REVIEWS))
     if csv_folder.holds_csv(spark, raw):

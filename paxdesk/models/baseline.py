@@ -1,4 +1,4 @@
-"""The baseline sentiment classifiers: logistic regression and naive Bayes on vocabulary TF-IDF features."""
+"""The baseline sentiment classifiers: logistic regression and naive Bayes on the vectors of a ``Vocabulary``."""
 
 from dataclasses import dataclass
 
@@ -27,14 +27,14 @@ class LinearClassifier:
     coefficients: np.ndarray
     intercepts: np.ndarray
 
-    def predict(self, cleaned: DataFrame) -> DataFrame:
-        """Add ``prediction`` and the class probabilities for ``clean_text``, without a shuffle."""
+    def predict(self, vectorized: DataFrame) -> DataFrame:
+        """Put ``prediction`` and the class probabilities in the place of ``features``."""
         scores = F.zip_with(
             matrix_literal(self.coefficients),
             literal_array(self.intercepts.tolist(), "double"),
             lambda coefficients, intercept: intercept + dot_with(coefficients),
         )
-        scored = self.vocabulary.with_features(cleaned).select(*cleaned.columns, scores.alias("_scores"))
+        scored = vectorized.withColumn("_scores", scores).drop("features")
         return with_prediction(scored, softmax(F.col("_scores"))).drop("_scores")
 
     def as_term_table(self, spark: SparkSession) -> DataFrame:
@@ -48,8 +48,7 @@ class LinearClassifier:
 
 def fit_logistic(train: DataFrame, vocabulary: Vocabulary, max_iterations: int = MAX_ITERATIONS) -> LinearClassifier:
     """Minimise the summed log loss plus half the sum of the squared term coefficients."""
-    vectors = vocabulary.with_features(train).select("label", vocabulary.unit_vector().alias("features"))
-    with held_for_fitting(vectors) as (examples, count):
+    with held_for_fitting(train.select("label", "features")) as (examples, count):
         if count == 0:
             return LinearClassifier(vocabulary, np.zeros((len(LABELS), vocabulary.width)), np.zeros(len(LABELS)))
         # MLlib sets the penalty against the mean loss, so dividing by the count sets it against the sum.
@@ -62,7 +61,7 @@ def fit_logistic(train: DataFrame, vocabulary: Vocabulary, max_iterations: int =
 
 def fit_naive_bayes(train: DataFrame, vocabulary: Vocabulary) -> LinearClassifier:
     """Multinomial naive Bayes from one aggregation, with add-one smoothing of the terms but not of the priors."""
-    sizes, sums = vocabulary.summed_features(vocabulary.with_features(train), "label", len(LABELS))
+    sizes, sums = vocabulary.summed_features(train, "label", len(LABELS))
     chances = (sums + 1) / (sums.sum(axis=1, keepdims=True) + vocabulary.width)
     with np.errstate(divide="ignore"):
         return LinearClassifier(vocabulary, np.log(chances), _finite(np.log(sizes / max(1, sizes.sum()))))

@@ -8,7 +8,8 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxdesk.functions.arrays import literal_array, occurrences, without_listed
+from paxdesk.functions.arrays import literal_array, without_listed
+from paxdesk.operators.shaping import explode_counted
 
 BUCKETS = 5_000
 
@@ -49,12 +50,8 @@ def token_features(tokenized: DataFrame) -> DataFrame:
     The first scan counts reviews per bucket; the second does everything else inside each review's row.
     """
     hashed = _hashing("tokens", "counts").transform(tokenized).withColumn("counts", F.unwrap_udt("counts"))
-    per_token = hashed.withColumn("distinct_tokens", occurrences(F.col("tokens"))).select(
-        "tweet_id", "counts", F.inline_outer("distinct_tokens").alias("token", "token_count")
-    )
-    located = _hashing("alone", "own_counts").transform(
-        per_token.where(F.isnotnull("token")).withColumn("alone", F.array("token"))
-    )
+    per_token = explode_counted(hashed, F.col("tokens"), "token", "token_count")
+    located = _hashing("alone", "own_counts").transform(per_token.withColumn("alone", F.array("token")))
     place = F.array_position("counts.indices", F.col("bucket")).cast("int")
     return (
         located.withColumn("bucket", F.get(F.unwrap_udt("own_counts")["indices"], 0))

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdesk.domain import SENTIMENTS
-from paxdesk.functions.arrays import index_of_max, occurrences, softmax
+from paxdesk.functions.arrays import index_of_max, softmax
 from paxdesk.functions.sentiment import model_verdict
 from paxdesk.functions.terms import sublinear_weight, words_and_pairs
+from paxdesk.operators.shaping import explode_counted
 from paxdesk.operators.skew import join_lookup
-from paxdesk.sources import files, schemas
-from paxdesk.sources.tables import load
+from paxdesk.sources import schemas
+from paxdesk.sources.tables import load_if_present
 
 # The term whose coefficients are the intercepts.
 INTERCEPT_TERM = ""
@@ -28,10 +29,8 @@ class TermModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str | None) -> "TermModel | None":
         """The stored model, or None if there is none or it has no terms."""
-        if not path or not files.exists(spark, path):
-            return None
-        terms = load(spark, path, schemas.MODEL_TERMS)
-        return None if terms.isEmpty() else cls(terms)
+        terms = load_if_present(spark, path, schemas.MODEL_TERMS) if path else None
+        return None if terms is None or terms.isEmpty() else cls(terms)
 
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the struct ``verdict`` with ``known_terms``, the sentiment, its confidence and the class probabilities.
@@ -44,10 +43,8 @@ class TermModel:
         carried = [name for name in rows.columns if name not in key]
         is_intercept = F.col("term") == INTERCEPT_TERM
         terms = F.array_append(words_and_pairs(F.lower(text)), INTERCEPT_TERM)
-        per_term = (
-            rows.withColumn("_terms", occurrences(terms))
-            .select("*", F.inline_outer("_terms").alias("term", "_n"))
-            .select(*key, "term", "_n", *[F.when(is_intercept, F.col(name)).alias(name) for name in carried])
+        per_term = explode_counted(rows, terms, "term", "_n").select(
+            *key, "term", "_n", *[F.when(is_intercept, F.col(name)).alias(name) for name in carried]
         )
         weight = F.col("_weight")
         length = F.sqrt(F.sum(weight * weight))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paxdesk.domain import SEED
 from paxdesk.functions.arrays import literal_array, sum_of
 from paxdesk.models.vocabulary import Vocabulary, dot_with, matrix_literal
-from paxdesk.sources.workspace import cached, materialize
+from paxdesk.sources.workspace import cached
 
 THEMES = 12
 TERMS_PER_THEME = 10
@@ -35,11 +35,11 @@ class Themes:
 
 def find_themes(cleaned: DataFrame, vocabulary: Vocabulary, themes: int = THEMES, seed: int = SEED) -> Themes:
     """Cluster reviews by ``clean_text``. Distances are to the mean of the members that a theme ends up with."""
-    assigned = materialize(_assign(cleaned, vocabulary, themes, seed))
+    assigned = _assign(vocabulary.vectorize(cleaned), themes, seed)
     sizes, sums = vocabulary.summed_features(assigned, "cluster_id", themes)
     centres = sums / np.maximum(sizes, 1)[:, None]
 
-    own_length = sum_of(F.transform("unit_weights", lambda weight: weight * weight))
+    own_length = sum_of(F.transform(F.unwrap_udt("features")["values"], lambda weight: weight * weight))
     centre_length = F.get(literal_array((centres**2).sum(axis=1).tolist(), "double"), "cluster_id")
     squared = own_length - 2 * dot_with(F.get(matrix_literal(centres), "cluster_id")) + centre_length
     members = assigned.select(*cleaned.columns, "cluster_id", F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
@@ -51,22 +51,19 @@ def find_themes(cleaned: DataFrame, vocabulary: Vocabulary, themes: int = THEMES
     return Themes(members, summary)
 
 
-def _assign(cleaned: DataFrame, vocabulary: Vocabulary, themes: int, seed: int) -> DataFrame:
-    kept = [*cleaned.columns, "term_ids", "unit_weights"]
-    featured = vocabulary.with_features(cleaned).select(*kept, vocabulary.unit_vector().alias("features"))
-    count = cleaned.count()
+def _assign(vectorized: DataFrame, themes: int, seed: int) -> DataFrame:
+    count = vectorized.count()
     if count == 0:
-        return featured.select(*kept, F.lit(0).alias("cluster_id"))
+        return vectorized.withColumn("cluster_id", F.lit(0))
     # The random start depends on how the points are laid out, so the layout is made to depend on the texts alone.
-    texts = (
-        cleaned.groupBy("clean_text")
-        .agg(F.count("*").alias("copies"))
-        .repartition(_task_count(count), "clean_text")
-        .sortWithinPartitions("clean_text")
+    points = (
+        vectorized.groupBy(F.xxhash64("clean_text").alias("digest"))
+        .agg(F.count("*").alias("copies"), F.first("features").alias("features"))
+        .repartition(_task_count(count), "digest")
+        .sortWithinPartitions("digest")
     )
-    with cached(vocabulary.with_features(texts).select("copies", vocabulary.unit_vector().alias("features"))) as points:
-        model = _search(points, themes, seed)
-    return model.transform(featured).select(*kept, F.col("prediction").alias("cluster_id"))
+    with cached(points):
+        return _search(points, themes, seed).setPredictionCol("cluster_id").transform(vectorized)
 
 
 def _search(points: DataFrame, themes: int, seed: int) -> KMeansModel:

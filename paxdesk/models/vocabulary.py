@@ -1,31 +1,39 @@
 """Sublinear TF-IDF features over a fitted vocabulary of the commonest terms."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from paxdesk.functions.arrays import bind, literal_array, occurrences, sum_of
+from paxdesk.functions.arrays import bind, literal_array, sum_of
 from paxdesk.functions.terms import sublinear_weight, words_and_pairs
 from paxdesk.operators.shaping import first_overall
+from paxdesk.sources.workspace import scratch_folder
 
 VOCABULARY_SIZE = 5_000
 
 # Turns a cleaned text into the array of its terms.
 TermRule = Callable[[Column], Column]
 
+# How a stored MLlib vector says that it is sparse.
+_SPARSE = 0
+
 
 def fit_vocabulary(cleaned: DataFrame, size: int = VOCABULARY_SIZE, terms_of: TermRule = words_and_pairs) -> DataFrame:
     """The ``size`` most frequent terms of ``clean_text``, with their counts and ``idf`` = ln(N / ``doc_count``)."""
-    counts = (
-        cleaned.select(F.inline(occurrences(terms_of(F.col("clean_text")))).alias("term", "n"))
-        .groupBy("term")
-        .agg(F.sum("n").alias("total_count"), F.count("*").alias("doc_count"))
+    # Each text lists all its terms and then its distinct ones, so the position tells which count an entry adds to.
+    listed = cleaned.select(terms_of(F.col("clean_text")).alias("terms")).select(
+        F.size("terms").alias("n_terms"), F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("at", "term")
+    )
+    is_occurrence = F.col("at") < F.col("n_terms")
+    counts = listed.groupBy("term").agg(
+        F.count_if(is_occurrence).alias("total_count"), F.count_if(~is_occurrence).alias("doc_count")
     )
     documents = cleaned.select(F.count("*")).scalar()
     return first_overall(counts, [F.desc("total_count"), "term"], size, "term_rank").select(
@@ -52,51 +60,57 @@ class Vocabulary:
         """The length of a feature vector. MLlib needs at least one feature, even if there is no term."""
         return max(1, len(self.terms))
 
-    def with_features(self, cleaned: DataFrame) -> DataFrame:
-        """Add the parallel arrays ``term_ids``, ``term_counts``, ``weights`` and ``unit_weights``."""
-        counted = self._counter.transform(cleaned.withColumn("_terms", self.terms_of(F.col("clean_text"))))
-        idf = literal_array(self.idf, "double")
-        weights = F.zip_with("term_ids", "term_counts", lambda term, n: sublinear_weight(n, F.get(idf, term)))
-        length = F.sqrt(sum_of(F.transform("weights", lambda weight: weight * weight)))
-        scaled = bind(length, lambda norm: F.transform("weights", lambda w: F.when(norm > 0, w / norm).otherwise(0.0)))
-        return (
-            counted.select(*cleaned.columns, F.unwrap_udt("_counts").alias("_counts"))
-            .withColumns({"term_ids": F.col("_counts.indices"), "term_counts": F.col("_counts.values")})
-            .withColumn("weights", weights)
-            .withColumn("unit_weights", scaled)
-            .drop("_counts")
-        )
-
     def feature_rows(self, cleaned: DataFrame) -> DataFrame:
         """One row per review and vocabulary term in it, with ``term_count``, ``weight`` and ``unit_weight``."""
-        entries = F.arrays_zip("term_ids", "term_counts", "weights", "unit_weights")
+        weight = F.get("_weights", "_at")
         return (
-            self.with_features(cleaned)
-            .select("tweet_id", F.inline(entries).alias("term_id", "term_count", "weight", "unit_weight"))
+            self._weighed(cleaned)
+            .select("*", F.posexplode("_counts.indices").alias("_at", "_term_id"))
             .select(
                 "tweet_id",
-                F.get(literal_array(self.terms), "term_id").alias("term"),
-                F.col("term_count").cast("int"),
-                "weight",
-                "unit_weight",
+                F.get(literal_array(self.terms), "_term_id").alias("term"),
+                F.get("_counts.values", "_at").cast("int").alias("term_count"),
+                weight.alias("weight"),
+                (weight * F.col("_scale")).alias("unit_weight"),
             )
         )
 
-    def unit_vector(self) -> Column:
-        """The unit weights as a sparse MLlib vector. JSON is the only way to build one without leaving the JVM."""
-        layout = f"named_struct('type', 0, 'size', {self.width}, 'indices', term_ids, 'values', unit_weights)"
-        wrapped = F.to_json(F.struct(F.expr(layout).alias("vector")))
-        return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
-
-    def summed_features(self, featured: DataFrame, group: str, groups: int) -> tuple[np.ndarray, np.ndarray]:
-        """For ``groups`` groups numbered from 0: their sizes, and their sums of unit weights per term."""
-        # Every row also carries weight 1 in one extra column, which so counts the rows.
-        entries = F.arrays_zip(F.array_append("term_ids", self.width), F.array_append("unit_weights", 1.0))
-        cells = featured.select(group, F.inline(entries).alias("term_id", "weight")).groupBy(group, "term_id")
-        rows, columns, values = (column.to_numpy() for column in cells.sum("weight").toArrow().columns)
-        sums = np.zeros((groups, self.width + 1))
-        sums[rows, columns] = values
-        return sums[:, -1], sums[:, :-1]
+    def vectorize(self, cleaned: DataFrame) -> DataFrame:
+        """Add the unit weights as the MLlib vector ``features``.
+
+        The rows are written to the shared folder. That computes the features once for fitting and scoring, and lets
+        them be read back as vectors, which no Spark expression can build.
+        """
+        vector = F.struct(
+            F.lit(_SPARSE).cast("tinyint").alias("type"),
+            F.lit(self.width).alias("size"),
+            F.col("_counts.indices"),
+            bind(F.col("_scale"), lambda scale: F.transform("_weights", lambda weight: weight * scale)).alias("values"),
+        )
+        spark = cleaned.sparkSession
+        path = f"{scratch_folder(spark)}/features"
+        self._weighed(cleaned).select(*cleaned.columns, vector.alias("features")).write.parquet(path)
+        return spark.read.schema(StructType([*cleaned.schema, StructField("features", VectorUDT())])).parquet(path)
+
+    def summed_features(self, vectorized: DataFrame, group: str, groups: int) -> tuple[np.ndarray, np.ndarray]:
+        """For ``groups`` groups numbered from 0: their sizes, and the sums of their feature vectors."""
+        sizes, sums = np.zeros(groups), np.zeros((groups, self.width))
+        totals = vectorized.groupBy(group).agg(F.count("*"), Summarizer.sum(F.col("features")))
+        for number, size, total in totals.collect():
+            sizes[number], sums[number] = size, total.toArray()
+        return sizes, sums
+
+    def _weighed(self, cleaned: DataFrame) -> DataFrame:
+        """Add the sparse ``_counts``, their ``_weights``, and the ``_scale`` that gives these unit length."""
+        counted = self._counter.transform(cleaned.withColumn("_terms", self.terms_of(F.col("clean_text"))))
+        idf = literal_array(self.idf, "double")
+        weights = F.zip_with("_counts.indices", "_counts.values", lambda at, n: sublinear_weight(n, F.get(idf, at)))
+        length = F.sqrt(F.aggregate("_weights", F.lit(0.0), lambda so_far, weight: so_far + weight * weight))
+        return (
+            counted.select(*cleaned.columns, F.unwrap_udt("_counts").alias("_counts"))
+            .withColumn("_weights", weights)
+            .withColumn("_scale", F.zeroifnull(F.try_divide(F.lit(1.0), length)))
+        )
 
     @cached_property
     def _counter(self) -> CountVectorizerModel:
@@ -104,10 +118,11 @@ class Vocabulary:
 
 
 def dot_with(dense: Column) -> Column:
-    """The dot product of a row's unit weights with an array that has one entry per term."""
-    return sum_of(F.zip_with("term_ids", "unit_weights", lambda term, weight: weight * F.get(dense, term)))
+    """The dot product of a row's ``features`` with an array that has one entry per term."""
+    features = F.unwrap_udt("features")
+    return sum_of(F.zip_with(features["indices"], features["values"], lambda term, value: value * F.get(dense, term)))
 
 
-def matrix_literal(matrix: np.ndarray | Sequence[Sequence[float]]) -> Column:
+def matrix_literal(matrix: np.ndarray) -> Column:
     """A constant matrix as an array of its rows."""
-    return literal_array(np.asarray(matrix).tolist(), "array<double>")
+    return literal_array(matrix.tolist(), "array<double>")

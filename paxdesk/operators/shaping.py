@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paxdesk.functions.arrays import occurrences
+
 # How many tasks share the partial results of one group before these are brought together.
 LANES = 64
 
@@ -23,6 +25,19 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def explode_counted(rows: DataFrame, values: Column, name: str, count: str) -> DataFrame:
+    """One row per distinct element of an array, with how often the array holds it.
+
+    Exploding a finished column, not a lambda, happens in generated code, where the row is not copied per element.
+    """
+    return (
+        compute_once(rows, "_found", occurrences(values))
+        .select("*", F.posexplode("_found.distinct").alias("_at", name))
+        .withColumn(count, F.coalesce(F.get("_found.counts", "_at"), F.lit(1)))
+        .drop("_found", "_at")
+    )
+
+
 def override(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Give existing columns new values in the rows where ``condition`` holds."""
     return rows.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})

@@ -17,13 +17,24 @@ _TEXT_BYTES_PER_TASK = 192 << 10
 
 
 def load(spark: SparkSession, source: Source, schema: str | None = None) -> DataFrame:
-    """The rows of a versioned table, of plain Parquet files, or of a DataFrame. A missing path is an error."""
-    if isinstance(source, DataFrame):
-        return source
-    table = VersionedTable(spark, files.require(spark, source))
-    if table.exists:
-        return table.read()
-    return (spark.read.schema(schema) if schema else spark.read).parquet(source)
+    """The rows of a versioned table, of plain Parquet files, or of a DataFrame. A missing table is an error."""
+    rows = source if isinstance(source, DataFrame) else load_if_present(spark, files.require(spark, source), schema)
+    if rows is None:
+        raise FileNotFoundError(f"Nothing has been published at {source}")
+    return rows
+
+
+def load_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``; None if there is none, or if its first write was never finished."""
+    if not files.exists(spark, path):
+        return None
+    if not files.is_file(spark, path):
+        table = VersionedTable(spark, path)
+        if table.exists:
+            return table.read()
+        if table.superseded_folders():
+            return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:

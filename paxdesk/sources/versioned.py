@@ -22,6 +22,7 @@ from paxdesk.sources import files
 
 DELETED = "_deleted"
 _PARTITION = "partition"
+_FOLDER_PATTERN = "data-" + "[0-9]" * 10 + "-" + "[0-9a-f]" * 12
 
 # This many small writes of one generation are rewritten as one, which keeps the manifest of a stream short.
 PARTS_PER_FOLD = 16
@@ -84,7 +85,7 @@ class VersionedFolder:
     def superseded_folders(self) -> list[str]:
         """Folders that this version does not use. They may be expired once no job reads or writes them."""
         in_use = {part.location for part in self.version.parts}
-        names = files.matching_names(self.spark, self.path, "data-*")
+        names = files.matching_names(self.spark, self.path, _FOLDER_PATTERN)
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
     def _newest(self) -> Version:
@@ -118,7 +119,9 @@ class VersionedTable(VersionedFolder):
 
     def adopt(self, location: str, schema: str) -> None:
         """Start the table from Parquet files that lie elsewhere, without copying or ever changing them."""
-        part = Part(files.qualified(self.spark, files.require(self.spark, location)), external=True)
+        if VersionedFolder(self.spark, files.require(self.spark, location)).exists:
+            raise ValueError(f"{location} is a versioned table; only plain Parquet files can be adopted")
+        part = Part(files.qualified(self.spark, location), external=True)
         self._commit("replace", parts=[part], schema=StructType.fromDDL(schema).jsonValue())
 
     def read(self, partition: Column | None = None) -> DataFrame:
@@ -197,13 +200,17 @@ class VersionedTable(VersionedFolder):
         return rows.alias("row").join(merged, displaced, "left_anti").drop("_merges")
 
     def _scan(self, parts: Sequence[Part], partition: str | None = None) -> DataFrame:
+        schema = StructType.fromJson(self.version.schema).add(DELETED, "boolean")
+        if parts[0].external:
+            # Adopted files may keep columns in their folder names, which only a read of their own discovers.
+            adopted = self.spark.read.schema(schema).parquet(parts[0].location).selectExpr(*schema.names)
+            return adopted.union(self._scan(parts[1:], partition)) if parts[1:] else adopted
         folders = []
         for part in parts:
             if partition is None or not part.partitioned:
                 folders.append(self._folder(part))
             elif files.exists(self.spark, folder := f"{self._folder(part)}/{_PARTITION}={partition}"):
                 folders.append(folder)
-        schema = StructType.fromJson(self.version.schema).add(DELETED, "boolean")
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def _live(self, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams over live reviews. ``state`` is a stream's own folder for its checkpoint and quarantined rows.
 
-Each stream remembers the request ids that it has seen, so a request lies in exactly one batch however often and however
-late it is delivered. What the batches yield can therefore simply be added up.
+Each output remembers the requests that it has taken, so a request counts once however often and however late it is
+delivered, even in a replay with a new ``state``. What the batches yield can therefore simply be added up.
 """
 
 from collections.abc import Callable
@@ -39,7 +39,7 @@ def stream_issues(
         found = triage.find_issues(triage.valid_deliveries(batch.rows), scorers=scorers)
         batch.append_to(issues, found.select("request_id", "airline", *triage.ISSUE_FIELDS, "received_at"))
 
-    return _on_first_deliveries(spark, requests, write, state, pace)
+    return _on_first_deliveries(spark, requests, write, issues, state, pace)
 
 
 def stream_dispatch(
@@ -51,7 +51,7 @@ def stream_dispatch(
     routing_model: str | None = None,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Add tickets for arriving complaints to the store. Even a replay with a new ``state`` adds none twice."""
+    """Add tickets for arriving complaints to the store."""
     scorers = load_scorers(spark, sentiment_model, routing_model)
 
     def write(batch: Batch) -> None:
@@ -59,7 +59,7 @@ def stream_dispatch(
         tickets = new_tickets.tickets_from_reviews(batch.rows, scorers=scorers)
         TicketStore(batch.rows.sparkSession, store).add(tickets, new_tickets.could_stem_from(batch.rows))
 
-    return _on_first_deliveries(spark, requests, write, state, pace)
+    return _on_first_deliveries(spark, requests, write, store, state, pace)
 
 
 def stream_velocity(
@@ -71,7 +71,7 @@ def stream_velocity(
         hours = monitoring.hourly_complaints(triage.find_issues(triage.valid_deliveries(batch.rows)))
         batch.fold_into(counts, hours, monitoring.VELOCITY_KEY, monitoring.combine_hourly_complaints)
 
-    return _on_first_deliveries(spark, requests, write, state, pace)
+    return _on_first_deliveries(spark, requests, write, counts, state, pace)
 
 
 def stream_bursts(
@@ -83,21 +83,21 @@ def stream_bursts(
         spans = monitoring.urgent_spans(triage.find_issues(triage.valid_deliveries(batch.rows)))
         batch.fold_into(bursts, spans, ["airline"], monitoring.combine_into_bursts)
 
-    return _on_first_deliveries(spark, requests, write, state, pace)
+    return _on_first_deliveries(spark, requests, write, bursts, state, pace)
 
 
 def _on_first_deliveries(
-    spark: SparkSession, requests: Source, write: Callable[[Batch], None], state: str, pace: Pace
+    spark: SparkSession, requests: Source, write: Callable[[Batch], None], output: str, state: str, pace: Pace
 ) -> StreamingQuery:
-    """Hand ``write`` each batch without the requests that it has had before.
+    """Hand ``write`` each batch without the requests that have reached ``output`` before.
 
-    Their ids are kept in a table, not in the state store: that state could never expire, and Spark's streaming
-    deduplication sends all copies of a request to one task. The ids are noted last, so a batch that is offered again
-    after a stop comes out the same.
+    Their ids are kept in a table beside the output, not in the state store: that state could never expire, and Spark's
+    streaming deduplication sends all copies of a request to one task. The ids are noted last, so a batch that is
+    offered again after a stop comes out the same.
     """
 
     def write_unseen(batch: Batch) -> None:
-        seen = batch.table(f"{state}/seen")
+        seen = batch.table(f"{output}/seen_requests")
         if not batch.is_new_to(seen):
             return
         with ExitStack() as held:

@@ -175,10 +175,11 @@ def test_naive_bayes_follows_its_formula(finished):
 def test_classes_without_examples_keep_their_place(spark, labels):
     train = local_table(spark, [(label, f"word{label} !") for label in labels], "label int, clean_text string")
     vocabulary = Vocabulary.fit(train)
+    vectorized = vocabulary.vectorize(train)
     for predictions in (
         sentiment_classifier.predict(sentiment_classifier.fit(train, []), train),
-        baseline.fit_logistic(train, vocabulary).predict(train),
-        baseline.fit_naive_bayes(train, vocabulary).predict(train),
+        baseline.fit_logistic(vectorized, vocabulary).predict(vectorized),
+        baseline.fit_naive_bayes(vectorized, vocabulary).predict(vectorized),
     ):
         for row in predictions.collect():
             assert row.prediction == row.label

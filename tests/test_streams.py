@@ -110,10 +110,14 @@ def test_each_refused_command_and_request_is_quarantined_once(spark, survived, a
     assert Counter(row.request_id for row in requests.collect()) == Counter(invalid)
 
 
-def test_replaying_all_requests_from_scratch_adds_no_ticket(spark, survived, tmp_path):
-    folder = survived["stream_ticket_dispatch"].result()
+@pytest.mark.parametrize(
+    ("name", "stream"),
+    [("stream_ticket_dispatch", triage.stream_dispatch), ("stream_complaint_velocity", triage.stream_velocity)],
+)
+def test_replaying_all_requests_from_scratch_adds_nothing(spark, survived, tmp_path, name, stream):
+    folder = survived[name].result()
     before = records(load(spark, f"{folder}/table"))
-    triage.stream_dispatch(spark, f"{folder}/input", f"{folder}/table", str(tmp_path)).awaitTermination()
+    stream(spark, f"{folder}/input", f"{folder}/table", str(tmp_path)).awaitTermination()
     assert_same_rows(load(spark, f"{folder}/table"), before)
 
 

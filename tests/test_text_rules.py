@@ -3,18 +3,21 @@
 import time
 from collections import Counter
 from dataclasses import replace
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from paxdesk.functions.arrays import occurrences
 from paxdesk.functions.clauses import clauses
 from paxdesk.functions.cleaning import clean_text, survives_cleaning
 from paxdesk.functions.terms import words_and_pairs
 from paxdesk.lexicon import AIRLINE_LEXICON
 from paxdesk.operators import triage
 from paxdesk.operators.cleaning import clean_reviews
+from paxdesk.operators.shaping import explode_counted
 from paxdesk.sources.tables import local_table
+from tests.awkward_data import START, write_tables
+from tests.comparing import assert_same_rows, run_queries, stated_result
 
 
 def texts_table(spark, texts):
@@ -112,6 +115,20 @@ def test_triage(spark, review, expected):
     assert [tuple(row) for row in issues.collect()] == expected
 
 
+def test_random_strings_are_cleaned_and_cut_as_the_plain_patterns_say(spark, tmp_path):
+    rng = Random(5)
+    parts = [*" \n\t;,.@-\u00a0\x0b\x85é𝒜🙂_", " ", " ", ". ", "but", "And", "yet", "the", "they", "While", "plenty"]
+    parts += ["&amp;", "&lt;", "http://", "www.", "w"]
+    texts = list(enumerate("".join(rng.choices(parts, k=rng.randrange(3, 25))) for _ in range(5_000)))
+    tables = {
+        "triage_requests": [(number, text, None, None, START, START) for number, text in texts],
+        "raw_reviews": [(number, None, "neutral", None, None, text, None) for number, text in texts],
+    }
+    folder = write_tables(tmp_path, tables)
+    for name, rows in run_queries(spark, ["split_clauses", "clean_reviews"], folder).items():
+        assert_same_rows(rows.result(), stated_result(name, folder))
+
+
 def test_another_lexicon(spark):
     lexicon = replace(
         AIRLINE_LEXICON,
@@ -136,8 +153,8 @@ def test_terms_and_their_counts(spark):
         "solo": {"solo": 1},
         "no, i no go no go": {"no": 3, "go": 2, "no no": 1, "no go": 2, "go no": 1},
     }
-    counted = evaluated(spark, lambda text: occurrences(words_and_pairs(text)), expected)
-    assert {text: dict(entries) for text, entries in counted.items()} == expected
+    counted = explode_counted(texts_table(spark, expected), words_and_pairs(F.col("text")), "term", "n").collect()
+    assert {text: {row.term: row.n for row in counted if row.text == text} for text in expected} == expected
 
 
 def test_very_long_texts_are_processed_whole_and_in_linear_time(spark):

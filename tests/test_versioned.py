@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from paxdesk.sources import versioned, workspace
-from paxdesk.sources.tables import load, local_table
+from paxdesk.sources import files, versioned, workspace
+from paxdesk.sources.tables import load, load_if_present, local_table
 from paxdesk.sources.versioned import DELETED, VersionedTable
 
 
@@ -55,6 +55,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert content(VersionedTable(spark, str(tmp_path)).replace(pairs(spark, (2, 2)))) == [(2, 2)]
 
 
+def test_an_unfinished_first_write_is_no_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "create_json", lambda *_: None)
+    VersionedTable(spark, str(tmp_path)).replace(pairs(spark, (1, 1)))
+    assert load_if_present(spark, str(tmp_path), "key int, value int") is None
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first, second = VersionedTable(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path))
     first.append(pairs(spark, (1, 1)))
@@ -96,7 +102,7 @@ def test_a_table_has_one_merge_key(spark, tmp_path):
 
 
 def test_adopted_files_are_never_touched(spark, tmp_path):
-    pairs(spark, (1, 1), (2, 2)).write.parquet(f"{tmp_path}/source")
+    pairs(spark, (1, 1), (2, 2)).write.partitionBy("key").parquet(f"{tmp_path}/source")
     files_before = sorted(Path(tmp_path, "source").iterdir())
     table = VersionedTable(spark, f"{tmp_path}/table")
     table.adopt(f"{tmp_path}/source", "key int, value int")
