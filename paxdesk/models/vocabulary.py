@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from paxdesk.functions.arrays import bind, literal_array, sum_of
 from paxdesk.functions.terms import sublinear_weight, words_and_pairs
-from paxdesk.operators.shaping import first_overall
+from paxdesk.operators.shaping import compute_once, first_overall
 from paxdesk.sources.workspace import scratch_folder
 
 VOCABULARY_SIZE = 5_000
@@ -107,14 +107,14 @@ class Vocabulary:
         weights = F.zip_with("_counts.indices", "_counts.values", lambda at, n: sublinear_weight(n, F.get(idf, at)))
         length = F.sqrt(F.aggregate("_weights", F.lit(0.0), lambda so_far, weight: so_far + weight * weight))
         return (
-            counted.select(*cleaned.columns, F.unwrap_udt("_counts").alias("_counts"))
+            compute_once(counted, "_counts", F.unwrap_udt("_vector"))
             .withColumn("_weights", weights)
             .withColumn("_scale", F.zeroifnull(F.try_divide(F.lit(1.0), length)))
         )
 
     @cached_property
     def _counter(self) -> CountVectorizerModel:
-        return CountVectorizerModel.from_vocabulary(self.terms or [""], inputCol="_terms", outputCol="_counts")
+        return CountVectorizerModel.from_vocabulary(self.terms or [""], inputCol="_terms", outputCol="_vector")
 
 
 def dot_with(dense: Column) -> Column:

@@ -70,7 +70,9 @@ def frequent_tokens(tokenized: DataFrame, min_share: float = 0.0025, max_error:
     # A frequent-items sketch that tracks m tokens errs by at most 3.5 / m.
     tracked, listed = math.ceil(3.5 / max_error), math.ceil(1 / (min_share - max_error))
     return (
-        tokenized.select(lane().alias("lane"), F.explode("tokens").alias("token"))
+        # A plain explode would make Catalyst tokenise every text a second time, to skip those without tokens.
+        tokenized.select(lane().alias("lane"), F.explode_outer("tokens").alias("token"))
+        .dropna()
         .groupBy("lane")
         .agg(F.expr(f"approx_top_k_accumulate(token, {tracked}) AS sketch"), F.count("*").alias("n"))
         # With a grouping key, an input without tokens gives no row rather than an untyped sketch.
