@@ -73,7 +73,7 @@ def load_reviews(spark: SparkSession, uploads: Source, cleaned: str, results: st
             "dropped_in_cleaning": dropped,
             "cleaned_rows": kept,
             "retained_pct": 100 * kept / (kept + dropped) if kept + dropped else None,
-            "examples": [row.asDict() for row in cleaning.cleaning_examples(table).collect()],
+            "examples": [row.asDict() for row in cleaning.cleaning_examples(table.limit(3)).collect()],
         }
     )
     return table

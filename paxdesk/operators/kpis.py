@@ -72,26 +72,34 @@ def sentiment_distribution(cleaned: DataFrame) -> DataFrame:
 
 
 def top_complaint_reasons(cleaned: DataFrame, limit: int = 8) -> DataFrame:
-    """The commonest complaint categories of each tenant and of all, with their own and cumulative shares."""
+    """The commonest complaint categories of each tenant and of all, with their own and cumulative shares.
+
+    A scope's total is ranked along with its categories and comes first, so all others can be cut off before a scope's
+    rows meet in one task.
+    """
     per_tenant = (
         cleaned.where(F.col("airline_sentiment") == NEGATIVE)
         .groupBy(F.lower("airline_clean").alias("scope"), F.col("negativereason_clean").alias("reason"))
         .count()
     )
-    scope = Window.partitionBy("scope")
     counts = (
         with_total_scope(per_tenant, "scope", ALL_AIRLINES)
-        .groupBy("scope", "reason")
+        .groupingSets([["scope", "reason"], ["scope"]], "scope", "reason")
         .agg(F.sum("count").alias("n"))
-        .withColumn("n_complaints", F.sum("n").over(scope))
     )
-    return first_per_group(counts, ["scope"], [F.desc("n"), "reason"], limit, "reason_rank").select(
-        "scope",
-        "reason_rank",
-        "reason",
-        "n",
-        percent("n", "n_complaints").alias("share_pct"),
-        percent(F.sum("n").over(scope.orderBy("reason_rank")), "n_complaints").alias("cumulative_pct"),
+    so_far = Window.partitionBy("scope").orderBy("place")
+    total = F.first("n").over(so_far)
+    return (
+        first_per_group(counts, ["scope"], [F.desc("n"), F.asc_nulls_first("reason")], limit + 1, "place")
+        .select(
+            "scope",
+            (F.col("place") - 1).alias("reason_rank"),
+            "reason",
+            "n",
+            percent("n", total).alias("share_pct"),
+            percent(F.sum("n").over(so_far) - total, total).alias("cumulative_pct"),
+        )
+        .where("reason_rank > 0")
     )
 
 
