@@ -38,10 +38,17 @@ def records_from_files(uploads: DataFrame) -> DataFrame:
 
     The records of a large file are dealt out to all tasks; those of the others stay where they were read.
     """
-    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    listed = uploads.select(
+        *FILE_COLUMNS,
+        csv_text.records("csv_text").alias("records"),
+        csv_text.quote_count("csv_text").alias("quotes"),
+        (F.octet_length("csv_text") > LARGE_FILE_BYTES).alias("is_large"),
+    )
+    described = _with_layout(listed, F.get("records", 0))
+    records = described.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
     tasks = uploads.sparkSession.sparkContext.defaultParallelism
-    dealt_out = _cut_into_records(uploads.where(is_large)).repartition(tasks, "file_id", "record_no")
-    return _cut_into_records(uploads.where(~is_large)).union(dealt_out)
+    dealt_out = records.where("is_large").repartition(tasks, "file_id", "record_no")
+    return records.where("NOT is_large").union(dealt_out).drop("is_large")
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
@@ -134,14 +141,6 @@ def rows_of_winners(incoming: DataFrame, winners: DataFrame) -> DataFrame:
     return join_skewed(incoming, winners, on, "left_semi", ["record_no"], find_hot_keys(incoming, on))
 
 
-def _cut_into_records(uploads: DataFrame) -> DataFrame:
-    listed = uploads.select(
-        *FILE_COLUMNS, csv_text.records("csv_text").alias("records"), csv_text.quote_count("csv_text").alias("quotes")
-    )
-    described = _with_layout(listed, F.get("records", 0))
-    return described.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
-
-
 def _with_layout(uploads: DataFrame, header: Column) -> DataFrame:
     """Add a file's ``width``, the ``positions`` of the review columns, and the ``file_fault`` that rejects it."""
     names = F.transform(csv_text.fields(F.replace(header, F.lit(_BYTE_ORDER_MARK))), csv_text.field_value)
