@@ -18,8 +18,8 @@ from paxdesk.sources import files
 from paxdesk.sources.versioned import VersionedFolder
 from paxdesk.sources.workspace import cached
 
-# One pass over a sparse example takes well under a microsecond, so smaller tasks would be mostly scheduling.
-EXAMPLES_PER_TASK = 50_000
+# An iteration spends under a microsecond on a sparse example, so smaller tasks would be mostly scheduling.
+EXAMPLES_PER_TASK = 15_000
 
 CONCURRENT_FITS = 4
 

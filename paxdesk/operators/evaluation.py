@@ -13,9 +13,16 @@ from paxdesk.operators.sampling import TEST, TRAIN, on_side
 
 PREDICTED_COLUMNS = tuple(f"predicted_{name}" for name in SENTIMENTS)
 CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
-HEADLINE_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 MACRO_AVERAGE, WEIGHTED_AVERAGE = "macro avg", "weighted avg"
 
+# Each headline metric is a class score weighted by support; for accuracy, that score is the recall.
+HEADLINE_METRICS = {
+    "accuracy": "recall_score",
+    "weighted_precision": "precision_score",
+    "weighted_recall": "recall_score",
+    "weighted_f1": "f1_score",
+}
+
 
 def judged_predictions(logged: DataFrame) -> DataFrame:
     """The logged predictions whose label and prediction are both classes, once per run and example."""
@@ -50,30 +57,26 @@ def class_report(confusion: DataFrame, run: Sequence[str]) -> DataFrame:
 
 def headline_metrics(confusion: DataFrame, run: Sequence[str]) -> DataFrame:
     """One row per run with its size ``n`` and the ``HEADLINE_METRICS``."""
-    scores = ("recall_score", *CLASS_SCORES)
-    metrics = [_weighted_mean(score, F.col("support")).alias(name) for name, score in zip(HEADLINE_METRICS, scores)]
+    metrics = [_weighted_mean(score, F.col("support")).alias(name) for name, score in HEADLINE_METRICS.items()]
     return _class_scores(confusion, run).groupBy(*run).agg(F.sum("support").alias("n"), *metrics)
 
 
 def headline(predictions: DataFrame) -> dict:
     """``n`` and the headline metrics of one run; the metrics are None if there are no predictions."""
-    return _headline(_fetched(confusion_matrix(predictions, [])))
+    confusion = confusion_matrix(predictions.withColumn("split", F.lit(TEST)), ["split"])
+    return _headline(_report_lines(_fetched(confusion)))
 
 
 def split_quality(predictions: DataFrame) -> dict:
     """The sizes of both sides of a ``split``, and the metrics, confusion matrix and class report of the test side."""
     confusion = _fetched(confusion_matrix(predictions, ["split"]))
     rows = sorted(confusion.collect(), key=lambda row: row.label)
-    report = {row.class_name: row for row in class_report(on_side(confusion, TEST), ["split"]).collect()}
+    lines = _report_lines(on_side(confusion, TEST))
     return {
         **{f"{side}_size": sum(row.support for row in rows if row.split == side) for side in (TRAIN, TEST)},
-        **{name: value for name, value in _headline(on_side(confusion, TEST)).items() if name in HEADLINE_METRICS},
+        **{name: _headline(lines)[name] for name in HEADLINE_METRICS},
         "confusion_matrix": [[row[name] for name in PREDICTED_COLUMNS] for row in rows if row.split == TEST],
-        "class_report": {
-            line: {name: report[line][name] for name in (*CLASS_SCORES, "support")}
-            for line in (*SENTIMENTS, MACRO_AVERAGE, WEIGHTED_AVERAGE)
-            if line in report
-        },
+        "class_report": lines,
     }
 
 
@@ -120,9 +123,15 @@ def _fetched(confusion: DataFrame) -> DataFrame:
     return confusion.sparkSession.createDataFrame(confusion.toArrow()).coalesce(1)
 
 
-def _headline(confusion: DataFrame) -> dict:
-    metrics = headline_metrics(confusion.withColumn("run", F.lit(0)), ["run"]).drop("run").first()
-    return metrics.asDict() if metrics else {"n": 0, **dict.fromkeys(HEADLINE_METRICS)}
+def _report_lines(confusion: DataFrame) -> dict[str, dict]:
+    rows = {row.class_name: row for row in class_report(confusion, ["split"]).collect()}
+    lines = [line for line in (*SENTIMENTS, MACRO_AVERAGE, WEIGHTED_AVERAGE) if line in rows]
+    return {line: {name: rows[line][name] for name in (*CLASS_SCORES, "support")} for line in lines}
+
+
+def _headline(lines: dict[str, dict]) -> dict:
+    weighted = lines.get(WEIGHTED_AVERAGE, {"support": 0})
+    return {"n": weighted["support"], **{name: weighted.get(score) for name, score in HEADLINE_METRICS.items()}}
 
 
 def _class_scores(confusion: DataFrame, run: Sequence[str]) -> DataFrame:
