@@ -55,16 +55,21 @@ def read_json(spark: SparkSession, path: str) -> dict | list:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, target = _resolve(spark, path)
     stream = system.create(target, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
 def write_json(spark: SparkSession, path: str, document: dict | list) -> None:
     """Write a small JSON document."""
     write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False, default=str) + "\n")
