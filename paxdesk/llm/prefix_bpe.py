@@ -6,11 +6,13 @@ has just one last token that goes with the last token before it. A table of thes
 prefixes at once, and stays valid when bytes are appended or cut off.
 """
 
+import struct
 from collections.abc import Mapping
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 # The pieces within which the rank files' tokens were learned: contractions, words, numbers, symbols and white space.
@@ -19,11 +21,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_TYPE = np.dtype("<i4")
 
 _PIECES = regex.compile(SPLIT_PATTERN)
-# Where white space follows something else, a piece ends whatever the rest of the text is.
-_NEXT_SURE_END = regex.compile(r"\S\s")
-_PREVIOUS_SURE_END = regex.compile(r"\S\s", regex.REVERSE)
-
-_CHARS_AT_ONCE = 1 << 18
 _REMEMBERED_PIECES = 1 << 18
 _REMEMBERED_PAIRS = 1 << 17
 _START = -1
@@ -38,60 +35,63 @@ class Tokenizer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
-        self._packed_ids: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        return self.encode_all([text])[0]
-
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. Texts are taken in stretches of bounded length, many short ones together."""
-        packed, waiting, waiting_chars = [[] for _ in texts], [], 0
-        for parts, text in zip(packed, texts):
-            start = 0
-            while start < len(text):
-                stop = _sure_end_after(text, start + _CHARS_AT_ONCE)
-                waiting.append((parts, _PIECES.findall(text[start:stop])))
-                waiting_chars, start = waiting_chars + stop - start, stop
-                if waiting_chars >= _CHARS_AT_ONCE:
-                    self._encode_stretches(waiting)
-                    waiting, waiting_chars = [], 0
-        self._encode_stretches(waiting)
-        return [np.frombuffer(b"".join(parts), ID_TYPE) for parts in packed]
+        self._by_id = pa.array([self.tokens.get(rank) for rank in range(max(self.tokens) + 1)], pa.large_binary())
+        self._known_pieces: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text. The texts are cut into words, and each distinct word is encoded once."""
+        data, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_cut = _word_starts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        words = words.dictionary_encode()
+        ends, packed = _end_to_end(self._encode_words(words.dictionary.to_pylist()).take(words.indices))
+        ids, bounds = np.frombuffer(packed, ID_TYPE), ends[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
+        return [ids[start:stop] for start, stop in zip(bounds, bounds[1:])]
 
     def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that the ids stand for; ``KeyError`` for an unknown id."""
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        """The bytes that the ids stand for; ``LookupError`` for an unknown id."""
+        return self._spell(ids)[1]
 
     def edit(self, ids: np.ndarray, start: int | None, end: int | None, replacement: str) -> np.ndarray:
         """The ids after replacing the characters from ``start`` to ``end``; None is the end of the text.
 
-        Only the words around the edit are encoded again.
+        Only the words that the edit touches are encoded again.
         """
-        tokens = [self.tokens[rank] for rank in ids.tolist()]
-        text = b"".join(tokens).decode()
-        start = len(text) if start is None else min(max(start, 0), len(text))
-        end = len(text) if end is None else max(start, end)
-        before = _PREVIOUS_SURE_END.search(text, 0, start)
-        left, right = before.start() + 1 if before else 0, _sure_end_after(text, end)
-        token_ends = np.cumsum([len(token) for token in tokens])
-        head, tail = np.searchsorted(token_ends, [len(text[:left].encode()), len(text[:right].encode())], "right")
-        return np.concatenate([ids[:head], self.encode(text[left:start] + replacement + text[end:right]), ids[tail:]])
-
-    def _encode_stretches(self, stretches: list[tuple[list[bytes], list[str]]]) -> None:
-        """Append the packed ids of each list of pieces to the list beside it."""
-        known = self._packed_ids
-        if len(known) > _REMEMBERED_PIECES:
-            # Frequent pieces are met early, so the older half is the one worth keeping.
-            known = self._packed_ids = dict(islice(known.items(), _REMEMBERED_PIECES // 2))
-        # In sorted order, a new piece begins like the one before it and takes over that part of the table.
+        token_bounds, data = self._spell(ids)
+        text = data.decode()
+        start = len(text) if start is None else max(start, 0)
+        start, end = (len(text[:at].encode()) for at in (start, len(text) if end is None else max(start, end)))
+        cuts = np.flatnonzero(_word_starts(data))
+        left, right = cuts[cuts < start].max(initial=0), cuts[cuts > end].min(initial=len(data))
+        head, tail = np.searchsorted(token_bounds, [left, right])
+        changed = data[left:start] + replacement.encode() + data[end:right]
+        return np.concatenate([ids[:head], *self.encode([changed]), ids[tail:]])
+
+    def _spell(self, ids: np.ndarray) -> tuple[np.ndarray, bytes]:
+        tokens = self._by_id.take(ids)
+        if tokens.null_count:
+            raise LookupError("An id is not in the vocabulary")
+        return _end_to_end(tokens)
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        """The ids of each word, packed into bytes."""
+        if len(self._known_pieces) > _REMEMBERED_PIECES:
+            # Frequent pieces are met early, so the older ones are those worth keeping.
+            self._known_pieces = dict(islice(self._known_pieces.items(), _REMEMBERED_PIECES * 3 // 4))
+        known = self._known_pieces
+        new = {
+            word: [piece.encode() for piece in _PIECES.findall(word.decode(errors="replace"))]
+            for word in words
+            if word not in known
+        }
+        # In sorted order, a piece begins like the one before it and takes over that part of the table.
         table = PrefixTable(self)
-        for piece in sorted(set().union(*(pieces for _, pieces in stretches)).difference(known)):
-            data = piece.encode()
-            ids = [self.ranks[data]] if data in self.ranks else table.move_to(data).ids()
-            known[piece] = np.array(ids, ID_TYPE).tobytes()
-        for parts, pieces in stretches:
-            parts.append(b"".join(map(known.__getitem__, pieces)))
+        for piece in sorted({piece for pieces in new.values() for piece in pieces if piece not in known}):
+            ids = [self.ranks[piece]] if piece in self.ranks else table.move_to(piece).ids()
+            known[piece] = struct.pack(f"<{len(ids)}i", *ids)
+        return pa.array([known.get(word) or b"".join(map(known.get, new[word])) for word in words], pa.large_binary())
 
     def _may_follow(self, previous: int, rank: int) -> bool:
         """Whether merging the bytes of both tokens, lowest rank and leftmost first, ends in just those tokens."""
@@ -140,6 +140,19 @@ class PrefixTable:
         return ids[::-1]
 
 
-def _sure_end_after(text: str, position: int) -> int:
-    found = _NEXT_SURE_END.search(text, position) if position < len(text) else None
-    return found.start() + 1 if found else len(text)
+def _word_starts(data: bytes) -> np.ndarray:
+    """Marks each space or line feed after something that is not white space. No piece reaches across such a place.
+
+    White space beyond ASCII starts with byte C2 if it has two bytes, and with E1, E2 or E3 if it has three.
+    """
+    padded = np.frombuffer(bytes(3) + data + bytes(1), np.uint8)
+    own, third_last = padded[3:], padded[:-3]
+    after_word = (padded[2:-1] > 0x20) & (padded[1:-2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    return after_word & ((own == 0x20) | (own == 0x0A))
+
+
+def _end_to_end(values: pa.LargeBinaryArray) -> tuple[np.ndarray, bytes]:
+    """The bounds of the values of a freshly made array, and all their bytes."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return bounds, data[: bounds[-1]].to_pybytes()

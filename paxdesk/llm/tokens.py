@@ -50,6 +50,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     """Add ``token_ids`` and ``n_tokens`` of the whole text, without special tokens.
 
     A null or empty text has no tokens. Bytes that are not valid UTF-8 read as U+FFFD. Repeated rows are all encoded.
+    Letters and numbers are those of the Unicode version that the installed ``regex`` module knows.
     """
     encoded = _on_workers(docs, vocabulary, _encode, "token_ids array<int>, n_tokens long")
     return with_fields(docs, encoded(utf8(text_column)))
@@ -91,7 +92,7 @@ def _on_workers(docs: DataFrame, vocabulary: Vocabulary, function: Callable, res
 
 
 def _encoded(vocabulary: Broadcast, texts: pa.Array) -> list[np.ndarray]:
-    return vocabulary.value.tokenizer.encode_all([data.decode(errors="replace") for data in texts.to_pylist()])
+    return vocabulary.value.tokenizer.encode(texts.to_pylist())
 
 
 def _encode(vocabulary: Broadcast, texts: pa.Array) -> Iterator[tuple]:
@@ -110,7 +111,7 @@ def _decode(vocabulary: Broadcast, lists: pa.Array) -> Iterator[bytes | None]:
     for ids in _id_arrays(lists):
         try:
             yield None if ids is None else vocabulary.value.tokenizer.decode(ids)
-        except KeyError:
+        except LookupError:
             yield None
 
 
@@ -118,7 +119,7 @@ def _edit(vocabulary: Broadcast, lists: pa.Array, *changes: pa.Array) -> Iterato
     for ids, start, end, replacement in zip(_id_arrays(lists), *(column.to_pylist() for column in changes)):
         try:
             ids = None if ids is None else vocabulary.value.tokenizer.edit(ids, start, end, replacement or "")
-        except (KeyError, UnicodeDecodeError):
+        except (LookupError, UnicodeDecodeError):
             ids = None
         yield ids, None if ids is None else len(ids)
 
