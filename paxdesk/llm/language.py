@@ -26,9 +26,9 @@ from paxdesk.llm.frames import stored, with_fields
 from paxdesk.llm.tasks import batch_function, map_batches, run_bounds, scramble
 
 UNDETERMINED = "und"
-DIMENSIONS = 4096
+DIMENSIONS = 2048
 
-# Prototypes are broadcast in blocks of about this size: a thousand languages at the default dimensions.
+# Prototypes are broadcast in blocks of about this size: two thousand languages at the default dimensions.
 PROTOTYPE_BLOCK_BYTES = 32 << 20
 
 _LETTER_BITS = 21
