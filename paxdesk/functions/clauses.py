@@ -21,11 +21,15 @@ MIN_CLAUSE_LENGTH = 6
 # second tries a run of white space only once, which keeps the search linear.
 _NOT_IN_RUNNING_TEXT = r"(?!\w)(?! (?!(?iu:but|however|although|while|and))\w)"
 _FIRST_OF_ITS_RUN = r"(?:\G|(?<!\s))"
-_BOUNDARY = f"{_NOT_IN_RUNNING_TEXT}(?iU)(?:{_FIRST_OF_ITS_RUN}(?:{CONNECTIVE})|{SENTENCE_END})"
-
 _MENTION = f"@[{WORD_CHARACTERS}]+"
-_WITHOUT_LEAD_IN = r"(?sU)[^@\s,.-](?:.*\S)?"
-_WITHOUT_OUTER_SPACE = r"(?sU)\S(?:.*\S)?"
+
+# White space is Unicode's, and also the four information separators.
+_SPACE = r"\s\x1C-\x1F"
+_BOUNDARY = f"{_NOT_IN_RUNNING_TEXT}(?iU)(?:{_FIRST_OF_ITS_RUN}(?:{CONNECTIVE})|{SENTENCE_END})".replace(
+    r"\s", f"[{_SPACE}]"
+)
+_WITHOUT_LEAD_IN = f"(?sU)[^@{_SPACE},.-](?:.*[^{_SPACE}])?"
+_WITHOUT_OUTER_SPACE = f"(?sU)[^{_SPACE}](?:.*[^{_SPACE}])?"
 
 
 def clauses(text: Column) -> Column:
