@@ -15,12 +15,12 @@ def literal_array(values: Sequence, element_type: str = "string") -> Column:
 
 def only_listed(values: Column | str, listed: Iterable[str]) -> Column:
     """The elements of a string array that are listed, found by set lookup."""
-    return F.call_function("filter", values, F.expr(f"value -> {_is_listed(listed)}"))
+    return F.call_function("filter", values, F.expr(f"value -> {is_listed('value', listed)}"))
 
 
 def without_listed(values: Column | str, listed: Iterable[str]) -> Column:
     """The elements of a string array that are not listed, repeats included."""
-    return F.call_function("filter", values, F.expr(f"value -> NOT {_is_listed(listed)}"))
+    return F.call_function("filter", values, F.expr(f"value -> NOT {is_listed('value', listed)}"))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -75,7 +75,7 @@ def _run_lengths(ordered: Column) -> Column:
     return bind(F.array_compact(run_ends), gaps)
 
 
-def _is_listed(listed: Iterable[str]) -> str:
-    """The test as SQL text. ``Column.isin`` would call into the JVM several times for each entry."""
+def is_listed(name: str, listed: Iterable[str]) -> str:
+    """Whether the column ``name`` is listed, as SQL text. ``Column.isin`` would call into the JVM for each entry."""
     literals = ["'" + re.sub(r"[\\'{]", r"\\\g<0>", entry) + "'" for entry in sorted(listed)]
-    return f"value IN ({', '.join(literals)})" if literals else "false"
+    return f"{name} IN ({', '.join(literals)})" if literals else "false"

@@ -11,12 +11,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paxdesk.operators.skew import MAX_SLICES, HotKeys, join_lookup
+from paxdesk.operators.skew import MAX_SLICES, HotKeys, join_lookup, with_slices
 from paxdesk.sources.workspace import materialize
 
 SEGMENT = "_segment"
 
-_MAX_CUTS = 2 * MAX_SLICES
+# Random cuts leave uneven segments, so there are several for each slice that a key is due.
+_CUTS_PER_SLICE = 8
+_MAX_CUTS = 2 * _CUTS_PER_SLICE * MAX_SLICES
 
 
 @dataclass(frozen=True)
@@ -63,24 +65,24 @@ def max_overall(value: Column) -> Measure:
 def with_segments(rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys | None) -> DataFrame:
     """Number the segments of the ``hot`` keys in the column ``SEGMENT``, which is null for all other keys.
 
-    The cuts are rows picked by their hash, so segments are balanced even if most rows share one time. No cut can part
-    copies, so a hot key keeps one row of each. Its rows are set apart, and summarising them rereads no others.
+    The cuts are rows picked by their hash, so segments are balanced even if most rows share one time or are copies.
+    Every row is kept. Those of hot keys are set apart, and summarising them rereads no others. Keys are never null.
     """
     if hot is None:
         return rows
-    hot_keys = F.broadcast(hot.keys)
-    heavy = materialize(rows.join(hot_keys, list(key), "left_semi").distinct())
-    position, draw = F.struct(*order), F.xxhash64(*key, *order)
+    sliced = with_slices(rows, key, hot)
+    heavy = materialize(sliced.where("_slices IS NOT NULL").withColumn("_serial", F.monotonically_increasing_id()))
+    position, draw = F.struct(*order, "_serial"), F.xxhash64(*key, *order, "_serial")
     cuts = (
-        heavy.where(F.pmod(draw, F.lit(hot.rows_per_slice)) == 0)
+        heavy.where(F.pmod(draw, F.lit(max(1, hot.rows_per_slice // _CUTS_PER_SLICE))) == 0)
         .orderBy(draw)
         .limit(_MAX_CUTS)
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     )
     with_cuts = heavy.withColumn("_position", position).join(F.broadcast(cuts), list(key), "left")
-    segmented = materialize(_bisect(with_cuts, F.col("_position")).drop("_cuts", "_position"))
-    return rows.join(hot_keys, list(key), "left_anti").unionByName(segmented, allowMissingColumns=True)
+    segmented = materialize(_bisect(with_cuts, F.col("_position")).select(*rows.columns, SEGMENT))
+    return sliced.where("_slices IS NULL").drop("_slices").unionByName(segmented, allowMissingColumns=True)
 
 
 def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from paxdesk.domain import SEED
+from paxdesk.functions.arrays import is_listed
 
 # A key is hot from this many rows on. Hot keys are found in a sample that shows such a key about 40 times.
 HOT_KEY_ROWS = 20_000
@@ -21,6 +23,9 @@ MAX_SLICES = 4_096
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 
+# The most keys that are written into the filter of a scan.
+FILTER_KEYS = 1_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -74,17 +79,32 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``wanted``. If those keys measure small, ``rows`` is scanned but not moved."""
-    keys = wanted.select(*key).distinct()
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi")
+    """The ``rows`` whose key occurs in ``wanted``. If those keys measure small, ``rows`` is not moved.
+
+    A few text keys also become a filter of the scan, which then skips most of any file that is sorted by them.
+    """
+    keys, leading = wanted.select(*key).dropna().distinct(), key[0]
+    few = keys.limit(FILTER_KEYS + 1).toArrow()
+    if few.num_rows > FILTER_KEYS or few.nbytes > BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi")
+    if keys.schema[leading].dataType == StringType():
+        rows = rows.where(is_listed(leading, few[leading].unique().to_pylist()))
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(few, keys.schema)), list(key), "left_semi")
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure whether a table is small enough to be sent to every executor."""
-    count, size = lookup.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
-    return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+    """Measure whether a table is small enough to be sent to every executor. Only a short one is weighed."""
+    if lookup.count() > BROADCAST_ROWS:
+        return False
+    return (lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= BROADCAST_BYTES
+
+
+def with_slices(rows: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add the ``_slices`` of each row's key if that is hot, else null. A null key can be hot like any other."""
+    listed = hot.keys.select(F.struct(*key).alias("_hot_key"), "_slices")
+    same_key = [F.col(name).eqNullSafe(F.col("_hot_key")[name]) for name in key]
+    return rows.join(F.broadcast(listed), same_key, "left").drop("_hot_key")
 
 
 def _with_salt(rows: DataFrame, key: Sequence[str], hot: HotKeys, salt: Callable[[Column], Column]) -> DataFrame:
-    sliced = rows.join(F.broadcast(hot.keys), list(key), "left")
-    return sliced.withColumn("_salt", salt(F.coalesce("_slices", F.lit(1)))).drop("_slices")
+    return with_slices(rows, key, hot).withColumn("_salt", salt(F.coalesce("_slices", F.lit(1)))).drop("_slices")

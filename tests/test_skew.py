@@ -97,3 +97,29 @@ def test_percentiles_are_exact(spark):
         for name, members in groups.items()
     ]
     assert_same_rows(found, expected)
+
+
+def test_a_hot_null_key_is_spread_over_several_salts(spark, lopsided):
+    rows = lopsided.withColumn("key", F.nullifzero("key"))
+    hot = skew.find_hot_keys(rows, ["key"])
+    salted = skew._with_salt(rows, ["key"], hot, lambda slices: F.pmod(F.xxhash64("id"), slices))
+    assert salted.where("key IS NULL").select("_salt").distinct().count() >= 3
+
+    other = spark.range(10).selectExpr("nullif(id, 0) AS key", "id AS partner")
+    assert_equal_bags(skew.join_skewed(rows, other, ["key"], "left", ["id"], hot), rows.join(other, "key", "left"))
+
+
+def test_copies_are_kept_for_hot_keys_as_for_others_and_are_spread_too(lopsided):
+    copies = lopsided.select("key", "time")
+    segmented = sequences.with_segments(copies, ["key"], ["time"], skew.find_hot_keys(copies, ["key"]))
+    assert_equal_bags(segmented.drop(sequences.SEGMENT), copies)
+    assert segmented.groupBy("key", sequences.SEGMENT).count().agg(F.max("count")).first()[0] < ROWS / 4
+
+
+def test_a_few_wanted_keys_become_a_filter_of_the_scan(spark, tmp_path, capsys):
+    spark.range(3000).selectExpr("string(id) AS key").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    found = skew.rows_with_keys(rows, spark.sql("VALUES '7', '8', '8', NULL AS wanted(key)"), ["key"])
+    found.explain("formatted")
+    assert "In(key, [7,8])" in capsys.readouterr().out and sorted(found.collect()) == [("7",), ("8",)]
+    assert skew.rows_with_keys(rows, rows.where("length(key) = 4"), ["key"]).count() == 2000
