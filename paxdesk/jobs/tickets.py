@@ -1,23 +1,22 @@
 """Jobs that fill and change the ticket store.
 
 Each changes the store in a single step, after its other tables are written, and changes nothing when it is run again.
-A request is recognised by the tickets that it has in the store, so handing it in again after these were deleted makes
-them anew.
+Only the tickets that change are written. The store remembers the ids of removed tickets, so these are never made again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdesk.jobs.results import Results
-from paxdesk.jobs.triage import load_scorers
+from paxdesk.jobs.triage import department_scorer, load_scorers, sentiment_scorer
 from paxdesk.operators import commands as command_rules
 from paxdesk.operators import new_tickets, queues, ticket_reports, triage
 from paxdesk.operators.purges import mark_purged, purge_tally
 from paxdesk.sources import schemas
 from paxdesk.sources.tables import Source, load
 from paxdesk.sources.ticket_store import STORED, TicketStore
-from paxdesk.sources.versioned import VersionedFolder
-from paxdesk.sources.workspace import cached
+from paxdesk.sources.versioned import VersionedFolder, VersionedTable
+from paxdesk.sources.workspace import cached, materialize
 
 # CSV that keeps line breaks, quotes and outer spaces, and writes the empty string as "" and null as nothing.
 EXPORT_CSV_OPTIONS = {
@@ -35,8 +34,7 @@ def create_store(spark: SparkSession, store: str, tickets: str | None = None) ->
 
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
     """Fold all additions and changes into the store's layout by airline, which makes reading cheapest."""
-    desk = TicketStore(spark, store)
-    return desk.rewrite(desk.read())
+    return TicketStore(spark, store).compact()
 
 
 def dispatch_tickets(
@@ -48,7 +46,7 @@ def dispatch_tickets(
     sentiment_model: str | None = None,
     routing_model: str | None = None,
 ) -> DataFrame:
-    """Add a ticket for each complaint, or with ``all_clauses`` each clause, that has none; return those added."""
+    """Add a ticket for each complaint, or with ``all_clauses`` each clause, that never had one; return those added."""
     desk, rows = TicketStore(spark, store), load(spark, requests, schemas.TRIAGE_REQUESTS)
     Results(spark, results).quarantine(triage.invalid_requests(rows), "requests")
     scorers = load_scorers(spark, sentiment_model, routing_model)
@@ -56,8 +54,30 @@ def dispatch_tickets(
     return desk.add(tickets, new_tickets.could_stem_from(rows))
 
 
+def analyse_and_dispatch(
+    spark: SparkSession,
+    requests: Source,
+    analyses: str,
+    store: str,
+    results: str,
+    sentiment_model: str | None = None,
+    routing_model: str | None = None,
+) -> DataFrame:
+    """Write each valid request's full analysis with its ``generated_tickets``, and add those to the store.
+
+    Every text is triaged once: the tickets are taken from the table ``analyses``. A request that is delivered again
+    gets the same answer and adds nothing.
+    """
+    desk, rows = TicketStore(spark, store), load(spark, requests, schemas.TRIAGE_REQUESTS)
+    Results(spark, results).quarantine(triage.invalid_requests(rows), "requests")
+    scorers = sentiment_scorer(spark, sentiment_model), department_scorer(spark, routing_model)
+    answers = VersionedTable(spark, analyses).replace(new_tickets.analyses_with_tickets(rows, *scorers))
+    desk.add(new_tickets.tickets_from_analyses(answers), new_tickets.could_stem_from(answers))
+    return answers
+
+
 def take_in_manual_tickets(spark: SparkSession, forms: Source, store: str, results: str) -> DataFrame:
-    """Add a ticket for each complete hand-typed request that has none; return those added."""
+    """Add a ticket for each complete hand-typed request that never had one; return those added."""
     desk, rows = TicketStore(spark, store), load(spark, forms, schemas.MANUAL_TICKET_REQUESTS)
     Results(spark, results).quarantine(new_tickets.incomplete_forms(rows), "forms")
     return desk.add(new_tickets.tickets_from_forms(rows), new_tickets.could_stem_from(rows))
@@ -87,17 +107,18 @@ def delete_tickets(spark: SparkSession, commands: Source, store: str, results: s
 
 
 def purge_tickets(spark: SparkSession, purges: Source, store: str, results: str) -> DataFrame:
-    """Write the store without the tickets that a purge covers; return how many each purge removed."""
+    """Remove the tickets that a purge covers; return how many each purge removed."""
     desk, orders = TicketStore(spark, store), load(spark, purges, schemas.PURGE_REQUESTS)
     tally = Results(spark, results).publish("purges", purge_tally(desk.read(), orders))
-    desk.rewrite(mark_purged(desk.read(), orders).where("NOT purged"))
+    desk.delete(mark_purged(desk.read(), orders).where("purged"))
     return tally
 
 
 def sync_store(spark: SparkSession, commands: Source, purges: Source, store: str, results: str) -> DataFrame:
     """Apply all updates, deletes and purges at once; return the tickets that remain."""
-    desk = TicketStore(spark, store)
-    return _synchronise(desk, desk.read(), F.lit(True), commands, purges, Results(spark, results))
+    desk, issued = TicketStore(spark, store), load(spark, commands, schemas.TICKET_COMMANDS)
+    tickets = desk.read().withColumn("is_new", F.lit(False))
+    return _synchronise(desk, tickets, issued, command_rules.net_changes(issued), purges, Results(spark, results))
 
 
 def run_desk(
@@ -105,17 +126,22 @@ def run_desk(
 ) -> DataFrame:
     """The whole cycle: dispatch, manual intake, updates, deletes and purges; return the resulting workload.
 
-    Commands reach only the tickets that the store was started with; ``sync_store`` applies them to any ticket.
+    Commands reach every ticket but those of this run's own requests, which nobody can have seen yet. A second run of
+    the same input therefore gives the same store, while a later run can work on the tickets of this one.
     """
     desk, out = TicketStore(spark, store), Results(spark, results)
     reviews = load(spark, requests, schemas.TRIAGE_REQUESTS)
     typed = load(spark, forms, schemas.MANUAL_TICKET_REQUESTS)
     out.quarantine(triage.invalid_requests(reviews), "requests")
     out.quarantine(new_tickets.incomplete_forms(typed), "forms")
-    candidates = new_tickets.tickets_from_reviews(reviews).union(new_tickets.tickets_from_forms(typed))
+    own = materialize(new_tickets.tickets_from_reviews(reviews).union(new_tickets.tickets_from_forms(typed)))
     their_ids = new_tickets.could_stem_from(reviews.select("received_at").union(typed.select("received_at")))
-    tickets = desk.read().unionByName(out.publish("new_tickets", desk.missing(candidates, their_ids)))
-    return ticket_reports.workload(_synchronise(desk, tickets, F.col("origin") == STORED, commands, purges, out))
+    new = desk.never_issued(own, their_ids).withColumn("is_new", F.lit(True))
+    tickets = desk.read().withColumn("is_new", F.lit(False)).unionByName(new)
+
+    issued = load(spark, commands, schemas.TICKET_COMMANDS)
+    changes = command_rules.net_changes(issued).join(own.select("ticket_id"), "ticket_id", "left_anti")
+    return ticket_reports.workload(_synchronise(desk, tickets, issued, changes, purges, out))
 
 
 def retriage_tickets(spark: SparkSession, store: str, results: str) -> DataFrame:
@@ -153,20 +179,19 @@ def export_tickets(spark: SparkSession, tickets: Source, export: str, file_forma
 
 
 def _synchronise(
-    desk: TicketStore, tickets: DataFrame, takes_commands: Column, commands: Source, purges: Source, out: Results
+    desk: TicketStore, tickets: DataFrame, issued: DataFrame, changes: DataFrame, purges: Source, out: Results
 ) -> DataFrame:
-    issued = load(out.spark, commands, schemas.TICKET_COMMANDS)
-    out.quarantine(command_rules.unusable_commands(issued, tickets.where(takes_commands)), "commands")
+    """One join with the store yields the tickets that change. Quarantine, counts and the write all come from those."""
     marked = mark_purged(tickets, load(out.spark, purges, schemas.PURGE_REQUESTS))
-    with cached(command_rules.net_changes(issued)) as changes:
-        fates = command_rules.apply_changes(marked, changes, only=takes_commands)
-        stays = ~F.col("deleted") & ~F.col("purged")
-        counts = fates.select(
-            F.count_if(stays & F.col("updated")).alias("updated"),
-            F.count_if("deleted").alias("deleted"),
-            F.count_if(F.col("purged") & ~F.col("deleted")).alias("purged"),
-            F.count_if(stays).alias("remaining"),
-        ).first()
-        remaining = desk.rewrite(fates.where(stays))
-    out.report(counts.asDict())
-    return remaining
+    touched = materialize(command_rules.apply_changes(marked, changes).where("is_new OR updated OR deleted OR purged"))
+    out.quarantine(command_rules.unusable_commands(issued, touched.where("updated OR deleted")), "commands")
+    goes = F.col("deleted") | F.col("purged")
+    counts = touched.select(
+        F.count_if(F.col("updated") & ~goes).alias("updated"),
+        F.count_if("deleted").alias("deleted"),
+        F.count_if(F.col("purged") & ~F.col("deleted")).alias("purged"),
+    ).first()
+    remaining = tickets.count() - counts.deleted - counts.purged
+    desk.update(touched, deleted=goes)
+    out.report({**counts.asDict(), "remaining": remaining})
+    return desk.read()

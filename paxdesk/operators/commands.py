@@ -48,14 +48,13 @@ def combine_changes(changes: DataFrame, *further: Column) -> DataFrame:
     return changes.groupBy("ticket_id").agg(*latest, *further)
 
 
-def apply_changes(tickets: DataFrame, changes: DataFrame, how: str = "left", only: Column | None = None) -> DataFrame:
+def apply_changes(tickets: DataFrame, changes: DataFrame, how: str = "left") -> DataFrame:
     """The tickets after their net changes, flagged ``updated`` and ``deleted``.
 
-    An ``inner`` join keeps just the tickets that have changes. With ``only``, other tickets are left as they are.
+    An ``inner`` join keeps just the tickets that have changes.
     """
-    named = F.col("ticket_id") == F.col("changed_id")
     return (
-        tickets.join(changes.withColumnRenamed("ticket_id", "changed_id"), named if only is None else named & only, how)
+        tickets.join(changes, "ticket_id", how)
         .withColumns(
             {
                 "status": F.coalesce("last_update.status", "status"),
@@ -65,7 +64,7 @@ def apply_changes(tickets: DataFrame, changes: DataFrame, how: str = "left", onl
                 "deleted": F.coalesce("deleted", F.lit(False)),
             }
         )
-        .drop("changed_id", "last_update", "last_notes")
+        .drop("last_update", "last_notes")
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxdesk.domain import MEDIUM, NEGATIVE, OPEN, UNKNOWN_AIRLINE
+from paxdesk.domain import MEDIUM, NEGATIVE, OPEN, PROBABILITY_COLUMNS, UNKNOWN_AIRLINE
 from paxdesk.functions.cleaning import unless_blank
 from paxdesk.lexicon import AIRLINE_LEXICON, Lexicon
 from paxdesk.operators import triage
@@ -49,6 +49,36 @@ def tickets_from_reviews(
     return _opened(wanted.withColumnRenamed("text", "original_review"), REVIEW)
 
 
+def analyses_with_tickets(
+    requests: DataFrame, sentiment_scorer: triage.Scorer | None = None, department_scorer: triage.Scorer | None = None
+) -> DataFrame:
+    """The analysis of each valid request, with every clause's probabilities and router, and its ``generated_tickets``.
+
+    The list is empty unless the request asks for tickets and holds a complaint.
+    """
+    analyses = triage.triage_reviews(
+        requests,
+        sentiment_scorer=sentiment_scorer,
+        department_scorer=department_scorer,
+        issue_fields=(*triage.ISSUE_FIELDS, *PROBABILITY_COLUMNS, "routing_engine"),
+        keep=("text", "received_at", "create_tickets"),
+    )
+
+    def ticket(issue: Column) -> Column:
+        own_id = ticket_id(REVIEW, F.col("received_at"), F.col("request_id"), issue["clause_idx"])
+        shared = ("clause_idx", "department", "priority", "sentiment", "issue_description")
+        return F.struct(own_id.alias("ticket_id"), *[issue[name].alias(name) for name in shared])
+
+    wanted = F.filter("issues", lambda issue: F.col("create_tickets") & issue["is_actionable"])
+    return analyses.withColumn("generated_tickets", F.transform(wanted, ticket)).drop("create_tickets")
+
+
+def tickets_from_analyses(analyses: DataFrame) -> DataFrame:
+    """The ``generated_tickets`` of ``analyses_with_tickets`` as rows of the store."""
+    review = F.col("text").alias("original_review")
+    return _opened(analyses.select("request_id", "airline", "received_at", review, F.inline("generated_tickets")), REVIEW)
+
+
 def tickets_from_forms(forms: DataFrame) -> DataFrame:
     """One open ticket per complete hand-typed request, with defaults for the optional fields."""
     filled = triage.once_per_request(forms.dropna(subset=list(REQUIRED_FORM_FIELDS))).withColumns(

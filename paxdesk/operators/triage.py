@@ -104,6 +104,19 @@ def second_opinion(model: Callable[[DataFrame, Column], DataFrame]) -> Scorer:
     return scorer
 
 
+def for_comparison(earlier: Scorer | None, lexicon: Lexicon = AIRLINE_LEXICON) -> Scorer:
+    """A scorer that notes what an ``earlier`` one leads to as ``old_sentiment`` and ``old_priority``, and no more."""
+
+    def scorer(judged: DataFrame, text: str) -> DataFrame:
+        revised = (*sentiment.VERDICT_FIELDS, "decided_by")
+        held = judged.withColumn("_held", F.struct(*revised))
+        before = score_priority(earlier(held, text) if earlier else held, text, lexicon)
+        unchanged = [F.col(f"_held.{name}") if name in revised else name for name in judged.columns]
+        return before.select(*unchanged, *[F.col(name).alias(f"old_{name}") for name in ("sentiment", "priority")])
+
+    return scorer
+
+
 def assess_texts(
     rows: DataFrame, text: str, lexicon: Lexicon = AIRLINE_LEXICON, scorers: Sequence[Scorer] = ()
 ) -> DataFrame:
@@ -130,8 +143,13 @@ def triage_reviews(
     lexicon: Lexicon = AIRLINE_LEXICON,
     sentiment_scorer: Scorer | None = None,
     department_scorer: Scorer | None = None,
+    issue_fields: Sequence[str] = ISSUE_FIELDS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One analysis per valid request: its overall sentiment, the departments concerned and its nested issues."""
+    """One analysis per valid request: its overall sentiment, the departments concerned and its nested issues.
+
+    ``keep`` names further columns of the request to carry along.
+    """
     reviews = score_sentiment(valid_requests(requests), "text", lexicon)
     if sentiment_scorer:
         reviews = sentiment_scorer(reviews, "text")
@@ -139,12 +157,13 @@ def triage_reviews(
         F.col("sentiment").alias("overall_sentiment"),
         F.col("sentiment_confidence").alias("overall_confidence"),
         *PROBABILITY_COLUMNS,
+        *keep,
     )
     scorers = [scorer for scorer in (sentiment_scorer, department_scorer) if scorer]
     return (
         find_issues(reviews.select("request_id", "airline", "text", overall.alias("overall")), lexicon, scorers)
         .groupBy("request_id", "airline")
-        .agg(F.first("overall").alias("overall"), F.sort_array(F.collect_list(F.struct(*ISSUE_FIELDS))).alias("issues"))
+        .agg(F.first("overall").alias("overall"), F.sort_array(F.collect_list(F.struct(*issue_fields))).alias("issues"))
         .select(
             "request_id",
             "airline",

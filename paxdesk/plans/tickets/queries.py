@@ -17,6 +17,12 @@ def dispatch_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select("request_id", "clause_idx", *TICKET_COLUMNS)
 
 
+def analyses_with_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to each live review: its full analysis, and the tickets that it adds to the store."""
+    requests, (store, results) = read_table(spark, data_dir, "triage_requests"), working_store(spark, data_dir)
+    return jobs.analyse_and_dispatch(spark, requests, f"{results}/analyses", store, results)
+
+
 def manual_ticket_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets that the hand-typed requests add to the store."""
     forms = read_table(spark, data_dir, "manual_ticket_requests")

@@ -1,23 +1,26 @@
-"""The durable ticket table, keyed by ``ticket_id`` and laid out by airline."""
+"""The durable ticket table, keyed by ``ticket_id`` and laid out by airline.
+
+A ticket that is removed leaves a mark with its id and nothing else. Tickets and marks together are the record of all
+ids ever issued, so a request that is delivered again cannot bring a deleted ticket back.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdesk.domain import ALL
+from paxdesk.operators.skew import gather
+from paxdesk.operators.tenancy import scope_tickets
 from paxdesk.sources.schemas import STORE_COLUMNS, TICKET_STORE
 from paxdesk.sources.tables import local_table
+from paxdesk.sources.tenant_folders import tenant_folder
 from paxdesk.sources.versioned import DELETED, VersionedTable
 
 # The origin of the tickets that a store was started with.
 STORED = "stored"
 
-# Airlines share this many folders, which every task can fill without a shuffle. Within a folder, Parquet's statistics
-# skip the other airlines. Existing stores must be compacted if the number changes.
-AIRLINE_FOLDERS = 8
-
 
 class TicketStore:
-    """Every change takes effect in one step. Only ``rewrite`` writes more than the changed tickets."""
+    """Every change takes effect in one step. Only ``compact`` writes more than the changed tickets."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path)
@@ -36,34 +39,31 @@ class TicketStore:
 
     def read(self, airline: str | None = None) -> DataFrame:
         """All tickets, or those of exactly one airline."""
-        if airline in (None, "", ALL):
-            rows = self.table.read()
-        else:
-            rows = self.table.read(_folder(F.lit(airline))).where(F.col("airline") == airline)
-        return rows.fillna({"origin": STORED})
+        folder = None if airline in (None, "", ALL) else tenant_folder(F.lit(airline))
+        return scope_tickets(self.table.read(folder), airline).fillna({"origin": STORED})
 
-    def missing(self, tickets: DataFrame, among: Column) -> DataFrame:
-        """The ``tickets`` whose id is not stored. Only stored tickets that pass ``among`` could have their ids."""
-        stored = self.read().where(among).select("ticket_id")
-        return tickets.join(stored, "ticket_id", "left_anti").select(*STORE_COLUMNS)
+    def never_issued(self, tickets: DataFrame, among: Column) -> DataFrame:
+        """The ``tickets`` whose id the store has never had. Only ids that pass ``among`` could be theirs."""
+        issued = self.table.ever_written().where(among).select("ticket_id")
+        return tickets.join(issued, "ticket_id", "left_anti").select(*STORE_COLUMNS)
 
     def add(self, tickets: DataFrame, among: Column) -> DataFrame:
-        """Add the ``missing`` tickets, and return them."""
-        return self.table.append(self.missing(tickets, among))
+        """Add the tickets that were ``never_issued``, and return them."""
+        return self.table.append(self.never_issued(tickets, among).sortWithinPartitions("airline"))
 
     def update(self, tickets: DataFrame, deleted: Column | None = None) -> DataFrame:
-        """Put ``tickets`` in the place of those with their ids, or remove these where ``deleted`` holds."""
+        """Put ``tickets`` in the place of any with their ids, or remove these where ``deleted`` holds."""
         removes = F.lit(False) if deleted is None else deleted
-        return self.table.merge(tickets.select(*STORE_COLUMNS, removes.alias(DELETED)), ["ticket_id"])
+        content = [F.when(~removes, F.col(name)).alias(name) for name in STORE_COLUMNS if name != "ticket_id"]
+        changes = tickets.select("ticket_id", *content, removes.alias(DELETED))
+        return self.table.merge(changes.sortWithinPartitions("airline"), ["ticket_id"])
 
     def delete(self, ids: DataFrame) -> None:
         """Remove the tickets named in the column ``ticket_id``."""
         self.table.merge(ids.select("ticket_id", F.lit(True).alias(DELETED)), ["ticket_id"])
 
-    def rewrite(self, tickets: DataFrame) -> DataFrame:
-        """Make ``tickets`` the whole store, laid out so that an airline's tickets lie together."""
-        return self.table.replace(tickets.select(*STORE_COLUMNS), _folder(F.col("airline")), ["airline", "created_at"])
-
-
-def _folder(airline: Column) -> Column:
-    return F.pmod(F.xxhash64(airline), F.lit(AIRLINE_FOLDERS))
+    def compact(self) -> DataFrame:
+        """Write the store anew with a folder per airline, each file in the order of the ids."""
+        marks = self.table.ever_written().where(DELETED).select("ticket_id", DELETED).distinct()
+        rows = gather(self.read(), ["airline"]).unionByName(marks, allowMissingColumns=True)
+        return self.table.replace(rows, tenant_folder("airline"), ["ticket_id"])

@@ -89,15 +89,24 @@ class VersionedFolder:
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
     def _newest(self) -> Version:
-        for name in files.matching_names(self.spark, f"{self.path}/_versions", "*.json", last=1):
-            manifest = files.read_json(self.spark, f"{self.path}/_versions/{name}")
-            return Version(**manifest | {"parts": [Part(**part) for part in manifest["parts"]]})
-        return Version()
+        """Manifests are numbered without gaps, so doubling and halving finds the last one without listing them."""
+        number, step = 0, 1
+        while files.exists(self.spark, self._manifest(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step if files.exists(self.spark, self._manifest(number + step)) else 0
+        if number == 0:
+            return Version()
+        manifest = files.read_json(self.spark, self._manifest(number))
+        return Version(**manifest | {"parts": [Part(**part) for part in manifest["parts"]]})
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
 
     def _commit(self, kind: str, **changes) -> None:
         number = self.version.number + 1
         version = replace(self.version, number=number, last_writes=self.version.last_writes | {kind: number}, **changes)
-        files.create_json(self.spark, f"{self.path}/_versions/{number:010d}.json", asdict(version))
+        files.create_json(self.spark, self._manifest(number), asdict(version))
         self.version = version
 
     def _require_published(self) -> None:
@@ -130,17 +139,25 @@ class VersionedTable(VersionedFolder):
         name = None if partition is None else str(self.spark.sql("VALUES 0").select(partition).first()[0])
         return self._live(self._latest(self.version.parts, name))
 
+    def ever_written(self) -> DataFrame:
+        """All rows since the last full write, displaced ones and deletion marks included. This needs no join."""
+        self._require_published()
+        return self._scan(self.version.parts)
+
     def replace(self, rows: DataFrame, partition: Column | None = None, order: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table; with ``partition``, in a folder per value, each file in ``order``."""
+        """Make ``rows`` the whole table; with ``partition``, in a folder per value, each file in ``order``.
+
+        A row whose ``DELETED`` column is true is kept as a mark only.
+        """
         part, laid_out = Part(self._new_name(), partitioned=partition is not None), rows
         if part.partitioned:
             laid_out = rows.withColumn(_PARTITION, partition).sortWithinPartitions(_PARTITION, *order)
         self._write(laid_out, part)
-        self._commit("replace", parts=[part], schema=json.loads(rows.schema.json()))
+        self._commit("replace", parts=[part], schema=json.loads(rows.drop(DELETED).schema.json()))
         return self.read()
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
-        """Add ``rows``."""
+        """Add ``rows``. A column that the table does not have is an error, as it is for ``merge``."""
         return self._add(rows, (), notes or {})
 
     def merge(self, rows: DataFrame, key: Sequence[str], notes: dict | None = None) -> DataFrame:
@@ -154,6 +171,9 @@ class VersionedTable(VersionedFolder):
         return self._add(rows.withColumn(DELETED, removes), key, notes or {})
 
     def _add(self, rows: DataFrame, key: Sequence[str], notes: dict) -> DataFrame:
+        held = StructType.fromJson(self.version.schema).names if self.exists else rows.columns
+        if foreign := sorted(set(rows.columns) - {*held, DELETED}):
+            raise ValueError(f"{self.path} has no column {', '.join(foreign)}")
         part = Part(self._new_name(), key, generation=0)
         self._write(rows, part)
         kind, schema = "merge" if key else "append", json.loads(rows.drop(DELETED).schema.json())
@@ -176,7 +196,8 @@ class VersionedTable(VersionedFolder):
             if len(newest) < PARTS_PER_FOLD or len({part.generation for part in newest}) > 1:
                 return
             folded = Part(self._new_name(), _merge_key(newest), newest[0].generation + 1)
-            self._write(self._latest(newest).hint("rebalance"), folded)
+            rows = self._latest(newest).hint("rebalance")
+            self._write(rows.sortWithinPartitions(*folded.key) if folded.key else rows, folded)
             self._commit("fold", parts=[*older, folded])
 
     def _latest(self, parts: Sequence[Part], partition: str | None = None) -> DataFrame:
@@ -214,7 +235,7 @@ class VersionedTable(VersionedFolder):
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def _live(self, rows: DataFrame) -> DataFrame:
-        return (rows.where(f"{DELETED} IS NOT TRUE") if _merge_key(self.version.parts) else rows).drop(DELETED)
+        return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
     def _write(self, rows: DataFrame, part: Part) -> None:
         folders = _PARTITION if part.partitioned else None

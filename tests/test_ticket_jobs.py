@@ -3,6 +3,7 @@
 import csv
 import re
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -98,7 +99,7 @@ def test_the_desk_cycle_survives_a_stop_and_a_second_run(spark, tmp_path, store,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(TicketStore, "rewrite", stop)
+        patch.setattr(TicketStore, "update", stop)
         jobs.run_desk(spark, *arguments, str(tmp_path))
     assert_same_rows(load(spark, store).select(*TICKET_COLUMNS), load(spark, *inputs("support_tickets")))
 
@@ -168,3 +169,96 @@ def test_analysis_carries_on_without_its_models(spark, tmp_path, inputs, awkward
     locations = *inputs("triage_requests"), f"{tmp_path}/analyses", str(tmp_path)
     analyses = triage_jobs.analyse_requests(spark, *locations, **absent)
     assert_same_rows(analyses, stated_result("triage_reviews", awkward_data))
+
+
+def made_up_requests(spark, *numbers: int):
+    """A complaint and a hand-typed request for each number."""
+    reviews = [(number, "They lost my luggage", "Nordwing", True, START, START) for number in numbers]
+    forms = [(number, "A call", "Seat broken", "In-flight Services", None, None, "Aéro/Sud", START) for number in numbers]
+    return local_table(spark, reviews, schemas.TRIAGE_REQUESTS), local_table(spark, forms, schemas.MANUAL_TICKET_REQUESTS)
+
+
+def commands_for(spark, ticket_ids: list[str], kind: str, status: str | None = None):
+    rows = [(at, ticket, kind, status, None, None, START + timedelta(1)) for at, ticket in enumerate(ticket_ids)]
+    return local_table(spark, rows, schemas.TICKET_COMMANDS)
+
+
+def purges_of(spark, *airlines: str):
+    rows = [(at, airline, START + timedelta(999)) for at, airline in enumerate(airlines)]
+    return local_table(spark, rows, schemas.PURGE_REQUESTS)
+
+
+def test_redelivery_brings_back_no_deleted_or_purged_ticket_even_after_compaction(spark, tmp_path):
+    store, results, (reviews, forms) = f"{tmp_path}/store", str(tmp_path), made_up_requests(spark, 1)
+    jobs.create_store(spark, store)
+    (dispatched,) = jobs.dispatch_tickets(spark, reviews, store, results).collect()
+    assert jobs.take_in_manual_tickets(spark, forms, store, results).count() == 1
+    jobs.delete_tickets(spark, commands_for(spark, [dispatched.ticket_id], "delete"), store, results)
+    jobs.purge_tickets(spark, purges_of(spark, "Aéro/Sud"), store, results)
+
+    for _ in range(2):
+        assert jobs.dispatch_tickets(spark, reviews, store, results).isEmpty()
+        assert jobs.take_in_manual_tickets(spark, forms, store, results).isEmpty()
+        assert jobs.compact_store(spark, store).isEmpty()
+
+
+def test_the_next_desk_run_can_resolve_the_tickets_of_the_last(spark, tmp_path):
+    store = f"{tmp_path}/store"
+    jobs.create_store(spark, store)
+
+    def run(number: int, resolved: list[str]) -> list[dict]:
+        updates = commands_for(spark, resolved, "update", "Resolved")
+        jobs.run_desk(spark, *made_up_requests(spark, number), updates, purges_of(spark), store, str(tmp_path))
+        return records(load(spark, store))
+
+    first_day = [ticket["ticket_id"] for ticket in run(1, [])]
+    second_day = run(2, first_day)
+    assert Counter((ticket["request_id"], ticket["status"]) for ticket in second_day) == {(1, "Resolved"): 2, (2, "Open"): 2}
+    assert_same_rows(run(2, first_day), second_day)
+
+
+def test_a_purge_and_a_sync_write_only_what_they_change(spark, tmp_path, store):
+    def last_written() -> list[dict]:
+        return records(spark.read.parquet(f"{store}/{TicketStore(spark, store).table.version.parts[-1].location}"))
+
+    own = {row.ticket_id for row in TicketStore(spark, store).read("Nordwing").collect()}
+    jobs.purge_tickets(spark, purges_of(spark, "Nordwing"), store, str(tmp_path))
+    assert_same_rows(last_written(), [{"ticket_id": ticket, "_deleted": True} for ticket in own])
+
+    ten = [row.ticket_id for row in load(spark, store).take(10)]
+    jobs.sync_store(spark, commands_for(spark, ten, "update", "Closed"), purges_of(spark), store, str(tmp_path))
+    assert sorted((row["ticket_id"], row["status"]) for row in last_written()) == [(t, "Closed") for t in sorted(ten)]
+
+
+def test_an_analysis_comes_with_its_tickets(spark, tmp_path):
+    store = f"{tmp_path}/store"
+    jobs.create_store(spark, store)
+    # A made-up review.
+    review = "They lost my luggage; friendly staff"
+    requests = [(1, review, "Nordwing", True, START, START), (2, review, None, None, START, START)] * 2
+    arguments = local_table(spark, requests, schemas.TRIAGE_REQUESTS), f"{tmp_path}/analyses", store, str(tmp_path)
+    asked, unasked = records(jobs.analyse_and_dispatch(spark, *arguments).orderBy("request_id"))
+
+    ticket = {
+        "ticket_id": "TKT-20240310-A00000000000000010",
+        "clause_idx": 0,
+        "department": "Baggage Services",
+        "priority": "MEDIUM",
+        "sentiment": "negative",
+        "issue_description": "They lost my luggage",
+    }
+    assert (asked["generated_tickets"], unasked["generated_tickets"]) == ([ticket], [])
+    details = [(issue["p_negative"], issue["p_positive"], issue["routing_engine"]) for issue in asked["issues"]]
+    assert details == [(0.85, 0.05, "anchors"), (0.05, 0.85, "anchors")] and asked["overall_sentiment"] == "neutral"
+    assert_same_rows(jobs.analyse_and_dispatch(spark, *arguments), [asked, unasked])
+    assert_same_rows(load(spark, store).select(*ticket), [ticket])
+
+
+def test_one_pass_gives_the_analyses_and_tickets_of_the_two_jobs(spark, tmp_path, store, inputs, awkward_data):
+    answers = jobs.analyse_and_dispatch(spark, *inputs("triage_requests"), f"{tmp_path}/analyses", store, str(tmp_path))
+    analyses, tickets = (stated_result(name, awkward_data) for name in ("triage_reviews", "dispatch_tickets"))
+    assert_same_rows(load(spark, store).where("origin = 'review'").select(*tickets[0]), tickets)
+    found = records(answers.select(*analyses[0]))
+    for answer in found:
+        answer["issues"] = [{name: issue[name] for name in analyses[0]["issues"][0]} for issue in answer["issues"]]
+    assert_same_rows(found, analyses)
