@@ -1,6 +1,7 @@
 """Jobs that load, clean, merge and publish annotated reviews.
 
-``uploads`` is a CSV file, a folder of them, or a table with one file per row.
+``uploads`` is a CSV file, a folder with such files at any depth, or a table with one file per row. A job scans and
+parses them once, and takes both its table and its quarantine from that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,46 +11,45 @@ from paxdesk.jobs.results import Results
 from paxdesk.operators import cleaning, tenancy
 from paxdesk.operators import uploads as upload_rules
 from paxdesk.operators.skew import gather
-from paxdesk.sources import csv_folder, files, schemas
+from paxdesk.sources import files, schemas
+from paxdesk.sources.csv_folder import CsvFolder
 from paxdesk.sources.tables import Source, load, load_if_present, local_table
 from paxdesk.sources.tenant_folders import tenant_folder
 from paxdesk.sources.versioned import VersionedTable
 from paxdesk.sources.workspace import cached
 
-# A cleaned table also says which upload each row came from, so that later corrections can be merged into it.
-_SOURCE_COLUMNS = {"file_id": "source_file_id", "uploaded_at": "source_uploaded_at"}
-_TABLE_COLUMNS = (*cleaning.CLEANED_COLUMNS, *_SOURCE_COLUMNS.values())
-
 
 def parse_uploads(spark: SparkSession, uploads: Source) -> DataFrame:
-    """Every record of the uploads, typed or with the reason why it cannot be read. A missing path is an error."""
-    if isinstance(uploads, str) and csv_folder.holds_csv(spark, uploads):
-        limit = csv_folder.WHOLE_FILE_BYTES
-        records = upload_rules.records_from_files(csv_folder.whole_files(spark.read, uploads, limit))
-        lines = csv_folder.lines_of_large_files(spark, uploads, limit)
-        if not lines.isEmpty():
-            records = records.unionByName(upload_rules.records_from_lines(lines))
-    else:
-        records = upload_rules.records_from_files(load(spark, uploads, schemas.REVIEW_FILES))
-    return upload_rules.parse_records(records)
+    """Every record of the uploads, typed or with the reason why it cannot be read.
+
+    A path that is missing, or holds neither CSV files nor a table, is an error.
+    """
+    if isinstance(uploads, str):
+        folder = CsvFolder(spark, uploads)
+        if folder.holds_csv():
+            return upload_rules.parse_records(upload_rules.records_from_folder(folder))
+        if not folder.holds_parquet() or "csv_text" not in load(spark, uploads).columns:
+            raise FileNotFoundError(f"There is neither a CSV file nor a table of uploads at {uploads}")
+    return upload_rules.parse_records(upload_rules.records_from_files(load(spark, uploads, schemas.REVIEW_FILES)))
 
 
 def available_reviews(spark: SparkSession, cleaned: str, raw: str) -> DataFrame:
     """The cleaned table if it exists; else the raw reviews, CSV or Parquet, cleaned on the fly; else no reviews."""
     if (table := load_if_present(spark, cleaned)) is not None:
-        return table.drop(*_SOURCE_COLUMNS.values())
+        return table.drop(*upload_rules.SOURCE_COLUMNS.values())
     if not files.exists(spark, raw):
         return cleaning.clean_reviews(local_table(spark, [], schemas.RAW_REVIEWS))
-    if csv_folder.holds_csv(spark, raw):
+    if not raw.endswith(".parquet") and CsvFolder(spark, raw).holds_csv():
         return upload_rules.cleaned_uploads(parse_uploads(spark, raw)).select(*cleaning.CLEANED_COLUMNS)
     return cleaning.clean_reviews(load(spark, raw, schemas.RAW_REVIEWS))
 
 
 def ingest_reviews(spark: SparkSession, uploads: Source, raw: str, results: str) -> DataFrame:
     """Load uploaded CSV files into the typed table ``raw``, setting aside what cannot be read."""
-    parsed, out = parse_uploads(spark, uploads), Results(spark, results)
-    rejected = out.quarantine(upload_rules.unreadable_records(parsed), "records")
-    loaded = VersionedTable(spark, raw).replace(upload_rules.readable_reviews(parsed))
+    out = Results(spark, results)
+    with cached(parse_uploads(spark, uploads)) as parsed:
+        rejected = out.quarantine(upload_rules.unreadable_records(parsed), "records")
+        loaded = _replace(VersionedTable(spark, raw), upload_rules.readable_reviews(parsed), parsed)
     losses = rejected.selectExpr(
         "count_if(record_no > 0) AS records_rejected", "count_if(zeroifnull(record_no) = 0) AS files_rejected"
     )
@@ -59,9 +59,10 @@ def ingest_reviews(spark: SparkSession, uploads: Source, raw: str, results: str)
 
 def load_reviews(spark: SparkSession, uploads: Source, cleaned: str, results: str) -> DataFrame:
     """Turn uploaded CSV files into the table ``cleaned``, and account for every record that does not get there."""
-    parsed, out = parse_uploads(spark, uploads), Results(spark, results)
-    lost = out.quarantine(upload_rules.lost_records(parsed), "records")
-    table = VersionedTable(spark, cleaned).replace(_with_source(parsed).select(*_TABLE_COLUMNS))
+    out = Results(spark, results)
+    with cached(parse_uploads(spark, uploads)) as parsed:
+        lost = out.quarantine(upload_rules.lost_records(parsed), "records")
+        table = _replace(VersionedTable(spark, cleaned), upload_rules.cleaned_uploads(parsed).drop("record_no"), parsed)
 
     kept = table.count()
     losses = dict(lost.where("record_no > 0").groupBy("stage").count().collect())
@@ -73,7 +74,7 @@ def load_reviews(spark: SparkSession, uploads: Source, cleaned: str, results: st
             "dropped_in_cleaning": dropped,
             "cleaned_rows": kept,
             "retained_pct": 100 * kept / (kept + dropped) if kept + dropped else None,
-            "examples": [row.asDict() for row in cleaning.cleaning_examples(table.limit(3)).collect()],
+            "examples": [row.asDict() for row in cleaning.cleaning_examples(table).collect()],
         }
     )
     return table
@@ -101,14 +102,15 @@ def merge_uploads(spark: SparkSession, uploads: Source, cleaned: str, results: s
     stored, parsed = table.read(), parse_uploads(spark, uploads)
     without_id = F.when(F.isnull("tweet_id"), "missing_tweet_id")
     identified = parsed.withColumn("reason", F.coalesce("reason", without_id))
-    out.quarantine(upload_rules.lost_records(identified), "records")
 
     with (
-        cached(_with_source(identified)) as incoming,
+        cached(identified),
+        cached(upload_rules.cleaned_uploads(identified)) as incoming,
         cached(upload_rules.winning_uploads(stored, incoming)) as winners,
     ):
+        out.quarantine(upload_rules.lost_records(identified), "records")
         counts = winners.selectExpr("count_if(is_new) AS ids_added", "count_if(NOT is_new) AS ids_replaced").first()
-        table.merge(upload_rules.rows_of_winners(incoming, winners).select(*_TABLE_COLUMNS), ["tweet_id"])
+        table.merge(upload_rules.rows_of_winners(incoming, winners).select(*upload_rules.TABLE_COLUMNS), ["tweet_id"])
     out.report(counts.asDict())
     return table.read()
 
@@ -119,5 +121,8 @@ def publish_by_tenant(spark: SparkSession, cleaned: Source, published: str) -> D
     return VersionedTable(spark, published).replace(rows, tenant_folder("tenant"))
 
 
-def _with_source(parsed: DataFrame) -> DataFrame:
-    return upload_rules.cleaned_uploads(parsed).withColumnsRenamed(_SOURCE_COLUMNS)
+def _replace(table: VersionedTable, rows: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Uploads without one readable record are a mistake, and must not empty a table that is in use."""
+    if table.exists and upload_rules.readable_reviews(parsed).isEmpty() and not table.read().isEmpty():
+        raise FileNotFoundError(f"The uploads hold no readable record; {table.path} is left as it is")
+    return table.replace(rows)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from paxdesk.functions import csv_text
 from paxdesk.functions.arrays import bind, literal_array
-from paxdesk.operators.cleaning import clean_reviews, rejection_reason
+from paxdesk.operators.cleaning import CLEANED_COLUMNS, clean_reviews, rejection_reason
 from paxdesk.operators.sequences import SEGMENT, in_order, sum_before, sum_overall
 from paxdesk.operators.shaping import compute_once
 from paxdesk.operators.skew import find_hot_keys, fits_broadcast, join_lookup, join_skewed
+from paxdesk.sources.csv_folder import CsvFolder
 from paxdesk.sources.workspace import materialize
 
 FILE_COLUMNS = ("file_id", "file_name", "uploaded_at")
@@ -23,7 +24,9 @@ REVIEW_COLUMNS = (
 )
 REQUIRED_COLUMNS = ("airline", "airline_sentiment", "negativereason", "text")
 
-LARGE_FILE_BYTES = 512 << 10
+# A cleaned table also says which upload each row came from, so that later corrections can be merged into it.
+SOURCE_COLUMNS = {"file_id": "source_file_id", "uploaded_at": "source_uploaded_at"}
+TABLE_COLUMNS = (*CLEANED_COLUMNS, *SOURCE_COLUMNS.values())
 
 _BYTE_ORDER_MARK = "\ufeff"
 _CONVERSIONS = {
@@ -34,21 +37,21 @@ _CONVERSIONS = {
 
 
 def records_from_files(uploads: DataFrame) -> DataFrame:
-    """One row per ``record`` of each ``csv_text``, with its file's layout. ``record_no`` 0 is the header.
-
-    The records of a large file are dealt out to all tasks; those of the others stay where they were read.
-    """
+    """One row per ``record`` of each ``csv_text``, with its file's layout. ``record_no`` 0 is the header."""
     listed = uploads.select(
-        *FILE_COLUMNS,
-        csv_text.records("csv_text").alias("records"),
-        csv_text.quote_count("csv_text").alias("quotes"),
-        (F.octet_length("csv_text") > LARGE_FILE_BYTES).alias("is_large"),
+        *FILE_COLUMNS, csv_text.records("csv_text").alias("records"), csv_text.quote_count("csv_text").alias("quotes")
     )
     described = _with_layout(listed, F.get("records", 0))
-    records = described.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
-    tasks = uploads.sparkSession.sparkContext.defaultParallelism
-    dealt_out = records.where("is_large").repartition(tasks, "file_id", "record_no")
-    return records.where("NOT is_large").union(dealt_out).drop("is_large")
+    return described.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
+
+
+def records_from_folder(folder: CsvFolder) -> DataFrame:
+    """The records of all CSV files of a folder, and a rejected header for each file of another kind."""
+    records, lines = records_from_files(folder.whole_files()), folder.lines_of_large_files()
+    if not lines.isEmpty():
+        records = records.unionByName(records_from_lines(lines))
+    others = folder.other_files().withColumn("file_fault", F.lit("not_csv"))
+    return records.unionByName(others, allowMissingColumns=True)
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
@@ -100,8 +103,9 @@ def readable_reviews(parsed: DataFrame) -> DataFrame:
 
 
 def cleaned_uploads(parsed: DataFrame) -> DataFrame:
-    """The cleaned reviews among parsed records, with the file that brought them."""
-    return clean_reviews(readable_reviews(parsed), keep=[*FILE_COLUMNS, "record_no"])
+    """The cleaned reviews among parsed records, with the ``TABLE_COLUMNS`` and their ``record_no``."""
+    cleaned = clean_reviews(readable_reviews(parsed), keep=[*SOURCE_COLUMNS, "record_no"])
+    return cleaned.withColumnsRenamed(SOURCE_COLUMNS).select(*TABLE_COLUMNS, "record_no")
 
 
 def unreadable_records(parsed: DataFrame) -> DataFrame:

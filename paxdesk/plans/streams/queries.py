@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paxdesk.operators.cleaning import CLEANED_COLUMNS
 from paxdesk.operators.new_tickets import REVIEW
 from paxdesk.plans.working_store import working_store
 from paxdesk.sources.schemas import TICKET_COLUMNS
@@ -16,7 +17,8 @@ from paxdesk.streaming import reviews, tickets, triage
 
 def stream_review_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned reviews of the uploaded files, each file taken once."""
-    return _kept_table(spark, reviews.stream_uploads, table_path(data_dir, "review_files"))
+    table = _kept_table(spark, reviews.stream_uploads, table_path(data_dir, "review_files"))
+    return table.select(F.col("source_file_id").alias("file_id"), *CLEANED_COLUMNS)
 
 
 def stream_sentiment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Reading a folder of uploaded CSV files as text, together with what identifies each file."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -7,45 +10,77 @@ from pyspark.sql.streaming import DataStreamReader
 from paxdesk.functions.times import from_epoch_micros
 from paxdesk.sources import files
 
-CSV_PATTERN = "*.[cC][sS][vV]"
+_CSV = r"(?i)\.csv(?-i:\.gz|\.bz2)?$"
+_COMPRESSED = r"\.(?:gz|bz2)$"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A file up to this size is read by one task; a larger one is read line by line by many.
+# A file up to this size is read by one task; a larger one is read line by line, by many if it can be split.
 WHOLE_FILE_BYTES = 32 << 20
+_ASSUMED_COMPRESSION = 20
+
+
+def listing(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """One row per file at any depth. Its ``content`` is read only if that column is used."""
+    return reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True).load(paths)
+
+
+class CsvFolder:
+    """The files at any depth of a folder, or ``only`` some of them, or a single file. A missing path is an error.
 
+    A file is known by its path within the folder. Like all Spark readers, this passes over files without a byte and
+    over names that start with a dot or an underscore.
+    """
 
-def holds_csv(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a CSV file or a folder with some. A missing path is an error."""
-    if files.is_file(spark, files.require(spark, path)):
-        return path.lower().endswith(".csv")
-    return bool(files.matching_names(spark, path, CSV_PATTERN, last=1))
+    def __init__(self, spark: SparkSession, path: str, only: Sequence[str] | None = None):
+        self.spark = spark
+        self.paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", plain) for plain in only or [files.require(spark, path)]]
+        within_system = re.sub(r"^[^/]*(//[^/]*)?", "", files.qualified(spark, path))
+        self._depth = len(re.findall("[^/]+", within_system)) - files.is_file(spark, path)
 
+    def holds_csv(self) -> bool:
+        """Whether some file is CSV, plain or compressed with gzip or bzip2."""
+        return not listing(self.spark.read, self.paths).where(_named(_CSV)).isEmpty()
 
-def whole_files(reader: DataFrameReader | DataStreamReader, path: str, max_bytes: int | None = None) -> DataFrame:
-    """One row per file, shaped like the ``review_files`` table; with ``max_bytes``, only files up to that size."""
-    texts = reader.text(path, wholetext=True, pathGlobFilter=CSV_PATTERN)
-    if max_bytes is not None:
-        texts = texts.where(F.col("_metadata.file_size") <= max_bytes)
-    return texts.select(*_file_columns(), F.col("value").alias("csv_text"))
+    def holds_parquet(self) -> bool:
+        """Whether some file is Parquet."""
+        return not listing(self.spark.read, self.paths).where(_named(r"\.parquet$")).isEmpty()
 
+    def whole_files(self) -> DataFrame:
+        """One row per small CSV file, shaped like the ``review_files`` table."""
+        texts = self.spark.read.text(self.paths, wholetext=True, recursiveFileLookup=True)
+        return texts.where(_named(_CSV) & ~_is_large()).select(*self._file_columns(), F.col("value").alias("csv_text"))
 
-def lines_of_large_files(spark: SparkSession, path: str, min_bytes: int) -> DataFrame:
-    """One row per ``line`` of the files above ``min_bytes``. They are ordered by ``block``, then ``line_no``."""
-    return (
-        spark.read.text(path, lineSep="\n", pathGlobFilter=CSV_PATTERN)
-        .where(F.col("_metadata.file_size") > min_bytes)
-        .select(
-            *_file_columns(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
+    def lines_of_large_files(self) -> DataFrame:
+        """One row per ``line`` of the other CSV files. They are ordered by ``block``, then ``line_no``."""
+        return (
+            self.spark.read.text(self.paths, lineSep="\n", recursiveFileLookup=True)
+            .where(_named(_CSV) & _is_large())
+            .select(
+                *self._file_columns(),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("line_no"),
+                F.col("value").alias("line"),
+            )
         )
-    )
+
+    def other_files(self) -> DataFrame:
+        """One row per file that is not CSV."""
+        return listing(self.spark.read, self.paths).where(~_named(_CSV)).select(*self._file_columns())
+
+    def _file_columns(self) -> list[Column]:
+        encoded = F.regexp_replace("_metadata.file_path", f"^[^/]*+(?://[^/]*)?+(?:/[^/]+){{{self._depth}}}/", "")
+        name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return [
+            F.shiftrightunsigned(F.xxhash64(name), 1).alias("file_id"),
+            name.alias("file_name"),
+            from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("uploaded_at"),
+        ]
+
+
+def _named(pattern: str) -> Column:
+    return F.col("_metadata.file_name").rlike(pattern)
 
 
-def _file_columns() -> list[Column]:
-    name = F.col("_metadata.file_name")
-    return [
-        F.shiftrightunsigned(F.xxhash64(name), 1).alias("file_id"),
-        name.alias("file_name"),
-        from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("uploaded_at"),
-    ]
+def _is_large() -> Column:
+    expansion = F.when(_named(_COMPRESSED), _ASSUMED_COMPRESSION).otherwise(1)
+    return F.col("_metadata.file_size") * expansion > WHOLE_FILE_BYTES

@@ -1,15 +1,17 @@
 """Streams over annotated reviews. ``state`` is a stream's own folder for its checkpoint and quarantined rows."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paxdesk.functions.rates import mostly_negative
 from paxdesk.operators import uploads as upload_rules
-from paxdesk.operators.cleaning import CLEANED_COLUMNS, clean_reviews
+from paxdesk.operators.cleaning import clean_reviews
 from paxdesk.operators.trends import sliding_sentiment
-from paxdesk.sources import csv_folder, files, schemas
+from paxdesk.sources import files, schemas
+from paxdesk.sources.csv_folder import CsvFolder, listing
 from paxdesk.sources.tables import Source
 from paxdesk.sources.versioned import DELETED
+from paxdesk.sources.workspace import cached
 from paxdesk.streaming.runner import Batch, Pace, read_stream, start
 
 
@@ -19,9 +21,7 @@ def stream_uploads(
     """Clean the files that arrive as rows of ``uploads`` and append their reviews to the table ``cleaned``."""
 
     def write(batch: Batch) -> None:
-        parsed = upload_rules.parse_records(upload_rules.records_from_files(batch.rows))
-        batch.append_to(f"{state}/quarantine/records", upload_rules.lost_records(parsed))
-        batch.append_to(cleaned, upload_rules.cleaned_uploads(parsed).select("file_id", *CLEANED_COLUMNS))
+        _append_records(batch, upload_rules.records_from_files(batch.rows), cleaned, state)
 
     return start(read_stream(spark, uploads, schemas.REVIEW_FILES, pace), write, state, pace)
 
@@ -29,9 +29,17 @@ def stream_uploads(
 def stream_csv_folder(
     spark: SparkSession, folder: str, cleaned: str, state: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Watch a folder for new CSV files and append their cleaned reviews to the table ``cleaned``."""
-    uploads = csv_folder.whole_files(pace.reader(spark), files.require(spark, folder))
-    return stream_uploads(spark, uploads, cleaned, state, pace)
+    """Watch a folder, at any depth, for new CSV files and append their cleaned reviews to the table ``cleaned``.
+
+    Only the names are streamed, ``files_per_batch`` at most. The files are read as the batch jobs read them.
+    """
+
+    def write(batch: Batch) -> None:
+        if paths := [row.path for row in batch.rows.collect()]:
+            arrived = CsvFolder(batch.rows.sparkSession, folder, paths)
+            _append_records(batch, upload_rules.records_from_folder(arrived), cleaned, state)
+
+    return start(listing(pace.reader(spark), files.require(spark, folder)).select("path"), write, state, pace)
 
 
 def stream_alerts(spark: SparkSession, raw: Source, alerts: str, state: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -46,3 +54,9 @@ def stream_alerts(spark: SparkSession, raw: Source, alerts: str, state: str, pac
 
     windows = sliding_sentiment(clean_reviews(read_stream(spark, raw, schemas.RAW_REVIEWS, pace)))
     return start(windows, write, state, pace, output_mode="update")
+
+
+def _append_records(batch: Batch, records: DataFrame, cleaned: str, state: str) -> None:
+    with cached(upload_rules.parse_records(records)) as parsed:
+        batch.append_to(f"{state}/quarantine/records", upload_rules.lost_records(parsed))
+        batch.append_to(cleaned, upload_rules.cleaned_uploads(parsed).drop("record_no"))

@@ -1,6 +1,8 @@
 """Loading, merging and publishing reviews. The CSV files, broken ones included, are made up."""
 
+import bz2
 import csv
+import gzip
 import io
 from collections import Counter
 from datetime import datetime
@@ -12,10 +14,12 @@ from paxdesk.jobs import reviews as jobs
 from paxdesk.operators import search, tenancy, uploads
 from paxdesk.operators.cleaning import CLEANED_COLUMNS
 from paxdesk.plans.reviews.queries import clean_reviews
-from paxdesk.sources import csv_folder
-from paxdesk.sources.tables import load, read_table, table_path
+from paxdesk.sources import csv_folder, schemas
+from paxdesk.sources.tables import load, local_table, read_table, table_path
 from paxdesk.sources.tenant_folders import read_tenant_reviews
-from tests.awkward_data import awkward_tables
+from paxdesk.sources.versioned import VersionedTable
+from paxdesk.streaming.reviews import stream_uploads
+from tests.awkward_data import awkward_tables, write_rows
 from tests.comparing import assert_same_rows, read_report, records, stated_result
 
 HEADER = "tweet_id,airline,airline_sentiment,negativereason,text,tweet_created\n"
@@ -69,8 +73,9 @@ def test_faults_are_quarantined_and_spare_other_files(spark, tmp_path):
         ("unclosed.csv", "unclosed_quote"),
         ("twice.csv", "repeated_column"),
         ("blank.csv", "empty_file"),
+        ("notes.txt", "not_csv"),
     }
-    assert read_report(tmp_path) == {"rows_loaded": 1, "records_rejected": 4, "files_rejected": 4}
+    assert read_report(tmp_path) == {"rows_loaded": 1, "records_rejected": 4, "files_rejected": 5}
 
 
 def test_large_files_give_the_same_records_when_many_tasks_read_them(spark, tmp_path, awkward_files, monkeypatch):
@@ -81,9 +86,8 @@ def test_large_files_give_the_same_records_when_many_tasks_read_them(spark, tmp_
     in_pieces.conf.set("spark.sql.files.maxPartitionBytes", 1500)
     in_pieces.conf.set("spark.sql.files.openCostInBytes", 0)
     monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 2300)
-    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", 1000)
 
-    assert csv_folder.lines_of_large_files(in_pieces, folder, 2300).where("block > 0").count() > 0
+    assert csv_folder.CsvFolder(in_pieces, folder).lines_of_large_files().where("block > 0").count() > 0
     assert_same_rows(jobs.parse_uploads(in_pieces, folder), whole)
 
 
@@ -103,7 +107,8 @@ def test_the_load_accounts_for_every_record_and_can_be_repeated(spark, tmp_path,
     written = sum(sum(map(bool, csv.reader(io.StringIO(text, newline="")))) - 1 for text in awkward_files.values())
     assert report["rejected_on_reading"] + report["dropped_in_cleaning"] + report["cleaned_rows"] == written
     assert report["retained_pct"] == pytest.approx(100 * report["cleaned_rows"] / report["raw_rows"])
-    assert len(report["examples"]) == 3
+    lowest_ids = sorted(row.tweet_id for row in table.dropna(subset="tweet_id").collect())[:3]
+    assert [example["tweet_id"] for example in report["examples"]] == lowest_ids
 
 
 def test_uploads_merge_alike_in_any_order_and_grouping(spark, tmp_path, awkward_data):
@@ -163,3 +168,61 @@ def test_one_search_gives_a_page_of_the_ledger(spark, awkward_data):
 def test_airlines_are_listed_once_and_in_order(spark, awkward_data):
     names = Counter(row["airline_clean"] for row in stated_result("clean_reviews", awkward_data))
     assert [row[0] for row in tenancy.list_airlines(clean_reviews(spark, awkward_data)).collect()] == sorted(names)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [csv_folder.WHOLE_FILE_BYTES, 0])
+def test_nested_and_compressed_files_are_loaded(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", whole_file_bytes)
+    packers = {"a.csv": bytes, "2024-04-01/a.csv": bytes, "day=2/x/b +é.CSV.gz": gzip.compress, "c.csv.bz2": bz2.compress}
+    for number, (name, pack) in enumerate(packers.items()):
+        path = tmp_path / "in box" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(pack(f'{HEADER}{number},A,neutral,,"two\nlines",\n'.encode()))
+    loaded = jobs.ingest_reviews(spark, f"{tmp_path}/in box", f"{tmp_path}/raw", str(tmp_path)).collect()
+    assert sorted((row.tweet_id, row.file_name) for row in loaded) == list(enumerate(packers))
+    assert len({row.file_id for row in loaded}) == 4 and {row.text for row in loaded} == {"two\nlines"}
+
+
+def test_uploads_without_a_usable_file_leave_the_table_in_force(spark, tmp_path):
+    cleaned = f"{tmp_path}/cleaned"
+    good = write_files(tmp_path / "good", {"a.csv": HEADER + "1,A,neutral,,Still here,\n"})
+    jobs.load_reviews(spark, f"{good}/a.csv", cleaned, str(tmp_path))
+    for name, contents in {"empty": {}, "foreign": {"a.xlsx": "?"}, "rejected": {"a.csv": "x,y\n1,2\n"}}.items():
+        with pytest.raises(FileNotFoundError):
+            jobs.load_reviews(spark, write_files(tmp_path / name, contents), cleaned, str(tmp_path))
+    assert [row.text for row in load(spark, cleaned).collect()] == ["Still here"]
+
+
+def test_a_table_of_uploads_is_scanned_once_and_not_shuffled(spark, awkward_data, capsys):
+    jobs.parse_uploads(spark, table_path(awkward_data, "review_files")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("steps", [("load", "stream", "merge"), ("stream", "merge", "stream", "merge")])
+def test_load_stream_and_merge_share_one_table(spark, tmp_path, steps):
+    cleaned, results = f"{tmp_path}/cleaned", str(tmp_path)
+
+    def upload(day: int, ids: list[int]) -> tuple:
+        lines = "".join(f"{number},A,neutral,,from day {day},\n" for number in ids)
+        return day, f"{day}.csv", datetime(2024, 4, day), HEADER + lines
+
+    expected = {}
+    for number, step in enumerate(steps):
+        if step == "merge":
+            older, newer = upload(1, list(expected)), upload(20 + number, [max(expected)])
+            jobs.merge_uploads(spark, local_table(spark, [older, newer], schemas.REVIEW_FILES), cleaned, results)
+            expected[max(expected)] = 20 + number
+            continue
+        ids = [2 * number, 2 * number + 1]
+        write_rows(tmp_path / f"{step}/{number}.parquet", "review_files", [upload(10 + number, ids)])
+        expected |= dict.fromkeys(ids, 10 + number)
+        if step == "load":
+            jobs.load_reviews(spark, f"{tmp_path}/load", cleaned, results)
+        else:
+            stream_uploads(spark, f"{tmp_path}/stream", cleaned, f"{tmp_path}/state").awaitTermination()
+
+    found = sorted(map(tuple, load(spark, cleaned).select("tweet_id", "source_file_id", "text").collect()))
+    assert found == [(number, day, f"from day {day}") for number, day in sorted(expected.items())]
+    with pytest.raises(ValueError, match="no column file_id"):
+        VersionedTable(spark, cleaned).append(load(spark, cleaned).withColumnRenamed("source_file_id", "file_id"))

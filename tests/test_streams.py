@@ -93,7 +93,7 @@ def test_the_final_table_is_the_batch_result(spark, survived, awkward_data, name
     table, expected = load(spark, f"{survived[name].result()}/table"), stated_result(name, awkward_data)
     if name == "stream_ticket_dispatch":
         table = table.where("origin = 'review'")
-    assert_same_rows(table.select(*expected[0]), expected)
+    assert_same_rows(table.withColumnRenamed("source_file_id", "file_id").select(*expected[0]), expected)
 
 
 def test_each_refused_command_and_request_is_quarantined_once(spark, survived, awkward_data):
@@ -144,7 +144,8 @@ def test_a_running_stream_picks_up_new_csv_files(spark, tmp_path):
         for number in (1, 2):
             draft = tmp_path / "draft"
             draft.write_text(f'airline,airline_sentiment,negativereason,text\nA,neutral,,"Made-up\nreview {number}"\n')
-            draft.rename(tmp_path / f"input/{number}.csv")
+            (tmp_path / f"input/day {number}").mkdir()
+            draft.rename(tmp_path / f"input/day {number}/reviews[1].csv")
             running.processAllAvailable()
     finally:
         running.stop()
