@@ -59,6 +59,23 @@ def urgent_spans(issues: DataFrame) -> DataFrame:
     return _per_span(per_request)
 
 
+def bursts_in_reach(bursts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``bursts`` that one of the ``spans`` would join. A filter on the ends of all spans lets the scan skip most."""
+    reach = spans.select(
+        F.col("airline").alias("of_airline"),
+        plus_micros(F.col("first_at"), -BURST_GAP).alias("earliest"),
+        plus_micros(F.col("last_at"), BURST_GAP).alias("latest"),
+    )
+
+    def overlaps(earliest: Column, latest: Column) -> Column:
+        return (F.col("last_at") >= earliest) & (F.col("first_at") <= latest)
+
+    ends = reach.selectExpr("string(min(earliest))", "string(max(latest))").first()
+    candidates = bursts.where(overlaps(*[F.lit(end).cast("timestamp_ntz") for end in ends]))
+    joins = (F.col("airline") == F.col("of_airline")) & overlaps(F.col("earliest"), F.col("latest"))
+    return candidates.join(reach, joins, "left_semi")
+
+
 def combine_into_bursts(spans: DataFrame) -> DataFrame:
     """Join an airline's spans, or earlier bursts, wherever they overlap or lie at most ``BURST_GAP`` apart."""
     in_time = Window.partitionBy("airline").orderBy("first_at", "last_at")

@@ -12,6 +12,7 @@ from paxdesk.operators import commands as command_rules
 from paxdesk.operators import monitoring
 from paxdesk.operators.skew import rows_with_keys
 from paxdesk.sources import schemas
+from paxdesk.sources.daily_log import DailyLog, day_number
 from paxdesk.sources.tables import Source, load
 from paxdesk.sources.ticket_store import TicketStore
 from paxdesk.sources.versioned import DELETED
@@ -19,6 +20,7 @@ from paxdesk.sources.workspace import cached, materialize
 from paxdesk.streaming.runner import Batch, Pace, read_stream, start
 
 _KEY = ["ticket_id"]
+_DEADLINES = "ticket_id string, deadline timestamp_ntz"
 
 
 def stream_commands(
@@ -48,19 +50,23 @@ def stream_stalls(
     """Keep in ``stalled`` the updates that took a ticket into work and were followed by nothing for three days.
 
     The clock is the latest command seen. A ticket is judged again when it gets a command or the clock passes one of its
-    deadlines.
+    deadlines. Those still ahead are logged by day, so a batch reads only the days that its clock has moved through.
     """
 
     def write(batch: Batch) -> None:
         flags, slot_table = batch.table(stalled), f"{state}/slots"
+        pending = DailyLog(batch.rows.sparkSession, f"{state}/deadlines", _DEADLINES, "deadline")
         slots = batch.fold_into(slot_table, monitoring.action_slots(batch.rows), _KEY, monitoring.combine_action_slots)
         before = F.lit(flags.version.notes.get("clock")).cast("timestamp_ntz")
-        clock = batch.rows.select(F.greatest(F.max("issued_at"), before).cast("string")).first()[0]
-        now = F.lit(clock).cast("timestamp_ntz")
-        if flags.exists:
-            history = batch.table(slot_table).read()
-            due = history.where(monitoring.work_deadline().between(before, now))
-            slots = materialize(rows_with_keys(history, slots.unionByName(due), _KEY))
+        latest = F.greatest(F.max("issued_at"), before)
+        clock, first_day, last_day = batch.rows.select(latest.cast("string"), *map(day_number, (before, latest))).first()
+        now, deadline = F.lit(clock).cast("timestamp_ntz"), F.col("deadline")
+
+        pending.append(slots.withColumn("deadline", monitoring.work_deadline()).where(deadline >= now))
+        if first_day is not None:
+            passed = pending.read(lambda day: first_day <= day <= last_day).where((deadline >= before) & (deadline < now))
+            others_due = rows_with_keys(batch.table(slot_table).read(), passed.join(slots, _KEY, "left_anti"), _KEY)
+            slots = materialize(slots.unionByName(others_due))
 
         stored = load(batch.rows.sparkSession, tickets, schemas.SUPPORT_TICKETS)
         changes = monitoring.stalled_updates(slots, rows_with_keys(stored, slots, _KEY), now)

@@ -8,19 +8,23 @@ from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paxdesk.jobs.triage import load_scorers
 from paxdesk.operators import monitoring, new_tickets, triage
 from paxdesk.operators.skew import rows_with_keys
-from paxdesk.sources import schemas
+from paxdesk.sources import files, schemas
+from paxdesk.sources.daily_log import DailyLog, day_number
 from paxdesk.sources.tables import Source
 from paxdesk.sources.ticket_store import TicketStore
+from paxdesk.sources.versioned import DELETED
 from paxdesk.sources.workspace import cached
 from paxdesk.streaming.runner import Batch, Pace, read_stream, start
 
+_SEEN_REQUESTS = "request_id bigint, received_at timestamp_ntz, batch string"
+
 
 def stream_issues(
     spark: SparkSession,
@@ -77,11 +81,22 @@ def stream_velocity(
 def stream_bursts(
     spark: SparkSession, requests: Source, bursts: str, state: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep each airline's bursts of urgent reviews up to date in the table ``bursts``; a late one may join two."""
+    """Keep each airline's bursts of urgent reviews up to date in the table ``bursts``; a late one may join two.
+
+    Only the bursts within reach of a batch's reviews are written again.
+    """
+    key = ["airline", "first_at"]
 
     def write(batch: Batch) -> None:
+        table = batch.table(bursts)
         spans = monitoring.urgent_spans(triage.find_issues(triage.valid_deliveries(batch.rows)))
-        batch.fold_into(bursts, spans, ["airline"], monitoring.combine_into_bursts)
+        if not table.exists:
+            table.merge(monitoring.combine_into_bursts(spans), key, batch.receipt)
+        elif batch.is_new_to(table):
+            with cached(spans), cached(monitoring.bursts_in_reach(table.read(), spans)) as near:
+                joined = monitoring.combine_into_bursts(near.unionByName(spans))
+                withdrawn = near.withColumn(DELETED, F.lit(True))
+                table.merge(joined.unionByName(withdrawn, allowMissingColumns=True), key, batch.receipt)
 
     return _on_first_deliveries(spark, requests, write, bursts, state, pace)
 
@@ -91,27 +106,22 @@ def _on_first_deliveries(
 ) -> StreamingQuery:
     """Hand ``write`` each batch without the requests that have reached ``output`` before.
 
-    Their ids are kept in a table beside the output, not in the state store: that state could never expire, and Spark's
-    streaming deduplication sends all copies of a request to one task. The ids are noted last, so a batch that is
-    offered again after a stop comes out the same.
+    Their ids are logged beside the output, not in the state store: that state could never expire, and Spark's streaming
+    deduplication sends all copies of a request to one task. Copies share their time of receipt, so a batch reads only
+    the days of its own requests. It ignores its own entries, and so comes out the same when it is offered again.
     """
 
     def write_unseen(batch: Batch) -> None:
-        seen = batch.table(f"{output}/seen_requests")
-        if not batch.is_new_to(seen):
-            return
+        session, name = batch.rows.sparkSession, f"{batch.stream_id}/{batch.number}"
+        seen = DailyLog(session, f"{output}/seen_requests", _SEEN_REQUESTS, "received_at")
         with ExitStack() as held:
             unseen = held.enter_context(cached(triage.once_per_request(batch.rows)))
-            if seen.exists:
-                repeated = rows_with_keys(seen.read().where(_received_during(unseen)), unseen, ["request_id"])
+            if files.exists(session, seen.path):
+                days = set(unseen.select(F.collect_set(day_number(F.col("received_at")))).first()[0])
+                earlier = seen.read(days.__contains__).where(F.col("batch") != name)
+                repeated = rows_with_keys(earlier, unseen, ["request_id"])
                 unseen = held.enter_context(cached(unseen.join(repeated, "request_id", "left_anti")))
             write(replace(batch, rows=unseen))
-            seen.append(unseen.select("request_id", "received_at"), batch.receipt)
+            seen.append(unseen.withColumn("batch", F.lit(name)))
 
     return start(read_stream(spark, requests, schemas.TRIAGE_REQUESTS, pace), write_unseen, state, pace)
-
-
-def _received_during(requests: DataFrame) -> Column:
-    """A filter for scans. Copies share their time of receipt, so earlier ones lie in the span of ``requests``."""
-    ends = requests.selectExpr("string(min(received_at))", "string(max(received_at))").first()
-    return F.col("received_at").between(*[F.lit(end).cast("timestamp_ntz") for end in ends])

@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paxdesk.sources import files
+from paxdesk.sources.daily_log import DailyLog
 from paxdesk.sources.tables import load, table_path
 from paxdesk.sources.ticket_store import TicketStore
+from paxdesk.sources.versioned import VersionedTable
 from paxdesk.streaming import reviews, tickets, triage
 from paxdesk.streaming.runner import Pace
-from tests.awkward_data import awkward_tables, write_rows
+from tests.awkward_data import START, awkward_tables, write_rows
 from tests.comparing import assert_same_rows, records, run_together, stated_result
 
 INPUTS = {
@@ -151,3 +153,47 @@ def test_a_running_stream_picks_up_new_csv_files(spark, tmp_path):
         running.stop()
     cleaned = load(spark, f"{tmp_path}/table")
     assert sorted(row.clean_text for row in cleaned.collect()) == ["made-up review 1", "made-up review 2"]
+
+
+@pytest.fixture
+def logged_rows_read(monkeypatch) -> list[int]:
+    """How many rows each read of a daily log has covered."""
+    sizes, read = [], DailyLog.read
+
+    def counted(log, is_wanted):
+        rows = read(log, is_wanted)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(DailyLog, "read", counted)
+    return sizes
+
+
+@pytest.mark.parametrize("days", [5, 50])
+def test_a_small_batch_of_requests_costs_the_same_after_any_history(spark, tmp_path, logged_rows_read, days):
+    def deliver(name: str, hours: list[int]) -> None:
+        times = {hour: START + timedelta(hours=hour) for hour in hours}
+        requests = [(hour, "Stranded again", "Nordwing", True, time, time) for hour, time in times.items()]
+        write_rows(tmp_path / f"input/{name}.parquet", "triage_requests", requests)
+        triage.stream_bursts(spark, *[f"{tmp_path}/{part}" for part in ("input", "table", "state")]).awaitTermination()
+
+    deliver("history", [24 * day for day in range(days)])
+    deliver("small", [0, 24 * (days - 1) + 1])
+
+    table = VersionedTable(spark, f"{tmp_path}/table")
+    assert logged_rows_read == [2]
+    assert spark.read.parquet(f"{table.path}/{table.version.parts[-1].location}").count() == 2
+    assert Counter(row.n_requests for row in table.read().collect()) == {1: days - 1, 2: 1}
+
+
+@pytest.mark.parametrize("days", [5, 50])
+def test_the_clock_reads_only_the_deadlines_that_it_passes(spark, tmp_path, awkward_data, logged_rows_read, days):
+    def deliver(name: str, issued_on: range) -> None:
+        commands = [(day, f"T{day}", "update", "In Progress", None, None, START + timedelta(day)) for day in issued_on]
+        write_rows(tmp_path / f"input/{name}.parquet", "ticket_commands", commands)
+        inputs = f"{tmp_path}/input", table_path(awkward_data, "support_tickets")
+        tickets.stream_stalls(spark, *inputs, f"{tmp_path}/table", f"{tmp_path}/state").awaitTermination()
+
+    deliver("history", range(days))
+    deliver("small", range(days, days + 1))
+    assert logged_rows_read == [2]
