@@ -1,10 +1,6 @@
 """Running NumPy and Arrow code inside Spark tasks, a bounded batch at a time."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from paxdesk.sources import files
-from paxdesk.sources.workspace import scratch_folder
+from paxdesk.sources.shipping import ship_package
 
 BATCH_BYTES = 4 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_PACKAGE = Path(__file__).resolve().parents[1]
-_ARCHIVE = "paxdesk-modules.zip"
-_preparing = threading.Lock()
 
 
 def batch_function(spark: SparkSession, function: Callable, result_type: str) -> Callable[..., Column]:
@@ -107,14 +99,6 @@ def matrix(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 def _prepare(spark: SparkSession) -> None:
     """Send this package to the executors, and limit Arrow batches by bytes unless the session sets its own limit."""
-    with _preparing:
-        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-            spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-            packed = io.BytesIO()
-            with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
-                for module in sorted(_PACKAGE.rglob("*.py")):
-                    archive.write(module, module.relative_to(_PACKAGE.parent))
-            path = f"{scratch_folder(spark)}/{_ARCHIVE}"
-            files.write_bytes(spark, path, packed.getvalue())
-            spark.sparkContext.addPyFile(path)
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
