@@ -4,8 +4,11 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paxdesk.functions.routing import ANCHOR_ENGINE, ranked_candidates
 from paxdesk.jobs.results import Results
+from paxdesk.lexicon import AIRLINE_LEXICON
 from paxdesk.models import sentiment_classifier
 from paxdesk.models.category_classifier import CategoryClassifier
 from paxdesk.models.entailment import EntailmentRouter
@@ -64,6 +67,24 @@ def analyse_requests(
     return VersionedTable(spark, analyses).replace(analysed)
 
 
+def route_clauses(spark: SparkSession, requests: Source, routing_model: str, results: str) -> DataFrame:
+    """Route every clause with a model, and report for how many the anchor words had to stand in.
+
+    ``candidates`` ranks the departments by their ``share`` from 0 to 1, whichever of the two has routed the clause.
+    """
+    out, rows = Results(spark, results), load(spark, requests, schemas.TRIAGE_REQUESTS)
+    issues = triage.triage_issues(rows, scorers=load_scorers(spark, routing_model=routing_model))
+    candidates = F.transform(
+        ranked_candidates(F.col("department_scores"), AIRLINE_LEXICON),
+        lambda ranked: F.struct(ranked["candidate"].alias("department"), ranked["score_share"].alias("share")),
+    )
+    shown = ("request_id", "clause_idx", "issue_description", "department", "department_confidence", "routing_engine")
+    routed = out.publish("routing", issues.select(*shown, candidates.alias("candidates")))
+    fallbacks = F.count_if(F.col("routing_engine") == ANCHOR_ENGINE)
+    out.report(routed.select(F.count("*").alias("clauses"), fallbacks.alias("fallbacks")).first().asDict())
+    return routed
+
+
 def log_compliments(spark: SparkSession, requests: Source, log: str) -> DataFrame:
     """Add the praise in the requests to the table ``log``, unless it is there already; return the whole log."""
     table = VersionedTable(spark, log)

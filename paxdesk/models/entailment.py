@@ -1,7 +1,8 @@
 """Zero-shot routing with a pretrained entailment model.
 
 The model is any natural language inference classifier exported to a folder with ``model.onnx``, ``tokenizer.json`` and
-``config.json``. Spark ships the folder to the executors, and each Python worker loads it once.
+``config.json``, or to a Parquet table with a column for each of these files. Spark ships the files to the executors,
+and each Python worker loads them once.
 """
 
 import json
@@ -21,6 +22,8 @@ from paxdesk.functions.routing import best_department
 from paxdesk.lexicon import AIRLINE_LEXICON, Lexicon
 from paxdesk.operators.shaping import compute_once, override
 from paxdesk.sources import files
+from paxdesk.sources.shipping import ship_package
+from paxdesk.sources.workspace import scratch_folder
 
 ENTAILMENT_ENGINE = "entailment"
 
@@ -46,10 +49,13 @@ class EntailmentRouter:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str | None, lexicon: Lexicon = AIRLINE_LEXICON):
-        """A router for the model in ``folder``, or None if there is no such folder."""
+        """A router for the model in a folder or in a ``.parquet`` table, or None if there is none."""
         if not folder or not files.exists(spark, folder):
             return None
+        if folder.endswith(".parquet") and not (folder := _unpacked(spark, folder)):
+            return None
         location = files.qualified(spark, folder)
+        ship_package(spark)
         spark.sparkContext.addFile(location, recursive=True)
         return cls(location.rsplit("/", 1)[-1], lexicon)
 
@@ -93,6 +99,17 @@ def score_texts(folder: str, texts: Sequence[str], hypotheses: Sequence[str]) ->
     return scores
 
 
+def _unpacked(spark: SparkSession, table: str) -> str | None:
+    """A new folder with the files of the table's model with the highest ``model_id``; None for an empty table."""
+    for model in spark.read.parquet(table).orderBy(F.desc("model_id")).take(1):
+        folder = scratch_folder(spark)
+        files.write_bytes(spark, f"{folder}/model.onnx", model.model_onnx)
+        files.write_text(spark, f"{folder}/tokenizer.json", model.tokenizer_json)
+        files.write_text(spark, f"{folder}/config.json", model.config_json)
+        return folder
+    return None
+
+
 class _OnnxModel:
     def __init__(self, folder: Path):
         import onnxruntime

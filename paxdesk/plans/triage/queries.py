@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdesk.domain import PROBABILITY_COLUMNS
-from paxdesk.functions.routing import ranked_candidates
 from paxdesk.jobs import classifiers
 from paxdesk.jobs import triage as jobs
-from paxdesk.lexicon import AIRLINE_LEXICON
 from paxdesk.models.term_model import TermModel
 from paxdesk.operators import cleaning, issue_reports, rule_audits, triage
 from paxdesk.plans.reviews.queries import clean_reviews
 from paxdesk.sources.tables import read_for_text_work, read_table, table_path
 from paxdesk.sources.workspace import scratch_folder
 
-# The session setting that names an entailment model's folder; by default it is looked for in the data folder.
+# The session setting that names an entailment model; by default it is the data folder's table entailment_model.
 ENTAILMENT_MODEL_SETTING = "spark.paxdesk.entailmentModel"
 
 _CLAUSE = ("request_id", "clause_idx", "issue_description")
@@ -166,10 +164,8 @@ def triage_with_learned_router(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_shot_department_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clause routed by an entailment model, or by anchor words where that is absent or fails."""
-    model = spark.conf.get(ENTAILMENT_MODEL_SETTING, f"{data_dir}/entailment_model")
-    issues = triage.triage_issues(_requests(spark, data_dir), scorers=jobs.load_scorers(spark, routing_model=model))
-    candidates = ranked_candidates(F.col("department_scores"), AIRLINE_LEXICON)
-    return issues.select(*_CLAUSE, *_ROUTING, candidates.alias("candidates"))
+    model = spark.conf.get(ENTAILMENT_MODEL_SETTING, table_path(data_dir, "entailment_model"))
+    return jobs.route_clauses(spark, _requests(spark, data_dir), model, scratch_folder(spark))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

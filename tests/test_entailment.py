@@ -9,11 +9,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from paxdesk.jobs.triage import route_clauses
 from paxdesk.models.entailment import WINDOW_TOKENS, EntailmentRouter
 from paxdesk.operators import triage
 from paxdesk.plans.triage import queries
-from paxdesk.sources.tables import local_table
-from tests.comparing import assert_same_rows, records, stated_result
+from paxdesk.sources.tables import local_table, table_path
+from tests.comparing import assert_same_rows, read_report, records, stated_result
 
 tokenizers = pytest.importorskip("tokenizers")
 pytest.importorskip("onnxruntime")
@@ -108,11 +109,24 @@ def test_the_query_uses_the_configured_model(spark, toy_model, small_data):
     rows = records(queries.zero_shot_department_routing(session, small_data))
     assert len(rows) == len(stated_result("split_clauses", small_data))
     for row in rows:
-        assert (row["routing_engine"], row["department"]) == ("entailment", row["candidates"][0]["candidate"])
-        assert sum(candidate["score"] for candidate in row["candidates"]) == pytest.approx(1)
+        assert (row["routing_engine"], row["department"]) == ("entailment", row["candidates"][0]["department"])
+        assert sum(candidate["share"] for candidate in row["candidates"]) == pytest.approx(1, abs=6 * 0.00005)
 
 
 def test_without_a_model_the_query_routes_by_anchors(spark, awkward_data):
     routed = queries.zero_shot_department_routing(spark, awkward_data).drop("candidates")
     columns, issues = routed.columns, stated_result("triage_issues", awkward_data)
     assert_same_rows(routed, [{name: issue[name] for name in columns} for issue in issues])
+
+
+def test_a_model_stored_as_a_table_routes_and_a_broken_one_shows_in_the_report(spark, small_data, tmp_path):
+    requests, clauses = table_path(small_data, "triage_requests"), len(stated_result("split_clauses", small_data))
+    routed = records(route_clauses(spark, requests, table_path(small_data, "entailment_model"), str(tmp_path)))
+    assert read_report(tmp_path) == {"clauses": clauses, "fallbacks": 0}
+    about_luggage = [row["department"] for row in routed if "luggage" in row["issue_description"]]
+    assert about_luggage.count("Baggage Services") > len(about_luggage) / 2
+
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken/config.json").write_text("{}")
+    route_clauses(spark, requests, f"{tmp_path}/broken", str(tmp_path))
+    assert read_report(tmp_path) == {"clauses": clauses, "fallbacks": clauses}
