@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from paxdesk.domain import SEED
+from paxdesk.domain import LABELS, SEED
 from paxdesk.functions.arrays import literal_array
-from paxdesk.operators.skew import join_lookup
 from paxdesk.sources.workspace import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -42,8 +41,12 @@ def random_fold(key: Column | str, folds: int, seed: int = SEED) -> Column:
 
 
 def with_slice_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``slice_draw``, from 0 up to 100 and independent for every row. A slice holds the rows below its percent."""
-    return rows.withColumn("slice_draw", F.rand(seed) * 100)
+    """Add ``slice_draw``, from 0 up to 100 and independent for every row. A slice holds the rows below its percent.
+
+    The draw is a hash of the row and of its number among its copies, so no layout of files or tasks can change it.
+    """
+    draw = uniform(F.struct(*sorted(rows.columns), "_copy"), seed)
+    return _numbered_copies(rows).select(*rows.columns, (draw * 100).alias("slice_draw"))
 
 
 def slices(rows: DataFrame, percents: Sequence[int] = SLICE_PERCENTS, seed: int = SEED) -> DataFrame:
@@ -53,34 +56,37 @@ def slices(rows: DataFrame, percents: Sequence[int] = SLICE_PERCENTS, seed: int
 
 
 def stratified_split(
-    rows: DataFrame, stratum: str = "label", test_share: float = TEST_SHARE, seed: int = SEED
+    rows: DataFrame, labels: Sequence[int] = LABELS, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split`` so that each stratum has exactly its share of ``test`` rows, to the nearest whole row.
+    """Add ``split`` so that each of the ``labels`` has exactly its share of ``test`` rows, to the nearest whole row.
 
-    Every row, and every copy of a row, draws its own number, and the lowest draws are the test rows. A histogram of
-    the draws shows in which range a stratum's cut lies, so no stratum is sorted as a whole.
+    Every row, and every copy of a row, draws its own 64-bit number, and the lowest draws are the test rows. A histogram
+    of the draws shows in which range a label's cut lies, so only that range is sorted. One row per label is fetched.
     """
-    identity = [*sorted(rows.columns), "_copy"]
-    drawn = _numbered_copies(rows).withColumn("_draw", F.xxhash64(F.lit(seed), *identity))
-    drawn = drawn.withColumn("_range", F.shiftright("_draw", 64 - DRAW_RANGE_BITS))
-    position = F.struct("_draw", *identity)
+    draw = F.xxhash64(F.lit(seed), *sorted(rows.columns), "_copy")
+    drawn = _numbered_copies(rows).withColumns({"_draw": draw, "_range": F.shiftright(draw, 64 - DRAW_RANGE_BITS)})
+
+    def by_label(found: list[Row], name: str) -> Column:
+        return F.coalesce(*[F.when(F.col("label") == row.label, row[name]) for row in found], F.lit(None).cast("long"))
 
-    whole = Window.partitionBy(stratum)
+    whole = Window.partitionBy("label")
     below = F.sum("count").over(whole.orderBy("_range")) - F.col("count")
     ranges = (
-        drawn.groupBy(stratum, "_range")
+        drawn.where(F.col("label").isin(*labels))
+        .groupBy("label", "_range")
         .count()
-        .withColumn("_place", F.round(F.sum("count").over(whole) * test_share) - below)
+        .withColumn("_place", F.round(F.sum("count").over(whole) * test_share).cast("long") - below)
         .where("_place BETWEEN 1 AND count")
+        .collect()
     )
     cuts = (
-        join_lookup(drawn, materialize(ranges), [stratum, "_range"], "inner", ["_draw"])
-        .withColumn("_is_cut", F.row_number().over(whole.orderBy(position)) == F.col("_place"))
-        .where("_is_cut")
-        .select(stratum, position.alias("_cut"))
+        drawn.where(F.col("_range") == by_label(ranges, "_range"))
+        .select("label", "_draw", F.row_number().over(whole.orderBy("_draw")).alias("_place"))
+        .where(F.col("_place") == by_label(ranges, "_place"))
+        .collect()
     )
-    with_cut = join_lookup(drawn, materialize(cuts), [stratum], "left", ["_draw"])
-    return with_cut.select(*rows.columns, F.when(position <= F.col("_cut"), TEST).otherwise(TRAIN).alias("split"))
+    side = F.when(F.col("_draw") <= by_label(cuts, "_draw"), TEST).otherwise(TRAIN)
+    return drawn.select(*rows.columns, side.alias("split"))
 
 
 def _numbered_copies(rows: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ import re
 import pytest
 
 from paxdesk.plans.catalog import named_queries
+from paxdesk.sources.tables import read_table, table_path
 
 
 @pytest.fixture
 def plan(spark, small_data, capsys):
-    def explained(name: str) -> str:
+    def explained(name: str, data_dir: str = small_data) -> str:
         session = spark.newSession()
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-        named_queries()[name](session, small_data).explain("formatted")
+        named_queries()[name](session, data_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explained
@@ -23,7 +24,7 @@ def plan(spark, small_data, capsys):
     [
         ("clean_reviews", 0),
         ("route_departments", 0),
-        ("sample_review_slices", 0),
+        ("sample_review_slices", 1),
         ("tfidf_features", 0),
         ("hashed_tfidf_features", 0),
         ("user_visible_tickets", 0),
@@ -53,3 +54,9 @@ def test_search_results_are_trimmed_before_each_shuffle(plan):
 
 def test_filters_do_not_make_a_text_be_cut_into_words_again(plan):
     assert plan("hidden_complaints").count("split(lower(issue_description") == 1
+
+
+def test_only_a_lone_file_that_cannot_be_split_is_dealt_out_before_cleaning(spark, plan, medium_data, tmp_path):
+    assert re.findall(r"Arguments: (\w+)Partitioning", plan("clean_reviews", medium_data)) == ["RoundRobin"]
+    read_table(spark, medium_data, "raw_reviews").write.parquet(table_path(str(tmp_path), "raw_reviews"))
+    assert "Exchange" not in plan("clean_reviews", str(tmp_path))

@@ -31,6 +31,23 @@ def test_slices_have_their_share_of_every_label(spark, medium_data, examples):
         for label, total in Counter(row["label"] for row in examples).items():
             found = sum(row["label"] == label for row in kept)
             assert abs(found - total * chance) <= 5 * math.sqrt(total * chance * (1 - chance))
+        middle = sorted(row["tweet_id"] for row in examples)[len(examples) // 2]
+        for is_lower, total in Counter(row["tweet_id"] < middle for row in examples).items():
+            found = sum((row["tweet_id"] < middle) == is_lower for row in kept)
+            assert abs(found - total * chance) <= 5 * math.sqrt(total * chance * (1 - chance))
+
+
+def test_slices_are_the_same_however_many_tasks_read_the_files(spark, tmp_path):
+    spark.range(4000, numPartitions=16).selectExpr("greatest(id, 999) AS id").write.parquet(f"{tmp_path}/rows")
+    results = []
+    for tasks in (2, 8):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.minPartitionNum", tasks)
+        rows = session.read.parquet(f"{tmp_path}/rows")
+        assert rows.rdd.getNumPartitions() == tasks
+        results.append(records(sampling.slices(rows)))
+    assert_same_rows(*results)
+    assert 60 <= results[0].count({"slice_pct": 10, "id": 999}) <= 140
 
 
 def test_a_random_split_goes_by_the_id_alone(spark, medium_data, examples):
@@ -57,10 +74,10 @@ def test_a_stratified_split_deals_out_copies_whatever_the_row_order(spark, monke
     monkeypatch.setattr(sampling, "COPIES_PER_TASK", 64)
     sizes = {0: 3003, 1: 2, 2: 3, 3: 8}
     rows = [(label, 0 if number < 1000 else number) for label, size in sizes.items() for number in range(size)]
-    split = records(sampling.stratified_split(spark.createDataFrame(rows, "label int, id int")))
+    split = records(sampling.stratified_split(spark.createDataFrame(rows, "label int, id int"), list(sizes)))
 
     tested = [(row["label"], row["id"]) for row in split if row["split"] == "test"]
     assert Counter(label for label, _ in tested) == {0: 601, 2: 1, 3: 2}
     assert 150 <= tested.count((0, 0)) <= 250
     reordered = spark.createDataFrame(rows[::-1], "label int, id int").repartition(3)
-    assert_same_rows(sampling.stratified_split(reordered), split)
+    assert_same_rows(sampling.stratified_split(reordered, list(sizes)), split)
