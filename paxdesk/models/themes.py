@@ -1,28 +1,34 @@
-"""Grouping reviews into themes by k-means on their TF-IDF vectors."""
+"""Grouping reviews into themes by k-means on their TF-IDF vectors.
 
-import math
+Texts start in the theme that their hash names, and weights are added up as whole numbers. The grouping therefore
+depends on the texts alone, and the work can be laid out to suit the cluster.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxdesk.domain import SEED
-from paxdesk.functions.arrays import literal_array, sum_of
+from paxdesk.functions.arrays import index_of_max, literal_array, sum_of
+from paxdesk.models.training import held_for_fitting
 from paxdesk.models.vocabulary import Vocabulary, dot_with, matrix_literal
-from paxdesk.sources.workspace import cached
+from paxdesk.sources.shipping import ship_package
 
 THEMES = 12
 TERMS_PER_THEME = 10
 
-# The search ends when no centre moves further than this; vectors have length 1.
-TOLERANCE = 1e-3
-MAX_ITERATIONS = 100
+# The search ends when no more than this share of the reviews has a nearer centre than its own, and fails if it cannot.
+UNSETTLED_SHARE = 0.01
+MAX_ITERATIONS = 500
 
-# A grouping with more than this share of the distinct texts in one theme is worth another start.
-LOPSIDED_SHARE = 2 / 3
-MAX_STARTS = 5
+# Weights lie between 0 and 1, so sums of this many units per weight fit 64 bits for 8 trillion reviews.
+_UNITS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,9 @@ class Themes:
 
 def find_themes(cleaned: DataFrame, vocabulary: Vocabulary, themes: int = THEMES, seed: int = SEED) -> Themes:
     """Cluster reviews by ``clean_text``. Distances are to the mean of the members that a theme ends up with."""
-    assigned = _assign(vocabulary.vectorize(cleaned), themes, seed)
+    vectorized = vocabulary.vectorize(cleaned)
+    nearness = _nearness(*_settle(vectorized, themes, vocabulary.width, seed))
+    assigned = vectorized.withColumn("_nearness", nearness).withColumn("cluster_id", index_of_max("_nearness"))
     sizes, sums = vocabulary.summed_features(assigned, "cluster_id", themes)
     centres = sums / np.maximum(sizes, 1)[:, None]
 
@@ -51,40 +59,57 @@ def find_themes(cleaned: DataFrame, vocabulary: Vocabulary, themes: int = THEMES
     return Themes(members, summary)
 
 
-def _assign(vectorized: DataFrame, themes: int, seed: int) -> DataFrame:
-    count = vectorized.count()
-    if count == 0:
-        return vectorized.withColumn("cluster_id", F.lit(0))
-    # The random start depends on how the points are laid out, so the layout is made to depend on the texts alone.
-    points = (
-        vectorized.groupBy(F.xxhash64("clean_text").alias("digest"))
-        .agg(F.count("*").alias("copies"), F.first("features").alias("features"))
-        .repartition(_task_count(count), "digest")
-        .sortWithinPartitions("digest")
+def _nearness(centres: np.ndarray, handicaps: np.ndarray) -> Column:
+    """One number per theme; the largest is that of the nearest centre."""
+    return F.zip_with(
+        matrix_literal(centres),
+        literal_array(handicaps.tolist(), "double"),
+        lambda centre, handicap: dot_with(centre) - handicap,
     )
-    with cached(points):
-        return _search(points, themes, seed).setPredictionCol("cluster_id").transform(vectorized)
-
-
-def _search(points: DataFrame, themes: int, seed: int) -> KMeansModel:
-    """Run k-means, and again from another start while one theme swallows most of the texts.
 
-    Short texts share few terms, so a start that picks odd ones leaves nearly everything with the blandest centre.
-    """
-    attempts = []
-    for start in range(MAX_STARTS):
-        search = KMeans(k=themes, seed=seed + start, tol=TOLERANCE, maxIter=MAX_ITERATIONS, weightCol="copies")
-        model = search.fit(points)
-        sizes = model.summary.clusterSizes
-        attempts.append((max(sizes), start, model))
-        if max(sizes) <= math.ceil(LOPSIDED_SHARE * sum(sizes)):
-            break
-    return min(attempts)[-1]
 
-
-def _task_count(reviews: int) -> int:
-    """Both the number and the size of tasks grow with the data: 15 for a million reviews, 14,000 for 10^12."""
-    return math.ceil(math.sqrt(reviews / 5_000))
+def _settle(vectorized: DataFrame, themes: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres, with half their squared lengths, whose nearest reviews form a settled grouping."""
+    ship_package(vectorized.sparkSession)
+    distinct = vectorized.groupBy(F.xxhash64(F.lit(seed), "clean_text").alias("digest")).agg(
+        F.count("*").alias("copies"), F.first(F.unwrap_udt("features")).alias("features")
+    )
+    start = F.pmod("digest", F.lit(themes)).alias("start")
+    before = now = None
+    with held_for_fitting(distinct.select(start, "copies", "features.indices", "features.values")) as (points, _):
+        for _ in range(MAX_ITERATIONS):
+            partial_sums = points.mapInArrow(partial(_regroup, themes, width, before, now), "cell long, total long")
+            cells, totals = partial_sums.groupBy("cell").sum("total").toArrow().columns
+            table = np.zeros((themes, width + 2))
+            table.flat[cells.to_numpy()] = totals.to_numpy()
+            sums, sizes, moved = table[:, :width], table[:, width], table[:, width + 1]
+            if before is not None and moved.sum() <= UNSETTLED_SHARE * sizes.sum():
+                return before
+            centres = sums / (_UNITS * np.maximum(sizes, 1))[:, None]
+            # No product exceeds 1, so a handicap of 2 keeps an empty theme empty.
+            before, now = now, (centres, np.where(sizes > 0, (centres**2).sum(axis=1) / 2, 2.0))
+    raise ArithmeticError(f"The themes have not settled after {MAX_ITERATIONS} passes")
+
+
+def _regroup(
+    themes: int, width: int, before: tuple | None, now: tuple | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's part of a pass. Per theme: the summed weights of its reviews, their number, and how many are new."""
+    table = np.zeros((themes, width + 2), np.int64)
+    for batch in batches:
+        copies, rows = batch["copies"].to_numpy(), pc.list_parent_indices(batch["indices"]).to_numpy()
+        terms, weights = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
+
+        def nearest(centres: np.ndarray, handicaps: np.ndarray) -> np.ndarray:
+            products = [np.bincount(rows, weights * centre[terms], len(copies)) for centre in centres]
+            return (np.transpose(products) - handicaps).argmax(axis=1)
+
+        old, new = (nearest(*state) if state else batch["start"].to_numpy() for state in (before, now))
+        np.add.at(table, (new[rows], terms), np.rint(weights * _UNITS).astype(np.int64) * copies[rows])
+        np.add.at(table, (new, width), copies)
+        np.add.at(table, (new, width + 1), copies * (old != new))
+    cells = np.flatnonzero(table)
+    yield pa.record_batch({"cell": cells, "total": table.flat[cells]})
 
 
 def _heaviest_terms(centre: np.ndarray, vocabulary: Vocabulary) -> list[str]:

@@ -7,13 +7,13 @@ import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from paxdesk.functions.arrays import bind, literal_array, sum_of
 from paxdesk.functions.terms import sublinear_weight, words_and_pairs
-from paxdesk.operators.shaping import compute_once, first_overall
+from paxdesk.operators.shaping import compute_once, explode_counted, first_overall, lane
 from paxdesk.sources.workspace import scratch_folder
 
 VOCABULARY_SIZE = 5_000
@@ -27,18 +27,14 @@ _SPARSE = 0
 
 def fit_vocabulary(cleaned: DataFrame, size: int = VOCABULARY_SIZE, terms_of: TermRule = words_and_pairs) -> DataFrame:
     """The ``size`` most frequent terms of ``clean_text``, with their counts and ``idf`` = ln(N / ``doc_count``)."""
-    # Each text lists all its terms and then its distinct ones, so the position tells which count an entry adds to.
-    listed = cleaned.select(terms_of(F.col("clean_text")).alias("terms")).select(
-        F.size("terms").alias("n_terms"), F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("at", "term")
-    )
-    is_occurrence = F.col("at") < F.col("n_terms")
-    counts = listed.groupBy("term").agg(
-        F.count_if(is_occurrence).alias("total_count"), F.count_if(~is_occurrence).alias("doc_count")
-    )
-    documents = cleaned.select(F.count("*")).scalar()
-    return first_overall(counts, [F.desc("total_count"), "term"], size, "term_rank").select(
-        "term", "term_rank", "total_count", "doc_count", F.ln(documents / F.col("doc_count")).alias("idf")
-    )
+    # Every text also gets the empty term. That is ranked first and counts the texts, so one pass is enough.
+    terms = F.array_append(terms_of(F.col("clean_text")), "")
+    counts = explode_counted(cleaned, terms, "term", "_n").groupBy("term")
+    counts = counts.agg(F.sum("_n").alias("total_count"), F.count("*").alias("doc_count"))
+    ranked = first_overall(counts, [F.col("term") != "", F.desc("total_count"), "term"], size + 1, "place")
+    idf = F.ln(F.first("doc_count").over(Window.orderBy("place")) / F.col("doc_count"))
+    entries = ranked.select("term", (F.col("place") - 1).alias("term_rank"), "total_count", "doc_count", idf.alias("idf"))
+    return entries.where("term_rank > 0")
 
 
 class Vocabulary:
@@ -95,7 +91,9 @@ class Vocabulary:
     def summed_features(self, vectorized: DataFrame, group: str, groups: int) -> tuple[np.ndarray, np.ndarray]:
         """For ``groups`` groups numbered from 0: their sizes, and the sums of their feature vectors."""
         sizes, sums = np.zeros(groups), np.zeros((groups, self.width))
-        totals = vectorized.groupBy(group).agg(F.count("*"), Summarizer.sum(F.col("features")))
+        summed = Summarizer.sum(F.col("features")).alias("features")
+        by_lane = vectorized.withColumn("_lane", lane()).groupBy(group, "_lane").agg(F.count("*").alias("n"), summed)
+        totals = by_lane.groupBy(group).agg(F.sum("n"), summed)
         for number, size, total in totals.collect():
             sizes[number], sums[number] = size, total.toArray()
         return sizes, sums
