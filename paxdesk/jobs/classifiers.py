@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from paxdesk.domain import NEGATIVE_LABEL, NO_REASON
 from paxdesk.jobs.results import Results, Stopwatch
+from paxdesk.jobs.triage import load_scorers, sentiment_scorer
 from paxdesk.lexicon import AIRLINE_LEXICON
-from paxdesk.models import baseline, sentiment_classifier
+from paxdesk.models import baseline
 from paxdesk.models.category_classifier import CategoryClassifier
-from paxdesk.models.hashed_features import stop_word_list
+from paxdesk.models.sentiment_classifier import L2_STRENGTH, SentimentClassifier
+from paxdesk.models.stop_list import StopList
 from paxdesk.models.themes import find_themes
-from paxdesk.models.training import load_pipeline, save_pipeline
 from paxdesk.models.vocabulary import Vocabulary, fit_vocabulary
 from paxdesk.operators import evaluation, triage
 from paxdesk.operators.sampling import TEST, TRAIN, UNLABELLED, on_side, random_split, stratified_split
@@ -32,12 +33,12 @@ def train_sentiment_model(
     examples = load(spark, cleaned).select(*EXAMPLE_COLUMNS).withColumn("split", random_split("tweet_id"))
     with cached(examples):
         with clock.phase("load"):
-            stop_list = stop_word_list(load(spark, stop_words, schemas.STOP_WORDS))
+            stop_list = StopList.of(load(spark, stop_words, schemas.STOP_WORDS))
             examples.count()
         with clock.phase("training"):
-            fitted = sentiment_classifier.fit(on_side(examples, TRAIN), stop_list)
-        save_pipeline(spark, fitted, model)
-        return _score_and_report(sentiment_classifier.predict(fitted, examples), Results(spark, results), clock)
+            fitted = SentimentClassifier.fit(on_side(examples, TRAIN), stop_list)
+        fitted.save(model)
+        return _score_and_report(fitted.predict(examples), Results(spark, results), clock)
 
 
 def train_baseline_model(spark: SparkSession, cleaned: Source, model: str, results: str) -> DataFrame:
@@ -51,18 +52,39 @@ def train_naive_bayes_model(spark: SparkSession, cleaned: Source, model: str, re
 
 
 def release_sentiment_model(
-    spark: SparkSession, cleaned: Source, stop_words: Source, model: str, l2: float = sentiment_classifier.L2_STRENGTH
+    spark: SparkSession, cleaned: Source, stop_words: Source, model: str, l2: float = L2_STRENGTH
 ) -> None:
     """Fit the main classifier on all reviews and save it in place of an earlier one."""
-    stop_list = stop_word_list(load(spark, stop_words, schemas.STOP_WORDS))
-    save_pipeline(spark, sentiment_classifier.fit(load(spark, cleaned), stop_list, l2), model)
+    stop_list = StopList.of(load(spark, stop_words, schemas.STOP_WORDS))
+    SentimentClassifier.fit(load(spark, cleaned), stop_list, l2).save(model)
+
+
+def refresh_deployed_model(spark: SparkSession, cleaned: Source, requests: Source, model: str, results: str) -> DataFrame:
+    """Fit the term model on all reviews and deploy it at ``model``; return each live clause as judged before and after.
+
+    Vocabulary, rarities and coefficients are one table that is replaced in one step, so triage never sees a mix.
+    Without reviews, the deployed model stays.
+    """
+    earlier = sentiment_scorer(spark, model)
+    with cached(load(spark, cleaned).select("clean_text", "label")) as examples:
+        if not examples.isEmpty():
+            vocabulary = Vocabulary.fit(examples)
+            fitted = baseline.fit_logistic(vocabulary.vectorize(examples), vocabulary)
+            VersionedTable(spark, model).replace(fitted.as_term_table(spark))
+
+    scorers = [triage.for_comparison(earlier), *load_scorers(spark, model)]
+    issues = triage.triage_issues(load(spark, requests, schemas.TRIAGE_REQUESTS), scorers=scorers)
+    clause = ("request_id", "clause_idx", "issue_description", "department")
+    verdicts = ("old_sentiment", "old_priority", "decided_by", "sentiment", "sentiment_confidence", "priority")
+    return Results(spark, results).publish("before_and_after", issues.select(*clause, *verdicts))
 
 
 def score_requests(spark: SparkSession, requests: Source, model: str, scores: str) -> DataFrame:
     """Score every valid request with a saved main classifier, into the table ``scores``."""
     texts = triage.valid_requests(load(spark, requests, schemas.TRIAGE_REQUESTS)).select("request_id", "text")
-    scored = sentiment_classifier.score(load_pipeline(spark, model), texts, F.col("text"))
-    flat = scored.select("request_id", "clean_text", "verdict.*")
+    if not (classifier := SentimentClassifier.load(spark, model)):
+        raise FileNotFoundError(f"There is no sentiment classifier at {model}")
+    flat = classifier.score(texts, F.col("text")).select("request_id", "clean_text", "verdict.*")
     return VersionedTable(spark, scores).replace(flat.withColumnRenamed("sentiment_confidence", "confidence"))
 
 
@@ -84,7 +106,7 @@ def train_department_router(spark: SparkSession, tickets: Source, model: str, re
     routed = routed.withColumn("anchor_department", F.col("department"))
     router = CategoryClassifier.fit(on_side(examples, TRAIN), "issue_description", "stored")
     if router:
-        save_pipeline(spark, router.pipeline, model)
+        router.save(spark, model)
         routed = router.reroute(routed, "issue_description")
 
     out = Results(spark, results)
@@ -113,7 +135,7 @@ def train_reason_classifier(spark: SparkSession, cleaned: Source, model: str, re
     with cached(complaints.select("tweet_id", "clean_text", reason, split.alias("split"))) as examples:
         classifier = CategoryClassifier.fit(on_side(examples, TRAIN), "clean_text", reason)
         if classifier:
-            save_pipeline(spark, classifier.pipeline, model)
+            classifier.save(spark, model)
             suggested = classifier.predict(examples, "clean_text")
         else:
             suggested = examples.selectExpr("*", "string(NULL) AS category", "double(NULL) AS confidence")
@@ -141,7 +163,7 @@ def _train_on_vocabulary(
     clock = Stopwatch()
     with clock.phase("load"):
         examples = stratified_split(load(spark, cleaned).select(*EXAMPLE_COLUMNS))
-    with clock.phase("features"):
+    with clock.phase("feature"):
         vocabulary = Vocabulary.fit(on_side(examples, TRAIN))
         examples = vocabulary.vectorize(examples)
     with clock.phase("training"):

@@ -1,20 +1,21 @@
 """Jobs that compare, tune and time the sentiment classifiers."""
 
 import json
-from collections.abc import Callable
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxdesk.functions.arrays import without_listed
 from paxdesk.functions.terms import term_words
-from paxdesk.jobs.classifiers import EXAMPLE_COLUMNS
+from paxdesk.jobs.classifiers import EXAMPLE_COLUMNS, train_baseline_model, train_sentiment_model
 from paxdesk.jobs.results import Results, Stopwatch
-from paxdesk.models import baseline, sentiment_classifier
-from paxdesk.models.hashed_features import stop_word_list
-from paxdesk.models.training import save_pipeline, side_by_side
+from paxdesk.models import baseline
+from paxdesk.models.hashed_features import with_term_counts
+from paxdesk.models.sentiment_classifier import SentimentClassifier
+from paxdesk.models.stop_list import StopList
+from paxdesk.models.training import side_by_side
 from paxdesk.models.vocabulary import Vocabulary
 from paxdesk.operators import evaluation, sampling
 from paxdesk.operators.sampling import TEST, TRAIN, on_side
@@ -23,6 +24,8 @@ from paxdesk.sources.tables import Source, load, local_table
 from paxdesk.sources.versioned import VersionedFolder
 from paxdesk.sources.workspace import cached
 
+HASHED, VOCABULARY, NAIVE_BAYES = "hashed_logistic", "vocabulary_logistic", "naive_bayes"
+
 L2_STRENGTHS = (0.005, 0.05, 0.5)
 FOLDS = 3
 
@@ -31,16 +34,21 @@ SWEEP_ITERATIONS = 25
 BASELINE_SWEEP_ITERATIONS = 500
 
 _SWEEP_SCHEMA = """
-    slice_pct int, n_rows bigint, train_rows bigint, test_rows bigint,
-    training_seconds double, total_seconds double, accuracy double, weighted_f1 double
+    classifier string, slice_pct int, n_rows bigint, train_rows bigint, test_rows bigint,
+    feature_seconds double, training_seconds double, total_seconds double, accuracy double, weighted_f1 double
+"""
+_BENCHMARK_SCHEMA = """
+    classifier string, n_rows bigint, train_rows bigint, test_rows bigint, confusion array<array<bigint>>,
+    accuracy double, weighted_precision double, weighted_recall double, weighted_f1 double,
+    load_seconds double, feature_seconds double, training_seconds double, inference_seconds double, total_seconds double
 """
 _TUNING_SCHEMA = """
     l2_strength double, fold int, n_train bigint, n_test bigint,
     accuracy double, weighted_f1 double, mean_f1 double, is_best boolean
 """
 
-# Fits on the training side of split rows, and returns the predictions for the test side without computing them yet.
-Trainer = Callable[[DataFrame], DataFrame]
+# Splits a slice, fits on one side and returns the headline metrics of the other, timing features and training.
+Trial = Callable[[DataFrame, StopList, Stopwatch], dict]
 
 
 def compare_runs(spark: SparkSession, predictions: Source, results: str) -> DataFrame:
@@ -50,73 +58,91 @@ def compare_runs(spark: SparkSession, predictions: Source, results: str) -> Data
 
 
 def compare_classifiers(spark: SparkSession, cleaned: Source, stop_words: Source, results: str) -> DataFrame:
-    """Fit all three classifiers on the same rows, and set their test metrics and fitting times side by side."""
-    stop_list, clock = stop_word_list(load(spark, stop_words, schemas.STOP_WORDS)), Stopwatch()
+    """Fit all three classifiers on the same rows, and set their test metrics and ``fit_seconds`` side by side.
+
+    The time of each includes that of its features.
+    """
+    stop_list, clock = _stop_list(spark, stop_words), Stopwatch()
     examples = load(spark, cleaned).select(*EXAMPLE_COLUMNS).withColumn("split", sampling.random_split("tweet_id"))
     runs = {}
     with cached(examples):
-        with clock.phase("hashed_logistic"):
-            runs["hashed_logistic"] = _fit_main_classifier(examples, stop_list)
+        examples.count()
+        with clock.phase(HASHED):
+            runs[HASHED] = SentimentClassifier.fit(on_side(examples, TRAIN), stop_list).predict(on_side(examples, TEST))
         with clock.phase("vocabulary_features"):
             vocabulary = Vocabulary.fit(on_side(examples, TRAIN))
             vectorized = vocabulary.vectorize(examples)
-        for name, fit in (("vocabulary_logistic", baseline.fit_logistic), ("naive_bayes", baseline.fit_naive_bayes)):
+        for name, fit in ((VOCABULARY, baseline.fit_logistic), (NAIVE_BAYES, baseline.fit_naive_bayes)):
             with clock.phase(name):
                 runs[name] = fit(on_side(vectorized, TRAIN), vocabulary).predict(on_side(vectorized, TEST))
         out = Results(spark, results)
         out.report(clock, "timings")
         named = [predictions.withColumn("run_name", F.lit(name)) for name, predictions in runs.items()]
-        return _publish_comparison(reduce(DataFrame.unionByName, named), out)
+        comparison = _publish_comparison(reduce(DataFrame.unionByName, named), out)
 
+    shared = clock["vocabulary_features_seconds"]
+    times = [(name, round(clock[f"{name}_seconds"] + (0 if name == HASHED else shared), 4)) for name in runs]
+    return comparison.join(local_table(spark, times, "run_name string, fit_seconds double"), "run_name")
 
-def sweep_sentiment_model(spark: SparkSession, cleaned: Source, stop_words: Source, results: str) -> DataFrame:
-    """Train and test the main classifier on growing slices of the reviews, recording time and quality."""
-    stop_list = stop_word_list(load(spark, stop_words, schemas.STOP_WORDS))
 
-    def split(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("split", sampling.random_split("slice_draw"))
+def benchmark_classifiers(
+    spark: SparkSession, cleaned: Source, stop_words: Source, models: str, results: str
+) -> DataFrame:
+    """Train, save and test the baseline and the main classifier, and set their quality and stage times side by side.
+
+    Each has a folder under ``models`` and under ``results``. They run in turn, so that neither slows the other down.
+    """
+    train_baseline_model(spark, cleaned, f"{models}/{VOCABULARY}", f"{results}/{VOCABULARY}")
+    train_sentiment_model(spark, cleaned, stop_words, f"{models}/{HASHED}", f"{results}/{HASHED}")
+
+    def record(name: str) -> tuple:
+        report = files.read_json(spark, f"{results}/{name}/metrics.json")
+        sizes, times = (report["train_size"], report["test_size"]), report["timings"]
+        confusion = report["confusion_matrix"] if all(sizes) else None
+        quality = [round(report[metric], 4) if all(sizes) else None for metric in evaluation.HEADLINE_METRICS]
+        stages = [times.get(f"{stage}_seconds", 0.0) for stage in ("load", "feature", "training")]
+        return name, sum(sizes), *sizes, confusion, *quality, *stages, times["scoring_seconds"], round(sum(stages), 4)
+
+    records = [record(VOCABULARY), record(HASHED)]
+    table = local_table(spark, records, _BENCHMARK_SCHEMA)
+    lines = [{"measure": name, VOCABULARY: first, HASHED: second} for name, first, second in zip(table.columns, *records)]
+    Results(spark, results).report(lines[1:], "summary")
+    return table
 
-    train = partial(_fit_main_classifier, stop_list=stop_list, max_iterations=SWEEP_ITERATIONS)
-    return _sweep(load(spark, cleaned), split, train, Results(spark, results))
+
+def sweep_sentiment_model(spark: SparkSession, cleaned: Source, stop_words: Source, results: str) -> DataFrame:
+    """Train and test the main classifier on growing slices of the reviews, recording time and quality."""
+    return _sweep(spark, cleaned, stop_words, results, {HASHED: _try_main_classifier})
 
 
 def sweep_baseline_model(spark: SparkSession, cleaned: Source, stop_words: Source, results: str) -> DataFrame:
     """The same sweep for logistic regression on a vocabulary of single words without stop words."""
-    stop_list = stop_word_list(load(spark, stop_words, schemas.STOP_WORDS))
+    return _sweep(spark, cleaned, stop_words, results, {VOCABULARY: _try_baseline})
 
-    def content_words(text: Column) -> Column:
-        return without_listed(term_words(text), stop_list)
-
-    def train(examples: DataFrame) -> DataFrame:
-        vocabulary = Vocabulary.fit(on_side(examples, TRAIN), content_words)
-        vectorized = vocabulary.vectorize(examples)
-        fitted = baseline.fit_logistic(on_side(vectorized, TRAIN), vocabulary, BASELINE_SWEEP_ITERATIONS)
-        return fitted.predict(on_side(vectorized, TEST))
 
-    return _sweep(load(spark, cleaned), sampling.stratified_split, train, Results(spark, results))
+def sweep_both_models(spark: SparkSession, cleaned: Source, stop_words: Source, results: str) -> DataFrame:
+    """Both sweeps on the same slices, in one table."""
+    return _sweep(spark, cleaned, stop_words, results, {VOCABULARY: _try_baseline, HASHED: _try_main_classifier})
 
 
 def tune_sentiment_model(
     spark: SparkSession, cleaned: Source, stop_words: Source, model: str, results: str
 ) -> DataFrame:
     """Choose the main classifier's L2 strength by cross-validation, then fit it on all reviews and save it."""
-    stop_list = stop_word_list(load(spark, stop_words, schemas.STOP_WORDS))
-    examples = load(spark, cleaned).select(*EXAMPLE_COLUMNS).withColumn("fold", sampling.random_fold("tweet_id", FOLDS))
+    stop_list, own_fold = _stop_list(spark, stop_words), sampling.random_fold("tweet_id", FOLDS)
+    examples = with_term_counts(load(spark, cleaned), stop_list).select("label", "term_counts", own_fold.alias("fold"))
 
     def validate(fold: int) -> list[dict]:
         held_out = F.col("fold") == fold
-        candidates = sentiment_classifier.fit_each(examples.where(~held_out), stop_list, L2_STRENGTHS)
-        return [
-            evaluation.headline(sentiment_classifier.predict(candidate, examples.where(held_out)))
-            for candidate in candidates
-        ]
+        candidates = SentimentClassifier.fit_each(examples.where(~held_out), stop_list, L2_STRENGTHS)
+        return [evaluation.headline(candidate.predict(examples.where(held_out))) for candidate in candidates]
 
     with cached(examples):
         total = examples.count()
         by_strength = dict(zip(L2_STRENGTHS, zip(*side_by_side(spark, validate, range(FOLDS)))))
         mean_f1 = {l2: sum(fold["weighted_f1"] or 0.0 for fold in folds) / FOLDS for l2, folds in by_strength.items()}
         best = max(L2_STRENGTHS, key=lambda l2: (mean_f1[l2], l2))
-        save_pipeline(spark, sentiment_classifier.fit(examples, stop_list, best), model)
+        SentimentClassifier.fit(examples, stop_list, best).save(model)
 
     records = [
         (l2, fold, total - s["n"], s["n"], s["accuracy"] or 0.0, s["weighted_f1"] or 0.0, mean_f1[l2], l2 == best)
@@ -126,35 +152,53 @@ def tune_sentiment_model(
     return Results(spark, results).publish("cross_validation", local_table(spark, records, _TUNING_SCHEMA))
 
 
-def _fit_main_classifier(
-    examples: DataFrame, stop_list: list[str], max_iterations: int = sentiment_classifier.MAX_ITERATIONS
-) -> DataFrame:
-    fitted = sentiment_classifier.fit(on_side(examples, TRAIN), stop_list, max_iterations=max_iterations)
-    return sentiment_classifier.predict(fitted, on_side(examples, TEST))
+def _stop_list(spark: SparkSession, stop_words: Source) -> StopList:
+    return StopList.of(load(spark, stop_words, schemas.STOP_WORDS))
+
+
+def _try_main_classifier(rows: DataFrame, stop_list: StopList, clock: Stopwatch) -> dict:
+    split = sampling.random_split("slice_draw").alias("split")
+    with cached(with_term_counts(rows, stop_list).select("label", "term_counts", split)) as examples:
+        with clock.phase("feature"):
+            examples.count()
+        with clock.phase("training"):
+            fitted = SentimentClassifier.fit(on_side(examples, TRAIN), stop_list, max_iterations=SWEEP_ITERATIONS)
+        return evaluation.headline(fitted.predict(on_side(examples, TEST)))
+
+
+def _try_baseline(rows: DataFrame, stop_list: StopList, clock: Stopwatch) -> dict:
+    examples = sampling.stratified_split(rows)
+    with clock.phase("feature"):
+        examples = stop_list.with_tokens(examples, term_words(F.col("clean_text")))
+        vocabulary = Vocabulary.fit(on_side(examples, TRAIN), lambda _: F.col("tokens"))
+        vectorized = vocabulary.vectorize(examples)
+    with clock.phase("training"):
+        fitted = baseline.fit_logistic(on_side(vectorized, TRAIN), vocabulary, BASELINE_SWEEP_ITERATIONS)
+    return evaluation.headline(fitted.predict(on_side(vectorized, TEST)))
 
 
-def _sweep(cleaned: DataFrame, split: Callable[[DataFrame], DataFrame], train: Trainer, out: Results) -> DataFrame:
-    """Slices run one after the other, so that each has the cluster to itself while it is timed."""
-    records = []
+def _sweep(spark: SparkSession, cleaned: Source, stop_words: Source, results: str, trials: dict[str, Trial]) -> DataFrame:
+    records = list(_timed_trials(load(spark, cleaned), _stop_list(spark, stop_words), trials))
+    table = local_table(spark, records, _SWEEP_SCHEMA)
+    frame = pd.DataFrame(records, columns=table.columns)
+    files.write_text(spark, f"{results}/sweep.csv", frame.to_csv(index=False))
+    Results(spark, results).report(json.loads(frame.to_json(orient="records")), "sweep")
+    return table
+
+
+def _timed_trials(cleaned: DataFrame, stop_list: StopList, trials: dict[str, Trial]) -> Iterator[tuple]:
+    """Trials run one after the other, so that each has the cluster to itself while it is timed."""
     with cached(sampling.with_slice_draw(cleaned.select(*EXAMPLE_COLUMNS))) as drawn:
         sizes = drawn.select([F.count_if(F.col("slice_draw") < pct) for pct in sampling.SLICE_PERCENTS]).first()
         for pct, size in zip(sampling.SLICE_PERCENTS, sizes):
-            clock = Stopwatch()
-            with clock.phase("total"):
-                examples = split(drawn.where(F.col("slice_draw") < pct))
-                with clock.phase("training"):
-                    test_predictions = train(examples)
-                scores = evaluation.headline(test_predictions)
-            tested = scores["n"]
-            quality = [round(scores[name], 4) if 0 < tested < size else None for name in ("accuracy", "weighted_f1")]
-            times = clock["training_seconds"], clock["total_seconds"]
-            records.append((pct, size, size - tested, tested, *times, *quality))
-
-    table = local_table(out.spark, records, _SWEEP_SCHEMA)
-    frame = pd.DataFrame(records, columns=table.columns)
-    files.write_text(out.spark, f"{out.folder}/sweep.csv", frame.to_csv(index=False))
-    out.report(json.loads(frame.to_json(orient="records")), "sweep")
-    return table
+            for name, trial in trials.items():
+                clock = Stopwatch()
+                with clock.phase("total"):
+                    scores = trial(drawn.where(F.col("slice_draw") < pct), stop_list, clock)
+                tested = scores["n"]
+                times = [clock[f"{phase}_seconds"] for phase in ("feature", "training", "total")]
+                quality = [round(scores[own], 4) if 0 < tested < size else None for own in ("accuracy", "weighted_f1")]
+                yield name, pct, size, size - tested, tested, *times, *quality
 
 
 def _publish_comparison(predictions: DataFrame, out: Results) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that analyse live reviews without making tickets."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +8,10 @@ from pyspark.sql import functions as F
 from paxdesk.functions.routing import ANCHOR_ENGINE, ranked_candidates
 from paxdesk.jobs.results import Results
 from paxdesk.lexicon import AIRLINE_LEXICON
-from paxdesk.models import sentiment_classifier
 from paxdesk.models.category_classifier import CategoryClassifier
 from paxdesk.models.entailment import EntailmentRouter
+from paxdesk.models.sentiment_classifier import SentimentClassifier
 from paxdesk.models.term_model import TermModel
-from paxdesk.models.training import holds_pipeline, load_pipeline
 from paxdesk.operators import issue_reports, triage
 from paxdesk.sources import schemas
 from paxdesk.sources.tables import Source, load
@@ -24,20 +22,14 @@ logger = logging.getLogger(__name__)
 
 def sentiment_scorer(spark: SparkSession, model: str | None) -> triage.Scorer | None:
     """The scorer of a saved classifier or a term table; None, so that the word lists decide, if there is neither."""
-    if holds_pipeline(spark, model):
-        return triage.second_opinion(partial(sentiment_classifier.score, load_pipeline(spark, model)))
-    if terms := TermModel.load(spark, model):
-        return triage.second_opinion(terms.score)
-    return _without(model)
+    found = SentimentClassifier.load(spark, model) or TermModel.load(spark, model)
+    return triage.second_opinion(found.score) if found else _without(model)
 
 
 def department_scorer(spark: SparkSession, model: str | None) -> triage.Scorer | None:
     """The scorer of a learned router or an entailment model; None, so that anchor words route, if there is neither."""
-    if holds_pipeline(spark, model):
-        return CategoryClassifier(load_pipeline(spark, model)).reroute
-    if router := EntailmentRouter.load(spark, model):
-        return router.reroute
-    return _without(model)
+    found = CategoryClassifier.load(spark, model) or EntailmentRouter.load(spark, model)
+    return found.reroute if found else _without(model)
 
 
 def load_scorers(

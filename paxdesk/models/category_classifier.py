@@ -1,16 +1,20 @@
-"""Learning a category, such as a department or a complaint reason, from text alone."""
+"""Learning a category, such as a department or a complaint reason, from text alone. Every category is learned."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paxdesk.functions.arrays import literal_array
-from paxdesk.models.training import fit_tfidf_regression, held_for_fitting
+from paxdesk.models.training import fit_rarity, fit_regression, held_for_fitting, saved_with
 from paxdesk.operators.shaping import override
+from paxdesk.operators.skew import join_lookup
+from paxdesk.sources.versioned import VersionedFolder
+from paxdesk.sources.workspace import materialize
 
 MODEL_ENGINE = "model"
 
@@ -18,38 +22,42 @@ BUCKETS = 4_096
 L2_STRENGTH = 0.05
 MAX_ITERATIONS = 15
 
-# The model has a coefficient per bucket and category, so it learns to predict only this many of the commonest.
-MAX_CATEGORIES = 256
+# A regression sends every task a coefficient per bucket and category. With more categories, the model is a table.
+REGRESSION_CATEGORIES = 256
 
+_NOT_LETTERS = r"\P{L}+"
+_WORD_WEIGHTS = "word_weights"
 
-@dataclass(frozen=True)
-class CategoryClassifier:
-    """Softmax regression on hashed words. The pipeline holds the category names, so it can be saved alone."""
 
-    pipeline: PipelineModel
+class CategoryClassifier(ABC):
+    """Predicts one of the categories that it was fitted on."""
 
-    @classmethod
-    def fit(cls, train: DataFrame, text: str, category: str) -> "CategoryClassifier | None":
+    @staticmethod
+    def fit(train: DataFrame, text: str, category: str) -> "CategoryClassifier | None":
         """Fit on two columns of ``train``; None if it has no rows."""
-        commonest = train.groupBy(category).count().orderBy(F.desc("count"), category).take(MAX_CATEGORIES)
-        categories = [row[category] for row in commonest]
-        if not categories:
-            return None
-        counting = [
-            RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\P{L}+", toLowercase=False),
-            HashingTF(inputCol="_words", outputCol="term_counts", numFeatures=BUCKETS, binary=True),
-        ]
-        label = F.array_position(literal_array(categories), F.col(category)) - 1
-        labelled = train.select(F.lower(text).alias("_text"), label.alias("label")).where("label >= 0")
-        with held_for_fitting(PipelineModel(counting).transform(labelled).select("label", "term_counts")) as (rows, _):
-            fitted = fit_tfidf_regression(rows, len(categories), L2_STRENGTH, MAX_ITERATIONS)
-        naming = IndexToString(inputCol="prediction", outputCol="category", labels=categories)
-        return cls(PipelineModel([*counting, *fitted, naming]))
+        examples = train.select(F.lower(text).alias("_text"), F.col(category).alias("category"))
+        commonest = examples.groupBy("category").count().orderBy(F.desc("count"), "category")
+        categories = [row.category for row in commonest.take(REGRESSION_CATEGORIES + 1)]
+        if len(categories) > REGRESSION_CATEGORIES:
+            return _WordTable.learn(examples, fallback=categories[0])
+        return _Regression.learn(examples, categories) if categories else None
+
+    @staticmethod
+    def load(spark: SparkSession, path: str | None) -> "CategoryClassifier | None":
+        """The classifier that was last saved at ``path``, or None if there is none."""
+        if folder := saved_with(spark, path, _WORD_WEIGHTS):
+            return _WordTable(spark.read.parquet(f"{folder}/{_WORD_WEIGHTS}"))
+        if folder := saved_with(spark, path, "stages"):
+            return _Regression(PipelineModel.load(folder))
+        return None
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Make this the model at ``path``. Readers get the earlier one until it is completely written."""
+        VersionedFolder(spark, path).publish(self._write)
+
+    @abstractmethod
     def predict(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the most probable ``category`` and its probability as ``confidence``."""
-        scored = self.pipeline.transform(rows.withColumn("_text", F.lower(text)))
-        return scored.select(*rows.columns, "category", F.array_max(vector_to_array("probability")).alias("confidence"))
 
     def reroute(self, routed: DataFrame, text: str) -> DataFrame:
         """A triage scorer: the model chooses the department, unless the text has no ASCII letter to go by."""
@@ -60,3 +68,93 @@ class CategoryClassifier:
             "routing_engine": F.lit(MODEL_ENGINE),
         }
         return override(self.predict(routed, text), readable, revised).drop("category", "confidence")
+
+    @abstractmethod
+    def _write(self, folder: str) -> None:
+        """Fill a new folder with the model."""
+
+
+@dataclass(frozen=True)
+class _Regression(CategoryClassifier):
+    """Softmax regression on hashed words, which scores a text inside its row."""
+
+    pipeline: PipelineModel
+
+    @classmethod
+    def learn(cls, examples: DataFrame, categories: list[str]) -> "_Regression":
+        counting = [
+            RegexTokenizer(inputCol="_text", outputCol="_words", pattern=_NOT_LETTERS, toLowercase=False),
+            HashingTF(inputCol="_words", outputCol="term_counts", numFeatures=BUCKETS, binary=True),
+        ]
+        label = F.array_position(literal_array(categories), F.col("category")) - 1
+        counted = PipelineModel(counting).transform(examples).select(label.alias("label"), "term_counts")
+        with held_for_fitting(counted) as (rows, _):
+            rarity = fit_rarity(rows)
+            regression = fit_regression(rarity.transform(rows), len(categories), L2_STRENGTH, MAX_ITERATIONS)
+        naming = IndexToString(inputCol="prediction", outputCol="category", labels=categories)
+        return cls(PipelineModel([*counting, rarity, regression, naming]))
+
+    def predict(self, rows: DataFrame, text: str) -> DataFrame:
+        scored = self.pipeline.transform(rows.withColumn("_text", F.lower(text)))
+        return scored.select(*rows.columns, "category", F.array_max(vector_to_array("probability")).alias("confidence"))
+
+    def _write(self, folder: str) -> None:
+        self.pipeline.save(folder)
+
+
+@dataclass(frozen=True)
+class _WordTable(CategoryClassifier):
+    """Naive Bayes as a table of (word, category, prior, weight), which scores texts by a join.
+
+    A category's word frequencies are mixed half and half with those of all texts. A word that it never saw then weighs
+    nothing, and the table needs only the pairs that occur. The empty word offers every text the commonest category.
+    """
+
+    weights: DataFrame
+
+    @classmethod
+    def learn(cls, examples: DataFrame, fallback: str) -> "_WordTable":
+        counts = materialize(examples.select("category", _each_word("_text")).groupBy("category", "word").count())
+        texts, words = F.sum(F.when(F.col("word") == "", F.col("count"))), F.sum("count")
+        per_category = counts.groupBy("category").agg(texts.alias("texts"), words.alias("words"))
+        per_word = counts.groupBy("word").agg(words.alias("anywhere"))
+        all_texts, all_words = counts.select(texts, words).first()
+        lift = (F.col("count") / F.col("words")) / (F.col("anywhere") / all_words)
+        weights = (
+            counts.where((F.col("word") != "") | (F.col("category") == fallback))
+            .join(per_category, "category")
+            .join(per_word, "word")
+            .select(
+                "word",
+                "category",
+                (F.col("texts") / all_texts).alias("prior"),
+                F.when(F.col("word") != "", F.log1p(lift)).otherwise(0.0).alias("weight"),
+            )
+        )
+        return cls(materialize(weights))
+
+    def predict(self, rows: DataFrame, text: str) -> DataFrame:
+        keyed = rows.withColumn("_text", F.lower(text)).withColumn("_digest", F.sha2("_text", 256))
+        words = keyed.dropDuplicates(["_digest"]).select("_digest", _each_word("_text"))
+        scores = (
+            join_lookup(words, self.weights, ["word"], "inner", ["_digest"])
+            .groupBy("_digest", "category", "prior")
+            .agg(F.round(F.ln("prior") + F.sum("weight"), 9).alias("score"))
+            .withColumn("best", F.max("score").over(Window.partitionBy("_digest")))
+        )
+        # The categories that share no word with a text keep their prior.
+        unmatched = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("best"))
+        verdicts = scores.groupBy("_digest").agg(
+            F.min(F.when(F.col("score") == F.col("best"), F.col("category"))).alias("category"),
+            (1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + unmatched)).alias("confidence"),
+        )
+        judged = join_lookup(keyed.drop("_text"), materialize(verdicts), ["_digest"], "left", [])
+        return judged.select(*rows.columns, "category", "confidence")
+
+    def _write(self, folder: str) -> None:
+        self.weights.write.parquet(f"{folder}/{_WORD_WEIGHTS}")
+
+
+def _each_word(lowered: str) -> Column:
+    """A row for each distinct word of a text, and for the empty word."""
+    return F.explode(F.array_union(F.split(lowered, _NOT_LETTERS), F.array(F.lit("")))).alias("word")

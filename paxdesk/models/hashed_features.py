@@ -1,47 +1,31 @@
 """Tokens of cleaned reviews, hashed into a fixed number of buckets. No vocabulary is needed."""
 
 import math
-from collections.abc import Sequence
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxdesk.functions.arrays import literal_array, without_listed
+from paxdesk.functions.arrays import literal_array
+from paxdesk.models.stop_list import StopList
 from paxdesk.operators.shaping import explode_counted
 
 BUCKETS = 5_000
 
-# A stop list becomes part of every plan and saved model that uses it.
-MAX_STOP_WORDS = 100_000
 
-
-def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """The distinct lower-cased entries of the column ``word``."""
-    words = stop_words.select(F.lower("word")).dropna().take(MAX_STOP_WORDS + 1)
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"A stop list may hold at most {MAX_STOP_WORDS:,} words")
-    return sorted({word for (word,) in words})
-
-
-def tokenize(cleaned: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def tokenize(cleaned: DataFrame, stop_list: StopList) -> DataFrame:
     """Add the ``tokens`` of ``clean_text`` that are no stop words, with ``n_tokens`` and ``n_removed``."""
     return (
-        cleaned.withColumn("pieces", F.split("clean_text", " "))
-        .withColumn("tokens", without_listed("pieces", stop_words))
+        stop_list.with_tokens(cleaned.withColumn("pieces", F.split("clean_text", " ")), F.col("pieces"))
         .withColumns({"n_tokens": F.size("tokens"), "n_removed": F.size("pieces") - F.size("tokens")})
         .drop("pieces")
     )
 
 
-def counting_stages(stop_words: Sequence[str]) -> list[Transformer]:
-    """The same tokens and buckets as pipeline stages from ``clean_text`` to ``term_counts``, to save with a model."""
-    return [
-        RegexTokenizer(inputCol="clean_text", outputCol="pieces", pattern=" ", toLowercase=False),
-        StopWordsRemover(inputCol="pieces", outputCol="tokens", stopWords=list(stop_words), caseSensitive=True),
-        _hashing("tokens", "term_counts"),
-    ]
+def with_term_counts(cleaned: DataFrame, stop_list: StopList) -> DataFrame:
+    """Add the vector ``term_counts``: how many of the tokens of ``clean_text`` fall into each bucket."""
+    tokenized = stop_list.with_tokens(cleaned, F.array_remove(F.split("clean_text", " "), ""))
+    return _hashing("tokens", "term_counts").transform(tokenized).drop("tokens")
 
 
 def token_features(tokenized: DataFrame) -> DataFrame:

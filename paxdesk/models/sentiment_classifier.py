@@ -1,54 +1,91 @@
-"""The main sentiment classifier: softmax regression on hashed TF-IDF features, as one MLlib pipeline."""
+"""The main sentiment classifier: softmax regression on hashed TF-IDF features."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdesk.domain import LABELS
 from paxdesk.functions.arrays import index_of_max
 from paxdesk.functions.cleaning import clean_text
 from paxdesk.functions.sentiment import model_verdict
-from paxdesk.models.hashed_features import counting_stages
-from paxdesk.models.training import fit_tfidf_regression, held_for_fitting, with_prediction
+from paxdesk.models.hashed_features import with_term_counts
+from paxdesk.models.stop_list import StopList
+from paxdesk.models.training import fit_rarity, fit_regression, held_for_fitting, saved_with, with_prediction
+from paxdesk.sources.schemas import STOP_WORDS
 from paxdesk.sources.tables import local_table
+from paxdesk.sources.versioned import VersionedFolder
 
 L2_STRENGTH = 0.05
 MAX_ITERATIONS = 30
 
+_STOP_WORDS = "stop_words"
 
-def fit(
-    cleaned: DataFrame, stop_words: Sequence[str], l2: float = L2_STRENGTH, max_iterations: int = MAX_ITERATIONS
-) -> PipelineModel:
-    """Fit features and regression on ``clean_text`` and ``label``. Without rows, all classes are equally likely."""
-    return fit_each(cleaned, stop_words, [l2], max_iterations)[0]
 
+@dataclass(frozen=True)
+class SentimentClassifier:
+    """``pipeline`` weighs and scores the term counts that are left after the ``stop_list``.
 
-def fit_each(
-    cleaned: DataFrame, stop_words: Sequence[str], strengths: Sequence[float], max_iterations: int = MAX_ITERATIONS
-) -> list[PipelineModel]:
-    """Fit one model per L2 strength on features that are computed once."""
-    counting = PipelineModel(counting_stages(stop_words))
-    with held_for_fitting(counting.transform(cleaned).select("label", "term_counts")) as (examples, count):
-        if count == 0:
-            blanks = [(label, "") for label in LABELS]
-            examples = counting.transform(local_table(cleaned.sparkSession, blanks, "label int, clean_text string"))
-        return [
-            PipelineModel([*counting.stages, *fit_tfidf_regression(examples, len(LABELS), l2, max_iterations)])
-            for l2 in strengths
-        ]
+    Fitting and predicting take rows with ``clean_text``. Rows that already have their ``term_counts`` keep them, so an
+    experiment with many fits tokenises only once.
+    """
 
+    stop_list: StopList
+    pipeline: PipelineModel
 
-def predict(model: PipelineModel, cleaned: DataFrame) -> DataFrame:
-    """Add ``prediction`` and the class probabilities for ``clean_text``."""
-    scored = model.transform(cleaned).select(*cleaned.columns, "probability")
-    return with_prediction(scored, vector_to_array("probability")).drop("probability")
+    @classmethod
+    def fit(
+        cls, cleaned: DataFrame, stop_list: StopList, l2: float = L2_STRENGTH, max_iterations: int = MAX_ITERATIONS
+    ) -> "SentimentClassifier":
+        """Fit rarity weights and regression on ``label``. Without rows, all classes are equally likely."""
+        return cls.fit_each(cleaned, stop_list, [l2], max_iterations)[0]
 
+    @classmethod
+    def fit_each(
+        cls, cleaned: DataFrame, stop_list: StopList, strengths: Sequence[float], max_iterations: int = MAX_ITERATIONS
+    ) -> list["SentimentClassifier"]:
+        """Fit one model per L2 strength. They share the features and the rarity weights."""
+        with held_for_fitting(_counted(cleaned, stop_list).select("label", "term_counts")) as (examples, count):
+            if count == 0:
+                blanks = local_table(cleaned.sparkSession, list(zip(LABELS)), "label int")
+                examples = _counted(blanks.withColumn("clean_text", F.lit("")), stop_list)
+            rarity = fit_rarity(examples)
+            fitted = [fit_regression(rarity.transform(examples), len(LABELS), l2, max_iterations) for l2 in strengths]
+        return [cls(stop_list, PipelineModel([rarity, regression])) for regression in fitted]
 
-def score(model: PipelineModel, rows: DataFrame, text: Column) -> DataFrame:
-    """Add a raw text's ``clean_text``, and the struct ``verdict`` with sentiment, confidence and probabilities."""
-    cleaned = rows.withColumn("clean_text", clean_text(text))
-    chances = model.transform(cleaned).select(*cleaned.columns, vector_to_array("probability").alias("_chances"))
-    return chances.withColumn("verdict", model_verdict(F.col("_chances"), index_of_max("_chances"))).drop("_chances")
+    @classmethod
+    def load(cls, spark: SparkSession, path: str | None) -> "SentimentClassifier | None":
+        """The classifier that was last saved at ``path``, or None if there is none."""
+        if not (folder := saved_with(spark, path, _STOP_WORDS)):
+            return None
+        stop_words = spark.read.schema(STOP_WORDS).parquet(f"{folder}/{_STOP_WORDS}")
+        return cls(StopList.of(stop_words), PipelineModel.load(folder))
+
+    def save(self, path: str) -> None:
+        """Make this the model at ``path``. Readers get the earlier one until it is completely written."""
+
+        def write(folder: str) -> None:
+            self.pipeline.save(folder)
+            self.stop_list.words.write.parquet(f"{folder}/{_STOP_WORDS}")
+
+        VersionedFolder(self.stop_list.words.sparkSession, path).publish(write)
+
+    def predict(self, cleaned: DataFrame) -> DataFrame:
+        """Add ``prediction`` and the class probabilities."""
+        return with_prediction(self._with_chances(cleaned), F.col("_chances"))
+
+    def score(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add a raw text's ``clean_text``, and the struct ``verdict`` with sentiment, confidence and probabilities."""
+        scored = self._with_chances(rows.withColumn("clean_text", clean_text(text)))
+        return scored.withColumn("verdict", model_verdict(F.col("_chances"), index_of_max("_chances"))).drop("_chances")
+
+    def _with_chances(self, cleaned: DataFrame) -> DataFrame:
+        scored = self.pipeline.transform(_counted(cleaned, self.stop_list))
+        return scored.select(*cleaned.columns, vector_to_array("probability").alias("_chances"))
+
+
+def _counted(cleaned: DataFrame, stop_list: StopList) -> DataFrame:
+    return cleaned if "term_counts" in cleaned.columns else with_term_counts(cleaned, stop_list)

@@ -1,4 +1,4 @@
-"""What all models share: preparing rows for iterative fitting, and saving and loading pipelines."""
+"""What all models share: preparing rows for iterative fitting, and finding saved models."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,11 +37,15 @@ def with_class_count(examples: DataFrame, classes: int) -> DataFrame:
     return examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
 
 
-def fit_tfidf_regression(examples: DataFrame, classes: int, l2: float, max_iterations: int) -> list[Transformer]:
-    """Fit rarity weights and a softmax regression on ``label`` and the vector ``term_counts``."""
-    rarity = IDF(inputCol="term_counts", outputCol="features").fit(examples)
+def fit_rarity(examples: DataFrame) -> Transformer:
+    """Fit the weights that turn the vector ``term_counts`` into ``features``."""
+    return IDF(inputCol="term_counts", outputCol="features").fit(examples)
+
+
+def fit_regression(weighted: DataFrame, classes: int, l2: float, max_iterations: int) -> Transformer:
+    """Fit a softmax regression on ``label`` and ``features``."""
     regression = LogisticRegression(family="multinomial", regParam=l2, maxIter=max_iterations)
-    return [rarity, regression.fit(with_class_count(rarity.transform(examples), classes))]
+    return regression.fit(with_class_count(weighted, classes))
 
 
 def with_prediction(rows: DataFrame, probabilities: Column) -> DataFrame:
@@ -58,17 +62,8 @@ def side_by_side(spark: SparkSession, work: Callable, cases: Iterable) -> list:
         return [future.result() for future in started]
 
 
-def save_pipeline(spark: SparkSession, pipeline: PipelineModel, path: str) -> None:
-    """Make ``pipeline`` the model at ``path``. Readers get the earlier one until it is completely written."""
-    VersionedFolder(spark, path).publish(pipeline.save)
-
-
-def holds_pipeline(spark: SparkSession, path: str | None) -> bool:
-    """Whether a pipeline has been saved at ``path``."""
+def saved_with(spark: SparkSession, path: str | None, entry: str) -> str | None:
+    """The folder of the model that was last saved at ``path``, if there is one and it holds ``entry``."""
     saved = VersionedFolder(spark, path) if path else None
-    return bool(saved and saved.exists and files.exists(spark, f"{saved.current_folder()}/stages"))
-
-
-def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
-    """The model that was last saved at ``path``."""
-    return PipelineModel.load(VersionedFolder(spark, path).current_folder())
+    folder = saved.current_folder() if saved and saved.exists else None
+    return folder if folder and files.exists(spark, f"{folder}/{entry}") else None

@@ -1,7 +1,9 @@
 """Quality of three-class predictions. All scores derive from one small table of confusion counts per run."""
 
+from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from paxdesk.domain import LABELS, NEGATIVE_LABEL, POSITIVE_LABEL, SENTIMENTS, U
 from paxdesk.functions.arrays import literal_array
 from paxdesk.functions.cleaning import or_default, sentiment_name
 from paxdesk.functions.rates import net_sentiment
-from paxdesk.operators.sampling import TEST, TRAIN, on_side
+from paxdesk.operators.sampling import TEST, TRAIN
 
 PREDICTED_COLUMNS = tuple(f"predicted_{name}" for name in SENTIMENTS)
 CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
@@ -63,19 +65,23 @@ def headline_metrics(confusion: DataFrame, run: Sequence[str]) -> DataFrame:
 
 def headline(predictions: DataFrame) -> dict:
     """``n`` and the headline metrics of one run; the metrics are None if there are no predictions."""
-    confusion = confusion_matrix(predictions.withColumn("split", F.lit(TEST)), ["split"])
-    return _headline(_report_lines(_fetched(confusion)))
+    quality = split_quality(predictions.withColumn("split", F.lit(TEST)))
+    return {"n": quality["test_size"], **{name: quality[name] for name in HEADLINE_METRICS}}
 
 
 def split_quality(predictions: DataFrame) -> dict:
-    """The sizes of both sides of a ``split``, and the metrics, confusion matrix and class report of the test side."""
-    confusion = _fetched(confusion_matrix(predictions, ["split"]))
-    rows = sorted(confusion.collect(), key=lambda row: row.label)
-    lines = _report_lines(on_side(confusion, TEST))
+    """The sizes of both sides of a ``split``, and the metrics, confusion matrix and class report of the test side.
+
+    All follow from the eighteen counts of one aggregation.
+    """
+    counts = Counter({row[:3]: row[3] for row in predictions.groupBy("split", "label", "prediction").count().collect()})
+    train, test = (np.array([[counts[side, a, b] for b in LABELS] for a in LABELS]) for side in (TRAIN, TEST))
+    lines = _report_lines(test) if test.any() else {}
     return {
-        **{f"{side}_size": sum(row.support for row in rows if row.split == side) for side in (TRAIN, TEST)},
-        **{name: _headline(lines)[name] for name in HEADLINE_METRICS},
-        "confusion_matrix": [[row[name] for name in PREDICTED_COLUMNS] for row in rows if row.split == TEST],
+        "train_size": int(train.sum()),
+        "test_size": int(test.sum()),
+        **{name: lines[WEIGHTED_AVERAGE][score] if lines else None for name, score in HEADLINE_METRICS.items()},
+        "confusion_matrix": test.tolist(),
         "class_report": lines,
     }
 
@@ -118,20 +124,16 @@ def quality_by_tenant(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _fetched(confusion: DataFrame) -> DataFrame:
-    """The handful of confusion rows of one model, computed once and held in the plan."""
-    return confusion.sparkSession.createDataFrame(confusion.toArrow()).coalesce(1)
-
-
-def _report_lines(confusion: DataFrame) -> dict[str, dict]:
-    rows = {row.class_name: row for row in class_report(confusion, ["split"]).collect()}
-    lines = [line for line in (*SENTIMENTS, MACRO_AVERAGE, WEIGHTED_AVERAGE) if line in rows]
-    return {line: {name: rows[line][name] for name in (*CLASS_SCORES, "support")} for line in lines}
-
-
-def _headline(lines: dict[str, dict]) -> dict:
-    weighted = lines.get(WEIGHTED_AVERAGE, {"support": 0})
-    return {"n": weighted["support"], **{name: weighted.get(score) for name, score in HEADLINE_METRICS.items()}}
+def _report_lines(confusion: np.ndarray) -> dict[str, dict]:
+    """The lines of ``class_report`` for one confusion matrix."""
+    support, predicted = confusion.sum(axis=1), confusion.sum(axis=0)
+    scores = (confusion.diagonal() / np.maximum([predicted, support, (predicted + support) / 2], 0.5)).T
+    lines = [
+        *zip(SENTIMENTS, scores, support),
+        (MACRO_AVERAGE, scores.mean(axis=0), support.sum()),
+        (WEIGHTED_AVERAGE, support @ scores / support.sum(), support.sum()),
+    ]
+    return {name: {**dict(zip(CLASS_SCORES, values.tolist())), "support": int(size)} for name, values, size in lines}
 
 
 def _class_scores(confusion: DataFrame, run: Sequence[str]) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from paxdesk.domain import NEGATIVE_LABEL
 from paxdesk.jobs import classifiers, experiments
 from paxdesk.models import hashed_features
+from paxdesk.models.stop_list import StopList
 from paxdesk.models.vocabulary import Vocabulary
-from paxdesk.operators import cleaning, evaluation, sampling, sketches
-from paxdesk.plans.reviews.queries import clean_reviews
-from paxdesk.sources.tables import read_for_text_work, read_table
+from paxdesk.operators import evaluation, sampling, sketches
+from paxdesk.plans.reviews.queries import clean_reviews, upsert_cleaned_reviews
+from paxdesk.sources import files, schemas
+from paxdesk.sources.tables import read_for_text_work, read_table, table_path
+from paxdesk.sources.versioned import VersionedTable
 from paxdesk.sources.workspace import scratch_folder
 
 _EXAMPLE = ("tweet_id", "label", "clean_text")
@@ -17,7 +20,7 @@ _EXAMPLE = ("tweet_id", "label", "clean_text")
 
 def sample_review_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable random slices of 10, 25, 50 and 100 percent of the cleaned reviews."""
-    return sampling.slices(_in_stored_order(spark, data_dir).select(*_EXAMPLE))
+    return sampling.slices(clean_reviews(spark, data_dir).select(*_EXAMPLE))
 
 
 def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +35,7 @@ def stratified_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned review's tokens without stop words."""
-    stop_list = hashed_features.stop_word_list(_stop_words(spark, data_dir))
+    stop_list = StopList.of(_stop_words(spark, data_dir))
     tokenized = hashed_features.tokenize(clean_reviews(spark, data_dir), stop_list)
     return tokenized.select("tweet_id", "label", "tokens", "n_tokens", "n_removed")
 
@@ -89,18 +92,39 @@ def tune_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scalability_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and quality of the main classifier on growing slices of the reviews."""
-    inputs = _in_stored_order(spark, data_dir), _stop_words(spark, data_dir)
-    return experiments.sweep_sentiment_model(spark, *inputs, scratch_folder(spark))
+    inputs = clean_reviews(spark, data_dir), _stop_words(spark, data_dir)
+    return experiments.sweep_sentiment_model(spark, *inputs, scratch_folder(spark)).drop("classifier", "feature_seconds")
 
 
 def baseline_scalability_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and quality of the baseline logistic regression on growing slices of the reviews."""
-    inputs = _in_stored_order(spark, data_dir), _stop_words(spark, data_dir)
-    return experiments.sweep_baseline_model(spark, *inputs, scratch_folder(spark))
+    inputs = clean_reviews(spark, data_dir), _stop_words(spark, data_dir)
+    return experiments.sweep_baseline_model(spark, *inputs, scratch_folder(spark)).drop("classifier")
+
+
+def combined_scalability_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature time, training time and quality of both classifiers on the same growing slices."""
+    inputs = clean_reviews(spark, data_dir), _stop_words(spark, data_dir)
+    return experiments.sweep_both_models(spark, *inputs, scratch_folder(spark))
+
+
+def classifier_benchmark_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes, test quality and stage times of the baseline and the main classifier."""
+    inputs = clean_reviews(spark, data_dir), _stop_words(spark, data_dir)
+    return experiments.benchmark_classifiers(spark, *inputs, *_model_and_results(spark))
+
+
+def refresh_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live clause before and after the deployed model is trained anew on the history and all uploads."""
+    (model, results), deployed = _model_and_results(spark), table_path(data_dir, "model_terms")
+    if files.exists(spark, deployed):
+        VersionedTable(spark, model).adopt(deployed, schemas.MODEL_TERMS)
+    inputs = upsert_cleaned_reviews(spark, data_dir), read_table(spark, data_dir, "triage_requests")
+    return classifiers.refresh_deployed_model(spark, *inputs, model, results)
 
 
 def compare_trained_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test metrics of the three sentiment classifiers, fitted on the same reviews."""
+    """The test metrics and fitting times of the three sentiment classifiers, fitted on the same reviews."""
     inputs = clean_reviews(spark, data_dir), _stop_words(spark, data_dir)
     return experiments.compare_classifiers(spark, *inputs, scratch_folder(spark))
 
@@ -146,11 +170,6 @@ def model_quality_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.quality_by_tenant(_judged(spark, data_dir))
 
 
-def _in_stored_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned reviews straight from the scan. Random draws per row repeat only if no shuffle comes before them."""
-    return cleaning.clean_reviews(read_table(spark, data_dir, "raw_reviews"))
-
-
 def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stop_words")
 

@@ -8,19 +8,19 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from paxdesk.domain import NO_REASON, PROBABILITY_COLUMNS
+from paxdesk.domain import NO_REASON, PROBABILITY_COLUMNS, SENTIMENTS
 from paxdesk.jobs import classifiers, experiments
 from paxdesk.jobs.triage import load_scorers
 from paxdesk.lexicon import AIRLINE_LEXICON
-from paxdesk.models import baseline, hashed_features, sentiment_classifier
+from paxdesk.models import baseline, hashed_features, stop_list, themes
 from paxdesk.models.category_classifier import CategoryClassifier
+from paxdesk.models.sentiment_classifier import SentimentClassifier
+from paxdesk.models.stop_list import StopList
 from paxdesk.models.term_model import TermModel
 from paxdesk.models.themes import find_themes
-from paxdesk.models.training import load_pipeline
 from paxdesk.models.vocabulary import Vocabulary
 from paxdesk.operators.triage import triage_issues
 from paxdesk.plans.models import queries
@@ -37,7 +37,10 @@ def finished(spark, medium_data, small_data, awkward_data, tmp_path_factory):
     medium, small, awkward = (clean_reviews(spark, folder) for folder in (medium_data, small_data, awkward_data))
     stop, tickets = table_path(medium_data, "stop_words"), table_path(medium_data, "support_tickets")
     jobs = {
+        "both sweeps": lambda model, out: experiments.sweep_both_models(spark, small, stop, out),
         "baseline sweep": lambda model, out: experiments.sweep_baseline_model(spark, small, stop, out),
+        "benchmark": lambda model, out: experiments.benchmark_classifiers(spark, medium, stop, model, out),
+        "refreshed": lambda model, out: queries.refresh_deployed_model(spark, small_data),
         "tuning": lambda model, out: experiments.tune_sentiment_model(spark, medium, stop, model, out),
         "comparison": lambda model, out: experiments.compare_classifiers(spark, medium, stop, out),
         "sweep": lambda model, out: experiments.sweep_sentiment_model(spark, medium, stop, out),
@@ -56,9 +59,13 @@ def finished(spark, medium_data, small_data, awkward_data, tmp_path_factory):
     return lambda name: (rows[name].result(), root / name)
 
 
+def no_stop_words(spark) -> StopList:
+    return StopList.of(local_table(spark, [], "word string"))
+
+
 def dense_features(texts: list[str], fitted_on: list[str]) -> np.ndarray:
     def terms(text: str) -> Counter:
-        words = re.findall("[a-z0-9]{2,}", text)
+        words = re.findall(r"\w{2,}", text)
         return Counter(words + [" ".join(pair) for pair in pairwise(words)])
 
     totals, documents = Counter(), Counter()
@@ -96,7 +103,7 @@ def lead_over_guessing(rows: list[dict], truth: str, guess: str) -> float:
 def test_hashed_features_follow_from_the_buckets_that_the_classifier_uses(spark, awkward_data):
     found = records(queries.hashed_tfidf_features(spark, awkward_data))
     tokens = local_table(spark, [(token,) for token in {row["token"] for row in found}], "clean_text string")
-    hashed = PipelineModel(hashed_features.counting_stages([])).transform(tokens).collect()
+    hashed = hashed_features.with_term_counts(tokens, no_stop_words(spark)).collect()
     bucket = {row.clean_text: int(row.term_counts.indices[0]) for row in hashed}
 
     reviews, expected = stated_result("tokenize_reviews", awkward_data), []
@@ -123,8 +130,8 @@ def test_the_main_classifier_learns_reports_and_reloads(spark, finished):
     assert np.sum(report["confusion_matrix"]) == report["test_size"] == len(rows) - report["train_size"]
     assert set(report["timings"]) == {"load_seconds", "training_seconds", "scoring_seconds"}
 
-    reloaded = load_pipeline(spark, f"{folder}/model")
-    assert_same_rows(sentiment_classifier.predict(reloaded, table.drop("prediction", *PROBABILITY_COLUMNS)), rows)
+    reloaded = SentimentClassifier.load(spark, f"{folder}/model")
+    assert_same_rows(reloaded.predict(table.drop("prediction", *PROBABILITY_COLUMNS)), rows)
 
 
 def test_the_main_classifier_can_decide_what_the_word_lists_leave_open(spark, finished, awkward_data):
@@ -139,9 +146,7 @@ def test_the_main_classifier_can_decide_what_the_word_lists_leave_open(spark, fi
         assert issue["decided_by"] == "model" or issue["priority"] == before["priority"]
 
 
-@pytest.mark.parametrize("job", ["logistic", "awkward logistic"])
-def test_the_baseline_reaches_the_minimum_of_its_loss(finished, job):
-    features, truth, train, chances = as_arrays(finished(job)[0])
+def chances_at_the_minimum(features: np.ndarray, truth: np.ndarray, train: np.ndarray) -> np.ndarray:
     # At the minimum, the coefficients are a combination of the training rows, so descent can work on their kernel.
     kernel = features @ features[train].T
     weights, intercepts = np.zeros((train.sum(), 3)), np.zeros(3)
@@ -151,7 +156,33 @@ def test_the_baseline_reaches_the_minimum_of_its_loss(finished, job):
         weights -= step * (errors + weights)
         intercepts -= errors.mean(axis=0)
     assert np.abs(errors + weights).max() < 1e-6
-    assert np.abs(softmax(kernel @ weights + intercepts) - chances).max() < 0.005
+    return softmax(kernel @ weights + intercepts)
+
+
+@pytest.mark.parametrize("job", ["logistic", "awkward logistic"])
+def test_the_baseline_reaches_the_minimum_of_its_loss(finished, job):
+    features, truth, train, chances = as_arrays(finished(job)[0])
+    assert np.abs(chances_at_the_minimum(features, truth, train) - chances).max() < 0.005
+
+
+def test_a_refresh_judges_each_clause_with_the_old_and_the_newly_fitted_model(finished, small_data):
+    rows, reviews = finished("refreshed")[0], stated_result("upsert_cleaned_reviews", small_data)
+    before = {(row["request_id"], row["clause_idx"]): row for row in stated_result("triage_with_stored_model", small_data)}
+    texts = [review["clean_text"] for review in reviews]
+    features = dense_features(texts + [row["issue_description"].lower() for row in rows], texts)
+    truth = np.eye(3)[[review["label"] for review in reviews] + [0] * len(rows)]
+    chances = chances_at_the_minimum(features, truth, np.arange(len(features)) < len(texts))[len(texts) :]
+
+    assert len(rows) == len(before) and any(row["sentiment"] != row["old_sentiment"] for row in rows)
+    for row, own in zip(rows, chances):
+        old = before[row["request_id"], row["clause_idx"]]
+        assert (row["old_sentiment"], row["old_priority"]) == (old["sentiment"], old["priority"])
+        assert (row["decided_by"], row["department"]) == (old["decided_by"], old["department"])
+        if row["decided_by"] == "lexicon":
+            assert (row["sentiment"], row["priority"]) == (old["sentiment"], old["priority"])
+        else:
+            assert row["sentiment_confidence"] == pytest.approx(own.max(), abs=0.01)
+            assert row["sentiment_confidence"] == pytest.approx(own[SENTIMENTS.index(row["sentiment"])], abs=0.01)
 
 
 def test_a_trained_baseline_can_be_deployed_as_a_term_model(spark, finished):
@@ -177,7 +208,7 @@ def test_classes_without_examples_keep_their_place(spark, labels):
     vocabulary = Vocabulary.fit(train)
     vectorized = vocabulary.vectorize(train)
     for predictions in (
-        sentiment_classifier.predict(sentiment_classifier.fit(train, []), train),
+        SentimentClassifier.fit(train, no_stop_words(spark)).predict(train),
         baseline.fit_logistic(vectorized, vocabulary).predict(vectorized),
         baseline.fit_naive_bayes(vectorized, vocabulary).predict(vectorized),
     ):
@@ -255,7 +286,7 @@ def test_tuning_saves_the_strength_with_the_best_mean_f1(spark, finished):
     best = max(scores, key=lambda strength: np.mean(scores[strength]))
     assert [row["l2_strength"] for row in rows if row["is_best"]] == [best] * 3
     assert np.mean(scores[best]) >= 0.62
-    assert load_pipeline(spark, f"{folder}/model").stages[-1].getRegParam() == best
+    assert SentimentClassifier.load(spark, f"{folder}/model").pipeline.stages[-1].getRegParam() == best
 
 
 @pytest.mark.parametrize("job", ["sweep", "baseline sweep"])
@@ -274,5 +305,59 @@ def test_a_sweep_records_every_slice(finished, job):
 def test_the_three_classifiers_are_compared_on_the_same_rows(finished):
     rows, folder = finished("comparison")
     assert len(rows) == 12 and len({row["n"] for row in rows}) == 1
-    assert all(0.62 <= row["metric_value"] <= row["best_value"] for row in rows)
+    assert all(0.62 <= row["metric_value"] <= row["best_value"] and row["fit_seconds"] > 0 for row in rows)
     assert sum(len(part.read_text().splitlines()) for part in folder.glob("summary/data-*/*.json")) == 4
+
+
+def test_both_classifiers_are_swept_on_the_same_slices(finished):
+    rows = finished("both sweeps")[0]
+    assert [row["classifier"] for row in rows] == [experiments.VOCABULARY, experiments.HASHED] * 4
+    assert [row["n_rows"] for row in rows[::2]] == [row["n_rows"] for row in rows[1::2]]
+    assert all(0 < row["feature_seconds"] < row["total_seconds"] - row["training_seconds"] for row in rows)
+
+
+def test_the_benchmark_report_adds_up(spark, finished, medium_data):
+    rows, folder = finished("benchmark")
+    for row, floor in zip(rows, (0.73, 0.62), strict=True):
+        assert row["train_rows"] + row["test_rows"] == row["n_rows"] == len(stated_result("clean_reviews", medium_data))
+        assert np.sum(row["confusion"]) == row["test_rows"]
+        assert row["accuracy"] == round(np.trace(row["confusion"]) / row["test_rows"], 4) >= floor <= row["weighted_f1"]
+        stages = row["load_seconds"] + row["feature_seconds"] + row["training_seconds"]
+        assert row["total_seconds"] == pytest.approx(stages, abs=0.001)
+        summary = {line["measure"]: line[row["classifier"]] for line in read_report(folder, "summary")}
+        assert {"classifier": row["classifier"], **summary} == row
+    assert TermModel.load(spark, f"{folder}/model/{experiments.VOCABULARY}")
+    assert SentimentClassifier.load(spark, f"{folder}/model/{experiments.HASHED}")
+
+
+def test_the_rarest_of_300_categories_is_predicted_also_after_saving(spark, tmp_path):
+    names = ["".join(chr(ord("a") + int(digit)) for digit in f"{number:03}") for number in range(300)]
+    examples = [(f"My {name} again", name) for at, name in enumerate(names) for _ in range(1 + (299 - at) // 30)]
+    CategoryClassifier.fit(local_table(spark, examples, "text string, reason string"), "text", "reason").save(
+        spark, str(tmp_path)
+    )
+    texts = local_table(spark, [(f"again, my {name}!", name) for name in names] + [("?", "aaa")], "text string, own string")
+    predicted = CategoryClassifier.load(spark, str(tmp_path)).predict(texts, "text").collect()
+    assert len(predicted) == 301 and all(row.category == row.own and 0 < row.confidence <= 1 for row in predicted)
+
+
+def test_a_stop_list_of_any_length_gives_the_same_tokens(spark, awkward_data):
+    filler = spark.range(100_001).selectExpr("concat('Filler', id) AS word")
+    long_list = StopList.of(filler.union(read_table(spark, awkward_data, "stop_words")))
+    expected = stated_result("tokenize_reviews", awkward_data)
+    assert long_list.inline is None
+    assert_same_rows(hashed_features.tokenize(clean_reviews(spark, awkward_data), long_list).select(*expected[0]), expected)
+
+
+def test_a_saved_classifier_scores_alike_when_its_stop_list_is_joined(spark, finished, monkeypatch):
+    rows, folder = finished("main")
+    monkeypatch.setattr(stop_list, "INLINE_WORDS", 3)
+    texts = spark.createDataFrame(rows[:200]).drop("prediction", *PROBABILITY_COLUMNS)
+    assert_same_rows(SentimentClassifier.load(spark, f"{folder}/model").predict(texts), rows[:200])
+
+
+def test_themes_that_have_not_settled_are_an_error(spark, small_data, monkeypatch):
+    monkeypatch.setattr(themes, "MAX_ITERATIONS", 2)
+    reviews = clean_reviews(spark, small_data).select("clean_text")
+    with pytest.raises(ArithmeticError, match="not settled"):
+        find_themes(reviews, Vocabulary.fit(reviews))

@@ -13,6 +13,7 @@ SIZE_DEPENDENT = [
     "cross_tenant_command_audit",
     "daily_ticket_backlog",
     "duplicate_tickets",
+    "operator_portal_views",
     "publish_tenant_reviews",
     "purge_tenant_tickets",
     "sync_ticket_store",
@@ -49,5 +50,11 @@ def test_the_awkward_data_gives_every_statement_rows(awkward_data):
 
 def test_models_and_estimates_cope_with_empty_tables(spark, empty_data):
     sizes = {name: len(rows.result()) for name, rows in run_queries(spark, UNSTATED, empty_data).items()}
-    fixed_size = {"scalability_sweep": 4, "baseline_scalability_sweep": 4, "tune_sentiment_model": 9}
+    fixed_size = {
+        "scalability_sweep": 4,
+        "baseline_scalability_sweep": 4,
+        "combined_scalability_sweep": 8,
+        "tune_sentiment_model": 9,
+        "classifier_benchmark_report": 2,
+    }
     assert sizes == dict.fromkeys(UNSTATED, 0) | fixed_size
