@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from paxdesk.jobs import classifiers, experiments, reviews, tickets, triage
+from paxdesk.jobs import classifiers, experiments, portal, reviews, tickets, triage
 from paxdesk.plans.catalog import named_queries
 from paxdesk.session import build_session
 from paxdesk.sources.tables import load
@@ -33,9 +33,13 @@ def show(spark: SparkSession, table: str, rows: int = 20) -> None:
     load(spark, table).show(rows, truncate=60)
 
 
+# These only read, and print their short answers as one JSON document per row.
+LOOKUPS = (portal.account_view, portal.tenant_view, portal.list_airlines, portal.search_reviews, portal.list_tickets)
+
 COMMANDS = (
     query,
     show,
+    *LOOKUPS,
     reviews.ingest_reviews,
     reviews.load_reviews,
     reviews.clean_review_table,
@@ -43,9 +47,11 @@ COMMANDS = (
     reviews.merge_uploads,
     reviews.publish_by_tenant,
     triage.analyse_requests,
+    triage.route_clauses,
     triage.log_compliments,
     tickets.create_store,
     tickets.dispatch_tickets,
+    tickets.analyse_and_dispatch,
     tickets.take_in_manual_tickets,
     tickets.update_tickets,
     tickets.delete_tickets,
@@ -61,6 +67,7 @@ COMMANDS = (
     classifiers.train_baseline_model,
     classifiers.train_naive_bayes_model,
     classifiers.release_sentiment_model,
+    classifiers.refresh_deployed_model,
     classifiers.score_requests,
     classifiers.save_vocabulary,
     classifiers.train_department_router,
@@ -68,6 +75,8 @@ COMMANDS = (
     classifiers.cluster_complaints,
     experiments.compare_runs,
     experiments.compare_classifiers,
+    experiments.benchmark_classifiers,
+    experiments.sweep_both_models,
     experiments.sweep_sentiment_model,
     experiments.sweep_baseline_model,
     experiments.tune_sentiment_model,
@@ -112,6 +121,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"paxdesk: {missing}") from missing
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
+    elif command in LOOKUPS:
+        for line in outcome.toJSON().toLocalIterator():
+            print(line)
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
@@ -125,7 +137,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
             parser.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
         elif default is parameter.empty or default is None:
-            parser.add_argument(flag, required=default is not None, metavar="PATH")
+            parser.add_argument(flag, required=default is not None)
         elif default is False:
             parser.add_argument(flag, action="store_true")
         else:

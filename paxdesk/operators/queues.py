@@ -1,5 +1,7 @@
 """Ticket lists for operators: filtered by department, status, priority and airline, the newest first."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,21 +16,26 @@ FILTER_FIELDS = ("department", "status", "priority", "airline")
 DEFAULT_LIMIT, MAX_LIMIT = 100, 500
 
 
-def list_tickets(
-    tickets: DataFrame,
-    department: str | None = None,
-    status: str | None = None,
-    priority: str | None = None,
-    airline: str | None = None,
-    limit: int = DEFAULT_LIMIT,
-) -> DataFrame:
-    """One list. A filter value that is missing, empty or ``All`` accepts anything."""
-    if not 1 <= limit <= MAX_LIMIT:
-        raise ValueError(f"limit must be between 1 and {MAX_LIMIT}, not {limit}")
-    for name, wanted in zip(FILTER_FIELDS, (department, status, priority, airline)):
+def matching_tickets(tickets: DataFrame, **filters: str | None) -> DataFrame:
+    """The tickets that pass filters on ``FILTER_FIELDS``. A value that is missing, empty or ``All`` accepts anything."""
+    if unknown := sorted(set(filters) - set(FILTER_FIELDS)):
+        raise ValueError(f"Tickets cannot be filtered by {', '.join(unknown)}")
+    for name, wanted in filters.items():
         if wanted and wanted != ALL:
             tickets = tickets.where(F.col(name) == wanted)
-    return tickets.orderBy(*_newest_first()).limit(limit)
+    return tickets
+
+
+def list_tickets(tickets: DataFrame, limit: int = DEFAULT_LIMIT, **filters: str | None) -> DataFrame:
+    """One list: the newest of the ``matching_tickets``."""
+    if not 1 <= limit <= MAX_LIMIT:
+        raise ValueError(f"limit must be between 1 and {MAX_LIMIT}, not {limit}")
+    return matching_tickets(tickets, **filters).orderBy(*newest_first()).limit(limit)
+
+
+def newest_first() -> list[Column]:
+    """The order of every list."""
+    return [F.desc("created_at"), F.asc("ticket_id")]
 
 
 def refused_filters(filters: DataFrame) -> DataFrame:
@@ -53,17 +60,17 @@ def queue_pages(tickets: DataFrame, filters: DataFrame) -> DataFrame:
     offers = tickets.withColumn("shape", F.explode(literal_array(shapes, "int"))).withColumn("criteria", _criteria())
     asked = accepted.groupBy("criteria").agg(F.min("filter_id").alias("list_id"))
     matches = join_lookup(offers, asked, ["criteria"], "inner", ["ticket_id"]).select("list_id", *tickets.columns)
-    candidates = shortlist(matches, ["list_id"], _newest_first(), MAX_LIMIT)
+    candidates = shortlist(matches, ["list_id"], newest_first(), MAX_LIMIT)
     return (
-        first_per_group(candidates, ["list_id"], _newest_first(), MAX_LIMIT, "row_no")
+        first_per_group(candidates, ["list_id"], newest_first(), MAX_LIMIT, "row_no")
         .join(accepted.join(asked, "criteria"), "list_id")
         .where("row_no <= row_limit")
         .select("filter_id", "row_no", *tickets.columns)
     )
 
 
-def display_form(tickets: DataFrame) -> DataFrame:
-    """Tickets as operators see them: eight columns, the time as text and no null notes."""
+def display_form(tickets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Tickets as operators see them: eight columns, the time as text and no null notes. ``keep`` names further ones."""
     return tickets.select(
         "ticket_id",
         "airline",
@@ -73,6 +80,7 @@ def display_form(tickets: DataFrame) -> DataFrame:
         "issue_description",
         format_seconds(F.col("created_at")).alias("created_at"),
         or_default("resolution_notes", "").alias("resolution_notes"),
+        *keep,
     )
 
 
@@ -84,7 +92,3 @@ def _criteria() -> Column:
 
 def _limit() -> Column:
     return F.coalesce("row_limit", F.lit(DEFAULT_LIMIT))
-
-
-def _newest_first() -> list[Column]:
-    return [F.desc("created_at"), F.asc("ticket_id")]

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paxdesk.jobs.portal import all_portal_views
+from paxdesk.jobs.reviews import publish_by_tenant
+from paxdesk.jobs.tickets import sync_store
 from paxdesk.operators import tenancy
 from paxdesk.operators.cleaning import clean_reviews
+from paxdesk.plans.working_store import working_store
 from paxdesk.sources.tables import read_table
 
 
@@ -30,5 +34,14 @@ def cross_tenant_command_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenancy.unauthorised_commands(*_read(spark, data_dir, "ticket_commands", "support_tickets", "portal_users"))
 
 
+def operator_portal_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's portal, read from the published reviews and the synchronised ticket store."""
+    raw, users, *pending = _read(spark, data_dir, "raw_reviews", "portal_users", "ticket_commands", "purge_requests")
+    store, results = working_store(spark, data_dir)
+    publish_by_tenant(spark, clean_reviews(raw), f"{results}/published")
+    sync_store(spark, *pending, store, results)
+    return all_portal_views(spark, users, f"{results}/published", store)
+
+
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
