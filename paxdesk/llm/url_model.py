@@ -2,8 +2,8 @@
 
 One variable-order Markov model is learned from the accepted URLs and one from the rejected. Each predicts the next byte
 from the longest context that it knows, and leans on the shorter ones as Witten and Bell (1991) propose. A URL's score
-is the difference of its two log-likelihoods per byte. A logistic curve, fitted on URLs that the models have not seen,
-turns the score into a probability (Platt, 1999).
+is the difference of its two log-likelihoods per byte. Isotonic regression on URLs that the models have not seen turns
+the score into a probability (Zadrozny and Elkan, 2002).
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxdesk.llm.frames import stored, utf8, with_fields
-from paxdesk.llm.logistic import fit_logistic, sigmoid
+from paxdesk.llm.logistic import sigmoid
 from paxdesk.llm.tasks import batch_function, map_batches
 
 ORDER = 5
@@ -26,7 +26,7 @@ MODEL_GRAMS = 1 << 19
 
 # One distinct URL in so many is set aside for calibration.
 _FOLDS = 5
-# Calibration sees scores rounded to thousandths within this bound: at most 80,002 counts.
+# Calibration sees scores rounded to thousandths within this bound: at most 40,001 of them.
 _SCORE_BOUND = 20.0
 
 # A symbol is a byte plus one, or the edge of the URL. An n-gram packs its symbols into one integer, the last lowest.
@@ -64,13 +64,12 @@ class MarkovModel:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two language models and the curve that calibrates their ratio."""
+    """The two language models, and the scores and probabilities at the corners of the calibration ``curve``."""
 
     accepted: MarkovModel
     rejected: MarkovModel
     order: int
-    slope: float = 1.0
-    intercept: float = 0.0
+    curve: tuple[np.ndarray, np.ndarray] | None = None
 
     def scores(self, urls: list[bytes]) -> np.ndarray:
         """The log-likelihood of each URL as a rejected one less that as an accepted one, per symbol."""
@@ -132,15 +131,24 @@ def _most_frequent(grams: DataFrame, most: int) -> DataFrame:
 
 def _calibrated(model: UrlModel, held_out: DataFrame) -> UrlModel:
     score = F.round(F.greatest(F.least("url_score", F.lit(_SCORE_BOUND)), F.lit(-_SCORE_BOUND)), 3)
-    cells = sorted(score_urls(held_out, model).groupBy(score, "rejected").count().collect())
+    cells = sorted(score_urls(held_out, model).groupBy(score).agg(F.count_if("rejected"), F.count("*")).collect())
     scores, rejected, counts = np.array(cells, float).reshape(-1, 3).T
-    n_rejected, n_accepted = counts @ rejected, counts @ (1 - rejected)
+    n_rejected, n_accepted = rejected.sum(), (counts - rejected).sum()
     if not (n_rejected and n_accepted and scores.any()):
         return model
-    # Targets a little short of 0 and 1 keep the curve finite when the scores separate the classes.
-    targets = np.where(rejected, (n_rejected + 1) / (n_rejected + 2), 1 / (n_accepted + 2))
-    slope, intercept = fit_logistic(np.column_stack([scores, np.ones(len(scores))]), targets, counts, penalty=1e-3)
-    return replace(model, slope=float(slope), intercept=float(intercept))
+
+    # Neighbouring scores are pooled until the share of rejected URLs rises from each pool to the next.
+    pools = []
+    for highest, hits, size in cells:
+        lowest = highest
+        while pools and pools[-1][2] * size >= hits * pools[-1][3]:
+            lowest, _, earlier_hits, earlier_size = pools.pop()
+            hits, size = hits + earlier_hits, size + earlier_size
+        pools.append((lowest, highest, hits, size))
+    corners = {end: hits / size for lowest, highest, hits, size in pools for end in (lowest, highest)}
+    # A finite sample proves no certainty.
+    chances = np.clip(list(corners.values()), 1 / (n_accepted + 2), 1 - 1 / (n_rejected + 2))
+    return replace(model, curve=(np.array(list(corners)), chances))
 
 
 def _grams(urls: list[bytes], order: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
@@ -179,5 +187,5 @@ def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
 def _judge(shared: Broadcast, urls: pa.Array) -> pa.Array:
     model = shared.value
     scores = model.scores(urls.to_pylist())
-    chances = sigmoid(model.slope * scores + model.intercept)
+    chances = np.interp(scores, *model.curve) if model.curve else sigmoid(scores)
     return pa.StructArray.from_arrays([scores, chances], ["url_score", "reject_probability"])

@@ -96,7 +96,7 @@ def test_probabilities_are_calibrated_under_label_noise(spark):
     found = records(url_model.score_urls(table(spark, made_up_urls(6, 3000, noise=0.1), EXAMPLES), model))
     for likely in (False, True):
         side = [row for row in found if (row["reject_probability"] > 0.5) == likely]
-        assert abs(np.mean([row["reject_probability"] - row["rejected"] for row in side])) < 0.07
+        assert abs(np.mean([row["reject_probability"] - row["rejected"] for row in side])) < 0.04
 
 
 @pytest.mark.parametrize("rules", [[], [Rule(BLOCK, "net")]])
