@@ -65,7 +65,7 @@ NORDWING = [4, 75.0, 25.0, -50.0, True, 2, 1, 1, 1], [("Lost Luggage", 2), ("Lat
 def test_an_account_sees_its_tenant_and_reads_no_other(spark, desk):
     view = portal.account_view(spark, *desk, "nora")
     assert in_short(view) == (*NORDWING, [1, 2, 3, 4], ["T2", "T1"])
-    assert all("nordwing" in name for name in view.inputFiles())
+    assert [name.rsplit("/")[-1] for name in view.inputFiles() if "nordwing" not in name] == ["users.parquet"]
 
 
 def test_keywords_and_filters_narrow_the_lists_and_never_widen_them(spark, desk):

@@ -95,7 +95,7 @@ def test_sync_reports_its_work_and_can_be_repeated(spark, tmp_path, store, input
 def test_the_desk_cycle_survives_a_stop_and_a_second_run(spark, tmp_path, store, inputs, awkward_data, monkeypatch):
     arguments = *inputs("triage_requests", "manual_ticket_requests", "ticket_commands", "purge_requests"), store
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
