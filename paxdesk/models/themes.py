@@ -29,6 +29,8 @@ MAX_ITERATIONS = 500
 
 # Weights lie between 0 and 1, so sums of this many units per weight fit 64 bits for 8 trillion reviews.
 _UNITS = 1 << 20
+# No product of a review with a centre exceeds 1, so this handicap keeps an empty theme empty.
+_EMPTY = 2.0
 
 
 @dataclass(frozen=True)
@@ -84,10 +86,10 @@ def _settle(vectorized: DataFrame, themes: int, width: int, seed: int) -> tuple[
             table.flat[cells.to_numpy()] = totals.to_numpy()
             sums, sizes, moved = table[:, :width], table[:, width], table[:, width + 1]
             if before is not None and moved.sum() <= UNSETTLED_SHARE * sizes.sum():
-                return before
+                used_first = np.argsort(before[1] == _EMPTY, kind="stable")
+                return before[0][used_first], before[1][used_first]
             centres = sums / (_UNITS * np.maximum(sizes, 1))[:, None]
-            # No product exceeds 1, so a handicap of 2 keeps an empty theme empty.
-            before, now = now, (centres, np.where(sizes > 0, (centres**2).sum(axis=1) / 2, 2.0))
+            before, now = now, (centres, np.where(sizes > 0, (centres**2).sum(axis=1) / 2, _EMPTY))
     raise ArithmeticError(f"The themes have not settled after {MAX_ITERATIONS} passes")
 
 
