@@ -40,7 +40,7 @@ def digest(value: Column) -> Column:
 
 
 def row_key(id_column: str, text_column: str) -> Column:
-    """A key that is never null and that only rows with the same id and the same text share."""
+    """A key that is never null and that only rows with the same id and text share. Null counts as empty."""
     return digest(F.concat(digest(utf8(id_column)), utf8(text_column)))
 
 

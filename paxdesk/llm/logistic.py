@@ -12,7 +12,7 @@ def sigmoid(scores: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights with the least L2-penalised cross-entropy, by damped Newton steps. Targets may lie between 0 and 1."""
+    """The weights with the least L2-penalised cross-entropy, by damped Newton steps. Targets lie between 0 and 1."""
 
     def loss(weights: np.ndarray) -> float:
         scores = features @ weights

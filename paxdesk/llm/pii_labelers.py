@@ -93,6 +93,7 @@ _MAILBOX = "[A-Za-z0-9._%+-]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 _CAPITALISED = r"\p{Lu}\p{Ll}++(?![\p{L}\p{N}])"
 _DIGIT = "[0-9]"
+_BEFORE_NAMES = any_of(f"{TITLES} {NAME_OPENERS}")
 
 KINDS = (
     Kind(
@@ -170,7 +171,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!{any_of(f'{TITLES} {NAME_OPENERS}')} ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
+        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!{_BEFORE_NAMES} ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
         hint=r" (?<=\p{Ll} )\p{Lu}",
         listed=_whole_word(GIVEN_NAMES) + " ",
         also_listed=" " + _whole_word(SURNAMES),

@@ -7,8 +7,9 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(1, len(words) - 4))]) AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(1, len(words) - 4))
+    ]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -30,7 +31,9 @@ WITH worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), widths AS (
     SELECT DISTINCT least(13, len(words)) AS width FROM worded WHERE is_item AND len(words) > 0
 ), passages AS (

@@ -65,6 +65,7 @@ def judge_urls(
     """
     ruled = apply_rules(pages, rules, url_column)
     if model is None:
-        model = learn_url_model(ruled.select(F.col(url_column).alias("url"), (ruled.verdict == BLOCK).alias("rejected")))
+        rejected = F.col("verdict") == BLOCK
+        model = learn_url_model(ruled.select(F.col(url_column).alias("url"), rejected.alias("rejected")))
     by_model = F.when(F.col("reject_probability") > threshold, BLOCK).otherwise(ALLOW)
     return score_urls(ruled, model, url_column).withColumn("verdict", F.coalesce("verdict", by_model))

@@ -91,9 +91,9 @@ def learn_url_model(
     """Learn from all labelled URLs: four fifths are counted, and the rest calibrate.
 
     A URL counts once per label however often it is repeated. A null URL is empty, and a null label teaches nothing.
-    Contexts have up to ``order`` bytes. The two models keep the ``model_grams`` most frequent n-grams, which bounds what
-    is broadcast; a rarer one is predicted from a shorter context, which gets its probability. If a class has no URL to
-    count, every score is 0; if it has none to calibrate with, the score itself serves as log-odds.
+    Contexts have up to ``order`` bytes. The two models keep the ``model_grams`` most frequent n-grams, which bounds
+    what is broadcast; a rarer one is predicted from a shorter context, which gets its probability. If a class has no
+    URL to count, every score is 0; if it has none to calibrate with, the score itself serves as log-odds.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
@@ -114,8 +114,9 @@ def learn_url_model(
 def score_urls(rows: DataFrame, model: UrlModel, url_column: str = "url") -> DataFrame:
     """Add ``url_score`` and ``reject_probability`` of the whole URL. A null URL is empty. Nothing is shuffled."""
     spark = rows.sparkSession
-    judge = partial(_judge, spark.sparkContext.broadcast(model))
-    return with_fields(rows, batch_function(spark, judge, "url_score double, reject_probability double")(utf8(url_column)))
+    shared = spark.sparkContext.broadcast(model)
+    judge = batch_function(spark, partial(_judge, shared), "url_score double, reject_probability double")
+    return with_fields(rows, judge(utf8(url_column)))
 
 
 def _most_frequent(grams: DataFrame, most: int) -> DataFrame:

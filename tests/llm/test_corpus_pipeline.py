@@ -36,7 +36,8 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     final_texts = [clean, f"{third} <EMAIL>", long_text, "kalo mitú rensha"]
     assert [(row["text"], row["lang"]) for row in found] == [(text, "xx") for text in final_texts]
     assert [row["n_chars"] for row in found] == [*map(len, final_texts[:3]), None]
-    tokenized, tokenizer = in_id_order(corpus_pipeline.tokenize(spark, docs, str(tmp_path))), Vocabulary.read().tokenizer
+    tokenized = in_id_order(corpus_pipeline.tokenize(spark, docs, str(tmp_path)))
+    tokenizer = Vocabulary.read().tokenizer
     assert [tokenizer.decode(np.array(row["token_ids"])).decode() for row in tokenized] == final_texts
 
 

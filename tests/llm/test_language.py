@@ -43,7 +43,7 @@ def test_a_long_text_counts_the_same_in_pieces(monkeypatch):
 
 def test_odd_rows(spark, model):
     long_text = "kalo mitu " * 20 + " ".join(random_words(random.Random(3), 100_000, SYLLABLES["bb"]))
-    rows = [(0, None), (1, ""), (2, "12 $$ 😀"), (3, "KALO mitu"), (3, "KALO mitu"), (4, long_text), (None, "нетко дары")]
+    rows = [(0, None), (1, ""), (2, "12 $$ 😀"), *[(3, "KALO mitu")] * 2, (4, long_text), (None, "нетко дары")]
     judged = language.identify_languages(with_extras(table(spark, rows), "score"), model)
     found = in_id_order(judged)
     assert [row["lang_pred"] for row in found] == ["und", "und", "und", "aa", "aa", "bb", "cc"]

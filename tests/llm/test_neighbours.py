@@ -56,10 +56,11 @@ def test_recall_in_one_block_and_in_many(off_centre, block_bytes):
 
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
-    rows = [(0, [1.0, 0.0]), (3, [2.0, 2.0]), (3, [2.0, 2.0]), (2, [2.0**900] * 2), (1, [-1.0, 0.0]), (None, [1.0, 0.0])]
+    rows = [(0, [1.0, 0.0]), *[(3, [2.0, 2.0])] * 2, (2, [2.0**900] * 2), (1, [-1.0, 0.0]), (None, [1.0, 0.0])]
     vectors = with_extras(table(spark, rows + list(enumerate(unusable, 10)), VECTORS), "vector", "score", "rank")
     found = neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors.where("vec_id % 10 = 0"), 5)
-    assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 1 / math.sqrt(2)), (0, 2, 3, 1 / math.sqrt(2)), (0, 3, 1, -1)]
+    tied = 1 / math.sqrt(2)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 2, tied), (0, 2, 3, tied), (0, 3, 1, -1)]
 
 
 def test_a_large_group_of_equal_vectors(spark):

@@ -81,7 +81,8 @@ def test_the_classifier_adds_planted_spans_and_leaves_lookalikes(spark):
 def test_reliabilities_are_recovered_from_agreement_alone():
     chance, true_reliabilities = np.random.default_rng(1), np.array([0.95, 0.85, 0.75, 0.65])
     truth = np.where(chance.random(40_000) < 0.3, 1, -1)[:, None]
-    ballots = np.where(chance.random((40_000, 4)) < true_reliabilities, truth, -truth) * (chance.random((40_000, 4)) < 0.7)
+    ballots = np.where(chance.random((40_000, 4)) < true_reliabilities, truth, -truth)
+    ballots *= chance.random((40_000, 4)) < 0.7
     patterns, at, counts = np.unique(ballots, axis=0, return_inverse=True, return_counts=True)
     reliabilities, personal = pii.estimate_reliabilities(np.ones((len(patterns), 1)), patterns, counts)
     assert reliabilities == pytest.approx(true_reliabilities, abs=0.015)

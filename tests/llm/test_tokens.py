@@ -6,7 +6,6 @@ import random
 from fractions import Fraction
 
 import numpy as np
-import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st

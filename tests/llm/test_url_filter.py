@@ -43,7 +43,8 @@ def made_up_urls(seed: int, count: int, noise: float = 0.0) -> list[tuple[str, b
 
 def test_rules_and_odd_rows(spark):
     rows = [*enumerate(CASES), (20, "http://NET/"), (20, "http://NET/"), (None, "")]
-    found = in_id_order(judge_urls(with_extras(table(spark, rows, PAGES), "host", "rule"), queries.URL_RULES), "page_id")
+    pages = with_extras(table(spark, rows, PAGES), "host", "rule")
+    found = in_id_order(judge_urls(pages, queries.URL_RULES), "page_id")
     assert [(row["host"], row["path"], row["rule"]) for row in found] == [CASES[url] for _, url in rows]
     by_rule = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
     for row in found:

@@ -54,7 +54,8 @@ def test_odd_rows_come_back(spark, tmp_path):
 
 def test_revisits_name_their_response_and_small_payloads_are_not_revisited(spark, tmp_path):
     pages = table(spark, [(1, "a", "four"), (2, "b", "four"), (3, "c", "abc"), (4, "d", "abc")], PAGES).coalesce(1)
-    warc.write_archives(pages, str(tmp_path), min_revisit_bytes=4, captured_at=datetime(2024, 5, 1, tzinfo=timezone.utc))
+    may_day = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    warc.write_archives(pages, str(tmp_path), min_revisit_bytes=4, captured_at=may_day)
     (file,) = tmp_path.glob("*.warc.zst")
     with file.open("rb") as stream:
         headers = {fields["page-id"]: fields for fields, _ in warc_format.read_file(stream)}
