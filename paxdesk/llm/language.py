@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxdesk.llm.frames import stored, with_fields
+from paxdesk.llm.frames import stored, utf8, with_fields
 from paxdesk.llm.tasks import batch_function, map_batches, run_bounds, scramble
 
 UNDETERMINED = "und"
@@ -63,7 +63,7 @@ def learn_languages(
     """
     if dimensions % 64 or dimensions < 192:
         raise ValueError("dimensions must be a multiple of 64, from 192 on")
-    labelled = docs.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text")).dropna()
+    labelled = docs.select(F.col(lang_column).cast("string").alias("lang"), utf8(text_column).alias("text")).dropna()
     counts = map_batches(labelled, _count_by_language, "lang string, trigram long, n long")
     totals = counts.groupBy("lang", "trigram").agg(F.sum("n").alias("n")).sortWithinPartitions("lang")
     parts = map_batches(totals, partial(_bundle_by_language, dimensions), "lang string, part array<long>")
@@ -84,13 +84,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
         prototypes = model.prototypes.where(F.pmod(F.xxhash64("lang"), F.lit(blocks)) == block)
         shared = spark.sparkContext.broadcast(_as_matrix(prototypes.toArrow(), model.dimensions))
         nearest = batch_function(spark, partial(_nearest_language, shared), "lang_pred string, score double")
-        docs = with_fields(stored(docs) if block else docs, nearest(F.col(text_column).cast("string"), *best_so_far))
+        docs = with_fields(stored(docs) if block else docs, nearest(utf8(text_column), *best_so_far))
         best_so_far = [F.col("lang_pred"), F.col("score")]
     return docs.withColumn("score", F.greatest("score", F.lit(0.0)))
 
 
-def trigram_counts(text: str) -> Counts:
-    """The trigrams of a text. A long one is counted in overlapping pieces to bound memory."""
+def trigram_counts(data: bytes) -> Counts:
+    """The trigrams of a UTF-8 text. A long one is counted in overlapping pieces to bound memory."""
+    text = data.decode(errors="replace")
     padded, pieces = f" {text} ", []
     for start in range(0, len(text) or 1, _PIECE_CHARS):
         letters = _letter_table()[np.frombuffer(padded[start : start + _PIECE_CHARS + 2].encode("utf-32-le"), "<u4")]
@@ -172,7 +173,7 @@ def _nearest_language(shared: Broadcast, texts: pa.Array, langs: pa.Array, score
     names, prototypes = shared.value
     best = list(zip(langs.to_pylist(), scores.to_pylist()))
     for first in range(0, len(texts) if names else 0, _TEXTS_AT_ONCE):
-        counted = [trigram_counts(text or "") for text in texts[first : first + _TEXTS_AT_ONCE].to_pylist()]
+        counted = [trigram_counts(text) for text in texts[first : first + _TEXTS_AT_ONCE].to_pylist()]
         profiles = bundle(counted, prototypes.shape[1])
         lengths = np.outer(np.linalg.norm(profiles, axis=1), np.linalg.norm(prototypes, axis=1))
         cosines = np.clip(profiles @ prototypes.T / np.maximum(lengths, 1), 0, 1)

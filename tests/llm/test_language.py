@@ -31,11 +31,11 @@ def test_a_profile_is_the_weighted_sum_of_products_of_rotated_letter_vectors():
     plain = "\0abab\0\0é\0abab\0"
     counts = Counter(plain[at : at + 3] for at in range(len(plain) - 2) if plain[at + 1] != "\0")
     expected = sum(round(4 * n**0.5) * letter(a, 2) * letter(b, 1) * letter(c, 0) for (a, b, c), n in counts.items())
-    assert np.array_equal(language.bundle([language.trigram_counts("ABab, É1abab")], 256)[0], expected)
+    assert np.array_equal(language.bundle([language.trigram_counts("ABab, É1abab".encode())], 256)[0], expected)
 
 
 def test_a_long_text_counts_the_same_in_pieces(monkeypatch):
-    text = " ".join(random_words(random.Random(2), 200))
+    text = " ".join(random_words(random.Random(2), 200)).encode()
     whole = language.trigram_counts(text)
     monkeypatch.setattr(language, "_PIECE_CHARS", 7)
     assert all(map(np.array_equal, whole, language.trigram_counts(text)))
