@@ -8,7 +8,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from paxdesk.domain import SEED
-from paxdesk.llm.tasks import scramble
+from paxdesk.llm.tasks import run_bounds, scramble
 
 _SHINGLES_AT_ONCE = 512
 # A pair at the threshold falls this many standard deviations short in its estimate a few times in a million.
@@ -56,15 +56,18 @@ class MinHash:
         """The shingles of ``words_of`` a text, as tuples, repeats included."""
         return zip(*(words[at:] for at in range(min(self.shingle_words, len(words)))))
 
-    def sketch(self, words: list[bytes]) -> tuple[int, np.ndarray, bytes]:
-        """The set size, the bucket in each band, and the packed signature of at least one word."""
+    def shingle_hashes(self, words: list[bytes]) -> np.ndarray:
+        """The distinct 64-bit hashes of the shingles of at least one word."""
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         shingles = hashes
         for at in range(1, min(self.shingle_words, len(words))):
             shingles = shingles[:-1] * self._multipliers[0] + hashes[at:]
         shingles = np.sort(scramble(shingles))
-        size = 1 + np.count_nonzero(shingles[1:] != shingles[:-1])
+        return shingles[run_bounds(shingles)[:-1]]
 
+    def sketch(self, words: list[bytes]) -> tuple[int, np.ndarray, bytes]:
+        """The set size, the bucket in each band, and the packed signature of at least one word."""
+        shingles = self.shingle_hashes(words)
         # Multiplying by an odd number permutes the odd 32-bit integers.
         short, permutations = shingles.astype(np.uint32) | 1, self._multipliers.astype(np.uint32)
         minima = np.full(self.hashes, 0xFFFFFFFF, np.uint32)
@@ -75,7 +78,7 @@ class MinHash:
 
         buckets = minima[: self.hashes - self.hashes % self.band_rows].reshape(-1, self.band_rows).sum(axis=1)
         planes = minima >> np.arange(self.bits, dtype=np.uint64)[:, None] & np.uint64(1)
-        return size, buckets.view(np.int64), np.packbits(planes.astype(np.uint8)).tobytes()
+        return len(shingles), buckets.view(np.int64), np.packbits(planes.astype(np.uint8)).tobytes()
 
     def estimate(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The similarity of rows of signatures read as 64-bit words, corrected for low bits that agree by chance."""

@@ -6,7 +6,8 @@ texts. A tile skips pairs that are already connected, so it returns fewer links
 
 A bucket too large for one tile is cut into blocks, and at first only the members of a block meet. That is enough to
 connect a large group of near copies at a cost in proportion to its size. A second pass makes up for all pairs left out:
-in each such bucket, the members outside its largest component meet all others.
+in each such bucket, the members outside its largest component meet all others. Where these are very many, as when
+unrelated documents share a passage, counting shingles first rules out those that cannot reach the threshold.
 """
 
 import hashlib
@@ -27,6 +28,9 @@ from paxdesk.llm.tasks import batch_function, map_groups, matrix, run_bounds
 BLOCK_MEMBERS = 256
 _SHINGLES_PER_MEMBER = 1_000
 
+# Sending a signature to this many tiles costs about as much as counting a text's shingles across the cluster.
+WIDE_BUCKET_BLOCKS = 32
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -108,7 +112,13 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash, block: int
         return components
 
     placed = stored(renamed(crowded.withColumn("component", F.col("node")), "component", components))
-    across_blocks = screened(_tiles_across_blocks(placed, block))
+    layout = _layout(placed, block)
+    wide = layout.where(F.col("outer") > WIDE_BUCKET_BLOCKS)
+    if not wide.isEmpty():
+        hopeful = _able_to_link(placed.join(wide, "bucket", "left_semi"), bodies, minhash)
+        placed = stored(placed.join(wide, "bucket", "left_anti").unionByName(hopeful))
+        layout = _layout(placed, block)
+    across_blocks = screened(_tiles_across_blocks(placed, layout))
     if across_blocks.isEmpty():
         return components
     joined = confirmed(across_blocks)
@@ -133,18 +143,35 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     return members.select(tile.alias("tile"), F.lit(0).alias("side"), "band", "node", F.col("node").alias("component"))
 
 
-def _tiles_across_blocks(members: DataFrame, block: int) -> DataFrame:
-    """Pair each block of a bucket's outsiders with all its blocks. Those of the largest component never meet."""
+def _able_to_link(members: DataFrame, bodies: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that have enough of their shingles in members of other components. No other can gain a link."""
+    hashes = batch_function(members.sparkSession, partial(_shingle_hashes, minhash), "array<long>")
+    texts = members.select("node", "component").distinct().join(bodies, "node")
+    sets = stored(texts.select("node", "component", hashes("data").alias("hashes")))
+    shingles = sets.select("node", "component", F.explode("hashes").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared"))
+    enough = 100 * F.count("shared") >= minhash.percent * F.count("*")
+    judged = shingles.join(stored(owners.where("shared")), "shingle", "left").groupBy("node").agg(enough.alias("able"))
+    return members.join(judged.where("able"), "node", "left_semi")
+
+
+def _layout(members: DataFrame, block: int) -> DataFrame:
+    """For each bucket with several components: the ``largest``, its ``inner`` blocks, and the ``outer`` of the rest."""
     weights = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     layout = weights.groupBy("bucket").agg(
         F.max_by("component", "weight").alias("largest"),
         F.ceil(F.max("weight") / block).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / block).alias("outer"),
     )
+    return stored(layout.where(F.col("outer") > 0))
+
+
+def _tiles_across_blocks(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Pair each outer block of a bucket with all its blocks. Inner blocks never meet each other."""
     inside, inner, outer = F.col("component") == F.col("largest"), F.col("inner"), F.col("outer")
     own = F.when(inside, outer + _block_among("inner")).otherwise(_block_among("outer"))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    paired = members.join(stored(layout.where(outer > 0)), "bucket").withColumn("other", F.explode(partners))
+    paired = members.join(layout, "bucket").withColumn("other", F.explode(partners))
     return paired.select(
         F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),
         F.signum(own - F.col("other")).cast("int").alias("side"),
@@ -156,7 +183,12 @@ def _tiles_across_blocks(members: DataFrame, block: int) -> DataFrame:
 
 def _sketches(minhash: MinHash, texts: pa.Array) -> Iterator[tuple]:
     for words in map(words_of, texts.to_pylist()):
-        yield (hashlib.sha256(b" ".join(words)).digest()[:16], *minhash.sketch(words)) if words else (None, 0, None, None)
+        digest = hashlib.sha256(b" ".join(words)).digest()[:16]
+        yield (digest, *minhash.sketch(words)) if words else (None, 0, None, None)
+
+
+def _shingle_hashes(minhash: MinHash, texts: pa.Array) -> Iterator[np.ndarray]:
+    return (minhash.shingle_hashes(words_of(data)).view(np.int64) for data in texts.to_pylist())
 
 
 def _likely_pairs(minhash: MinHash, tiles: pa.Table, component: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

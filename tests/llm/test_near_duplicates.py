@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from paxdesk.llm import near_duplicates
 from paxdesk.llm.components import connected_components
 from paxdesk.llm.minhash import MinHash
 from paxdesk.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -75,6 +76,21 @@ def test_families_and_chains_in_whole_and_in_cut_buckets(spark, block_members):
     assert in_id_order(found) == by_brute_force(texts, 85)
 
 
+def test_documents_that_share_only_a_passage_are_ruled_out_before_their_blocks_meet(spark, monkeypatch):
+    passage, pair_blocks, paired = counted_words("p", 100), near_duplicates._tiles_across_blocks, []
+
+    def counting(members, layout):
+        paired.append(members.join(layout, "bucket").select("node").distinct().count())
+        return pair_blocks(members, layout)
+
+    monkeypatch.setattr(near_duplicates, "WIDE_BUCKET_BLOCKS", 0)
+    monkeypatch.setattr(near_duplicates, "_tiles_across_blocks", counting)
+    texts = [f"{passage} {counted_words(f'own{at}x', 4 if at % 50 == 7 else 25)}" for at in range(300)]
+    found = in_id_order(near_duplicate_groups(numbered(spark, texts), minhash=STRICT, block_members=4))
+    assert found == by_brute_force(texts, 85) and sum(not row["kept"] for row in found) == 5
+    assert paired == [6]
+
+
 def test_repeated_rows_and_null_ids(spark):
     near = [(4, counted_words("w", 100)), (4, counted_words("w", 101))]
     docs = table(spark, [(1, "a b"), (1, "a b"), (None, "A B"), (2, None), (2, None), (3, None), *near])
