@@ -13,8 +13,8 @@ from paxdesk.operators.shaping import lane, with_total_scope
 # 2^14 registers give a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
 
-# The rank of an estimated percentile is off by at most 1 / accuracy.
-PERCENTILE_ACCURACY = 1_000
+# The size of a KLL sketch. The rank of an estimated percentile is then off by less than 0.15 percent.
+PERCENTILE_SKETCH_SIZE = 2_000
 RESOLUTION_PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 
@@ -24,15 +24,15 @@ def resolution_percentiles(tickets: DataFrame) -> DataFrame:
     resolved = tickets.where(F.col("status").isin(*RESOLVED_STATUSES)).select(
         or_default("airline", UNKNOWN_AIRLINE).alias("airline"), hours.alias("hours")
     )
-    estimates = F.percentile_approx("hours", list(RESOLUTION_PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return (
-        with_total_scope(resolved, "airline", ALL)
-        .groupBy("is_total", "airline")
-        .agg(
-            F.count("*").alias("n_tickets"),
-            *[estimates[at].alias(name) for at, name in enumerate(RESOLUTION_PERCENTILES)],
-        )
-    )
+    scope, merged = ["is_total", "airline"], F.kll_merge_agg_double("sketch", PERCENTILE_SKETCH_SIZE).alias("sketch")
+    by_lane = with_total_scope(resolved.withColumn("lane", lane()), "airline", ALL).groupBy(*scope, "lane")
+    sketches = by_lane.agg(F.kll_sketch_agg_double("hours", PERCENTILE_SKETCH_SIZE).alias("sketch"))
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in RESOLUTION_PERCENTILES.items()
+    ]
+    count = F.kll_sketch_get_n_double("sketch").alias("n_tickets")
+    return sketches.groupBy(*scope).agg(merged).select(*scope, count, *estimates)
 
 
 def distinct_reviews(cleaned: DataFrame) -> DataFrame:
