@@ -59,7 +59,9 @@ def release_sentiment_model(
     SentimentClassifier.fit(load(spark, cleaned), stop_list, l2).save(model)
 
 
-def refresh_deployed_model(spark: SparkSession, cleaned: Source, requests: Source, model: str, results: str) -> DataFrame:
+def refresh_deployed_model(
+    spark: SparkSession, cleaned: Source, requests: Source, model: str, results: str
+) -> DataFrame:
     """Fit the term model on all reviews and deploy it at ``model``; return each live clause as judged before and after.
 
     Vocabulary, rarities and coefficients are one table that is replaced in one step, so triage never sees a mix.

@@ -105,7 +105,7 @@ def benchmark_classifiers(
 
     records = [record(VOCABULARY), record(HASHED)]
     table = local_table(spark, records, _BENCHMARK_SCHEMA)
-    lines = [{"measure": name, VOCABULARY: first, HASHED: second} for name, first, second in zip(table.columns, *records)]
+    lines = [{"measure": name, VOCABULARY: one, HASHED: other} for name, one, other in zip(table.columns, *records)]
     Results(spark, results).report(lines[1:], "summary")
     return table
 
@@ -177,7 +177,9 @@ def _try_baseline(rows: DataFrame, stop_list: StopList, clock: Stopwatch) -> dic
     return evaluation.headline(fitted.predict(on_side(vectorized, TEST)))
 
 
-def _sweep(spark: SparkSession, cleaned: Source, stop_words: Source, results: str, trials: dict[str, Trial]) -> DataFrame:
+def _sweep(
+    spark: SparkSession, cleaned: Source, stop_words: Source, results: str, trials: dict[str, Trial]
+) -> DataFrame:
     records = list(_timed_trials(load(spark, cleaned), _stop_list(spark, stop_words), trials))
     table = local_table(spark, records, _SWEEP_SCHEMA)
     frame = pd.DataFrame(records, columns=table.columns)

@@ -33,8 +33,8 @@ def fit_vocabulary(cleaned: DataFrame, size: int = VOCABULARY_SIZE, terms_of: Te
     counts = counts.agg(F.sum("_n").alias("total_count"), F.count("*").alias("doc_count"))
     ranked = first_overall(counts, [F.col("term") != "", F.desc("total_count"), "term"], size + 1, "place")
     idf = F.ln(F.first("doc_count").over(Window.orderBy("place")) / F.col("doc_count"))
-    entries = ranked.select("term", (F.col("place") - 1).alias("term_rank"), "total_count", "doc_count", idf.alias("idf"))
-    return entries.where("term_rank > 0")
+    rank = (F.col("place") - 1).alias("term_rank")
+    return ranked.select("term", rank, "total_count", "doc_count", idf.alias("idf")).where("term_rank > 0")
 
 
 class Vocabulary:

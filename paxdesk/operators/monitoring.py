@@ -60,7 +60,7 @@ def urgent_spans(issues: DataFrame) -> DataFrame:
 
 
 def bursts_in_reach(bursts: DataFrame, spans: DataFrame) -> DataFrame:
-    """The ``bursts`` that one of the ``spans`` would join. A filter on the ends of all spans lets the scan skip most."""
+    """The ``bursts`` that one of the ``spans`` would join. A filter on their outer ends lets the scan skip most."""
     reach = spans.select(
         F.col("airline").alias("of_airline"),
         plus_micros(F.col("first_at"), -BURST_GAP).alias("earliest"),

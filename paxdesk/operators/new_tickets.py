@@ -76,7 +76,8 @@ def analyses_with_tickets(
 def tickets_from_analyses(analyses: DataFrame) -> DataFrame:
     """The ``generated_tickets`` of ``analyses_with_tickets`` as rows of the store."""
     review = F.col("text").alias("original_review")
-    return _opened(analyses.select("request_id", "airline", "received_at", review, F.inline("generated_tickets")), REVIEW)
+    listed = analyses.select("request_id", "airline", "received_at", review, F.inline("generated_tickets"))
+    return _opened(listed, REVIEW)
 
 
 def tickets_from_forms(forms: DataFrame) -> DataFrame:

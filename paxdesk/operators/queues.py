@@ -17,7 +17,7 @@ DEFAULT_LIMIT, MAX_LIMIT = 100, 500
 
 
 def matching_tickets(tickets: DataFrame, **filters: str | None) -> DataFrame:
-    """The tickets that pass filters on ``FILTER_FIELDS``. A value that is missing, empty or ``All`` accepts anything."""
+    """The tickets that pass filters on ``FILTER_FIELDS``. A missing or empty value, or ``All``, accepts any."""
     if unknown := sorted(set(filters) - set(FILTER_FIELDS)):
         raise ValueError(f"Tickets cannot be filtered by {', '.join(unknown)}")
     for name, wanted in filters.items():

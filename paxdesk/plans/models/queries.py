@@ -93,7 +93,8 @@ def tune_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def scalability_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and quality of the main classifier on growing slices of the reviews."""
     inputs = clean_reviews(spark, data_dir), _stop_words(spark, data_dir)
-    return experiments.sweep_sentiment_model(spark, *inputs, scratch_folder(spark)).drop("classifier", "feature_seconds")
+    sweep = experiments.sweep_sentiment_model(spark, *inputs, scratch_folder(spark))
+    return sweep.drop("classifier", "feature_seconds")
 
 
 def baseline_scalability_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

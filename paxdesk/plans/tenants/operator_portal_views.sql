@@ -1,4 +1,6 @@
-WITH accounts AS (SELECT username, airline AS own, role = 'super_admin' OR airline = 'All' AS is_global FROM portal_users),
+WITH accounts AS (
+    SELECT username, airline AS own, role = 'super_admin' OR airline = 'All' AS is_global FROM portal_users
+),
 seen_reviews AS (SELECT * FROM accounts JOIN ${clean_reviews} ON is_global OR lower(airline_clean) = lower(own)),
 seen_tickets AS (SELECT * FROM accounts JOIN ${sync_ticket_store} ON is_global OR airline = own),
 review_parts AS (

@@ -59,12 +59,14 @@ def stream_stalls(
         slots = batch.fold_into(slot_table, monitoring.action_slots(batch.rows), _KEY, monitoring.combine_action_slots)
         before = F.lit(flags.version.notes.get("clock")).cast("timestamp_ntz")
         latest = F.greatest(F.max("issued_at"), before)
-        clock, first_day, last_day = batch.rows.select(latest.cast("string"), *map(day_number, (before, latest))).first()
+        moved = batch.rows.select(latest.cast("string"), day_number(before), day_number(latest))
+        clock, first_day, last_day = moved.first()
         now, deadline = F.lit(clock).cast("timestamp_ntz"), F.col("deadline")
 
         pending.append(slots.withColumn("deadline", monitoring.work_deadline()).where(deadline >= now))
         if first_day is not None:
-            passed = pending.read(lambda day: first_day <= day <= last_day).where((deadline >= before) & (deadline < now))
+            of_those_days = pending.read(lambda day: first_day <= day <= last_day)
+            passed = of_those_days.where((deadline >= before) & (deadline < now))
             others_due = rows_with_keys(batch.table(slot_table).read(), passed.join(slots, _KEY, "left_anti"), _KEY)
             slots = materialize(slots.unionByName(others_due))
 

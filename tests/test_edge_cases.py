@@ -125,7 +125,7 @@ def test_full_confidence_falls_into_the_last_bin(answer):
 
 
 def test_a_command_across_tenants_is_found_even_if_only_the_case_differs(answer):
-    users = [("ann", "ann@example.org", "airline_admin", "A", None), ("sam", "sam@example.org", "super_admin", "B", None)]
+    users = [("ann", "a@example.org", "airline_admin", "A", None), ("sam", "s@example.org", "super_admin", "B", None)]
     stored = [ticket("own"), ticket("cased", airline="a"), ticket("ownerless", airline=None)]
     issued = [("own", "ann"), ("cased", "ann"), ("ownerless", "ann"), ("own", "sam"), ("own", "Ann"), ("own", None)]
     commands = [command(at, name, user=user) for at, (name, user) in enumerate([*issued, ("missing", None)])] * 2

@@ -167,7 +167,8 @@ def test_the_baseline_reaches_the_minimum_of_its_loss(finished, job):
 
 def test_a_refresh_judges_each_clause_with_the_old_and_the_newly_fitted_model(finished, small_data):
     rows, reviews = finished("refreshed")[0], stated_result("upsert_cleaned_reviews", small_data)
-    before = {(row["request_id"], row["clause_idx"]): row for row in stated_result("triage_with_stored_model", small_data)}
+    earlier = stated_result("triage_with_stored_model", small_data)
+    before = {(row["request_id"], row["clause_idx"]): row for row in earlier}
     texts = [review["clean_text"] for review in reviews]
     features = dense_features(texts + [row["issue_description"].lower() for row in rows], texts)
     truth = np.eye(3)[[review["label"] for review in reviews] + [0] * len(rows)]
@@ -333,10 +334,9 @@ def test_the_benchmark_report_adds_up(spark, finished, medium_data):
 def test_the_rarest_of_300_categories_is_predicted_also_after_saving(spark, tmp_path):
     names = ["".join(chr(ord("a") + int(digit)) for digit in f"{number:03}") for number in range(300)]
     examples = [(f"My {name} again", name) for at, name in enumerate(names) for _ in range(1 + (299 - at) // 30)]
-    CategoryClassifier.fit(local_table(spark, examples, "text string, reason string"), "text", "reason").save(
-        spark, str(tmp_path)
-    )
-    texts = local_table(spark, [(f"again, my {name}!", name) for name in names] + [("?", "aaa")], "text string, own string")
+    unseen = [(f"again, my {name}!", name) for name in names] + [("?", "aaa")]
+    train, texts = (local_table(spark, rows, "text string, own string") for rows in (examples, unseen))
+    CategoryClassifier.fit(train, "text", "own").save(spark, str(tmp_path))
     predicted = CategoryClassifier.load(spark, str(tmp_path)).predict(texts, "text").collect()
     assert len(predicted) == 301 and all(row.category == row.own and 0 < row.confidence <= 1 for row in predicted)
 
@@ -346,7 +346,8 @@ def test_a_stop_list_of_any_length_gives_the_same_tokens(spark, awkward_data):
     long_list = StopList.of(filler.union(read_table(spark, awkward_data, "stop_words")))
     expected = stated_result("tokenize_reviews", awkward_data)
     assert long_list.inline is None
-    assert_same_rows(hashed_features.tokenize(clean_reviews(spark, awkward_data), long_list).select(*expected[0]), expected)
+    tokenized = hashed_features.tokenize(clean_reviews(spark, awkward_data), long_list)
+    assert_same_rows(tokenized.select(*expected[0]), expected)
 
 
 def test_a_saved_classifier_scores_alike_when_its_stop_list_is_joined(spark, finished, monkeypatch):

@@ -79,7 +79,7 @@ def test_global_empty_and_unknown_accounts(spark, desk):
     figures, _, ledger, queue = in_short(portal.account_view(spark, *desk, "root"))
     assert figures == [5, 60.0, 20.0, -40.0, True, 5, 4, 1, 2]
     assert (ledger, queue) == ([1, 2, 3, 4, 5], ["T4", "T5", "T3", "T2", "T1"])
-    assert in_short(portal.account_view(spark, *desk, "nobody")) == ([0, None, None, None, None, 0, 0, 0, 0], [], [], [])
+    assert in_short(portal.account_view(spark, *desk, "nobody")) == ([0] + [None] * 4 + [0] * 4, [], [], [])
     with pytest.raises(LookupError):
         portal.account_view(spark, *desk, "stranger")
 

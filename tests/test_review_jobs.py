@@ -173,7 +173,7 @@ def test_airlines_are_listed_once_and_in_order(spark, awkward_data):
 @pytest.mark.parametrize("whole_file_bytes", [csv_folder.WHOLE_FILE_BYTES, 0])
 def test_nested_and_compressed_files_are_loaded(spark, tmp_path, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", whole_file_bytes)
-    packers = {"a.csv": bytes, "2024-04-01/a.csv": bytes, "day=2/x/b +é.CSV.gz": gzip.compress, "c.csv.bz2": bz2.compress}
+    packers = {"a.csv": bytes, "04-01/a.csv": bytes, "day=2/x/b +é.CSV.gz": gzip.compress, "c.csv.bz2": bz2.compress}
     for number, (name, pack) in enumerate(packers.items()):
         path = tmp_path / "in box" / name
         path.parent.mkdir(parents=True, exist_ok=True)

@@ -174,8 +174,9 @@ def test_analysis_carries_on_without_its_models(spark, tmp_path, inputs, awkward
 def made_up_requests(spark, *numbers: int):
     """A complaint and a hand-typed request for each number."""
     reviews = [(number, "They lost my luggage", "Nordwing", True, START, START) for number in numbers]
-    forms = [(number, "A call", "Seat broken", "In-flight Services", None, None, "Aéro/Sud", START) for number in numbers]
-    return local_table(spark, reviews, schemas.TRIAGE_REQUESTS), local_table(spark, forms, schemas.MANUAL_TICKET_REQUESTS)
+    forms = [(number, "A call", "App broken", "Digital Support", None, None, "Aéro/Sud", START) for number in numbers]
+    typed = local_table(spark, forms, schemas.MANUAL_TICKET_REQUESTS)
+    return local_table(spark, reviews, schemas.TRIAGE_REQUESTS), typed
 
 
 def commands_for(spark, ticket_ids: list[str], kind: str, status: str | None = None):
@@ -213,7 +214,7 @@ def test_the_next_desk_run_can_resolve_the_tickets_of_the_last(spark, tmp_path):
 
     first_day = [ticket["ticket_id"] for ticket in run(1, [])]
     second_day = run(2, first_day)
-    assert Counter((ticket["request_id"], ticket["status"]) for ticket in second_day) == {(1, "Resolved"): 2, (2, "Open"): 2}
+    assert Counter((row["request_id"], row["status"]) for row in second_day) == {(1, "Resolved"): 2, (2, "Open"): 2}
     assert_same_rows(run(2, first_day), second_day)
 
 
