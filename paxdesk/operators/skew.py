@@ -84,17 +84,18 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Da
     A few text keys also become a filter of the scan, which then skips most of any file that is sorted by them.
     """
     keys, leading = wanted.select(*key).dropna().distinct(), key[0]
-    few = keys.limit(FILTER_KEYS + 1).toArrow()
-    if few.num_rows > FILTER_KEYS or few.nbytes > BROADCAST_BYTES:
-        return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi")
+    count = keys.count()
+    if count > FILTER_KEYS:
+        return rows.join(F.broadcast(keys) if fits_broadcast(keys, count) else keys, list(key), "left_semi")
+    few = keys.toArrow()
     if keys.schema[leading].dataType == StringType():
         rows = rows.where(is_listed(leading, few[leading].unique().to_pylist()))
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(few, keys.schema)), list(key), "left_semi")
+    return rows.join(rows.sparkSession.createDataFrame(few, keys.schema), list(key), "left_semi")
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
+def fits_broadcast(lookup: DataFrame, count: int | None = None) -> bool:
     """Measure whether a table is small enough to be sent to every executor. Only a short one is weighed."""
-    if lookup.count() > BROADCAST_ROWS:
+    if (lookup.count() if count is None else count) > BROADCAST_ROWS:
         return False
     return (lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= BROADCAST_BYTES
 

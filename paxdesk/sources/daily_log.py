@@ -35,7 +35,7 @@ class DailyLog:
 
     def read(self, is_wanted: Callable[[int], bool]) -> DataFrame:
         """The rows of the days whose ``day_number`` is wanted."""
-        names = files.matching_names(self.spark, self.path, "day=*")
+        names = files.matching_names(self.spark, self.path, "day=*[0-9]")
         folders = [f"{self.path}/{name}" for name in names if is_wanted(int(name.removeprefix("day=")))]
         if not folders:
             return local_table(self.spark, [], self.schema)

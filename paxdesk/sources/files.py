@@ -31,12 +31,10 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(target).getLen()
 
 
-def matching_names(spark: SparkSession, folder: str, pattern: str, last: int | None = None) -> list[str]:
-    """The names in ``folder`` that match a glob pattern, ascending; with ``last``, only that many from the end."""
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match a glob pattern, ascending."""
     system, target = _resolve(spark, f"{folder}/{pattern}")
-    matches = system.globStatus(target) or []
-    first = 0 if last is None else max(0, len(matches) - last)
-    return [matches[at].getPath().getName() for at in range(first, len(matches))]
+    return [match.getPath().getName() for match in system.globStatus(target) or []]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
