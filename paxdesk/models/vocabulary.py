@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from paxdesk.functions.arrays import bind, literal_array, sum_of
 from paxdesk.functions.terms import sublinear_weight, words_and_pairs
-from paxdesk.operators.shaping import compute_once, explode_counted, first_overall, lane
+from paxdesk.operators.shaping import compute_once, first_overall, lane
 from paxdesk.sources.workspace import scratch_folder
 
 VOCABULARY_SIZE = 5_000
@@ -27,10 +27,16 @@ _SPARSE = 0
 
 def fit_vocabulary(cleaned: DataFrame, size: int = VOCABULARY_SIZE, terms_of: TermRule = words_and_pairs) -> DataFrame:
     """The ``size`` most frequent terms of ``clean_text``, with their counts and ``idf`` = ln(N / ``doc_count``)."""
-    # Every text also gets the empty term. That is ranked first and counts the texts, so one pass is enough.
-    terms = F.array_append(terms_of(F.col("clean_text")), "")
-    counts = explode_counted(cleaned, terms, "term", "_n").groupBy("term")
-    counts = counts.agg(F.sum("_n").alias("total_count"), F.count("*").alias("doc_count"))
+    # Each text lists all its terms and then its distinct ones, so the position tells which count an entry adds to; that
+    # is cheaper than counting within the row. The empty term at the end counts the texts, and is ranked first.
+    entries = F.concat("terms", F.array_distinct("terms"), F.array(F.lit("")))
+    listed = cleaned.select(terms_of(F.col("clean_text")).alias("terms")).select(
+        F.size("terms").alias("n_terms"), F.posexplode(entries).alias("at", "term")
+    )
+    is_occurrence = F.col("at") < F.col("n_terms")
+    counts = listed.groupBy("term").agg(
+        F.count_if(is_occurrence).alias("total_count"), F.count_if(~is_occurrence).alias("doc_count")
+    )
     ranked = first_overall(counts, [F.col("term") != "", F.desc("total_count"), "term"], size + 1, "place")
     idf = F.ln(F.first("doc_count").over(Window.orderBy("place")) / F.col("doc_count"))
     rank = (F.col("place") - 1).alias("term_rank")
