@@ -48,8 +48,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_text_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, but a lone file too small for Spark to split is dealt out to the idle cores."""
-    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    """Like ``read_table``, but ``dealt_out`` if it is a lone small file."""
+    return dealt_out(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def dealt_out(rows: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` read from ``path``, spread over the idle cores if that is a lone file too small to be split."""
+    spark = rows.sparkSession
     if not files.is_file(spark, path):
         return rows
     size, cores = files.size(spark, path), spark.sparkContext.defaultParallelism
