@@ -58,12 +58,10 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-    vocabulary = tokens.Vocabulary.read()
-    decoded = tokens.decode(tokens.encode(corpus_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    return tokens.round_trip(corpus_table(spark, data_dir, "documents"), tokens.Vocabulary.read()).select(
         "doc_id",
         "n_tokens",
-        tokens.ids_digest(spark).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -5,7 +5,6 @@ whose size does not depend on the corpus, is broadcast.
 """
 
 import base64
-import hashlib
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -15,11 +14,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxdesk.llm.frames import utf8, with_fields
-from paxdesk.llm.prefix_bpe import ID_TYPE, Tokenizer
+from paxdesk.llm.prefix_bpe import Tokenizer
 from paxdesk.llm.tasks import batch_function
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -66,6 +65,15 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     return docs.withColumn("decoded", _on_workers(docs, vocabulary, _decode, "binary")(ids_column))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker per task, where chaining the two would take two.
+
+    Also adds ``packed_ids``: the ids as little-endian 32-bit integers, the form in which trainers read them.
+    """
+    columns = "token_ids array<int>, n_tokens long, packed_ids binary, decoded binary"
+    return with_fields(docs, _on_workers(docs, vocabulary, _round_trip, columns)(utf8(text_column)))
+
+
 def edit(docs: DataFrame, vocabulary: Vocabulary, start: Column, end: Column, replacement: Column) -> DataFrame:
     """Update the ``token_ids`` and ``n_tokens`` of ``encode`` for a change of the text, encoding only near the change.
 
@@ -81,11 +89,6 @@ def append(docs: DataFrame, vocabulary: Vocabulary, addition: Column) -> DataFra
     return edit(docs, vocabulary, F.lit(None), F.lit(None), addition)
 
 
-def ids_digest(spark: SparkSession, ids_column: str = "token_ids") -> Column:
-    """The SHA-256, in hex, of the ids of ``encode`` as little-endian 32-bit integers."""
-    return batch_function(spark, _digests, "string")(ids_column)
-
-
 def _on_workers(docs: DataFrame, vocabulary: Vocabulary, function: Callable, result_type: str) -> Callable[..., Column]:
     spark = docs.sparkSession
     return batch_function(spark, partial(function, spark.sparkContext.broadcast(vocabulary)), result_type)
@@ -103,6 +106,11 @@ def _count(vocabulary: Broadcast, texts: pa.Array) -> Iterator[tuple]:
     return ((len(ids),) for ids in _encoded(vocabulary, texts))
 
 
+def _round_trip(vocabulary: Broadcast, texts: pa.Array) -> Iterator[tuple]:
+    tokenizer = vocabulary.value.tokenizer
+    return ((ids, len(ids), ids.tobytes(), tokenizer.decode(ids)) for ids in _encoded(vocabulary, texts))
+
+
 def _id_arrays(lists: pa.Array) -> Iterator[np.ndarray | None]:
     return (ids.values.to_numpy() if ids.is_valid and not ids.values.null_count else None for ids in lists)
 
@@ -122,7 +130,3 @@ def _edit(vocabulary: Broadcast, lists: pa.Array, *changes: pa.Array) -> Iterato
         except (LookupError, UnicodeDecodeError):
             ids = None
         yield ids, None if ids is None else len(ids)
-
-
-def _digests(lists: pa.Array) -> Iterator[str | None]:
-    return (None if ids is None else hashlib.sha256(ids.astype(ID_TYPE)).hexdigest() for ids in _id_arrays(lists))

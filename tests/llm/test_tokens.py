@@ -6,6 +6,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,11 +60,16 @@ def test_an_edit_equals_encoding_anew(before, old, new, after):
     assert TOKENIZER.edit(ids, len(before), len(before + old), new).tolist() == expected_ids(before + new + after)
 
 
-def test_odd_rows(spark):
+def chained(docs, vocabulary):
+    return tokens.decode(tokens.encode(docs, vocabulary), vocabulary)
+
+
+@pytest.mark.parametrize("there_and_back", [chained, tokens.round_trip])
+def test_odd_rows(spark, there_and_back):
     long_texts = [" ".join(random_words(random.Random(1), 100_000)), "ab" * 10_000, " " * 5_000 + "x"]
     rows = [*enumerate([None, "", "<|endoftext|>", *long_texts]), (9, "twice"), (9, "twice"), (None, "no id")]
     docs = with_extras(table(spark, rows), "n_tokens", "decoded")
-    decoded = tokens.decode(tokens.encode(docs, VOCABULARY), VOCABULARY)
+    decoded = there_and_back(docs, VOCABULARY)
     for row, (_, text) in zip(in_id_order(decoded), rows, strict=True):
         assert row["token_ids"] == expected_ids(text or "") and row["n_tokens"] == len(row["token_ids"])
         assert row["decoded"] == (text or "").encode() and keeps_extras(row)
@@ -82,7 +88,7 @@ def test_appending_and_editing_columns(spark):
 
 
 def test_empty_tables(spark):
-    assert tokens.decode(tokens.encode(table(spark, []), VOCABULARY), VOCABULARY).isEmpty()
+    assert chained(table(spark, []), VOCABULARY).isEmpty() and tokens.round_trip(table(spark, []), VOCABULARY).isEmpty()
     histogram = token_counts.token_histogram(table(spark, []), VOCABULARY)
     assert token_counts.truncated_totals(histogram, [8]).isEmpty()
     assert token_counts.length_quantiles(histogram, [0.5]).isEmpty()
