@@ -48,8 +48,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, and whether they decode to its text. A null text is empty."""
-    vocabulary = tokens.Vocabulary.read()
-    decoded = tokens.decode(tokens.encode(docs, vocabulary), vocabulary)
+    decoded = tokens.round_trip(docs, tokens.Vocabulary.read())
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", intact.alias("round_trip"))
 
