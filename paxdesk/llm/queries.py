@@ -7,7 +7,7 @@ from paxdesk.llm import decontamination, language, neighbours, pii, repeats, tok
 from paxdesk.llm.minhash import MinHash
 from paxdesk.llm.near_duplicates import near_duplicate_groups
 from paxdesk.llm.url_filter import ALLOW, BLOCK, Rule
-from paxdesk.sources.tables import table_path
+from paxdesk.sources.tables import dealt_out, table_path
 from paxdesk.sources.workspace import scratch_folder
 
 URL_RULES = (
@@ -20,7 +20,9 @@ URL_RULES = (
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables documents, embeddings, pages and benchmark."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    rows = spark.read.parquet(path)
+    return dealt_out(rows, path) if name == "documents" else rows
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
