@@ -18,9 +18,20 @@ import regex
 # The pieces within which the rank files' tokens were learned: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or numbers after Unicode 16. The tiktoken library splits them as symbols.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 ID_TYPE = np.dtype("<i4")
 
-_PIECES = regex.compile(SPLIT_PATTERN)
+_LATER_RANGES = "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in _AFTER_UNICODE_16.split())
+_PIECES = regex.compile(regex.sub(r"\\p\{.\}", rf"[\g<0>--[{_LATER_RANGES}]]", SPLIT_PATTERN), regex.VERSION1)
+_ASCII_PIECES = regex.compile(SPLIT_PATTERN.encode())
 _REMEMBERED_PIECES = 1 << 18
 _REMEMBERED_PAIRS = 1 << 17
 _START = -1
@@ -81,11 +92,7 @@ class Tokenizer:
             # Frequent pieces are met early, so the older ones are those worth keeping.
             self._known_pieces = dict(islice(self._known_pieces.items(), _REMEMBERED_PIECES * 3 // 4))
         known = self._known_pieces
-        new = {
-            word: [piece.encode() for piece in _PIECES.findall(word.decode(errors="replace"))]
-            for word in words
-            if word not in known
-        }
+        new = {word: split_pieces(word) for word in words if word not in known}
         # In sorted order, a piece begins like the one before it and takes over that part of the table.
         table = PrefixTable(self)
         for piece in sorted({piece for pieces in new.values() for piece in pieces if piece not in known}):
@@ -140,6 +147,13 @@ class PrefixTable:
         return ids[::-1]
 
 
+def split_pieces(data: bytes) -> list[bytes]:
+    """The matches of ``SPLIT_PATTERN`` in a UTF-8 text, by the letters and numbers of Unicode 16."""
+    if data.isascii():
+        return _ASCII_PIECES.findall(data)
+    return [piece.encode() for piece in _PIECES.findall(data.decode(errors="replace"))]
+
+
 def _word_starts(data: bytes) -> np.ndarray:
     """Marks each space or line feed after something that is not white space. No piece reaches across such a place.
 

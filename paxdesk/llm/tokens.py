@@ -49,7 +49,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     """Add ``token_ids`` and ``n_tokens`` of the whole text, without special tokens.
 
     A null or empty text has no tokens. Bytes that are not valid UTF-8 read as U+FFFD. Repeated rows are all encoded.
-    Letters and numbers are those of the Unicode version that the installed ``regex`` module knows.
+    Letters and numbers are those of Unicode 16, as in the tiktoken library.
     """
     encoded = _on_workers(docs, vocabulary, _encode, "token_ids array<int>, n_tokens long")
     return with_fields(docs, encoded(utf8(text_column)))

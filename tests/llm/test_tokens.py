@@ -3,10 +3,12 @@
 import hashlib
 import math
 import random
+import sys
 from fractions import Fraction
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +48,15 @@ def test_any_ranks_even_with_tokens_that_no_merge_reaches(extra, text):
     assert Tokenizer(ranks).encode([text.encode()])[0].tolist() == library_encoder(ranks)(text)
 
 
+def test_every_code_point_is_split_as_in_the_library():
+    # The first byte of a character merges with the letter, digit or symbol before it only within one piece.
+    entries = [before + bytes([byte]) for before in (b"", b"a", b"1", b"!") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(entries)}
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    text = "".join(f"a{char}\n1{char}\n!{char}\n" for char in assigned)
+    assert np.array_equal(Tokenizer(ranks).encode([text.encode()])[0], library_encoder(ranks)(text))
+
+
 def test_a_table_holds_every_prefix_and_survives_changes():
     prefixes = PrefixTable(TOKENIZER)
     for word in ("internationalisation", "internationalisations", "interminableness", "aaaaaaaaaaa"):
