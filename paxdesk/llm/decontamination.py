@@ -2,6 +2,9 @@
 
 Texts are normalised to their words: runs of digits, of a to z (A to Z count as such) and of non-ASCII characters. The
 automaton holds every window of consecutive benchmark words, so that one scan of a document finds all of them.
+
+A benchmark too large for one automaton is dealt into shards. A fingerprint takes hundreds of times less memory than a
+window in an automaton, so one pass with fingerprints sets the suspect documents apart for the further shards to scan.
 """
 
 import math
@@ -9,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -16,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from paxdesk.llm.frames import look_up, row_key, stored, utf8, with_fields
 from paxdesk.llm.tasks import batch_function, map_batches
@@ -24,6 +29,8 @@ WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 # An automaton takes about 50 bytes of memory in each Python worker for each byte of its windows.
 AUTOMATON_BYTES = 4 << 20
+# Fingerprints have eight bytes each, and about this many are broadcast for one pass over the corpus.
+FINGERPRINTS_PER_PASS = 1 << 23
 
 # Byte by byte: lower case for A to Z, and a blank for any other ASCII character but a letter or digit.
 _NORMAL_BYTES = bytes(byte if byte > 0x7F or bytes([byte]).isalnum() else 0x20 for byte in range(256)).lower()
@@ -55,7 +62,8 @@ def find_contamination(
     Null texts have no words, on either side. Repeated documents each get their row. An empty benchmark hits nothing.
 
     The windows are measured before they are broadcast. Up to ``automaton_bytes`` they make one automaton and nothing is
-    shuffled. A larger benchmark is dealt into shards of that size, each of which takes a scan, with the same result.
+    shuffled. A larger benchmark is dealt into shards of that size, with the same result. The corpus is then read once
+    more for every ``FINGERPRINTS_PER_PASS`` windows, not once for every shard.
     """
     spark = docs.sparkSession
     texts = F.explode(F.array(*map(utf8, item_text_columns)))
@@ -69,29 +77,50 @@ def find_contamination(
         own = windows.where(F.pmod(F.xxhash64("item", "window"), F.lit(shards)) == number)
         return spark.sparkContext.broadcast(_Windows(own.toArrow()))
 
-    def scan(shared: Broadcast, earlier: Column) -> Column:
-        return batch_function(spark, partial(_scan, shared), _HITS)(utf8(text_column), earlier)
+    def scan(shared: Broadcast, data: Column, earlier: Column) -> Column:
+        return batch_function(spark, partial(_scan, shared), _HITS)(data, earlier)
 
-    def hits_only(number: int) -> DataFrame:
+    def hits_only(suspects: DataFrame, number: int) -> DataFrame:
         shared = shard(number)
-        scanned = docs.select(key.alias("row"), F.inline(F.array(scan(shared, nothing_earlier))))
+        scanned = suspects.select("row", F.inline(F.array(scan(shared, F.col("data"), nothing_earlier))))
         hits = stored(scanned.where(F.size("hit_spans") > 0))
         shared.destroy()
         return hits
 
     if shards == 1:
-        scanned = with_fields(docs, scan(shard(0), nothing_earlier))
+        scanned = with_fields(docs, scan(shard(0), utf8(text_column), nothing_earlier))
     else:
-        hits = reduce(DataFrame.union, map(hits_only, range(1, shards)))
+        suspects = suspect_texts(docs.select(key.alias("row"), utf8(text_column).alias("data")), windows)
+        hits = reduce(DataFrame.union, (hits_only(suspects, number) for number in range(1, shards)))
         gathered = [F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "item_ids")]
         joined, earlier = look_up(docs, key, stored(hits.groupBy("row").agg(*gathered)), "row")
-        scanned = with_fields(joined, scan(shard(0), F.col(earlier))).drop(earlier)
+        scanned = with_fields(joined, scan(shard(0), utf8(text_column), F.col(earlier))).drop(earlier)
 
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
     return scanned.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
 
 
+def suspect_texts(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The distinct rows whose UTF-8 ``data`` has a run of words with the fingerprint of a ``window``.
+
+    Every text that holds a window is among them, and hardly any other.
+    """
+    spark = texts.sparkSession
+    described = batch_function(spark, _window_fingerprints, "width int, fingerprint long")
+    known = stored(windows.select(F.inline(F.array(described("window")))).distinct())
+    passes = max(1, math.ceil(known.count() / FINGERPRINTS_PER_PASS))
+
+    def screened(number: int) -> DataFrame:
+        own = known.where(F.pmod("fingerprint", F.lit(passes)) == number).toArrow()
+        shared = spark.sparkContext.broadcast([np.unique(column.to_numpy()) for column in own.columns])
+        suspects = stored(texts.where(batch_function(spark, partial(_are_suspect, shared), "boolean")("data")))
+        shared.destroy()
+        return suspects
+
+    return stored(reduce(DataFrame.union, map(screened, range(passes))).distinct())
+
+
 @dataclass(frozen=True)
 class _Windows:
     table: pa.Table
@@ -127,6 +156,30 @@ def _windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
                 yield [item] * len(windows), windows
 
 
+def _running_hashes(words: Iterable[bytes]) -> np.ndarray:
+    """Sums of the hashes of the first 0, 1, 2... words. The difference of two is the fingerprint of those between."""
+    return np.fromiter(chain([0], map(xxh3_64_intdigest, words)), np.uint64).cumsum().view(np.int64)
+
+
+def _window_fingerprints(windows: pa.Array) -> Iterator[tuple[int, int]]:
+    return ((len(words), int(_running_hashes(words)[-1])) for words in map(bytes.split, windows.to_pylist()))
+
+
+def _are_suspect(shared: Broadcast, texts: pa.Array) -> pa.Array:
+    widths, known = shared.value
+    words = list(map(_words, texts.to_pylist()))
+    sums, owner = _running_hashes(chain.from_iterable(words)), np.repeat(np.arange(len(words)), list(map(len, words)))
+    suspect = np.zeros(len(words), bool)
+    for width in widths:
+        fingerprints = sums[width:] - sums[:-width]
+        # Looking them up in order keeps the search within the processor's cache.
+        order = np.argsort(fingerprints)
+        ordered = fingerprints[order]
+        starts = order[known.take(np.searchsorted(known, ordered), mode="clip") == ordered]
+        suspect[owner[starts[owner[starts] == owner[starts + width - 1]]]] = True
+    return pa.array(suspect)
+
+
 def _scan(shared: Broadcast, texts: pa.Array, earlier_hits: pa.Array) -> Iterator[tuple]:
     automaton = shared.value.automaton
     for data, earlier in zip(texts.to_pylist(), earlier_hits.to_pylist()):

@@ -5,7 +5,10 @@ import re
 
 import pytest
 
-from paxdesk.llm.decontamination import AUTOMATON_BYTES, find_contamination
+from paxdesk.llm import decontamination
+from paxdesk.llm.decontamination import AUTOMATON_BYTES, find_contamination, suspect_texts
+from paxdesk.llm.frames import utf8
+from paxdesk.llm.queries import corpus_table
 from tests.llm.corpus import in_id_order, keeps_extras, numbered, plan_of, table, with_extras
 
 ITEMS = "item_id long, text string"
@@ -66,7 +69,25 @@ def test_one_automaton_or_several_find_what_a_plain_search_does(spark, automaton
         assert (row["n_hit"], row["item_ids"]) == (len({at for _, at in hits}), sorted({item for item, _ in hits}))
 
 
+@pytest.mark.parametrize("per_pass", [1, 100])
+def test_only_texts_with_a_window_are_left_for_further_shards(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(decontamination, "FINGERPRINTS_PER_PASS", per_pass)
+    windows = table(spark, [(b" one two three ",), (b" yes ",), (b" never seen ",)], "window binary")
+    texts = ["One, two: THREE", "one two", "three", None, "", "eyes", "x " * 300_000 + "yes", "one two and three"]
+    docs = table(spark, [*enumerate(texts), (0, texts[0])]).coalesce(1).select("doc_id", utf8("text").alias("data"))
+    assert sorted(row.doc_id for row in suspect_texts(docs, windows).collect()) == [0, 6]
+
+
+def test_a_sharded_benchmark_judges_a_corpus_as_one_automaton_does(spark, medium_data):
+    docs, benchmark = (corpus_table(spark, medium_data, name) for name in ("documents", "benchmark"))
+    shard_bytes = 3 * benchmark.selectExpr("sum(octet_length(text))").first()[0]
+    whole = in_id_order(find_contamination(docs, benchmark))
+    assert any(row["contaminated"] for row in whole)
+    assert in_id_order(find_contamination(docs, benchmark, automaton_bytes=shard_bytes)) == whole
+
+
 def test_empty_tables(spark):
     (found,) = in_id_order(find_contamination(numbered(spark, [QUESTION]), table(spark, [], ITEMS)))
     assert (found["n_words"], found["n_hit"], found["contaminated"]) == (14, 0, False)
     assert find_contamination(table(spark, []), table(spark, [(1, QUESTION)], ITEMS)).isEmpty()
+    assert find_contamination(table(spark, []), table(spark, [(1, QUESTION)], ITEMS), automaton_bytes=100).isEmpty()
