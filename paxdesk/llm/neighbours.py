@@ -5,31 +5,36 @@ keeps the signs of the result as packed bits, and three scalars that turn a prod
 estimate of the cosine with a known error. A search reranks exactly those vectors whose estimate, plus its error bound,
 could still belong to the best.
 
-Neither side is broadcast. The index is cut into shards and the queries into blocks of bounded size; each task meets one
-block with one shard, reranks on the spot and passes on no more than ``k`` rows per query, however many vectors tie.
+A search never shuffles the index. The queries are counted and broadcast in blocks of bounded size. Each task streams
+its part of the index past the block, reranks on the spot and passes on no more than ``k`` rows per query, however many
+vectors tie. A block's result is written before the next one starts, so local disk holds the shuffle of one block only.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxdesk.domain import SEED
 from paxdesk.llm.frames import stored
-from paxdesk.llm.tasks import map_batches, map_group_pairs, matrix
+from paxdesk.llm.tasks import map_batches, matrix
 
 # Short vectors are padded with zeros before the rotation, as the error falls with the square root of the code length.
 MIN_CODE_BITS = 256
 # The error bound in standard deviations: a true neighbour lies beyond it about once in a thousand times.
 CONFIDENCE = 3.0
-BLOCK_BYTES = 8 << 20
+# Queries are broadcast in blocks of about this size; each block takes one scan of the index.
+BLOCK_BYTES = 32 << 20
 
 _QUERIES_AT_ONCE = 128
+# What the single precision of an estimate may cost it.
+_ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
@@ -83,22 +88,22 @@ def nearest_neighbours(
         raise ValueError("k must be positive")
     length = len(index.centre)
     asked = stored(_usable(queries, id_column, vector_column).where(F.size("vector") == length))
-    block_rows = max(1, block_bytes // (8 * length + index.bits))
-    shards, blocks = (max(1, math.ceil(rows / block_rows)) for rows in (index.size, asked.count()))
+    # A query takes eight bytes for its id and for each component, and sixteen for each neighbour found.
+    blocks = max(1, math.ceil(asked.count() / max(1, block_bytes // (8 + 8 * length + 16 * k))))
 
-    def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).cast("int")
+    def answered(block: int) -> DataFrame:
+        own = asked.where(F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)) == block)
+        shared = queries.sparkSession.sparkContext.broadcast(own.toArrow().combine_chunks())
+        search = partial(_search, shared, index.centre, index.bits, index.seed, k, confidence)
+        found = stored(_ranked(map_batches(index.rows, search, "query_id long, neighbour_id long, score double"), k))
+        shared.destroy()
+        return found
 
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    found = reduce(DataFrame.union, map(answered, range(blocks)))
+    return _ranked(found, k) if blocks > 1 else found
 
-    found = map_group_pairs(
-        asked.select("*", own(blocks).alias("block"), every(shards).alias("shard")),
-        index.rows.select("*", every(blocks).alias("block"), own(shards).alias("shard")),
-        ["block", "shard"],
-        partial(_search, index.centre, index.bits, index.seed, k, confidence),
-        "query_id long, neighbour_id long, score double",
-    )
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour_id"))
     return found.select("query_id", rank.alias("rank"), "neighbour_id", "score").where(F.col("rank") <= k)
 
@@ -146,31 +151,41 @@ def _encode(centre: np.ndarray, bits: int, seed: int, batches: Iterator[pa.Recor
 
 
 def _search(
-    centre: np.ndarray, bits: int, seed: int, k: int, confidence: float, queries: pa.Table, shard: pa.Table
+    shared: Broadcast,
+    centre: np.ndarray,
+    bits: int,
+    seed: int,
+    k: int,
+    confidence: float,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator:
-    ids, scale, shift, error = (shard[name].to_numpy() for name in ("id", "scale", "shift", "error"))
-    signs = np.unpackbits(matrix(shard["code"], np.uint8), axis=1).astype(np.float32) * 2 - 1
-    vectors, lengths = _vectors(shard)
-
-    def cosines(chosen: np.ndarray, query: np.ndarray, length: float) -> np.ndarray:
-        return (vectors[chosen] * query).sum(axis=1) / (lengths[chosen] * length)
-
-    for some in queries.to_batches(_QUERIES_AT_ONCE):
-        asked, asked_lengths = _vectors(some)
-        directions = asked / asked_lengths[:, None]
-        turned = np.float32((directions - centre) @ _rotation(len(centre), bits, seed))
-        estimates = (turned @ signs.T) * scale + shift + np.float32(directions @ centre)[:, None]
-        reaches = confidence * np.linalg.norm(turned, axis=1)
-
-        found = []
-        for own, query, length, estimate, reach in zip(some["id"].to_numpy(), asked, asked_lengths, estimates, reaches):
-            chosen = np.flatnonzero(ids != own)
-            if len(chosen) > k:
-                promising = chosen[np.argpartition(estimate[chosen], -k)[-k:]]
-                # The allowance covers the single precision of the estimates.
-                to_beat = cosines(promising, query, length).min() - 1e-5
-                chosen = np.union1d(promising, chosen[(estimate + reach * error)[chosen] >= to_beat])
-            scores = cosines(chosen, query, length)
-            best = np.lexsort((ids[chosen], -scores))[:k]
-            found.append((np.full(len(best), own), ids[chosen[best]], scores[best]))
-        yield map(np.concatenate, zip(*found))
+    """The best of one part of the index for each query of a block. What earlier batches found raises the bar."""
+    queries = shared.value
+    query_ids = queries["id"].to_numpy()
+    best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+    for batch in batches if len(queries) else ():
+        ids, scale, shift, error = (batch[name].to_numpy() for name in ("id", "scale", "shift", "error"))
+        signs = np.unpackbits(matrix(batch["code"], np.uint8), axis=1).astype(np.float32) * 2 - 1
+        cosines = partial(_cosines, *_vectors(batch))
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            asked, lengths = _vectors(queries.slice(first, _QUERIES_AT_ONCE))
+            directions = asked / lengths[:, None]
+            turned = np.float32((directions - centre) @ _rotation(len(centre), bits, seed))
+            estimates = (turned @ signs.T) * scale + shift + np.float32(directions @ centre)[:, None]
+            ceilings = estimates + confidence * np.linalg.norm(turned, axis=1)[:, None] * error + _ROUNDING
+
+            for at, (query, length, estimate, ceiling) in enumerate(zip(asked, lengths, estimates, ceilings), first):
+                chosen = np.flatnonzero((ceiling >= best_scores[at, -1]) & (ids != query_ids[at]))
+                if len(chosen) > k:
+                    promising = chosen[np.argpartition(estimate[chosen], -k)[-k:]]
+                    chosen = np.union1d(promising, chosen[ceiling[chosen] >= cosines(promising, query, length).min()])
+                rivals = np.concatenate([best_ids[at], ids[chosen]])
+                scores = np.concatenate([best_scores[at], cosines(chosen, query, length)])
+                best = np.lexsort((rivals, -scores))[:k]
+                best_ids[at], best_scores[at] = rivals[best], scores[best]
+    found = np.isfinite(best_scores)
+    yield np.repeat(query_ids, found.sum(axis=1)), best_ids[found], best_scores[found]
+
+
+def _cosines(vectors: np.ndarray, lengths: np.ndarray, at: np.ndarray, query: np.ndarray, length: float) -> np.ndarray:
+    return (vectors[at] * query).sum(axis=1) / (lengths[at] * length)

@@ -63,20 +63,6 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Iterabl
     return map_batches(rows.repartition(key).sortWithinPartitions(key), on_partition, schema)
 
 
-def map_group_pairs(left: DataFrame, right: DataFrame, key: list[str], function: Callable, schema: str) -> DataFrame:
-    """Run ``function`` over the two Arrow tables of each key that both sides have. It yields lists of columns."""
-    _prepare(left.sparkSession)
-    spark_schema = DataType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(spark_schema)
-
-    def on_groups(first: pa.Table, second: pa.Table) -> pa.Table:
-        results = function(first, second) if first.num_rows and second.num_rows else ()
-        tables = [pa.table(list(columns), schema=arrow_schema) for columns in results]
-        return pa.concat_tables(tables or [arrow_schema.empty_table()])
-
-    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(on_groups, spark_schema)
-
-
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal neighbours starts, followed by the end of the last run. ``values`` is not empty."""
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1], [True])))
