@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from paxdesk.functions.times import from_epoch_micros
 
-# A record runs to the next line break outside quotes. Possessive loops keep the regex stack flat on long fields.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD = r'\G((?:[^",]++|"[^"]*+")*+),'
+# A quote opens a quoted field only at the start of one; elsewhere, as in 9" screen, it is a plain character. A record
+# runs to the next line break outside quoted fields. Possessive loops keep the regex stack flat on long fields.
+_OPENED = r'"(?:[^"]++|"")*+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_OPENED}"?|"|\r(?!\n))++'
+_FIELD = rf'\G({_OPENED}"|(?!")[^,]*+),'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
 # The accepted spellings of ids, numbers and times.
 _INTEGER = r"\A-?[0-9]+\z"
@@ -25,13 +28,13 @@ def records(csv_text: Column | str) -> Column:
 
 
 def fields(record: Column | str) -> Column:
-    """The fields of a record, still quoted. Fields from an unclosed quote onwards are left out."""
+    """The fields of a record, still quoted. They stop before a quoted field that does not end with its quote."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
 
 
-def quote_count(text: Column | str) -> Column:
-    """The number of double quotes in the text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+def ends_in_quotes(record: Column) -> Column:
+    """Whether a record, or its first line, stops inside a quoted field."""
+    return record.rlike(_ENDS_IN_QUOTES)
 
 
 def field_value(field: Column) -> Column:

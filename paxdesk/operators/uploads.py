@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paxdesk.functions import csv_text
 from paxdesk.functions.arrays import bind, literal_array
 from paxdesk.operators.cleaning import CLEANED_COLUMNS, clean_reviews, rejection_reason
-from paxdesk.operators.sequences import SEGMENT, in_order, sum_before, sum_overall
+from paxdesk.operators.sequences import SEGMENT, in_order, max_before, max_overall, sum_before, sum_overall
 from paxdesk.operators.shaping import compute_once
 from paxdesk.operators.skew import find_hot_keys, fits_broadcast, join_lookup, join_skewed
 from paxdesk.sources.csv_folder import CsvFolder
@@ -38,10 +38,9 @@ _CONVERSIONS = {
 
 def records_from_files(uploads: DataFrame) -> DataFrame:
     """One row per ``record`` of each ``csv_text``, with its file's layout. ``record_no`` 0 is the header."""
-    listed = uploads.select(
-        *FILE_COLUMNS, csv_text.records("csv_text").alias("records"), csv_text.quote_count("csv_text").alias("quotes")
-    )
-    described = _with_layout(listed, F.get("records", 0))
+    listed = uploads.select(*FILE_COLUMNS, csv_text.records("csv_text").alias("records"))
+    unclosed = csv_text.ends_in_quotes(F.try_element_at("records", F.lit(-1)))
+    described = _with_layout(listed.withColumn("unclosed", unclosed), F.get("records", 0))
     return described.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
 
 
@@ -55,25 +54,18 @@ def records_from_folder(folder: CsvFolder) -> DataFrame:
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
-    """The same as ``records_from_files`` for files that many tasks have read as ``block``, ``line_no`` and ``line``.
-
-    A line ends a record if the file has had an even number of quotes up to there, which a running sum tells without
-    any task seeing the whole file.
-    """
+    """Like ``records_from_files``, for files that many tasks have read as ``block``, ``line_no`` and ``line``."""
     file, order, line = ["file_name"], ["block", "line_no"], F.col("line")
-    counted = lines.withColumns({SEGMENT: F.col("block"), "own_quotes": csv_text.quote_count(line)})
-    own = F.col("own_quotes")
-    placed = in_order(counted, file, order, quotes_before=sum_before(own), quotes=sum_overall(own))
-    ends_record = ((F.col("quotes_before") + own) % 2 == 0) | (F.col("quotes") % 2 == 1)
-    marked = materialize(placed.withColumn("ends_record", ends_record).where(~(ends_record & line.isin("", "\r"))))
+    placed = _with_record_ends(lines.withColumn(SEGMENT, F.col("block")), file, order)
+    marked = materialize(placed.where(~(F.col("ends_record") & line.isin("", "\r"))))
     joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct(*order, line)))["line"], "\n")
     records = materialize(
         in_order(marked, file, order, record_no=sum_before(F.col("ends_record").cast("int")))
-        .groupBy(*FILE_COLUMNS, "quotes", "record_no")
+        .groupBy(*FILE_COLUMNS, "unclosed", "record_no")
         .agg(F.regexp_replace(joined_lines, r"\r\z", "").alias("record"))
     )
-    layouts = _with_layout(records.where("record_no = 0").select(*file, "quotes", "record"), F.col("record"))
-    return join_lookup(records.drop("quotes"), materialize(layouts.drop("record")), file, "inner", ["record_no"])
+    layouts = _with_layout(records.where("record_no = 0").select(*file, "unclosed", "record"), F.col("record"))
+    return join_lookup(records.drop("unclosed"), materialize(layouts.drop("record")), file, "inner", ["record_no"])
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -84,11 +76,13 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     def wanted_fields(fields: Column) -> Column:
         values = F.transform("positions", lambda position: csv_text.field_value(F.get(fields, position)))
-        return F.struct((F.size(fields) - F.col("width")).alias("surplus"), values.alias("values"))
+        cut_short = (F.octet_length(F.array_join(fields, ",")) < F.octet_length("record")).alias("cut_short")
+        return F.struct((F.size(fields) - F.col("width")).alias("surplus"), cut_short, values.alias("values"))
 
     body = records.where("record_no > 0 OR file_fault IS NOT NULL")
     surplus = F.col("fields.surplus")
-    reason = F.coalesce("file_fault", F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields"))
+    miscounted = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields")
+    reason = F.coalesce("file_fault", F.when(F.col("fields.cut_short"), "text_after_closing_quote"), miscounted)
     values = [F.get("fields.values", at).alias(name) for at, name in enumerate(REVIEW_COLUMNS)]
     return (
         compute_once(body, "fields", bind(csv_text.fields("record"), wanted_fields))
@@ -145,6 +139,30 @@ def rows_of_winners(incoming: DataFrame, winners: DataFrame) -> DataFrame:
     return join_skewed(incoming, winners, on, "left_semi", ["record_no"], find_hot_keys(incoming, on))
 
 
+def _with_record_ends(lines: DataFrame, file: list[str], order: list[str]) -> DataFrame:
+    """Add whether each line ``ends_record`` and its file is ``unclosed``, without any task seeing the whole file.
+
+    Each line is read twice: as if it began outside a quoted field, and as if inside. If both readings end alike, the
+    line settles the state. If not, it keeps the state or turns it. The state after any line is therefore that of the
+    last settling line, turned as often as a running sum says. In an unclosed file every line ends a record.
+    """
+    line, opens, stays_open = F.col("line"), F.col("opens"), F.col("stays_open")
+    read = lines.withColumns(
+        {"opens": csv_text.ends_in_quotes(line), "stays_open": csv_text.ends_in_quotes(F.concat(F.lit('"'), line))}
+    )
+    turn = (opens & ~stays_open).cast("int")
+    counted = in_order(read, file, order, turns_before=sum_before(turn), turns=sum_overall(turn))
+    settled = F.when(opens == stays_open, F.struct(*order, (opens.cast("int") + F.col("turns_before")).alias("parity")))
+    placed = in_order(counted, file, order, settled_before=max_before(settled), settled_last=max_overall(settled))
+
+    def in_quotes(last_settled: str, turns: str) -> Column:
+        return (F.zeroifnull(F.col(last_settled)["parity"]) + F.col(turns)) % 2 == 1
+
+    unclosed = in_quotes("settled_last", "turns")
+    goes_on = F.when(in_quotes("settled_before", "turns_before"), stays_open).otherwise(opens)
+    return placed.select(*lines.columns, unclosed.alias("unclosed"), (unclosed | ~goes_on).alias("ends_record"))
+
+
 def _with_layout(uploads: DataFrame, header: Column) -> DataFrame:
     """Add a file's ``width``, the ``positions`` of the review columns, and the ``file_fault`` that rejects it."""
     names = F.transform(csv_text.fields(F.replace(header, F.lit(_BYTE_ORDER_MARK))), csv_text.field_value)
@@ -152,10 +170,10 @@ def _with_layout(uploads: DataFrame, header: Column) -> DataFrame:
     known = F.filter("names", lambda name: name.isin(*REVIEW_COLUMNS))
     fault = (
         F.when(F.isnull("names"), "empty_file")
-        .when(F.col("quotes") % 2 == 1, "unclosed_quote")
+        .when(F.col("unclosed"), "unclosed_quote")
         .when(F.size(missing) > 0, F.concat(F.lit("missing_column: "), F.array_join(missing, ", ")))
         .when(F.size(known) > F.size(F.array_distinct(known)), "repeated_column")
     )
     positions = F.transform(literal_array(REVIEW_COLUMNS), lambda name: F.array_position("names", name).cast("int") - 1)
     layout = {"width": F.size("names"), "positions": positions, "file_fault": fault}
-    return compute_once(uploads, "names", names).withColumns(layout).drop("names", "quotes")
+    return compute_once(uploads, "names", names).withColumns(layout).drop("names", "unclosed")

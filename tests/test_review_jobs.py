@@ -4,6 +4,7 @@ import bz2
 import csv
 import gzip
 import io
+import random
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -78,6 +79,29 @@ def test_faults_are_quarantined_and_spare_other_files(spark, tmp_path):
     assert read_report(tmp_path) == {"rows_loaded": 1, "records_rejected": 4, "files_rejected": 5}
 
 
+@pytest.mark.parametrize("whole_file_bytes", [csv_folder.WHOLE_FILE_BYTES, 0])
+def test_stray_quotes_cost_no_other_record(spark, tmp_path, monkeypatch, whole_file_bytes):
+    # These badly quoted reviews are made up for the test.
+    chance = random.Random(3)
+    pieces = ("".join(chance.choices(['"', '"', ",", "\n", "\r\n", "a"], k=chance.randint(1, 7))) for _ in range(150))
+    written = ['9" screen', 'a ""b', 'ends"'] * 17 + ['"' + text.replace('"', '""') + '"' for text in pieces]
+    body = "".join(f"{at},A,negative,{chance.choice(written)},{field},\n" for at, field in enumerate(written))
+    contents = {
+        "stray.csv": f'{HEADER}-1,A,negative,,"9" screen,\n{body}-2,A,negative,,x,,"a"b\n',
+        "unclosed.csv": f'{HEADER}{body}-3,A,negative,9" screen,"oops,\nmore\n',
+    }
+    in_pieces = spark.newSession()
+    in_pieces.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", whole_file_bytes)
+    parsed = jobs.parse_uploads(in_pieces, write_files(tmp_path / "in", contents)).collect()
+
+    expected = [(int(fields[0]), *fields[3:5]) for fields in csv.reader(io.StringIO(body, newline=""))]
+    assert sorted((row.tweet_id, row.negativereason, row.text) for row in parsed if not row.reason) == expected
+    rejected = [(row.file_name, row.reason) for row in parsed if row.reason]
+    assert set(rejected) == {("stray.csv", "text_after_closing_quote"), ("unclosed.csv", "unclosed_quote")}
+    assert rejected.count(("stray.csv", "text_after_closing_quote")) == 2
+
+
 def test_large_files_give_the_same_records_when_many_tasks_read_them(spark, tmp_path, awkward_files, monkeypatch):
     folder = write_files(tmp_path / "in", awkward_files)
     whole = records(jobs.parse_uploads(spark, folder))
