@@ -15,8 +15,8 @@ from paxdesk.functions.arrays import is_listed
 HOT_KEY_ROWS = 20_000
 SIGHTINGS_PER_HOT_KEY = 40
 
-# Only the largest keys are split, into about this many slices in all; adaptive execution evens out the rest.
-MAX_HOT_KEYS = 1_000
+# The hot keys are cut into about this many slices in all. A key that is not among as many largest keys is no larger
+# than one slice, so it needs no cut.
 MAX_SLICES = 4_096
 
 # The most that a lookup table may hold and still be broadcast.
@@ -29,7 +29,7 @@ FILTER_KEYS = 1_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """``keys`` holds at most ``MAX_HOT_KEYS`` keys, each with the number of ``_slices`` to cut it into."""
+    """``keys`` holds at most ``MAX_SLICES`` keys, each with the number of ``_slices`` to cut it into."""
 
     keys: DataFrame
     rows_per_slice: int
@@ -39,7 +39,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     """Estimate which keys are too large for one task. The estimate steers the layout of work, never its result."""
     rate = min(1.0, SIGHTINGS_PER_HOT_KEY / HOT_KEY_ROWS)
     sightings = rows.select(*key).sample(rate, SEED).groupBy(*key).agg(F.count("*").alias("_seen"))
-    hot = sightings.where(F.col("_seen") >= HOT_KEY_ROWS * rate).orderBy(F.desc("_seen")).limit(MAX_HOT_KEYS).toArrow()
+    hot = sightings.where(F.col("_seen") >= HOT_KEY_ROWS * rate).orderBy(F.desc("_seen")).limit(MAX_SLICES).toArrow()
     if hot.num_rows == 0:
         return None
     rows_per_slice = max(HOT_KEY_ROWS // 2, math.ceil(sum(hot["_seen"].to_pylist()) / rate / MAX_SLICES))

@@ -30,6 +30,13 @@ def test_only_the_hot_key_is_found(lopsided):
     assert skew.find_hot_keys(lopsided.where("key > 0"), ["key"]) is None
 
 
+def test_a_key_that_is_left_uncut_is_no_larger_than_a_slice(spark, as_if_large):
+    rows = spark.range(skew.MAX_SLICES + 500).selectExpr("id AS key", "explode(sequence(1, 20 + id % 7))")
+    hot = skew.find_hot_keys(rows, ["key"])
+    uncut = rows.join(hot.keys, "key", "left_anti").groupBy("key").count()
+    assert uncut.agg(F.max("count")).first()[0] <= hot.rows_per_slice
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, lopsided, how):
     other = spark.range(3000).selectExpr("id div 2 * 3 AS key", "id AS partner")
