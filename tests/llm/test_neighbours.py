@@ -54,6 +54,15 @@ def test_recall_in_one_block_and_in_many(off_centre, block_bytes):
     assert recall(records(found), vectors, range(0, 2000, 10), "neighbour_id") >= 0.99
 
 
+def test_a_task_carries_its_best_from_batch_to_batch(spark):
+    in_batches = spark.newSession()
+    in_batches.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 5_000)
+    vectors = np.random.default_rng(2).standard_normal((900, 16))
+    rows = table(in_batches, list(enumerate(vectors.tolist())), VECTORS)
+    found = neighbours.nearest_neighbours(neighbours.build_index(rows), rows.where("vec_id % 10 = 0"), 5)
+    assert recall(records(found), vectors, range(0, 900, 10), "neighbour_id") >= 0.99
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), *[(3, [2.0, 2.0])] * 2, (2, [2.0**900] * 2), (1, [-1.0, 0.0]), (None, [1.0, 0.0])]
