@@ -24,7 +24,9 @@ def batch_function(spark: SparkSession, function: Callable, result_type: str) ->
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         values = function(*columns)
-        return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(list(values), arrow_type)
+        result = values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(list(values), arrow_type)
+        _release_memory()
+        return result
 
     return F.arrow_udf(on_batch, spark_type)
 
@@ -38,6 +40,7 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield from pa.table(list(columns), schema=arrow_schema).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(on_partition, spark_schema)
 
@@ -83,6 +86,12 @@ def matrix(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, which would otherwise stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Send this package to the executors, and limit Arrow batches by bytes unless the session sets its own limit."""
     ship_package(spark)

@@ -13,16 +13,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxdesk.llm.frames import utf8, with_fields
 from paxdesk.llm.prefix_bpe import Tokenizer
-from paxdesk.llm.tasks import batch_function
+from paxdesk.llm.tasks import batch_function, run_bounds
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# Encoding takes dozens of times the size of the texts in working memory.
+_ENCODED_AT_ONCE_BYTES = 1 << 19
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -94,8 +98,11 @@ def _on_workers(docs: DataFrame, vocabulary: Vocabulary, function: Callable, res
     return batch_function(spark, partial(function, spark.sparkContext.broadcast(vocabulary)), result_type)
 
 
-def _encoded(vocabulary: Broadcast, texts: pa.Array) -> list[np.ndarray]:
-    return vocabulary.value.tokenizer.encode(texts.to_pylist())
+def _encoded(vocabulary: Broadcast, texts: pa.Array) -> Iterator[np.ndarray]:
+    sizes = pc.binary_length(texts).to_numpy()
+    bounds = run_bounds(sizes.cumsum() // _ENCODED_AT_ONCE_BYTES) if len(texts) else []
+    for start, stop in zip(bounds, bounds[1:]):
+        yield from vocabulary.value.tokenizer.encode(texts[start:stop].to_pylist())
 
 
 def _encode(vocabulary: Broadcast, texts: pa.Array) -> Iterator[tuple]:
