@@ -7,6 +7,7 @@ that Spark commits, lists the files of the task attempts that counted; a file le
 
 import hashlib
 import io
+import re
 import string
 import uuid
 from collections.abc import Iterator
@@ -94,8 +95,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(one_file_each, partial(_read_partition, files.qualified(spark, folder)), _RECORDS)
 
 
-def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(folder, safe=":/@"))
+def arrow_uri(folder: str) -> str:
+    """A qualified Hadoop path as PyArrow names it: percent-encoded, and with ``s3`` for Hadoop's S3 connectors."""
+    return quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@")
 
 
 def _record_id(date: str, page_id: str | None, url: bytes, payload_digest: str) -> str:
@@ -130,7 +132,7 @@ def _record(date: str, page_id: str | None, url: bytes, payload: bytes, original
 
 
 def _write_partition(folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    system, path = _open_folder(folder)
+    system, path = FileSystem.from_uri(arrow_uri(folder))
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     records = (_record(date, *row) for row in rows)
     for number, first in enumerate(records):
@@ -153,7 +155,7 @@ def _fed_to(checksum, records: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def _read_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    system, path = _open_folder(folder)
+    system, path = FileSystem.from_uri(arrow_uri(folder))
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         rows, held, found = [], 0, 0
         with system.open_input_file(f"{path}/{entry['file']}") as stream:
