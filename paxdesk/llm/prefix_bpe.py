@@ -8,7 +8,7 @@ prefixes at once, and stays valid when bytes are appended or cut off.
 
 import struct
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import islice
 
 import numpy as np
@@ -35,6 +35,7 @@ _ASCII_PIECES = regex.compile(SPLIT_PATTERN.encode())
 _REMEMBERED_PIECES = 1 << 18
 _REMEMBERED_PAIRS = 1 << 17
 _START = -1
+_NO_MERGE = 1 << 31
 
 
 class Tokenizer:
@@ -45,7 +46,8 @@ class Tokenizer:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
+        # Caching a bound method would form a cycle, and a reused worker would hold the tables of finished jobs.
+        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(partial(_may_follow, ranks, self.tokens))
         self._by_id = pa.array([self.tokens.get(rank) for rank in range(max(self.tokens) + 1)], pa.large_binary())
         self._known_pieces: dict[bytes, bytes] = {}
 
@@ -100,18 +102,6 @@ class Tokenizer:
             known[piece] = struct.pack(f"<{len(ids)}i", *ids)
         return pa.array([known.get(word) or b"".join(map(known.get, new[word])) for word in words], pa.large_binary())
 
-    def _may_follow(self, previous: int, rank: int) -> bool:
-        """Whether merging the bytes of both tokens, lowest rank and leftmost first, ends in just those tokens."""
-        wanted = [self.tokens[rank]] if previous == _START else [self.tokens[previous], self.tokens[rank]]
-        parts = [bytes([byte]) for byte in b"".join(wanted)]
-        while True:
-            joined = enumerate(map(bytes.__add__, parts, parts[1:]))
-            merge = min(((self.ranks[pair], at, pair) for at, pair in joined if pair in self.ranks), default=None)
-            if merge is None:
-                return parts == wanted
-            _, at, pair = merge
-            parts[at : at + 2] = [pair]
-
 
 class PrefixTable:
     """The last token of the encoding of every prefix of one piece."""
@@ -154,6 +144,23 @@ def split_pieces(data: bytes) -> list[bytes]:
     return [piece.encode() for piece in _PIECES.findall(data.decode(errors="replace"))]
 
 
+def _may_follow(ranks: Mapping[bytes, int], tokens: Mapping[int, bytes], previous: int, rank: int) -> bool:
+    """Whether merging the bytes of both tokens, lowest rank and leftmost first, ends in just those tokens."""
+    wanted = [tokens[rank]] if previous == _START else [tokens[previous], tokens[rank]]
+    data = b"".join(wanted)
+    parts = [data[at : at + 1] for at in range(len(data))]
+    merges = [ranks.get(data[at : at + 2], _NO_MERGE) for at in range(len(data) - 1)]
+    while (lowest := min(merges, default=_NO_MERGE)) != _NO_MERGE:
+        at = merges.index(lowest)
+        parts[at] += parts.pop(at + 1)
+        del merges[at]
+        if at > 0:
+            merges[at - 1] = ranks.get(parts[at - 1] + parts[at], _NO_MERGE)
+        if at < len(merges):
+            merges[at] = ranks.get(parts[at] + parts[at + 1], _NO_MERGE)
+    return parts == wanted
+
+
 def _word_starts(data: bytes) -> np.ndarray:
     """Marks each space or line feed after something that is not white space. No piece reaches across such a place.
 
