@@ -4,25 +4,32 @@ One variable-order Markov model is learned from the accepted URLs and one from t
 from the longest context that it knows, and leans on the shorter ones as Witten and Bell (1991) propose. A URL's score
 is the difference of its two log-likelihoods per byte. Isotonic regression on URLs that the models have not seen turns
 the score into a probability (Zadrozny and Elkan, 2002).
+
+The models are a Spark table of every n-gram seen. A small table is broadcast. From a larger one, each block of URLs
+fetches the rows that it needs by a join. The scores are the same either way.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paxdesk.llm.frames import stored, utf8, with_fields
+from paxdesk.llm.frames import look_up, stored, utf8, with_fields
 from paxdesk.llm.logistic import sigmoid
-from paxdesk.llm.tasks import batch_function, map_batches
+from paxdesk.llm.tasks import batch_function, map_batches, map_groups, run_bounds
 
 ORDER = 5
-MODEL_GRAMS = 1 << 19
+
+# A table of up to so many n-grams, at 40 bytes each, is broadcast.
+BROADCAST_GRAMS = 1 << 19
+# A larger one is joined with blocks of URLs of about so many symbols. A symbol needs one n-gram of each order.
+BLOCK_SYMBOLS = 1 << 18
 
 # One distinct URL in so many is set aside for calibration.
 _FOLDS = 5
@@ -34,6 +41,9 @@ _EDGE = 257
 _SYMBOL_BITS = 9
 _SYMBOLS_AT_ONCE = 1 << 18
 
+_SIDES = {"accepted": False, "rejected": True}
+_JUDGEMENT = "url_score double, reject_probability double"
+
 
 @dataclass(frozen=True)
 class MarkovModel:
@@ -45,12 +55,10 @@ class MarkovModel:
     escapes: np.ndarray
 
     @classmethod
-    def from_counts(cls, table: pa.Table) -> "MarkovModel":
-        """From the columns gram and share. What the n-grams of a context leave over goes to the shorter context."""
-        ordered = table.sort_by("gram")
-        grams, shares = ordered["gram"].to_numpy(), ordered["share"].to_numpy()
-        contexts, at = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
-        return cls(grams, shares, contexts, 1 - np.bincount(at, shares))
+    def from_table(cls, table: pa.Table, side: str) -> "MarkovModel":
+        """The accepted or the rejected ``side`` of rows of ``UrlModel.grams``."""
+        known = (table.select(["gram", f"{side}_{kind}"]).drop_null().sort_by("gram") for kind in ("share", "escape"))
+        return cls(*(column.to_numpy() for pairs in known for column in pairs.columns))
 
     def probabilities(self, grams_by_order: list[np.ndarray]) -> np.ndarray:
         """The probability of each position's symbol, given the n-grams that end there from the shortest on."""
@@ -63,13 +71,17 @@ class MarkovModel:
 
 
 @dataclass(frozen=True)
-class UrlModel:
-    """The two language models, and the scores and probabilities at the corners of the calibration ``curve``."""
+class MarkovPair:
+    """The two language models in memory: whole, or as much of them as a block of URLs needs."""
 
     accepted: MarkovModel
     rejected: MarkovModel
     order: int
-    curve: tuple[np.ndarray, np.ndarray] | None = None
+
+    @classmethod
+    def from_table(cls, table: pa.Table, order: int) -> "MarkovPair":
+        """From rows of ``UrlModel.grams``."""
+        return cls(*(MarkovModel.from_table(table, side) for side in _SIDES), order)
 
     def scores(self, urls: list[bytes]) -> np.ndarray:
         """The log-likelihood of each URL as a rejected one less that as an accepted one, per symbol."""
@@ -81,19 +93,33 @@ class UrlModel:
         return totals / [len(url) + 1 for url in urls]
 
 
+@dataclass(frozen=True)
+class UrlModel:
+    """The two language models, and the scores and probabilities at the corners of the calibration ``curve``.
+
+    ``grams`` has a row per ``gram`` with, for each side, its share and the escape that it has as a context; null
+    stands for never seen. ``in_memory`` holds the same if it is small enough to be broadcast.
+    """
+
+    grams: DataFrame
+    order: int
+    in_memory: MarkovPair | None = None
+    curve: tuple[np.ndarray, np.ndarray] | None = None
+
+
 def learn_url_model(
     examples: DataFrame,
     url_column: str = "url",
     rejected_column: str = "rejected",
     order: int = ORDER,
-    model_grams: int = MODEL_GRAMS,
+    broadcast_grams: int = BROADCAST_GRAMS,
 ) -> UrlModel:
     """Learn from all labelled URLs: four fifths are counted, and the rest calibrate.
 
     A URL counts once per label however often it is repeated. A null URL is empty, and a null label teaches nothing.
-    Contexts have up to ``order`` bytes. The two models keep the ``model_grams`` most frequent n-grams, which bounds
-    what is broadcast; a rarer one is predicted from a shorter context, which gets its probability. If a class has no
-    URL to count, every score is 0; if it has none to calibrate with, the score itself serves as log-odds.
+    Contexts have up to ``order`` bytes. Every n-gram is kept; ``broadcast_grams`` only says up to which size the models
+    are broadcast. If a class has no URL to count, every score is 0; if it has none to calibrate with, the score itself
+    serves as log-odds.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
@@ -102,32 +128,52 @@ def learn_url_model(
     held_out = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)) == 0
 
     counts = map_batches(labelled.where(~held_out), partial(_count, order), "rejected boolean, gram long, n long")
-    totals = counts.groupBy("rejected", "gram").agg(F.sum("n").alias("n"))
-    # A context has one row for each of at most 257 symbols.
-    context = Window.partitionBy("rejected", F.shiftright("gram", _SYMBOL_BITS))
-    shares = totals.withColumn("share", F.col("n") / F.sum(F.col("n") + 1).over(context))
-    kept = _most_frequent(stored(shares), model_grams).toArrow()
-    accepted, rejected = (MarkovModel.from_counts(kept.filter(pc.field("rejected") == side)) for side in (False, True))
-    return _calibrated(UrlModel(accepted, rejected, order), labelled.where(held_out))
+    grams = stored(_shares_and_escapes(counts))
+    in_memory = MarkovPair.from_table(grams.toArrow(), order) if grams.count() <= broadcast_grams else None
+    return _calibrated(UrlModel(grams, order, in_memory), labelled.where(held_out))
 
 
 def score_urls(rows: DataFrame, model: UrlModel, url_column: str = "url") -> DataFrame:
-    """Add ``url_score`` and ``reject_probability`` of the whole URL. A null URL is empty. Nothing is shuffled."""
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    judge = batch_function(spark, partial(_judge, shared), "url_score double, reject_probability double")
+    """Add ``url_score`` and ``reject_probability`` of the whole URL. A null URL is empty.
+
+    With a model that is broadcast, nothing is shuffled. A larger one scores each distinct URL, and that is joined back.
+    """
+    if model.in_memory is None:
+        scored = _judged_by_join(rows.select(utf8(url_column).alias("url")), model)
+        joined, name = look_up(rows, utf8(url_column), scored, "url")
+        return with_fields(joined, F.col(name)).drop(name)
+    spark, curve = rows.sparkSession, model.curve
+    shared = spark.sparkContext.broadcast(model.in_memory)
+    judge = batch_function(spark, lambda urls: _judge(shared.value, curve, urls), _JUDGEMENT)
     return with_fields(rows, judge(utf8(url_column)))
 
 
-def _most_frequent(grams: DataFrame, most: int) -> DataFrame:
-    """The n-grams above the lowest count that leaves no more than ``most``. Equal counts stay or go together."""
-    # Counts are classed on a logarithmic scale, so that there are at most a thousand classes to choose from.
-    level = F.floor(16 * F.log2("n"))
-    kept = 0
-    for number, size in sorted(grams.groupBy(level).count().collect(), reverse=True):
-        if (kept := kept + size) > most:
-            return grams.where(level > number)
-    return grams
+def _shares_and_escapes(counts: DataFrame) -> DataFrame:
+    """The table ``UrlModel.grams``. What the n-grams of a context leave over escapes to the shorter context."""
+    totals = counts.groupBy("rejected", "gram").agg(F.sum("n").alias("n"))
+    context = F.shiftright("gram", _SYMBOL_BITS)
+    # A context has one row for each of at most 257 symbols.
+    siblings = Window.partitionBy("rejected", "context")
+    weight, kinds = F.sum(F.col("n") + 1).over(siblings), F.count("*").over(siblings)
+    rated = totals.withColumn("context", context).withColumns({"share": F.col("n") / weight, "escape": kinds / weight})
+    roles = rated.selectExpr("rejected", "stack(2, gram, share, NULL, context, NULL, escape) AS (gram, share, escape)")
+    values = [
+        F.max(F.when(F.col("rejected") == rejected, F.col(kind))).alias(f"{side}_{kind}")
+        for side, rejected in _SIDES.items()
+        for kind in ("share", "escape")
+    ]
+    return roles.groupBy("gram").agg(*values)
+
+
+def _judged_by_join(urls: DataFrame, model: UrlModel) -> DataFrame:
+    """Each distinct ``url`` with its judgement. A block asks for an n-gram once, so common ones make no hot keys."""
+    urls = stored(urls.distinct())
+    blocks = (urls.select(F.sum(F.length("url") + 1)).first()[0] or 0) // BLOCK_SYMBOLS + 1
+    # The hash differs from the one that sets URLs aside, which would crowd those into few blocks.
+    dealt = urls.withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "url"), F.lit(blocks)))
+    wanted = map_groups(dealt, "block", partial(_wanted, model.order), "block long, gram long")
+    paired = dealt.groupBy("block").cogroup(wanted.join(model.grams, "gram").groupBy("block"))
+    return stored(paired.applyInArrow(partial(_judge_block, model.order, model.curve), f"url binary, {_JUDGEMENT}"))
 
 
 def _calibrated(model: UrlModel, held_out: DataFrame) -> UrlModel:
@@ -185,8 +231,22 @@ def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
                 yield np.full(len(distinct), side), distinct, counts
 
 
-def _judge(shared: Broadcast, urls: pa.Array) -> pa.Array:
-    model = shared.value
-    scores = model.scores(urls.to_pylist())
-    chances = np.interp(scores, *model.curve) if model.curve else sigmoid(scores)
+def _wanted(order: int, table: pa.Table) -> Iterator:
+    """For each block, the n-grams of its URLs and their contexts."""
+    blocks = table["block"].to_numpy()
+    for start, end in pairwise(run_bounds(blocks)):
+        stretches = _grams(table["url"][start:end].to_pylist(), order)
+        grams = np.concatenate([np.unique(np.concatenate(by_order)) for _, by_order in stretches])
+        wanted = np.union1d(grams, grams >> _SYMBOL_BITS)
+        yield np.full(len(wanted), blocks[start]), wanted
+
+
+def _judge_block(order: int, curve: tuple | None, urls: pa.Table, grams: pa.Table) -> pa.Table:
+    judged = _judge(MarkovPair.from_table(grams, order), curve, urls["url"])
+    return pa.Table.from_struct_array(judged).add_column(0, "url", urls["url"])
+
+
+def _judge(pair: MarkovPair, curve: tuple | None, urls: pa.Array | pa.ChunkedArray) -> pa.Array:
+    scores = pair.scores(urls.to_pylist())
+    chances = np.interp(scores, *curve) if curve else sigmoid(scores)
     return pa.StructArray.from_arrays([scores, chances], ["url_score", "reject_probability"])

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ from tests.llm.corpus import in_id_order, keeps_extras, random_words, table, wit
 
 PAGES = "page_id long, url string"
 EXAMPLES = "url string, rejected boolean"
+LAYOUTS = [{}, {"broadcast_grams": 0}]
 
 CASES = {
     None: ("", "", None),
@@ -58,38 +60,74 @@ def test_the_first_of_equally_long_rules_wins(spark):
     assert [apply_rules(pages, order).first().verdict for order in (rules, rules[::-1])] == [ALLOW, BLOCK]
 
 
-def test_scores_are_those_of_interpolated_counts(spark):
-    examples = table(spark, made_up_urls(1, 60) * 2 + [("unlabelled", None)], EXAMPLES)
-    model = url_model.learn_url_model(examples, order=3)
-    following = defaultdict(Counter)
+def scores_by_hand(examples, urls: list[str], order: int) -> list[float]:
+    following, lengths = defaultdict(Counter), range(order + 1)
     for url, rejected in examples.dropna().distinct().where("pmod(xxhash64(binary(url)), 5) != 0").collect():
-        padded = f"|||{url}|"
-        for at in range(3, len(padded)):
-            for length in range(4):
+        padded = "|" * order + f"{url}|"
+        for at in range(order, len(padded)):
+            for length in lengths:
                 following[rejected, padded[at - length : at]][padded[at]] += 1
 
     def log_likelihood(url: str, rejected: bool) -> float:
-        padded, total = f"|||{url.lower()}|", 0.0
-        for at in range(3, len(padded)):
+        padded, total = "|" * order + f"{url.lower()}|", 0.0
+        for at in range(order, len(padded)):
             chance = 1 / 257
-            for seen in filter(None, (following[rejected, padded[at - length : at]] for length in range(4))):
+            for seen in filter(None, (following[rejected, padded[at - length : at]] for length in lengths)):
                 chance = (seen[padded[at]] + len(seen) * chance) / (seen.total() + len(seen))
             total += math.log(chance)
         return total
 
+    return [(log_likelihood(url, True) - log_likelihood(url, False)) / (len(url) + 1) for url in urls]
+
+
+def scores_by_model(spark, model: url_model.UrlModel, urls: list[str]) -> list[float]:
+    scored = url_model.score_urls(table(spark, list(enumerate(urls)), PAGES), model)
+    return [row["url_score"] for row in in_id_order(scored, "page_id")]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_scores_are_those_of_interpolated_counts(spark, layout):
+    examples = table(spark, made_up_urls(1, 60) * 2 + [("unlabelled", None)], EXAMPLES)
+    model = url_model.learn_url_model(examples, order=3, **layout)
     urls = ["", "h", "HTTPS://winbet.example/", "zzz~", *(url for url, _ in made_up_urls(2, 5))]
-    expected = [(log_likelihood(url, True) - log_likelihood(url, False)) / (len(url) + 1) for url in urls]
-    assert model.scores([url.encode() for url in urls]) == pytest.approx(expected)
+    assert scores_by_model(spark, model, urls) == pytest.approx(scores_by_hand(examples, urls, 3))
+
+
+def test_n_grams_seen_once_count_in_a_model_too_large_to_broadcast(spark):
+    # The paths are random letters, made up for the test so that most n-grams are rare.
+    chance = random.Random(7)
+    urls = ["http://a.example/" + "".join(chance.choices(string.ascii_lowercase, k=150)) for _ in range(2_000)]
+    examples = table(spark, [(url, at % 2 == 0) for at, url in enumerate(urls)], EXAMPLES)
+    model = url_model.learn_url_model(examples)
+    expected = scores_by_hand(examples, urls[:50], url_model.ORDER)
+    assert scores_by_model(spark, model, urls[:50]) == pytest.approx(expected)
+    assert model.in_memory is None and model.grams.count() > url_model.BROADCAST_GRAMS
+
+
+def test_tiny_joined_blocks_give_the_same_rows_as_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(url_model, "BLOCK_SYMBOLS", 100)
+    examples = table(spark, made_up_urls(8, 300, noise=0.1), EXAMPLES)
+    urls = [*CASES, *(url for url, _ in made_up_urls(9, 40) * 2)]
+    pages = with_extras(table(spark, list(enumerate(urls)), PAGES), "block", "gram", "url_score")
+    broadcast, joined = (url_model.learn_url_model(examples, **layout) for layout in LAYOUTS)
+    assert broadcast.in_memory and not joined.in_memory
+    expected, found = (in_id_order(url_model.score_urls(pages, model), "page_id") for model in (broadcast, joined))
+    assert found == expected and len(found) == len(urls)
+    assert url_model.score_urls(pages.limit(0), joined).isEmpty()
+
+
+def test_a_joined_model_of_one_class_has_no_opinion(spark):
+    examples = table(spark, [(url, True) for url, _ in made_up_urls(10, 20)], EXAMPLES)
+    assert scores_by_model(spark, url_model.learn_url_model(examples, broadcast_grams=0), ["", "zzz~"]) == [0, 0]
 
 
-@pytest.mark.parametrize("model_grams", [url_model.MODEL_GRAMS, 1_000])
-def test_held_out_accuracy_also_of_a_pruned_model(spark, model_grams):
-    model = url_model.learn_url_model(table(spark, made_up_urls(3, 1500), EXAMPLES), model_grams=model_grams)
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_held_out_accuracy(spark, layout):
+    model = url_model.learn_url_model(table(spark, made_up_urls(3, 1500), EXAMPLES), **layout)
     found = records(url_model.score_urls(table(spark, made_up_urls(4, 500), EXAMPLES), model))
     assert np.mean([(row["reject_probability"] > 0.5) == row["rejected"] for row in found]) >= 0.98
-    assert len(model.accepted.grams) + len(model.rejected.grams) <= model_grams
-    symbols = np.arange(1, 258)
-    assert model.rejected.probabilities([symbols, ord("w") + 1 << 9 | symbols]).sum() == pytest.approx(1)
+    rejected, symbols = url_model.MarkovModel.from_table(model.grams.toArrow(), "rejected"), np.arange(1, 258)
+    assert rejected.probabilities([symbols, ord("w") + 1 << 9 | symbols]).sum() == pytest.approx(1)
 
 
 def test_probabilities_are_calibrated_under_label_noise(spark):
