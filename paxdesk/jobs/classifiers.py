@@ -130,7 +130,10 @@ def train_department_router(spark: SparkSession, tickets: Source, model: str, re
 
 
 def train_reason_classifier(spark: SparkSession, cleaned: Source, model: str, results: str) -> DataFrame:
-    """Learn complaint categories, save the model and test it; return a suggestion for every negative review."""
+    """Learn complaint categories, save the model and test it; return a suggestion for every negative review.
+
+    The metrics name the ``method``, which depends on the number of categories.
+    """
     reason, out = "negativereason_clean", Results(spark, results)
     split = F.when(F.col(reason).isin("", NO_REASON), UNLABELLED).otherwise(random_split("tweet_id"))
     complaints = load(spark, cleaned).where(F.col("label") == NEGATIVE_LABEL)
@@ -142,7 +145,8 @@ def train_reason_classifier(spark: SparkSession, cleaned: Source, model: str, re
         else:
             suggested = examples.selectExpr("*", "string(NULL) AS category", "double(NULL) AS confidence")
         predictions = out.publish("predictions", suggested.withColumnRenamed("category", "predicted_reason"))
-    out.report(_test_accuracy(predictions, reason, {"accuracy": "predicted_reason"}), "metrics")
+    quality = _test_accuracy(predictions, reason, {"accuracy": "predicted_reason"})
+    out.report({**quality, "method": classifier.method if classifier else None}, "metrics")
     return predictions
 
 

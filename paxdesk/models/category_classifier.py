@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
@@ -22,7 +23,8 @@ BUCKETS = 4_096
 L2_STRENGTH = 0.05
 MAX_ITERATIONS = 15
 
-# A regression sends every task a coefficient per bucket and category. With more categories, the model is a table.
+# A regression sends every task a coefficient per bucket and category. With more categories, another method takes over:
+# naive Bayes, whose model is a table.
 REGRESSION_CATEGORIES = 256
 
 _NOT_LETTERS = r"\P{L}+"
@@ -30,7 +32,9 @@ _WORD_WEIGHTS = "word_weights"
 
 
 class CategoryClassifier(ABC):
-    """Predicts one of the categories that it was fitted on."""
+    """Predicts one of the categories that it was fitted on. Confidences compare only within one ``method``."""
+
+    method: ClassVar[str]
 
     @staticmethod
     def fit(train: DataFrame, text: str, category: str) -> "CategoryClassifier | None":
@@ -78,6 +82,8 @@ class CategoryClassifier(ABC):
 class _Regression(CategoryClassifier):
     """Softmax regression on hashed words, which scores a text inside its row."""
 
+    method = "softmax_regression"
+
     pipeline: PipelineModel
 
     @classmethod
@@ -110,6 +116,8 @@ class _WordTable(CategoryClassifier):
     nothing, and the table needs only the pairs that occur. The empty word offers every text the commonest category.
     """
 
+    method = "naive_bayes"
+
     weights: DataFrame
 
     @classmethod

@@ -341,6 +341,15 @@ def test_the_rarest_of_300_categories_is_predicted_also_after_saving(spark, tmp_
     assert len(predicted) == 301 and all(row.category == row.own and 0 < row.confidence <= 1 for row in predicted)
 
 
+@pytest.mark.parametrize(("reasons", "method"), [(256, "softmax_regression"), (257, "naive_bayes")])
+def test_the_reason_report_names_its_method(spark, tmp_path, reasons, method):
+    reason = f"translate(string(id % {reasons}), '0123456789', 'abcdefghij')"
+    columns = ("id AS tweet_id", "0 AS label", f"{reason} AS clean_text", f"{reason} AS negativereason_clean")
+    reviews = spark.range(20 * reasons).selectExpr(*columns)
+    classifiers.train_reason_classifier(spark, reviews, f"{tmp_path}/model", str(tmp_path))
+    assert read_report(tmp_path, "metrics")["method"] == method
+
+
 def test_a_stop_list_of_any_length_gives_the_same_tokens(spark, awkward_data):
     filler = spark.range(100_001).selectExpr("concat('Filler', id) AS word")
     long_list = StopList.of(filler.union(read_table(spark, awkward_data, "stop_words")))
