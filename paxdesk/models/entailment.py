@@ -2,28 +2,32 @@
 
 The model is any natural language inference classifier exported to a folder with ``model.onnx``, ``tokenizer.json`` and
 ``config.json``, or to a Parquet table with a column for each of these files. Spark ships the files to the executors,
-and each Python worker loads them once.
+and each Python worker loads them once. Python only tokenises and runs the network; the rest is Spark's work.
 """
 
 import json
 import logging
+import tempfile
+import zipfile
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdesk.functions.routing import best_department
 from paxdesk.lexicon import AIRLINE_LEXICON, Lexicon
 from paxdesk.operators.shaping import compute_once, override
+from paxdesk.operators.skew import join_lookup
 from paxdesk.sources import files
 from paxdesk.sources.shipping import ship_package
-from paxdesk.sources.workspace import scratch_folder
+from paxdesk.sources.workspace import materialize, scratch_folder
 
 ENTAILMENT_ENGINE = "entailment"
 
@@ -34,7 +38,6 @@ HYPOTHESIS = "This airline passenger complaint is related to {}."
 WINDOW_TOKENS = 256
 WINDOW_OVERLAP = 32
 
-TEXTS_PER_CALL = 16
 WINDOWS_PER_RUN = 96
 
 logger = logging.getLogger(__name__)
@@ -56,17 +59,15 @@ class EntailmentRouter:
             return None
         location = files.qualified(spark, folder)
         ship_package(spark)
-        spark.sparkContext.addFile(location, recursive=True)
+        if location.startswith("file:"):
+            # Spark sends a local folder to the executors of a cluster only as an archive.
+            spark.sparkContext.addArchive(location := _zipped(spark, Path(location.removeprefix("file:"))))
+        else:
+            spark.sparkContext.addFile(location, recursive=True)
         return cls(location.rsplit("/", 1)[-1], lexicon)
 
     def reroute(self, routed: DataFrame, text: str) -> DataFrame:
         """A triage scorer: the model chooses the department; where it fails, the anchor words' choice stays."""
-        name, hypotheses = self.shipped_name, [HYPOTHESIS.format(name) for name in self.lexicon.departments]
-
-        @F.pandas_udf("array<double>")
-        def department_chances(texts: pd.Series) -> pd.Series:
-            return texts.map(score_texts(SparkFiles.get(name), texts.dropna().unique(), hypotheses).get)
-
         chances = F.col("_chances")
         revised = {
             "department": best_department(chances, self.lexicon),
@@ -74,29 +75,53 @@ class EntailmentRouter:
             "department_scores": chances,
             "routing_engine": F.lit(ENTAILMENT_ENGINE),
         }
-        scored = compute_once(routed, "_chances", department_chances(text))
-        return override(scored, F.isnotnull(chances), revised).drop("_chances")
+        keyed = routed.withColumn("_digest", F.sha2(text, 256))
+        verdicts = materialize(_chances(self.window_logits(routed, text), len(self.lexicon.departments)))
+        scored = join_lookup(keyed, verdicts, ["_digest"], "left", [])
+        return override(scored, F.isnotnull(chances), revised).drop("_digest", "_chances")
 
+    def window_logits(self, rows: DataFrame, text: str) -> DataFrame:
+        """The ``logit`` of each distinct text's ``_digest``, ``window`` and ``department``; null where the model fails.
 
-def score_texts(folder: str, texts: Sequence[str], hypotheses: Sequence[str]) -> dict[str, list[float]]:
-    """Each text's probabilities over the hypotheses. Texts on which the model fails are left out."""
-    model = _load_model(folder)
-    if model is None:
-        return {}
+        Windows and departments are numbered from 0. A text that cannot be tokenised has no rows.
+        """
+        name, hypotheses = self.shipped_name, [HYPOTHESIS.format(name) for name in self.lexicon.departments]
 
-    def attempt(group: Sequence[str]) -> dict[str, list[float]]:
-        try:
-            return dict(zip(group, model.probabilities(group, hypotheses).tolist()))
-        except Exception:
-            if len(group) > 1:
-                return {text: chances for alone in group for text, chances in attempt([alone]).items()}
-            logger.warning("The entailment model failed on a text", exc_info=True)
-            return {}
+        @F.pandas_udf("array<int>")
+        def tokenise(texts: pd.Series) -> pd.Series:
+            model = _load_model(SparkFiles.get(name))
+            return pd.Series([model.tokens(text) if model else None for text in texts], dtype=object)
+
+        @F.pandas_udf("double")
+        def forward(windows: pd.Series, departments: pd.Series) -> pd.Series:
+            model = _load_model(SparkFiles.get(name))
+            pairs = [(window, hypotheses[department]) for window, department in zip(windows, departments)]
+            return pd.Series(model.logits(pairs) if model else np.full(len(pairs), np.nan))
+
+        texts = rows.select(F.col(text).alias("text")).dropna().distinct()
+        tokenised = compute_once(texts, "tokens", tokenise("text")).where(F.isnotnull("tokens"))
+        digest, each_window = F.sha2("text", 256).alias("_digest"), F.posexplode(_windows(F.col("tokens")))
+        # The shuffle spreads the windows of a long text, and leaves each task with a single Python worker.
+        windows = tokenised.select(digest, each_window.alias("window", "ids")).hint("rebalance")
+        pairs = windows.withColumn("department", F.explode(F.sequence(F.lit(0), F.lit(len(hypotheses) - 1))))
+        return pairs.select("_digest", "window", "department", forward("ids", "department").alias("logit"))
+
+
+def _windows(tokens: Column) -> Column:
+    """Overlapping slices that cover all ``tokens``; a single empty one if there are none."""
+    last_start = F.greatest(F.size(tokens) - WINDOW_OVERLAP, F.lit(1))
+    starts = F.sequence(F.lit(1), last_start, F.lit(WINDOW_TOKENS - WINDOW_OVERLAP))
+    return F.transform(starts, lambda start: F.slice(tokens, start, WINDOW_TOKENS))
 
-    by_length, scores = sorted(texts, key=len), {}
-    for start in range(0, len(by_length), TEXTS_PER_CALL):
-        scores |= attempt(by_length[start : start + TEXTS_PER_CALL])
-    return scores
+
+def _chances(logits: DataFrame, departments: int) -> DataFrame:
+    """Per ``_digest``, the softmax of each department's best window. Texts on which the model fails are left out."""
+    best = F.array(*(F.max(F.when(F.col("department") == at, F.col("logit"))) for at in range(departments)))
+    texts = logits.groupBy("_digest").agg(best.alias("best"), F.every(F.isnotnull("logit")).alias("whole"))
+    usable = texts.where(F.col("whole") & F.forall("best", lambda logit: F.abs(logit) < np.inf))
+    odds = usable.withColumn("odds", F.transform("best", lambda logit: F.exp(logit - F.array_max("best"))))
+    total = F.aggregate("odds", F.lit(0.0), lambda so_far, one: so_far + one)
+    return odds.select("_digest", F.transform("odds", lambda one: one / total).alias("_chances"))
 
 
 def _unpacked(spark: SparkSession, table: str) -> str | None:
@@ -110,6 +135,16 @@ def _unpacked(spark: SparkSession, table: str) -> str | None:
     return None
 
 
+def _zipped(spark: SparkSession, folder: Path) -> str:
+    """A local archive of ``folder`` with a name of its own. It lasts until the application ends."""
+    scratch = files.temporary_folder(spark, f"file:{tempfile.gettempdir()}", "paxdesk").removeprefix("file:")
+    path = Path(scratch, f"{Path(scratch).name}.zip")
+    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+        for member in sorted(folder.rglob("*")):
+            archive.write(member, member.relative_to(folder))
+    return path.as_uri()
+
+
 class _OnnxModel:
     def __init__(self, folder: Path):
         import onnxruntime
@@ -121,41 +156,60 @@ class _OnnxModel:
         self.tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.samples = {}
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         self.session = onnxruntime.InferenceSession(folder / "model.onnx", options, ["CPUExecutionProvider"])
 
-    def probabilities(self, texts: Sequence[str], hypotheses: Sequence[str]) -> np.ndarray:
-        claims = [self.tokenizer.encode(hypothesis, add_special_tokens=False) for hypothesis in hypotheses]
-        pairs = [
-            (row, column, self.tokenizer.post_process(window, claim))
-            for row, text in enumerate(texts)
-            for window in self._windows(text)
-            for column, claim in enumerate(claims)
-        ]
-        logits = np.full((len(texts), len(claims)), -np.inf)
+    def tokens(self, text: str) -> list[int] | None:
+        try:
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        except Exception:
+            logger.warning("The entailment model cannot tokenise a text", exc_info=True)
+            return None
+
+    def logits(self, pairs: Sequence[tuple[np.ndarray, str]]) -> np.ndarray:
+        """How much each window entails its hypothesis; NaN where the model fails. Like lengths are run together."""
+        logits, by_length = np.empty(len(pairs)), np.argsort([len(window) for window, _ in pairs], kind="stable")
         for start in range(0, len(pairs), WINDOWS_PER_RUN):
-            rows, columns, encodings = zip(*pairs[start : start + WINDOWS_PER_RUN])
-            np.maximum.at(logits, (rows, columns), self._entailment_logits(encodings))
-        if not np.isfinite(logits).all():
-            raise ArithmeticError("The model returned a logit that is not finite")
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
-
-    def _windows(self, text: str) -> list:
-        first = self.tokenizer.encode(text, add_special_tokens=False)
-        first.truncate(WINDOW_TOKENS, stride=WINDOW_OVERLAP)
-        return [first, *first.overflowing]
-
-    def _entailment_logits(self, encodings: Sequence) -> np.ndarray:
-        width = max(map(len, encodings))
-        for encoding in encodings:
-            encoding.pad(width, pad_id=self.padding_id)
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-        inputs = {
-            wanted.name: np.array([getattr(encoding, fields[wanted.name]) for encoding in encodings], dtype=np.int64)
-            for wanted in self.session.get_inputs()
+            run = by_length[start : start + WINDOWS_PER_RUN]
+            logits[run] = self._attempt([pairs[at] for at in run])
+        return logits
+
+    def _attempt(self, pairs: Sequence[tuple[np.ndarray, str]]) -> Sequence[float]:
+        try:
+            return self._entailment_logits([self._encoded(*pair) for pair in pairs])
+        except Exception:
+            if len(pairs) > 1:
+                return [self._attempt([alone])[0] for alone in pairs]
+            logger.warning("The entailment model failed on a text", exc_info=True)
+            return [np.nan]
+
+    def _encoded(self, window: np.ndarray, hypothesis: str) -> tuple[list[int], list[int]]:
+        """The token ids and type ids of a pair. The window takes the place of the premise in an encoded sample."""
+        if hypothesis not in self.samples:
+            sample = self.tokenizer.encode(hypothesis, hypothesis)
+            premise = [at for at, sequence in enumerate(sample.sequence_ids) if sequence == 0]
+            self.samples[hypothesis] = sample.ids, sample.type_ids, premise[0], premise[-1] + 1
+        ids, types, start, end = self.samples[hypothesis]
+        return ids[:start] + window.tolist() + ids[end:], types[:start] + [types[start]] * len(window) + types[end:]
+
+    def _entailment_logits(self, encodings: Sequence[tuple[list[int], list[int]]]) -> np.ndarray:
+        ids, types = zip(*encodings)
+        lengths = np.array([len(row) for row in ids])
+        filled = np.arange(lengths.max()) < lengths[:, None]
+
+        def padded(rows: Sequence[list[int]], padding: int) -> np.ndarray:
+            matrix = np.full(filled.shape, padding, np.int64)
+            matrix[filled] = list(chain.from_iterable(rows))
+            return matrix
+
+        fields = {
+            "input_ids": padded(ids, self.padding_id),
+            "attention_mask": filled.astype(np.int64),
+            "token_type_ids": padded(types, 0),
         }
+        inputs = {wanted.name: fields[wanted.name] for wanted in self.session.get_inputs()}
         return self.session.run(None, inputs)[0][:, self.entailment]
 
 

@@ -4,13 +4,15 @@ The toy's entailment logit is the number of words that a text shares with a hypo
 """
 
 import json
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from paxdesk.jobs.triage import route_clauses
-from paxdesk.models.entailment import WINDOW_TOKENS, EntailmentRouter
+from paxdesk.lexicon import AIRLINE_LEXICON
+from paxdesk.models.entailment import WINDOW_OVERLAP, WINDOW_TOKENS, EntailmentRouter
 from paxdesk.operators import triage
 from paxdesk.plans.triage import queries
 from paxdesk.sources.tables import local_table, table_path
@@ -98,6 +100,33 @@ def test_the_model_routes_whole_texts_and_anchors_take_over_where_it_fails(spark
     assert routing(spark, toy_model, expected) == expected
 
 
+def test_each_window_of_a_distinct_text_meets_each_department_once(spark, toy_model):
+    texts = ["filler " * (tokens - 1) + "digital" for tokens in (1, 225, 256, 257, 480, 481)]
+    texts += ["filler " * before + "digital" + " filler" * 99 for before in (223, 224, 255, 256)]
+    tokenizer, expected = tokenizers.Tokenizer.from_file(str(toy_model / "tokenizer.json")), []
+    for text in texts:
+        first = tokenizer.encode(text, add_special_tokens=False)
+        first.truncate(WINDOW_TOKENS, stride=WINDOW_OVERLAP)
+        expected += [
+            (sha256(text.encode()).hexdigest(), number, at, float("digital" in window.tokens and "Digital" in name))
+            for number, window in enumerate([first, *first.overflowing])
+            for at, name in enumerate(AIRLINE_LEXICON.departments)
+        ]
+    rows = local_table(spark, [(text,) for text in [*texts, None] * 3], "text string").repartition(3)
+    found = EntailmentRouter.load(spark, str(toy_model)).window_logits(rows, "text")
+    assert sorted(found.collect()) == sorted(expected)
+
+
+def test_a_failure_in_one_window_leaves_the_whole_text_to_the_anchors(spark, toy_model):
+    text = "digital luggage " + "filler " * 2 * WINDOW_TOKENS + "poison"
+    assert routing(spark, toy_model, [text]) == {text: ("Baggage Services", 0.82, "anchors")}
+
+
+def test_a_local_model_is_shipped_as_an_archive_which_a_cluster_accepts(spark, toy_model):
+    router = EntailmentRouter.load(spark, str(toy_model))
+    assert any(name.endswith(router.shipped_name) for name in spark.sparkContext.listArchives)
+
+
 def test_a_model_that_cannot_be_loaded_leaves_routing_to_the_anchors(spark, tmp_path):
     (tmp_path / "config.json").write_text("{}")
     assert routing(spark, tmp_path, ["no luggage"]) == {"no luggage": ("Baggage Services", 0.82, "anchors")}
