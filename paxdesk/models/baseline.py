@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paxdesk.domain import LABELS
 from paxdesk.functions.arrays import literal_array, softmax
+from paxdesk.models.large_regression import fit_weights
 from paxdesk.models.term_model import INTERCEPT_TERM
 from paxdesk.models.training import held_for_fitting, with_class_count, with_prediction
 from paxdesk.models.vocabulary import Vocabulary, dot_with, matrix_literal
@@ -18,6 +19,9 @@ from paxdesk.sources.tables import local_table
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-6
 
+# Above so many examples, it pays to prepare a shorter search than MLlib's. Both lead to the same minimum.
+MANY_EXAMPLES = 200_000
+
 
 @dataclass(frozen=True)
 class LinearClassifier:
@@ -48,9 +52,21 @@ class LinearClassifier:
 
 def fit_logistic(train: DataFrame, vocabulary: Vocabulary, max_iterations: int = MAX_ITERATIONS) -> LinearClassifier:
     """Minimise the summed log loss plus half the sum of the squared term coefficients."""
+    sizes = dict(train.groupBy("label").count().collect())
+    if unknown := sizes.keys() - set(LABELS):
+        raise ValueError(f"These labels name no sentiment: {unknown}")
+    count, weights = sum(sizes.values()), np.zeros((len(LABELS), vocabulary.width + 1))
+    if 0 < count <= MANY_EXAMPLES:
+        return _fit_with_mllib(train, vocabulary, max_iterations)
+    if count:
+        labels = [label for label in LABELS if label in sizes]
+        weights[:, -1] = -np.inf
+        weights[labels] = fit_weights(train, count, labels, vocabulary.width, max_iterations)
+    return LinearClassifier(vocabulary, weights[:, :-1], _finite(weights[:, -1]))
+
+
+def _fit_with_mllib(train: DataFrame, vocabulary: Vocabulary, max_iterations: int) -> LinearClassifier:
     with held_for_fitting(train.select("label", "features")) as (examples, count):
-        if count == 0:
-            return LinearClassifier(vocabulary, np.zeros((len(LABELS), vocabulary.width)), np.zeros(len(LABELS)))
         # MLlib sets the penalty against the mean loss, so dividing by the count sets it against the sum.
         regression = LogisticRegression(
             family="multinomial", regParam=1 / count, standardization=False, maxIter=max_iterations, tol=TOLERANCE
