@@ -1,7 +1,6 @@
 """Sublinear TF-IDF features over a fitted vocabulary of the commonest terms."""
 
-from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
@@ -11,19 +10,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from paxdesk.functions.arrays import bind, literal_array, sum_of
-from paxdesk.functions.terms import sublinear_weight, words_and_pairs
+from paxdesk.functions.arrays import literal_array, sum_of
+from paxdesk.functions.terms import TermRule, sublinear_weight, words_and_pairs
+from paxdesk.models.term_batches import term_source, weigh_terms
 from paxdesk.operators.shaping import compute_once, first_overall, lane
+from paxdesk.sources.shipping import ship_package
 from paxdesk.sources.workspace import scratch_folder
 
 VOCABULARY_SIZE = 5_000
 
-# Turns a cleaned text into the array of its terms.
-TermRule = Callable[[Column], Column]
-
 # How a stored MLlib vector says that it is sparse.
 _SPARSE = 0
 
+# Small row groups let the readers share the stored vectors evenly.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 def fit_vocabulary(cleaned: DataFrame, size: int = VOCABULARY_SIZE, terms_of: TermRule = words_and_pairs) -> DataFrame:
     """The ``size`` most frequent terms of ``clean_text``, with their counts and ``idf`` = ln(N / ``doc_count``)."""
@@ -86,12 +87,18 @@ class Vocabulary:
         vector = F.struct(
             F.lit(_SPARSE).cast("tinyint").alias("type"),
             F.lit(self.width).alias("size"),
-            F.col("_counts.indices"),
-            bind(F.col("_scale"), lambda scale: F.transform("_weights", lambda weight: weight * scale)).alias("values"),
+            F.col("_indices").alias("indices"),
+            F.col("_values").alias("values"),
         )
         spark = cleaned.sparkSession
+        ship_package(spark)
+        weighed = cleaned.select("*", term_source(F.col("clean_text"), self.terms_of)).mapInArrow(
+            partial(weigh_terms, self.terms, self.idf),
+            StructType([*cleaned.schema, *StructType.fromDDL("_indices array<int>, _values array<double>")]),
+        )
         path = f"{scratch_folder(spark)}/features"
-        self._weighed(cleaned).select(*cleaned.columns, vector.alias("features")).write.parquet(path)
+        stored = weighed.select(*cleaned.columns, vector.alias("features"))
+        stored.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
         return spark.read.schema(StructType([*cleaned.schema, StructField("features", VectorUDT())])).parquet(path)
 
     def summed_features(self, vectorized: DataFrame, group: str, groups: int) -> tuple[np.ndarray, np.ndarray]:
