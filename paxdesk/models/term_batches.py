@@ -33,6 +33,16 @@ def term_source(text: Column, terms_of: TermRule) -> Column:
     return F.coalesce(cut, F.lit("")).alias(_SOURCE)
 
 
+def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and ``term``: its ``total_count`` and ``doc_count``. The empty term counts the texts."""
+    for batch in _bounded(batches):
+        rows, numbers, terms = _occurrences(batch[_SOURCE])
+        cells, _ = np.unique(rows * len(terms) + numbers, return_counts=True)
+        totals, texts = (np.bincount(found, minlength=len(terms)) for found in (numbers, cells % max(1, len(terms))))
+        yield pa.record_batch({"term": terms.cast(pa.string()), "total_count": totals, "doc_count": texts})
+        yield pa.record_batch({"term": [""], "total_count": [0], "doc_count": [batch.num_rows]})
+
+
 def weigh_terms(known: list[str], idf: list[float], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the ``_indices`` of a text's ``known`` terms and their unit weights, ``_values``, in place of its source."""
     listed, rarities, width = pa.array(known, pa.string()), np.array(idf), max(1, len(known))

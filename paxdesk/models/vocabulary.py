@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from paxdesk.functions.arrays import literal_array, sum_of
 from paxdesk.functions.terms import TermRule, sublinear_weight, words_and_pairs
-from paxdesk.models.term_batches import term_source, weigh_terms
+from paxdesk.models.term_batches import count_terms, term_source, weigh_terms
 from paxdesk.operators.shaping import compute_once, first_overall, lane
 from paxdesk.sources.shipping import ship_package
 from paxdesk.sources.workspace import scratch_folder
@@ -28,16 +28,11 @@ _ROW_GROUP_BYTES = 8 << 20
 
 def fit_vocabulary(cleaned: DataFrame, size: int = VOCABULARY_SIZE, terms_of: TermRule = words_and_pairs) -> DataFrame:
     """The ``size`` most frequent terms of ``clean_text``, with their counts and ``idf`` = ln(N / ``doc_count``)."""
-    # Each text lists all its terms and then its distinct ones, so the position tells which count an entry adds to; that
-    # is cheaper than counting within the row. The empty term at the end counts the texts, and is ranked first.
-    entries = F.concat("terms", F.array_distinct("terms"), F.array(F.lit("")))
-    listed = cleaned.select(terms_of(F.col("clean_text")).alias("terms")).select(
-        F.size("terms").alias("n_terms"), F.posexplode(entries).alias("at", "term")
-    )
-    is_occurrence = F.col("at") < F.col("n_terms")
-    counts = listed.groupBy("term").agg(
-        F.count_if(is_occurrence).alias("total_count"), F.count_if(~is_occurrence).alias("doc_count")
-    )
+    ship_package(cleaned.sparkSession)
+    sources = cleaned.select(term_source(F.col("clean_text"), terms_of))
+    per_batch = sources.mapInArrow(count_terms, "term string, total_count long, doc_count long")
+    counts = per_batch.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("total_count", "doc_count")])
+    # The empty term counts the texts, and is ranked first.
     ranked = first_overall(counts, [F.col("term") != "", F.desc("total_count"), "term"], size + 1, "place")
     idf = F.ln(F.first("doc_count").over(Window.orderBy("place")) / F.col("doc_count"))
     rank = (F.col("place") - 1).alias("term_rank")
