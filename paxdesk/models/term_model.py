@@ -1,22 +1,27 @@
 """Scoring with a deployed linear sentiment model that is stored as a table of terms."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdesk.domain import SENTIMENTS
-from paxdesk.functions.arrays import index_of_max, softmax
+from paxdesk.functions.arrays import index_of_max, literal_array, softmax, sum_of
 from paxdesk.functions.sentiment import model_verdict
 from paxdesk.functions.terms import sublinear_weight, words_and_pairs
-from paxdesk.operators.shaping import explode_counted
-from paxdesk.operators.skew import join_lookup
+from paxdesk.operators.shaping import compute_once, explode_counted
+from paxdesk.operators.skew import fits_broadcast, join_lookup
 from paxdesk.sources import schemas
 from paxdesk.sources.tables import load_if_present
 
 # The term whose coefficients are the intercepts.
 INTERCEPT_TERM = ""
 
+# A model of up to so many terms becomes part of the plan; a larger one is joined. Both give the same verdicts.
+INLINE_TERMS = 20_000
+
 _ROW_KEY = ("request_id", "clause_idx")
 
 
@@ -35,14 +40,56 @@ class TermModel:
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the struct ``verdict`` with ``known_terms``, the sentiment, its confidence and the class probabilities.
 
-        ``rows`` are requests or their clauses. Each text also gets the intercept term, whose row carries the other
-        columns through the aggregation, so texts without known terms stay and nothing has to be joined back. If the
-        model is small enough to broadcast, rows that are partitioned by request are not shuffled at all.
+        ``rows`` are requests or their clauses.
+        """
+        scored = self._scores_in_rows(rows, text) if self._inline else self._scores_by_join(rows, text)
+        verdict = model_verdict(F.col("_chances"), index_of_max("_scores")).withField("known_terms", F.col("_known"))
+        with_chances = compute_once(scored, "_chances", softmax(F.col("_scores")))
+        return with_chances.select(*rows.columns, verdict.alias("verdict"))
+
+    @cached_property
+    def _inline(self) -> dict[str, list] | None:
+        """The columns of a small model, unless it has gaps or repeated terms, which are left to the join."""
+        count = self.terms.count()
+        if not 0 < count <= INLINE_TERMS or not fits_broadcast(self.terms, count):
+            return None
+        columns = self.terms.toArrow().sort_by("term").to_pydict()
+        is_whole = not any(None in column for column in columns.values())
+        return columns if is_whole and len(set(columns["term"])) == count else None
+
+    @cached_property
+    def _counter(self) -> CountVectorizerModel:
+        return CountVectorizerModel.from_vocabulary(self._inline["term"], inputCol="_terms", outputCol="_vector")
+
+    def _scores_in_rows(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add ``_known`` and ``_scores``. Terms are looked up inside each row, so a task holds one text at a time."""
+        model = self._inline
+        idf = literal_array(model["idf"], "double")
+        weights = F.zip_with("_counts.indices", "_counts.values", lambda at, n: sublinear_weight(n, F.get(idf, at)))
+        length = F.sqrt(F.aggregate("_weights", F.lit(0.0), lambda so_far, weight: so_far + weight * weight))
+
+        def class_score(coefficients: list[float]) -> Column:
+            listed = literal_array(coefficients, "double")
+            total = sum_of(F.zip_with("_counts.indices", "_weights", lambda at, weight: weight * F.get(listed, at)))
+            intercept = dict(zip(model["term"], coefficients)).get(INTERCEPT_TERM, 0.0)
+            return intercept + F.zeroifnull(F.try_divide(total, "_length"))
+
+        counted = self._counter.transform(rows.withColumn("_terms", _terms_of(text)))
+        weighed = compute_once(counted, "_counts", F.unwrap_udt("_vector")).withColumn("_weights", weights)
+        measured = weighed.withColumns({"_length": length, "_known": F.size("_weights")})
+        return compute_once(measured, "_scores", F.array(*[class_score(model[f"coef_{name}"]) for name in SENTIMENTS]))
+
+    def _scores_by_join(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add ``_known`` and ``_scores`` from a model of any size.
+
+        Each text also gets the intercept term, whose row carries the other columns through the aggregation, so texts
+        without known terms stay and nothing has to be joined back. The terms are shuffled before they are sorted, so
+        that tasks are sized by them and not by the far fewer texts.
         """
         key = [name for name in _ROW_KEY if name in rows.columns]
         carried = [name for name in rows.columns if name not in key]
         is_intercept = F.col("term") == INTERCEPT_TERM
-        terms = F.array_append(words_and_pairs(F.lower(text)), INTERCEPT_TERM)
+        terms = F.array_append(_terms_of(text), INTERCEPT_TERM)
         per_term = explode_counted(rows, terms, "term", "_n").select(
             *key, "term", "_n", *[F.when(is_intercept, F.col(name)).alias(name) for name in carried]
         )
@@ -53,17 +100,19 @@ class TermModel:
             + F.zeroifnull(F.try_divide(F.sum(weight * F.col(f"coef_{name}")), length))
             for name in SENTIMENTS
         ]
-        summed = (
+        return (
             join_lookup(per_term, self.terms, ["term"], "left", key)
             .where(is_intercept | F.isnotnull("idf"))
             .withColumn("_weight", F.when(~is_intercept, sublinear_weight(F.col("_n"), F.col("idf"))))
+            .repartition(*key)
             .groupBy(*key)
             .agg(
                 F.count(weight).cast("int").alias("_known"),
                 F.array(*scores).alias("_scores"),
                 *[F.first(name, ignorenulls=True).alias(name) for name in carried],
             )
-            .withColumn("_chances", softmax(F.col("_scores")))
         )
-        verdict = model_verdict(F.col("_chances"), index_of_max("_scores")).withField("known_terms", F.col("_known"))
-        return summed.select(*rows.columns, verdict.alias("verdict"))
+
+
+def _terms_of(text: Column) -> Column:
+    return words_and_pairs(F.lower(F.coalesce(text, F.lit(""))))
