@@ -10,15 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxdesk.domain import SEED
-from paxdesk.functions.arrays import index_of_max, literal_array, sum_of
-from paxdesk.models.training import held_for_fitting
+from paxdesk.functions.arrays import literal_array, sum_of
+from paxdesk.models.vector_blocks import Block, held_in_blocks, sum_over
 from paxdesk.models.vocabulary import Vocabulary, dot_with, matrix_literal
-from paxdesk.sources.shipping import ship_package
 
 THEMES = 12
 TERMS_PER_THEME = 10
@@ -44,8 +42,8 @@ class Themes:
 def find_themes(cleaned: DataFrame, vocabulary: Vocabulary, themes: int = THEMES, seed: int = SEED) -> Themes:
     """Cluster reviews by ``clean_text``. Distances are to the mean of the members that a theme ends up with."""
     vectorized = vocabulary.vectorize(cleaned)
-    nearness = _nearness(*_settle(vectorized, themes, vocabulary.width, seed))
-    assigned = vectorized.withColumn("_nearness", nearness).withColumn("cluster_id", index_of_max("_nearness"))
+    settled = _settle(vectorized, themes, vocabulary.width, seed)
+    assigned = vectorized.withColumn("cluster_id", _nearest_theme(*settled))
     sizes, sums = vocabulary.summed_features(assigned, "cluster_id", themes)
     centres = sums / np.maximum(sizes, 1)[:, None]
 
@@ -61,29 +59,28 @@ def find_themes(cleaned: DataFrame, vocabulary: Vocabulary, themes: int = THEMES
     return Themes(members, summary)
 
 
-def _nearness(centres: np.ndarray, handicaps: np.ndarray) -> Column:
-    """One number per theme; the largest is that of the nearest centre."""
-    return F.zip_with(
-        matrix_literal(centres),
-        literal_array(handicaps.tolist(), "double"),
-        lambda centre, handicap: dot_with(centre) - handicap,
-    )
+def _nearest_theme(centres: np.ndarray, handicaps: np.ndarray) -> Column:
+    """The number of the centre that is nearest to a row's ``features``."""
+
+    @F.arrow_udf("int")
+    def nearest(indices: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array(_nearest(Block.of(indices, values), centres, handicaps), pa.int32())
+
+    features = F.unwrap_udt("features")
+    return nearest(features["indices"], features["values"])
+
+
+def _nearest(block: Block, centres: np.ndarray, handicaps: np.ndarray) -> np.ndarray:
+    return (block.products(centres).T - handicaps).argmax(axis=1)
 
 
 def _settle(vectorized: DataFrame, themes: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Centres, with half their squared lengths, whose nearest reviews form a settled grouping."""
-    ship_package(vectorized.sparkSession)
-    distinct = vectorized.groupBy(F.xxhash64(F.lit(seed), "clean_text").alias("digest")).agg(
-        F.count("*").alias("copies"), F.first(F.unwrap_udt("features")).alias("features")
-    )
-    start = F.pmod("digest", F.lit(themes)).alias("start")
+    start = F.pmod(F.xxhash64(F.lit(seed), "clean_text"), F.lit(themes))
     before = now = None
-    with held_for_fitting(distinct.select(start, "copies", "features.indices", "features.values")) as (points, _):
+    with held_in_blocks(vectorized, start, vectorized.count()) as blocks:
         for _ in range(MAX_ITERATIONS):
-            partial_sums = points.mapInArrow(partial(_regroup, themes, width, before, now), "cell long, total long")
-            cells, totals = partial_sums.groupBy("cell").sum("total").toArrow().columns
-            table = np.zeros((themes, width + 2))
-            table.flat[cells.to_numpy()] = totals.to_numpy()
+            table = sum_over(blocks, partial(_regroup, themes, width, before, now)).astype(np.float64)
             sums, sizes, moved = table[:, :width], table[:, width], table[:, width + 1]
             if before is not None and moved.sum() <= UNSETTLED_SHARE * sizes.sum():
                 used_first = np.argsort(before[1] == _EMPTY, kind="stable")
@@ -93,25 +90,16 @@ def _settle(vectorized: DataFrame, themes: int, width: int, seed: int) -> tuple[
     raise ArithmeticError(f"The themes have not settled after {MAX_ITERATIONS} passes")
 
 
-def _regroup(
-    themes: int, width: int, before: tuple | None, now: tuple | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _regroup(themes: int, width: int, before: tuple | None, now: tuple | None, blocks: Iterator[Block]) -> np.ndarray:
     """One task's part of a pass. Per theme: the summed weights of its reviews, their number, and how many are new."""
     table = np.zeros((themes, width + 2), np.int64)
-    for batch in batches:
-        copies, rows = batch["copies"].to_numpy(), pc.list_parent_indices(batch["indices"]).to_numpy()
-        terms, weights = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
-
-        def nearest(centres: np.ndarray, handicaps: np.ndarray) -> np.ndarray:
-            products = [np.bincount(rows, weights * centre[terms], len(copies)) for centre in centres]
-            return (np.transpose(products) - handicaps).argmax(axis=1)
-
-        old, new = (nearest(*state) if state else batch["start"].to_numpy() for state in (before, now))
-        np.add.at(table, (new[rows], terms), np.rint(weights * _UNITS).astype(np.int64) * copies[rows])
-        np.add.at(table, (new, width), copies)
-        np.add.at(table, (new, width + 1), copies * (old != new))
-    cells = np.flatnonzero(table)
-    yield pa.record_batch({"cell": cells, "total": table.flat[cells]})
+    for block in blocks:
+        old, new = (_nearest(block, *state) if state else block.tags for state in (before, now))
+        cells = np.repeat(new * (width + 2), block.lengths) + block.terms
+        np.add.at(table.reshape(-1), cells, np.rint(block.weights * _UNITS).astype(np.int64))
+        table[:, width] += np.bincount(new, minlength=themes)
+        table[:, width + 1] += np.bincount(new[old != new], minlength=themes)
+    return table
 
 
 def _heaviest_terms(centre: np.ndarray, vocabulary: Vocabulary) -> list[str]:
