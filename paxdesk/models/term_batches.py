@@ -9,7 +9,7 @@ from string import ascii_letters, digits
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from paxdesk.functions.terms import MIN_WORD_LENGTH, TermRule, term_words, words_and_pairs
@@ -17,6 +17,7 @@ from paxdesk.functions.terms import MIN_WORD_LENGTH, TermRule, term_words, words
 # Larger batches are worked on in parts, which bounds the memory of a task.
 BATCH_BYTES = 2 << 20
 
+_LISTED_COUNTS = 4_096
 _SOURCE = "_term_source"
 _SEPARATORS = bytes(code for code in range(128) if chr(code) not in ascii_letters + digits + "_")
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -43,7 +44,15 @@ def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": [""], "total_count": [0], "doc_count": [batch.num_rows]})
 
 
-def weigh_terms(known: list[str], idf: list[float], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_logarithms(spark: SparkSession) -> np.ndarray:
+    """Spark's logarithms of the counts from 1 on. NumPy's can differ in the last bit, which a fit magnifies."""
+    counts = F.sequence(F.lit(1), F.lit(_LISTED_COUNTS))
+    return np.array(spark.sql("VALUES 0").select(F.transform(counts, lambda count: F.ln(count))).first()[0])
+
+
+def weigh_terms(
+    known: list[str], idf: list[float], logarithms: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Put the ``_indices`` of a text's ``known`` terms and their unit weights, ``_values``, in place of its source."""
     listed, rarities, width = pa.array(known, pa.string()), np.array(idf), max(1, len(known))
     for batch in _bounded(batches):
@@ -51,7 +60,8 @@ def weigh_terms(known: list[str], idf: list[float], batches: Iterable[pa.RecordB
         ids = pc.index_in(terms, listed).fill_null(-1).to_numpy()[numbers]
         cells, counts = np.unique((rows * width + ids)[ids >= 0], return_counts=True)
         rows, ids = np.divmod(cells, width)
-        weights = (1 + np.log(counts)) * rarities[ids]
+        logs = np.log(counts, out=logarithms.take(counts - 1, mode="clip"), where=counts > len(logarithms))
+        weights = (1 + logs) * rarities[ids]
         lengths = np.sqrt(np.bincount(rows, weights * weights, batch.num_rows))
         weights *= np.divide(1, lengths, out=np.zeros(batch.num_rows), where=lengths > 0)[rows]
         offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from paxdesk.functions.arrays import literal_array, sum_of
 from paxdesk.functions.terms import TermRule, sublinear_weight, words_and_pairs
-from paxdesk.models.term_batches import count_terms, term_source, weigh_terms
+from paxdesk.models.term_batches import count_logarithms, count_terms, term_source, weigh_terms
 from paxdesk.operators.shaping import compute_once, first_overall, lane
 from paxdesk.sources.shipping import ship_package
 from paxdesk.sources.workspace import scratch_folder
@@ -88,7 +88,7 @@ class Vocabulary:
         spark = cleaned.sparkSession
         ship_package(spark)
         weighed = cleaned.select("*", term_source(F.col("clean_text"), self.terms_of)).mapInArrow(
-            partial(weigh_terms, self.terms, self.idf),
+            partial(weigh_terms, self.terms, self.idf, count_logarithms(spark)),
             StructType([*cleaned.schema, *StructType.fromDDL("_indices array<int>, _values array<double>")]),
         )
         path = f"{scratch_folder(spark)}/features"

@@ -6,10 +6,10 @@ from paxdesk.functions.terms import term_words, words_and_pairs
 from paxdesk.models import term_batches
 from paxdesk.models.vocabulary import Vocabulary
 from paxdesk.sources.tables import local_table
-from tests.comparing import assert_same_rows
+from tests.comparing import records
 
 # Made up for the test.
-TEXTS = [None, "", "a", " no, i no go\tno go ", "go_on 24/7", "é go…no déjà vu ½½", "go\x00no", "?"]
+TEXTS = [None, "", "a", " no, i no go\tno go ", "go_on 24/7", "é go…no déjà vu ½½", "go\x00no", "?", "no no no go"]
 
 
 @pytest.mark.parametrize("rule", [words_and_pairs, term_words])
@@ -26,4 +26,5 @@ def test_vectors_hold_the_unit_weights_also_where_a_batch_is_cut(spark, rule):
         for term, weight in zip(row.features.indices, row.features.values)
     ]
     assert sorted(row[:2] for row in vectors) == rows
-    assert_same_rows(found, vocabulary.feature_rows(with_text).select("tweet_id", "term", "unit_weight"))
+    expected = records(vocabulary.feature_rows(with_text).select("tweet_id", "term", "unit_weight"))
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
