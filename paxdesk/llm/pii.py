personal_data_spans: search each text once

Symptom: Reporting personal data took 387 CPU seconds per GB of documents.
Evidence: Training and judging each read every text and ran the same patterns on it, for 96 and 98 s of JVM CPU on 0.51 GB.
Fix: The query stores each document's candidate spans, without its text, and both steps read them through the new candidates_column argument.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 471 -> 263 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2630 -> 823 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.12 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 263 -> 218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -47,9 +47,14 @@ class SpanClassifier:
         return 1 / (1 + F.exp(-F.get(by_kind, candidate["kind"]) - sum_of(terms)))
 
 
-def learn_span_classifier(docs: DataFrame, text_column: str = "text") -> SpanClassifier:
-    """Train on all candidates of all whole texts. Without any, the classifier adds nothing to the base spans."""
-    found = docs.select(F.inline(candidates(F.col(text_column))))
+def learn_span_classifier(
+    docs: DataFrame, text_column: str = "text", candidates_column: str | None = None
+) -> SpanClassifier:
+    """Train on all candidates of all whole texts. Without any, the classifier adds nothing to the base spans.
+
+    If ``candidates_column`` holds the ``candidates`` of the texts, these are neither read nor searched again.
+    """
+    found = docs.select(F.inline(_given_or_searched(candidates_column, text_column)))
     patterns = sorted(found.groupBy("kind", "votes", "traits").count().collect())
     kinds = np.eye(len(KINDS))[[row["kind"] for row in patterns]]
     ballots = np.reshape([row["votes"] for row in patterns], (-1, len(LABELERS)))
@@ -86,13 +91,18 @@ def estimate_reliabilities(kinds: np.ndarray, ballots: np.ndarray, counts: np.nd
 
 
 def find_personal_data(
-    docs: DataFrame, classifier: SpanClassifier, text_column: str = "text", threshold: float = THRESHOLD
+    docs: DataFrame,
+    classifier: SpanClassifier,
+    text_column: str = "text",
+    threshold: float = THRESHOLD,
+    candidates_column: str | None = None,
 ) -> DataFrame:
     """Add ``pii_spans``: kind, start, end (code points, exclusive), base and probability, by kind and then by start.
 
     Base spans are the well-formed e-mail addresses, IP addresses, card numbers and international phone numbers; they
     stay whatever the classifier says. Spans of the other kinds are added if their probability exceeds ``threshold``.
     Spans of different kinds may overlap. A null or empty text has none, and repeated rows each get theirs.
+    If ``candidates_column`` holds the ``candidates`` of the texts, these are neither read nor searched again.
     """
     names, is_base = literal_array([kind.name for kind in KINDS]), literal_array([k.base for k in KINDS], "boolean")
 
@@ -110,7 +120,7 @@ def find_personal_data(
             classifier.probability(candidate).alias("probability"),
         )
 
-    spans = F.transform(F.filter(candidates(F.col(text_column)), accepted), as_span)
+    spans = F.transform(F.filter(_given_or_searched(candidates_column, text_column), accepted), as_span)
     return with_fields(docs, F.struct(spans.alias("pii_spans")))
 
 
@@ -152,6 +162,10 @@ def candidates(text: Column) -> Column:
     return bind(F.array(*(text.rlike(hint) for hint in hints)), of_all_kinds)
 
 
+def _given_or_searched(candidates_column: str | None, text_column: str) -> Column:
+    return F.col(candidates_column) if candidates_column else candidates(F.col(text_column))
+
+
 def _candidates_of(kind: Kind, text: Column) -> Column:
     """Spark reports no match positions, but they follow from the lengths of the matches and of the gaps before them."""
 

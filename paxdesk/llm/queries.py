@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdesk.llm import decontamination, language, neighbours, pii, repeats, token_counts, tokens, url_filter, warc
+from paxdesk.llm.frames import stored
 from paxdesk.llm.minhash import MinHash
 from paxdesk.llm.near_duplicates import near_duplicate_groups
 from paxdesk.llm.url_filter import ALLOW, BLOCK, Rule
@@ -96,7 +97,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("pii_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     docs = corpus_table(spark, data_dir, "documents")
-    return pii.find_personal_data(docs, pii.learn_span_classifier(docs)).select(
+    # Searching the texts is nearly all the work, so training and judging share one search.
+    searched = stored(docs.select("doc_id", pii.candidates(F.col("text")).alias("candidates")))
+    classifier = pii.learn_span_classifier(searched, candidates_column="candidates")
+    return pii.find_personal_data(searched, classifier, candidates_column="candidates").select(
         "doc_id",
         *map(counted, ("email", "ip", "card", "phone")),
         F.sha2(listed(F.filter("pii_spans", lambda span: span["base"])), 256).alias("base_sha256"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paxdesk.llm import pii, queries
+from paxdesk.llm.frames import stored
 from tests.llm.corpus import in_id_order, keeps_extras, numbered, plan_of, table, with_extras
 
 CARD = "4111 1111 1111 1111"
@@ -107,6 +108,25 @@ def test_without_training_rows_only_base_spans_are_found_and_all_stays_in_the_jv
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(found))
 
 
+def test_stored_candidates_give_the_same_classifier_and_spans_as_the_texts(spark):
+    docs = table(spark, [*enumerate([None, "", *PLANTED]), (99, CARD), (99, CARD), (None, "1.2.3.4")])
+    searched = stored(docs.select("doc_id", pii.candidates(F.col("text")).alias("found")))
+    classifier = pii.learn_span_classifier(docs)
+    assert pii.learn_span_classifier(searched, candidates_column="found") == classifier
+    from_stored = pii.find_personal_data(searched, classifier, candidates_column="found").drop("found")
+    assert in_id_order(from_stored) == in_id_order(pii.find_personal_data(docs, classifier).drop("text"))
+
+
+def test_the_query_does_not_search_the_texts_again_after_training(spark, small_data):
+    spans = queries.personal_data_spans(spark, small_data)
+    assert not re.search("text#|regexp_extract_all", plan_of(spans))
+
+
+def test_the_query_on_an_empty_table(spark, tmp_path):
+    table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert queries.personal_data_spans(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_query_on_sample_documents(spark, medium_data):
     docs = in_id_order(queries.corpus_table(spark, medium_data, "documents"))
     for row, doc in zip(in_id_order(queries.personal_data_spans(spark, medium_data)), docs, strict=True):
