personal_data_spans: search a text only for the kinds it may hold

Symptom: Searching for personal data still took 198 CPU seconds per GB.
Evidence: Four regex hints walked every text, and a single digit set off eight more full-text patterns; the search stage took 96 s of JVM CPU on 0.51 GB.
Fix: Each kind has a narrow hint of its own: a substring test, or a pattern, mostly over one short excerpt of the text's numbers; the e-mail and secret patterns spell out their character classes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 471 -> 263 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2630 -> 823 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.12 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 263 -> 218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paxdesk.functions.arrays import bind, literal_array, sum_of
 from paxdesk.llm.frames import with_fields
 from paxdesk.llm.logistic import fit_logistic, sigmoid
-from paxdesk.llm.pii_labelers import CONTEXT_CHARS, KINDS, LABELERS, TRAITS, Kind, traits, votes
+from paxdesk.llm.pii_labelers import CONTEXT_CHARS, KINDS, LABELERS, TRAITS, Kind, numbers_in, traits, votes
 
 THRESHOLD = 0.5
 
@@ -153,13 +153,12 @@ def masked(text: Column, spans: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """All candidate spans of a text: kind (its place in ``KINDS``), start, end, votes and traits."""
-    hints = list(dict.fromkeys(kind.hint for kind in KINDS))
 
-    def of_all_kinds(hinted: Column) -> Column:
-        found = [F.when(hinted[hints.index(kind.hint)], _candidates_of(kind, text)) for kind in KINDS]
+    def of_all_kinds(numbers: Column) -> Column:
+        found = [F.when(kind.hint(text, numbers), _candidates_of(kind, text)) for kind in KINDS]
         return F.flatten(F.array_compact(F.array(*found)))
 
-    return bind(F.array(*(text.rlike(hint) for hint in hints)), of_all_kinds)
+    return bind(numbers_in(text), of_all_kinds)
 
 
 def _given_or_searched(candidates_column: str | None, text_column: str) -> Column:

@@ -6,6 +6,7 @@ forms would, but in linear time and without deep recursion on very long runs.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_letters
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +54,24 @@ def _matches(pattern: str) -> Callable[[Column], Column]:
     return lambda value: value.rlike(pattern)
 
 
+def numbers_in(text: Column) -> Column:
+    """An excerpt with all numbers of a text, so that one pass over the text serves the hints of many kinds.
+
+    Digits that stand close together are kept as one stretch, with what is between them and the next two characters.
+    """
+    return F.array_join(F.regexp_extract_all(text, F.lit("[0-9](?:[^0-9]{0,16}+[0-9])*+[^0-9]{0,2}"), 0), "\n")
+
+
+def _numbers_match(pattern: str) -> Callable[[Column, Column], Column]:
+    return lambda text, numbers: numbers.rlike(pattern)
+
+
+def _may_hold_secret(text: Column, numbers: Column) -> Column:
+    """A secret holds AKIA, or a digit and a letter with at most dashes and underscores between them."""
+    digit_by_letter = text.rlike("[0-9](?:[_-]*+[A-Za-z]|(?<=[A-Za-z][0-9]|[A-Za-z_-][_-][0-9]))")
+    return text.contains("AKIA") | ((numbers != "") & digit_by_letter)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -73,14 +92,15 @@ def _is_card_number(value: Column) -> Column:
 class Kind:
     """A kind of span. Its candidates are the leftmost, non-overlapping matches of ``pattern``.
 
-    Texts without a match of the cheap ``hint`` are not searched. A ``base`` kind is decided by ``well_formed`` alone;
-    its candidates still show how reliable the labelers are. ``listed``, ``also_listed`` and ``impersonal`` are
-    gazetteers, as patterns over the span, and ``cues`` are words that announce it.
+    The cheap ``hint`` looks at a text and the ``numbers_in`` it. It must hold wherever the pattern has a match, because
+    other texts are not searched. A ``base`` kind is decided by ``well_formed`` alone; its candidates still show how
+    reliable the labelers are. ``listed``, ``also_listed`` and ``impersonal`` are gazetteers, as patterns over the span,
+    and ``cues`` are words that announce it.
     """
 
     name: str
     pattern: str
-    hint: str
+    hint: Callable[[Column, Column], Column]
     base: bool = False
     well_formed: Callable[[Column], Column] | None = None
     listed: str | None = None
@@ -89,17 +109,19 @@ class Kind:
     cues: str = ""
 
 
-_MAILBOX = "[A-Za-z0-9._%+-]"
+# Classes that are tried at every character are spelled out, which the JVM matches faster than several ranges.
+_MAILBOX = f"[{ascii_letters}0123456789._%+-]"
+_KEY_CHARACTER = f"[{ascii_letters}0123456789_-]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 _CAPITALISED = r"\p{Lu}\p{Ll}++(?![\p{L}\p{N}])"
-_DIGIT = "[0-9]"
+_DATE = "(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})"
 _BEFORE_NAMES = any_of(f"{TITLES} {NAME_OPENERS}")
 
 KINDS = (
     Kind(
         "email",
         rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        hint="@",
+        hint=lambda text, numbers: text.contains("@"),
         base=True,
         well_formed=lambda value: F.lit(True),
         listed=r"(?i)@(?:aol|gmail|gmx|hotmail|icloud|mail|outlook|proton|yahoo)[0-9]*\.",
@@ -109,7 +131,7 @@ KINDS = (
     Kind(
         "ip",
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-        hint=_DIGIT,
+        hint=_numbers_match(r"[0-9](?:\.[0-9]++){3}"),
         base=True,
         well_formed=_matches(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
         impersonal=r"^(?:0|10|127|192\.168|255)\.",
@@ -118,7 +140,7 @@ KINDS = (
     Kind(
         "card",
         "[0-9](?:[ -]?[0-9]){12,}+",
-        hint=_DIGIT,
+        hint=_numbers_match("[0-9](?:[ -]?[0-9]){12}"),
         base=True,
         well_formed=_is_card_number,
         listed="^(?:4|5[1-5]|35|6011|62|65)",
@@ -127,7 +149,7 @@ KINDS = (
     Kind(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        hint=_DIGIT,
+        hint=lambda text, numbers: (numbers != "") & text.contains("+"),
         base=True,
         well_formed=lambda value: F.length(_digits(value)).between(8, 15),
         listed=r"^\+(?:1|33|34|39|44|49|52|55|61|81|86|91)",
@@ -136,7 +158,7 @@ KINDS = (
     Kind(
         "local_phone",
         r"(?<![0-9+(.-])(?=[0-9(])(?<!\+[0-9]{1,3} )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-        hint=_DIGIT,
+        hint=_numbers_match("[0-9]{3}[ .-][0-9]{4}"),
         well_formed=_matches(r"^\(?[2-9][0-9]{2}[) .-]+[2-9]"),
         impersonal=r"^\(?8(?:00|33|44|55|66|77|88)",
         cues="call cell fax mobile phone tel telefon teléfono téléphone",
@@ -144,35 +166,35 @@ KINDS = (
     Kind(
         "national_id",
         "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        hint=_DIGIT,
+        hint=_numbers_match("[0-9]{3}-[0-9]{2}-[0-9]{4}"),
         well_formed=_matches("^(?!000|666|9)...-(?!00)..-(?!0000)"),
         cues="insurance security ssn taxpayer",
     ),
     Kind(
         "birth_date",
-        "(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9])",
-        hint=_DIGIT,
+        f"(?<![0-9./-]){_DATE}(?![0-9])",
+        hint=_numbers_match(_DATE),
         cues="birth birthday born dob geboren nacida nacido né née",
     ),
     Kind(
         "address",
         rf"(?<![\w.-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}",
-        hint=_DIGIT,
+        hint=_numbers_match(r"[0-9] \p{Lu}"),
         listed=_whole_word(STREET_TYPES),
         impersonal=_whole_word(IMPERSONAL_WORDS),
         cues="address adresse deliver dirección live lives resides",
     ),
     Kind(
         "secret",
-        r"(?<![\w-])(?=[A-Za-z_-]*+[0-9]|AKIA)(?=[0-9_-]*+[A-Za-z])[\w-]{8,}+",
-        hint="[0-9]|AKIA",
+        f"(?<!{_KEY_CHARACTER})(?=[{ascii_letters}_-]*+[0-9]|AKIA)(?=[0-9_-]*+[A-Za-z]){_KEY_CHARACTER}{{8,}}+",
+        hint=_may_hold_secret,
         listed="^(?:AKIA[A-Z0-9]{16}$|AIza|gh[ops]_|sk[_-]|xox[abp]-)",
         cues="apikey bearer contraseña key passwd password passwort pwd secret token",
     ),
     Kind(
         "name",
         rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!{_BEFORE_NAMES} ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
-        hint=r" (?<=\p{Ll} )\p{Lu}",
+        hint=lambda text, numbers: text.rlike(r" (?<=\p{Ll} )\p{Lu}") & text.rlike(r"\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}"),
         listed=_whole_word(GIVEN_NAMES) + " ",
         also_listed=" " + _whole_word(SURNAMES),
         impersonal=_whole_word(f"{IMPERSONAL_WORDS} {STREET_TYPES}"),

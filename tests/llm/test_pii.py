@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paxdesk.llm import pii, queries
 from paxdesk.llm.frames import stored
+from paxdesk.llm.pii_labelers import KINDS, numbers_in
 from tests.llm.corpus import in_id_order, keeps_extras, numbered, plan_of, table, with_extras
 
 CARD = "4111 1111 1111 1111"
@@ -79,6 +81,33 @@ def test_the_classifier_adds_planted_spans_and_leaves_lookalikes(spark):
         assert found == list(filter(None, [PLANTED[row["text"]]]))
 
 
+def test_a_text_is_searched_only_for_the_kinds_that_it_may_hold(spark):
+    searched_for = {
+        None: [],
+        "": [],
+        "Version 2.0 came out in March, 3 years after 2019.": [],
+        "from 10.0.0.1 today": ["ip"],
+        "born 1984-03-07": ["birth_date"],
+        "key madeupkey1": ["secret"],
+        "at 12 Larkspur Lane": ["address", "name"],
+    }
+    text = F.col("text")
+    hinted = F.array_compact(F.array(*(F.when(kind.hint(text, numbers_in(text)), kind.name) for kind in KINDS)))
+    found = in_id_order(numbered(spark, list(searched_for)).withColumn("kinds", hinted))
+    assert {row["text"]: row["kinds"] for row in found} == searched_for
+
+
+def test_hints_hide_no_candidate(spark, monkeypatch):
+    chance = random.Random(2)
+    parts = [*"   .-_/+()\né😀", "7", "abcdefgh", "AKIA", "Élise", " Larkspur Lane", " and then a few more words "]
+    parts += ["x@y.z", "1.2.3.4", CARD, "+4(9)30", "(415)555-0134", "219-09-9999", "1984-03-07", "7/3/1984"]
+    docs = numbered(spark, [None, "", *("".join(chance.choices(parts, k=chance.randint(1, 8))) for _ in range(3000))])
+    hinted = in_id_order(docs.withColumn("found", pii.candidates(F.col("text"))))
+    monkeypatch.setattr(pii, "KINDS", [replace(kind, hint=lambda text, numbers: F.lit(True)) for kind in KINDS])
+    assert hinted == in_id_order(docs.withColumn("found", pii.candidates(F.col("text"))))
+    assert {candidate["kind"] for row in hinted for candidate in row["found"]} == set(range(len(KINDS)))
+
+
 def test_reliabilities_are_recovered_from_agreement_alone():
     chance, true_reliabilities = np.random.default_rng(1), np.array([0.95, 0.85, 0.75, 0.65])
     truth = np.where(chance.random(40_000) < 0.3, 1, -1)[:, None]
