@@ -60,13 +60,17 @@ class MarkovModel:
         known = (table.select(["gram", f"{side}_{kind}"]).drop_null().sort_by("gram") for kind in ("share", "escape"))
         return cls(*(column.to_numpy() for pairs in known for column in pairs.columns))
 
-    def probabilities(self, grams_by_order: list[np.ndarray]) -> np.ndarray:
-        """The probability of each position's symbol, given the n-grams that end there from the shortest on."""
-        chance = np.full(len(grams_by_order[0]), 1 / _EDGE)
-        for grams in grams_by_order:
-            distinct, at = np.unique(grams, return_inverse=True)
-            escape = _find(self.contexts, self.escapes, distinct >> _SYMBOL_BITS, 1.0)
-            chance = _find(self.grams, self.shares, distinct, 0.0)[at] + escape[at] * chance
+    def probabilities(self, grams_by_order: list[np.ndarray], places: list[np.ndarray] | None = None) -> np.ndarray:
+        """The probability of each position's symbol, given the n-grams that end there from the shortest on.
+
+        With the ``places`` from ``_distinct_by_order``, each n-gram is given and looked up only once.
+        """
+        chance = 1 / _EDGE
+        for order, grams in enumerate(grams_by_order):
+            escape = _find(self.contexts, self.escapes, grams >> _SYMBOL_BITS, 1.0)
+            chance = _find(self.grams, self.shares, grams, 0.0) + escape * chance
+            if places:
+                chance = chance[places[order]]
         return chance
 
 
@@ -88,7 +92,8 @@ class MarkovPair:
         totals = np.zeros(len(urls))
         if len(self.accepted.grams) and len(self.rejected.grams):
             for owners, grams in _grams(urls, self.order):
-                ratios = self.rejected.probabilities(grams) / self.accepted.probabilities(grams)
+                distinct, places = _distinct_by_order(grams, self.order)
+                ratios = self.rejected.probabilities(distinct, places) / self.accepted.probabilities(distinct, places)
                 np.add.at(totals, owners, np.log(ratios))
         return totals / [len(url) + 1 for url in urls]
 
@@ -198,8 +203,8 @@ def _calibrated(model: UrlModel, held_out: DataFrame) -> UrlModel:
     return replace(model, curve=(np.array(list(corners)), chances))
 
 
-def _grams(urls: list[bytes], order: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For stretches of positions: the URL that each belongs to, and the n-grams of each order that end there.
+def _grams(urls: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For stretches of positions: the URL that each belongs to, and the longest n-gram that ends there.
 
     A URL has a position for each byte and one for its end. Contexts that reach before its start are filled with edges.
     """
@@ -211,13 +216,30 @@ def _grams(urls: list[bytes], order: int) -> Iterator[tuple[np.ndarray, list[np.
         positions = np.arange(first, min(first + _SYMBOLS_AT_ONCE, len(symbols)))
         owners = np.searchsorted(ends, positions, "right")
         edge_before = (ends - sizes - 1)[owners]
-        grams = [symbols[positions].astype(np.int64)]
+        grams = symbols[positions].astype(np.int64)
         for back in range(1, order + 1):
             earlier = symbols[np.maximum(positions - back, edge_before)].astype(np.int64)
-            grams.append(grams[-1] | earlier << back * _SYMBOL_BITS)
+            grams |= earlier << back * _SYMBOL_BITS
         yield owners, grams
 
 
+def _endings(grams: np.ndarray, length: int) -> np.ndarray:
+    return grams & ((1 << length * _SYMBOL_BITS) - 1)
+
+
+def _distinct_by_order(grams: np.ndarray, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The distinct endings of ``grams`` by order, from the shortest on, and the places of the longer ones among them.
+
+    The last places are those of ``grams`` themselves. Each order is found from the distinct n-grams of the one above.
+    """
+    distinct, places = [], []
+    for length in range(order + 1, 0, -1):
+        grams, at = np.unique(_endings(grams, length), return_inverse=True)
+        distinct.append(grams)
+        places.append(at)
+    return distinct[::-1], places[::-1]
+
+
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[at] == wanted, values[at], default)
@@ -227,7 +249,8 @@ def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for batch in batches:
         for side in (False, True):
             for _, grams in _grams(batch.filter(pc.equal(batch["rejected"], side))["url"].to_pylist(), order):
-                distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
+                by_order = [_endings(grams, length) for length in range(1, order + 2)]
+                distinct, counts = np.unique(np.concatenate(by_order), return_counts=True)
                 yield np.full(len(distinct), side), distinct, counts
 
 
@@ -236,7 +259,7 @@ def _wanted(order: int, table: pa.Table) -> Iterator:
     blocks = table["block"].to_numpy()
     for start, end in pairwise(run_bounds(blocks)):
         stretches = _grams(table["url"][start:end].to_pylist(), order)
-        grams = np.concatenate([np.unique(np.concatenate(by_order)) for _, by_order in stretches])
+        grams = np.concatenate([found for _, longest in stretches for found in _distinct_by_order(longest, order)[0]])
         wanted = np.union1d(grams, grams >> _SYMBOL_BITS)
         yield np.full(len(wanted), blocks[start]), wanted
 

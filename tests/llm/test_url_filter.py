@@ -4,6 +4,7 @@ import math
 import random
 import string
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -93,6 +94,25 @@ def test_scores_are_those_of_interpolated_counts(spark, layout):
     assert scores_by_model(spark, model, urls) == pytest.approx(scores_by_hand(examples, urls, 3))
 
 
+def test_scoring_sorts_the_positions_once_for_all_orders_and_both_models(spark, monkeypatch):
+    pair = url_model.learn_url_model(table(spark, made_up_urls(1, 60), EXAMPLES)).in_memory
+    urls = [b"", *(url.encode() for url, _ in made_up_urls(2, 5))]
+    one_by_one = [pair.scores([url])[0] for url in urls]
+    unique = Mock(wraps=np.unique)
+    monkeypatch.setattr(np, "unique", unique)
+    assert pair.scores(urls * 100).tolist() == one_by_one * 100
+    positions = 100 * sum(len(url) + 1 for url in urls)
+    assert sum(len(call.args[0]) for call in unique.call_args_list) < 2 * positions
+
+
+@pytest.mark.parametrize("order", [0, 6])
+def test_null_empty_and_repeated_urls_at_the_lowest_and_highest_order(spark, order):
+    examples = table(spark, made_up_urls(1, 60), EXAMPLES)
+    urls = [None, "", "h", *(url for url, _ in made_up_urls(2, 3) * 2)]
+    expected = scores_by_hand(examples, [url or "" for url in urls], order)
+    assert scores_by_model(spark, url_model.learn_url_model(examples, order=order), urls) == pytest.approx(expected)
+
+
 def test_n_grams_seen_once_count_in_a_model_too_large_to_broadcast(spark):
     # The paths are random letters, made up for the test so that most n-grams are rare.
     chance = random.Random(7)
